@@ -1,0 +1,53 @@
+"""Listing the members of JSON objects at any depth, without a declared schema."""
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tarn.sources.workspace import checkpoint
+
+# JSON's names for the types of a variant. All its other types are numbers.
+_JSON_TYPES = {
+    "OBJECT": "object",
+    "ARRAY": "array",
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
+}
+
+
+def json_members(objects: DataFrame, column: str) -> DataFrame:
+    """Replace a variant column of objects by `field_path` and `json_type`, a row per member.
+
+    Nested objects are entered one level per job, and arrays are not entered.
+    """
+    carried = [name for name in objects.columns if name != column]
+    objects = objects.select(*carried, F.lit("").alias("prefix"), F.col(column).alias("object"))
+    levels = []
+    while True:
+        exploded = objects.select(
+            *carried, "prefix", F.explode(F.col("object").cast("map<string, variant>"))
+        )
+        members = checkpoint(
+            exploded.select(
+                *carried,
+                F.concat("prefix", "key").alias("field_path"),
+                _json_type(F.col("value")).alias("json_type"),
+                "value",
+            )
+        )
+        levels.append(members.drop("value"))
+        objects = members.where(F.col("json_type") == "object").select(
+            *carried,
+            F.concat("field_path", F.lit(".")).alias("prefix"),
+            F.col("value").alias("object"),
+        )
+        if objects.isEmpty():
+            return reduce(DataFrame.union, levels)
+
+
+def _json_type(value: Column) -> Column:
+    kind = F.substring_index(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), "<", 1)
+    names = F.create_map(*(F.lit(text) for pair in _JSON_TYPES.items() for text in pair))
+    return F.coalesce(F.try_element_at(names, kind), F.lit("number"))

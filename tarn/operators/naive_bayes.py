@@ -1,0 +1,64 @@
+"""Naive Bayes over text features, with the model kept as a table.
+
+Labels and feature values are open sets here: every misspelt country is a label and every name a
+value. A dense model would hold their product in one process. This one has a row only for each
+(feature, value, label) that was seen, is learnt by one aggregation and is applied by one join.
+"""
+
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tarn.operators.counting import count_by
+from tarn.operators.dedup import least_per_key
+from tarn.operators.joins import lookup
+from tarn.sources.workspace import checkpoint
+
+_PRIOR = "_prior"
+
+
+def learn(
+    examples: DataFrame, label: str, features: Mapping[str, Column], smoothing: float
+) -> DataFrame:
+    """The model: (feature, value, label, log_prior, log_lift).
+
+    `log_lift` says how much likelier a value makes a label than it makes the labels it was never
+    seen with. Each value counts as seen `smoothing` more times, shared out like the labels overall.
+    """
+    seen = examples.select(F.col(label).alias("label"), _feature_rows(features))
+    counts = checkpoint(count_by(seen.dropna(), ["feature", "value", "label"], "n"))
+    labels = counts.where(F.col("feature") == _PRIOR)
+    n_examples = labels.agg(F.sum("n")).first()[0] or 1
+    priors = labels.select("label", (F.col("n") / n_examples).alias("prior"))
+
+    evidence = lookup(counts.where(F.col("feature") != _PRIOR), priors, ["label"])
+    # Of the labels without any evidence for a row, only the commonest can win.
+    commonest = labels.orderBy(F.desc("n"), "label").limit(1)
+    fallback = commonest.withColumns({"prior": F.col("n") / n_examples, "n": F.lit(0)})
+    return evidence.unionByName(fallback).select(
+        "feature",
+        "value",
+        "label",
+        F.log("prior").alias("log_prior"),
+        F.log1p(F.col("n") / (F.col("prior") * smoothing)).alias("log_lift"),
+    )
+
+
+def predict(
+    rows: DataFrame, key: str, features: Mapping[str, Column], model: DataFrame
+) -> DataFrame:
+    """(key, label) with the likeliest label of each row; no rows if nothing was learnt."""
+    evidence = lookup(rows.select(key, _feature_rows(features)), model, ["feature", "value"])
+    # Decimals add up to the same sum in any order, so a retried task makes the same choice.
+    score = F.max("log_prior") + F.sum(F.col("log_lift").cast("decimal(8, 6)"))
+    scores = evidence.groupBy(key, "label").agg(score.alias("score"))
+    return least_per_key(scores, [key], [-F.col("score"), "label"]).drop("score")
+
+
+def _feature_rows(features: Mapping[str, Column]) -> Column:
+    pairs = (
+        F.struct(F.lit(name).alias("feature"), value.alias("value"))
+        for name, value in {_PRIOR: F.lit(""), **features}.items()
+    )
+    return F.inline(F.array(*pairs))

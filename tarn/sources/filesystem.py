@@ -1,0 +1,36 @@
+"""The few folder operations that DataFrames lack, on any filesystem that Hadoop can reach."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A fully qualified file or folder, which need not exist."""
+
+    def __init__(self, spark: SparkSession, uri: str):
+        path = spark._jvm.org.apache.hadoop.fs.Path(uri)
+        self._spark = spark
+        self.filesystem = path.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.hadoop_path = self.filesystem.makeQualified(path)
+        self.uri: str = self.hadoop_path.toString().rstrip("/")
+
+    def __truediv__(self, name: str) -> Location:
+        return Location(self._spark, f"{self.uri}/{name}")
+
+    @property
+    def path(self) -> str:
+        """The URI without its scheme and authority."""
+        return self.hadoop_path.toUri().getPath().rstrip("/")
+
+    def exists(self) -> bool:
+        return self.filesystem.exists(self.hadoop_path)
+
+    def glob(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a pattern, relative to it."""
+        found = self.filesystem.globStatus((self / pattern).hadoop_path) or []
+        return [status.getPath().toUri().getPath()[len(self.path) + 1 :] for status in found]
+
+    def mark(self, name: str) -> None:
+        """Create an empty marker file in this folder."""
+        self.filesystem.create((self / name).hadoop_path, False).close()

@@ -1,0 +1,63 @@
+"""Scratch space that every executor can reach and that outlives any of them."""
+
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tarn.sources.filesystem import Location
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names in `spark.checkpoint.dir`.
+
+    Only a session in local mode may leave it unset; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if folder is None:
+        if context.master.partition("[")[0] != "local":
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="tarn-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute `rows` now and keep them in the shared folder, for reuse without their lineage."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+class Workspace:
+    """A new folder with a unique name, and the only place where the library removes anything."""
+
+    def __init__(self, spark: SparkSession, label: str, parent: str | None = None):
+        self._spark = spark
+        self.location = Location(spark, f"{parent or shared_folder(spark)}/{label}-{uuid4().hex}")
+        self.location.filesystem.mkdirs(self.location.hadoop_path)
+
+    def remove(self, uri: str) -> None:
+        """Remove this workspace or a folder in it. Any other path is refused."""
+        target = Location(self._spark, uri)
+        if not f"{target.uri}/".startswith(f"{self.location.uri}/"):
+            raise PermissionError(f"{target.uri} was not made by this run and is left alone")
+        target.filesystem.delete(target.hadoop_path, True)
+
+    def discard(self) -> None:
+        self.remove(self.location.uri)
+
+
+@contextmanager
+def scratch_copy(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `checkpoint`, but gone after the block, so that a long stream does not pile up copies."""
+    workspace = Workspace(rows.sparkSession, "scratch")
+    try:
+        folder = f"{workspace.location.uri}/rows"
+        rows.write.parquet(folder)
+        yield rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    finally:
+        workspace.discard()
