@@ -2,10 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_KEY = "_key"
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join `rows`, among which a key may be hot, to a `table` that has few rows per key.
+
+    Null matches null, and the rows of a hot key are split over many tasks. Adaptive execution does
+    that only if both sides come straight from a shuffle, which a plain join leaves out when `table`
+    was just aggregated by the same keys. A null-safe join always shuffles by its own key.
+    """
+    theirs = {key: f"_{key}_in_table" for key in keys}
+    equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items()]
+    return rows.join(table.withColumnsRenamed(theirs), equal, how).drop(*theirs.values())
 
 
 def new_rows(
@@ -15,34 +25,21 @@ def new_rows(
 
     Stored keys are made distinct before they are shuffled, however often one was stored.
     """
-    if not null_safe:
-        return candidates.join(stored.select(*keys).distinct(), list(keys), "left_anti")
-    known = stored.select(_whole_key(keys).alias(_KEY)).distinct()
-    return candidates.withColumn(_KEY, _whole_key(keys)).join(known, _KEY, "left_anti").drop(_KEY)
+    known = stored.select(*keys).distinct()
+    if null_safe:
+        return lookup(candidates, known, keys, "left_anti")
+    return candidates.join(known, list(keys), "left_anti").select(*candidates.columns)
 
 
 def distinct_new_rows(candidates: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One candidate, the least, for each key that is not stored; null matches null.
+    """The least candidate of each key that is not stored; null matches null.
 
-    Deduplication and the join use the same key expression and so share one shuffle.
+    One aggregation does both the deduplication and the anti join: a stored key enters as a row
+    that is less than any candidate.
     """
     others = [name for name in candidates.columns if name not in keys]
-    key = _whole_key(keys).alias(_KEY)
-    distinct = candidates.groupBy(key).agg(F.min(F.struct(*others)).alias("_row"))
-    unseen = distinct.join(stored.select(key).distinct(), _KEY, "left_anti")
-    return unseen.select(f"{_KEY}.*", "_row.*")
-
-
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join `rows`, among which a key may be hot, to a `table` that has few rows per key.
-
-    Adaptive execution splits a hot partition over many tasks only if both sides come straight
-    from a shuffle, which is not so when `table` was just aggregated by the same keys. Joining on
-    one struct of the keys gives it that shuffle, and also lets null match null.
-    """
-    table = table.withColumn(_KEY, _whole_key(keys)).drop(*keys)
-    return rows.withColumn(_KEY, _whole_key(keys)).join(table, _KEY, how).drop(_KEY)
-
-
-def _whole_key(keys: Sequence[str]) -> Column:
-    return F.struct(*keys)
+    both = candidates.withColumn("_is_new", F.lit(True)).unionByName(
+        stored.select(*keys, F.lit(False).alias("_is_new")), allowMissingColumns=True
+    )
+    least = both.groupBy(*keys).agg(F.min(F.struct("_is_new", *others)).alias("_row"))
+    return least.select(*keys, "_row.*").where("_is_new").select(*candidates.columns)
