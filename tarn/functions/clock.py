@@ -52,6 +52,12 @@ def hour_start(number: Column) -> Column:
     return F.timestamp_seconds(number * SECONDS_PER_HOUR)
 
 
+def hour_parts(number: Column) -> tuple[Column, Column, Column, Column]:
+    """The year, month, day and hour of a numbered hour."""
+    day = utc_date(hour_start(number))
+    return F.year(day), F.month(day), F.day(day), F.pmod(number, F.lit(HOURS_PER_DAY))
+
+
 def landing_day() -> Column:
     return F.make_date(*DAY)
 

@@ -1,4 +1,4 @@
-"""Reading JSON payloads and the dates in them. Bad input gives null, never an error."""
+"""The schema of a JSON payload and the dates in it. Bad input gives null, never an error."""
 
 from collections import defaultdict
 from collections.abc import Iterable
@@ -7,13 +7,20 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-_DOUBTFUL = "_doubtful_payload"
-
 # The parts of an ISO 8601 instant.
 _DATE = r"\d{4}-\d\d-\d\d"
 _TIME = r"[T ]\d\d:\d\d(?::\d\d(?:\.\d+)?)?"
 _ZONE = r"(?:Z|[+-]\d\d:?\d\d)"
 
+# JSON's names for the types of a variant. All its other types are numbers.
+_JSON_TYPES = {
+    "OBJECT": "object",
+    "ARRAY": "array",
+    "STRING": "string",
+    "BOOLEAN": "boolean",
+    "VOID": "null",
+}
+
 
 def payload_schema(paths: Iterable[str]) -> StructType:
     """The nested schema that has a text leaf at each dotted path."""
@@ -29,27 +36,16 @@ def payload_schema(paths: Iterable[str]) -> StructType:
     return schema
 
 
-def is_json_object(value: Column) -> Column:
-    """Whether a variant holds an object; null for null."""
-    return F.schema_of_variant(value).startswith("OBJECT")
-
-
-def parse_json(text: Column, paths: Iterable[str]) -> Column:
-    """A struct with the members at `paths`, or null unless the text is a JSON object.
-
-    Spark's parser keeps what it has read so far both for a member of the wrong type and for some
-    syntax errors, and flags the two alike. Only the flagged rows are parsed a second time to tell
-    them apart.
-    """
-    schema = payload_schema(paths).add(_DOUBTFUL, StringType())
-    options = {"columnNameOfCorruptRecord": _DOUBTFUL, "allowNonNumericNumbers": "false"}
+def json_type(value: Column) -> Column:
+    """What a variant holds: 'object', 'array', 'string', 'number', 'boolean' or 'null'."""
+    kind = F.substring_index(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), "<", 1)
+    names = F.create_map(*(F.lit(text) for pair in _JSON_TYPES.items() for text in pair))
+    return F.coalesce(F.try_element_at(names, kind), F.lit("number"))
 
-    def unless_broken(document: Column) -> Column:
-        sound = document[_DOUBTFUL].isNull() | is_json_object(F.try_parse_json(text))
-        return F.when(sound, document.dropFields(_DOUBTFUL))
 
-    # The one-element array binds the parsed struct to a name, so that it is computed once.
-    return F.transform(F.array(F.from_json(text, schema, options)), unless_broken)[0]
+def is_json_object(text: Column | str) -> Column:
+    """Whether a text is a well-formed JSON object; null if it is no JSON at all."""
+    return F.schema_of_variant(F.try_parse_json(text)).startswith("OBJECT")
 
 
 def parse_timestamp(text: Column) -> Column:

@@ -6,12 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def comparable_email(email: Column | str) -> Column:
-    """An address without surrounding spaces and with ASCII letters in lower case.
+def folded(identifier: Column | str) -> Column:
+    """An email or a key without surrounding spaces and with ASCII letters in lower case.
 
     Other letters stay: folding them would turn, say, the Kelvin sign into a plain `k`.
     """
-    return F.translate(F.trim(email), ascii_uppercase, ascii_lowercase)
+    return F.translate(F.trim(identifier), ascii_uppercase, ascii_lowercase)
 
 
 def plain_text(text: Column | str) -> Column:

@@ -138,6 +138,10 @@ class Satellite:
         head = {self.hub.hash_key: "string", "load_dts": "timestamp", "hashdiff": "string"}
         return TableSpec.at(self.folder, {**head, **self.attributes})
 
+    def part(self, folder: str, attributes: Sequence[str]) -> Satellite:
+        """A satellite of the same hub with only some of the attributes."""
+        return Satellite(folder, self.hub, {name: self.attributes[name] for name in attributes})
+
 
 @dataclass(frozen=True)
 class Link:

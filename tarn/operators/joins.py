@@ -1,10 +1,13 @@
-"""Joins for keys that may be null or hot. None of them forces a broadcast."""
+"""Joins for keys that may be null or hot."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The 8-byte digests of this many keys may be sent to every executor.
+MAX_BROADCAST_KEYS = 2_000_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, among which a key may be hot, to a `table` that has few rows per key.
@@ -14,7 +17,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     was just aggregated by the same keys. A null-safe join always shuffles by its own key.
     """
     theirs = {key: f"_{key}_in_table" for key in keys}
-    equal = [F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items()]
+    equal = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in theirs.items()))
     return rows.join(table.withColumnsRenamed(theirs), equal, how).drop(*theirs.values())
 
 
@@ -31,15 +34,27 @@ def new_rows(
     return candidates.join(known, list(keys), "left_anti").select(*candidates.columns)
 
 
-def distinct_new_rows(candidates: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+def distinct_new_rows(
+    candidates: DataFrame,
+    stored: DataFrame,
+    keys: Sequence[str],
+    max_candidates: int | None = None,
+) -> DataFrame:
     """The least candidate of each key that is not stored; null matches null.
 
     One aggregation does both the deduplication and the anti join: a stored key enters as a row
     that is less than any candidate.
+
+    `max_candidates` is an upper bound that the caller has counted. If it is small enough, stored
+    keys that no candidate can have are dropped where they are read, and are never shuffled.
     """
+    known = stored.select(*keys, F.lit(False).alias("_is_new"))
+    if max_candidates is not None and max_candidates <= MAX_BROADCAST_KEYS:
+        digests = F.broadcast(candidates.select(F.xxhash64(*keys).alias("_digest")))
+        known = known.join(digests, F.xxhash64(*keys) == F.col("_digest"), "left_semi")
+
     others = [name for name in candidates.columns if name not in keys]
-    both = candidates.withColumn("_is_new", F.lit(True)).unionByName(
-        stored.select(*keys, F.lit(False).alias("_is_new")), allowMissingColumns=True
-    )
+    offered = candidates.withColumn("_is_new", F.lit(True))
+    both = offered.unionByName(known, allowMissingColumns=True)
     least = both.groupBy(*keys).agg(F.min(F.struct("_is_new", *others)).alias("_row"))
     return least.select(*keys, "_row.*").where("_is_new").select(*candidates.columns)

@@ -1,18 +1,18 @@
 """Probabilistic record linkage (Fellegi and Sunter, 1969) without enumerating pairs.
 
-A model is fitted to how many pairs of records agree on which fields. Those numbers follow from
-group sizes: n records that share the values of some fields are n(n-1)/2 pairs that agree at least
-there. So all pairs are counted, exactly, by aggregations that grow only with the records.
+Each field adds evidence, measured in bits, that two records are one person. Agreeing on a rare
+value says more than agreeing on a common one or on a placeholder (Winkler, 1988). A record can
+therefore tell from its own values which combinations of them would be convincing, and it is only
+compared with a record that shares such a combination.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, replace
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from math import log2
 from operator import add
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,73 +20,73 @@ from pyspark.sql import functions as F
 from tarn.operators.components import star_edges
 from tarn.operators.counting import count_by
 from tarn.operators.joins import lookup
+from tarn.sources.workspace import checkpoint
 
 _MAX_FIELDS = 8
 _EM_STEPS = 100
 
 
-class Pattern(NamedTuple):
-    """The fields that both records of a pair have, and those on which they agree, as bit sets."""
+@dataclass(frozen=True)
+class FieldModel:
+    """The chance that a field agrees within a person (m) and between two records at large (u)."""
+
+    m: float
+    u: float
+
+    @property
+    def bits_if_equal(self) -> float:
+        """The evidence of agreeing on a value of average frequency."""
+        return log2(self.m / self.u)
 
-    compared: int
-    agreeing: int
+    @property
+    def bits_if_different(self) -> float:
+        """The evidence of disagreeing, which never speaks for a match."""
+        return min(0.0, log2((1 - self.m) / (1 - self.u)))
 
 
 @dataclass(frozen=True)
-class MatchModel:
-    """For each field, the chance that it agrees within a person (m) and between people (u).
+class Linkage:
+    """A fitted model and the links that it found.
 
-    `match_rate` is the share of all pairs that are one person.
+    `prior_odds` are the odds that two records picked at random are one person. `links` has the
+    keys `a` > `b`, their `agreeing_fields`, the evidence as `match_weight` and the resulting
+    `match_probability`.
     """
 
-    fields: tuple[str, ...]
-    m: tuple[float, ...]
-    u: tuple[float, ...]
-    match_rate: float
-
-    @classmethod
-    def fit(cls, m: Mapping[str, float], counts: Mapping[Pattern, int]) -> MatchModel:
-        """Estimate u and the match rate by expectation maximisation, for given m.
-
-        Were m fitted too, the model of a large table would settle on some loose likeness, such as
-        living in one country: such pairs grow with the square of the records, and matches do not.
-        """
-        model = cls(tuple(m), tuple(m.values()), (), 0.0)._refitted(counts, dict.fromkeys(counts, 0.0))
-        for _ in range(_EM_STEPS):
-            model = model._refitted(counts, {pattern: model.probability(pattern) for pattern in counts})
-        return model
-
-    def _refitted(self, counts: Mapping[Pattern, int], matching: Mapping[Pattern, float]) -> MatchModel:
-        others = {pattern: n * (1 - matching[pattern]) for pattern, n in counts.items()}
-        u = tuple(
-            smoothed_share(
-                sum(n for pattern, n in others.items() if pattern.agreeing >> bit & 1),
-                sum(n for pattern, n in others.items() if pattern.compared >> bit & 1),
-            )
-            for bit in range(len(self.fields))
-        )
-        n_matches = sum(n * matching[pattern] for pattern, n in counts.items())
-        return replace(self, u=u, match_rate=smoothed_share(n_matches, sum(counts.values())))
+    fields: Mapping[str, FieldModel]
+    prior_odds: float
+    links: DataFrame
 
-    @property
-    def weights(self) -> dict[str, tuple[float, float]]:
-        """For each field, the bits of evidence for a match if it agrees and if it differs."""
-        return {
-            name: (log2(m / u), log2((1 - m) / (1 - u)))
-            for name, m, u in zip(self.fields, self.m, self.u)
-        }
-
-    def probability_at(self, weight: float | Column) -> float | Column:
-        """The probability that a pair with `weight` bits of evidence is one person."""
-        return 1 / (1 + 2.0**-weight * ((1 - self.match_rate) / self.match_rate))
-
-    def probability(self, pattern: Pattern) -> float:
-        evidence = (
-            agrees if pattern.agreeing >> bit & 1 else differs
-            for bit, (agrees, differs) in enumerate(self.weights.values())
-            if pattern.compared >> bit & 1
-        )
-        return self.probability_at(sum(evidence))
+
+def link_records(records: DataFrame, key: str, m: Mapping[str, float]) -> Linkage:
+    """Find and score the records that are probably one person; `m` names the fields to compare.
+
+    Records that share a convincing combination are each linked to the least of them, which
+    connects them all with one link per record. So there are fewer links to find than records.
+    Combinations are judged by the prior odds that follow from this, and so err towards too many;
+    the true odds are then estimated from the links.
+    """
+    if len(m) > _MAX_FIELDS:
+        raise ValueError(f"every subset of the fields is weighed, so give at most {_MAX_FIELDS}")
+    n_records = max(records.count(), 2)
+    n_pairs = n_records * (n_records - 1) / 2
+    highest_odds = n_records / n_pairs
+
+    cells = _cells(records, key, list(m))
+    frequencies = checkpoint(count_by(cells, ["field", "value"], "n"))
+    fields = _field_models(frequencies, m)
+    profiles = checkpoint(_weighed_profiles(cells, frequencies, key, fields, n_records))
+
+    blocks = _convincing_blocks(profiles, key, fields, min_bits=-log2(highest_odds))
+    links = checkpoint(_scored(star_edges(blocks, key, "block").distinct(), profiles, key, fields))
+    odds = _estimated_odds(links, n_pairs, highest_odds)
+    probability = match_probability(F.col("match_weight"), odds)
+    return Linkage(fields, odds, links.withColumn("match_probability", probability))
+
+
+def match_probability(bits: float | Column, prior_odds: float) -> float | Column:
+    """The probability that a pair with `bits` of evidence is one person."""
+    return 1 / (1 + 2.0**-bits / prior_odds)
 
 
 def smoothed_share(part: float, whole: float) -> float:
@@ -94,68 +94,92 @@ def smoothed_share(part: float, whole: float) -> float:
     return (part + 0.5) / (whole + 1)
 
 
-def pattern_counts(records: DataFrame, fields: Sequence[str]) -> dict[Pattern, int]:
-    """The exact number of pairs of records with each pattern; at most 3 ** len(fields) entries."""
-    if len(fields) > _MAX_FIELDS:
-        raise ValueError(f"every subset of the fields is counted, so give at most {_MAX_FIELDS}")
-    grouped = _with_groups(records, fields, range(1 << len(fields)))
-    # A group has at most one entry for each set of present fields.
-    groups = count_by(grouped, ["group", "present"], "n").groupBy("group").agg(
-        F.collect_list(F.struct("present", F.col("n").cast("decimal(18)").alias("n"))).alias("sizes"),
-        F.sum("n").alias("n"),
-    )
-    sizes = groups.where(F.col("n") > 1).withColumn("a", F.explode("sizes")).withColumn("b", F.explode("sizes"))
-    ordered_pairs = sizes.groupBy(F.expr("a.present & b.present"), "group.fields").agg(
-        F.sum(F.expr("a.n * (b.n - IF(a.present = b.present, 1, 0))"))
-    )
-    counts = {Pattern(compared, agreeing): int(n) // 2 for compared, agreeing, n in ordered_pairs.collect()}
+def _cells(records: DataFrame, key: str, fields: Sequence[str]) -> DataFrame:
+    """(key, field, value) for every value that is there. A hash stands in for the value."""
+    hashes = (F.when(F.isnotnull(name), F.xxhash64(name)).alias(name) for name in fields)
+    return records.select(key, *hashes).unpivot(key, None, "field", "value").dropna()
 
-    # Inclusion and exclusion, field by field, turns "agree at least on" into "agree exactly on".
-    for bit in (1 << number for number in range(len(fields))):
-        for pattern in counts:
-            if not pattern.agreeing & bit:
-                counts[pattern] -= counts.get(Pattern(pattern.compared, pattern.agreeing | bit), 0)
-    return {pattern: n for pattern, n in counts.items() if n}
 
+def _field_models(frequencies: DataFrame, m: Mapping[str, float]) -> dict[str, FieldModel]:
+    """Take u from all pairs of records: n records with one value are n(n-1)/2 agreeing pairs."""
+    n = F.col("n").cast("double")
+    sums = frequencies.groupBy("field").agg(F.sum(n * (n - 1) / 2), F.sum(n)).collect()
+    u = {
+        name: smoothed_share(agreeing, filled * (filled - 1) / 2) for name, agreeing, filled in sums
+    }
+    return {name: FieldModel(m[name], u.get(name, m[name])) for name in m}
 
-def scored_links(
-    records: DataFrame, key: str, model: MatchModel, field_sets: Iterable[int]
+
+def _weighed_profiles(
+    cells: DataFrame,
+    frequencies: DataFrame,
+    key: str,
+    fields: Mapping[str, FieldModel],
+    n_records: int,
+) -> DataFrame:
+    """One row per record, with a struct per field: its `value` and the `bits` of agreeing on it.
+
+    The bits are null if no other record has the value.
+    """
+    counted = lookup(cells, frequencies.where(F.col("n") > 1), ["field", "value"], "left")
+
+    def weighed(name: str) -> Column:
+        value, n = (F.max(F.when(F.col("field") == name, F.col(part))) for part in ("value", "n"))
+        bits = F.log2(fields[name].m * n_records / (n - 1))
+        return F.struct(value.alias("value"), bits.alias("bits")).alias(name)
+
+    return counted.groupBy(key).agg(*map(weighed, fields))
+
+
+def _convincing_blocks(
+    profiles: DataFrame, key: str, fields: Mapping[str, FieldModel], min_bits: float
 ) -> DataFrame:
-    """Link the records that agree on all of any of `field_sets`, and score each link.
+    """(key, block) for each combination of a record's values that is convincing on its own.
 
-    In each such group every record is linked to the one with the least key. That connects all of
-    the group with one link per record. Returns a, b, agreeing_fields, match_weight and
-    match_probability.
+    It must reach `min_bits` even if all other fields differ, and must need each of its values.
     """
-    links = star_edges(_with_groups(records, model.fields, field_sets), key, "group").distinct()
-    for side in "ab":
-        values = records.select(F.col(key).alias(side), F.struct(*model.fields).alias(f"of_{side}"))
-        links = lookup(links, values, [side])
-    same = {name: F.col(f"of_a.{name}") == F.col(f"of_b.{name}") for name in model.fields}
-    evidence = (
-        F.when(same[name], agrees).when(~same[name], differs).otherwise(0.0)
-        for name, (agrees, differs) in model.weights.items()
+    subsets = F.explode(F.sequence(F.lit(1), F.lit(2 ** len(fields) - 1)))
+    chosen = {name: F.expr(f"bit_get(subset, {bit}) = 1") for bit, name in enumerate(fields)}
+    evidence, gains, values = [], [], []
+    for name, model in fields.items():
+        if_equal = F.col(f"{name}.bits")
+        evidence.append(F.when(chosen[name], if_equal).otherwise(model.bits_if_different))
+        gains.append(F.when(chosen[name], if_equal - model.bits_if_different))
+        values.append(F.when(chosen[name], F.col(f"{name}.value")))
+    surplus = reduce(add, evidence) - min_bits
+    return (
+        profiles.withColumn("subset", subsets)
+        .where((surplus >= 0) & (surplus < F.least(F.lit(float("inf")), *gains)))
+        .select(key, F.xxhash64("subset", *values).alias("block"))
     )
+
+
+def _scored(
+    links: DataFrame, profiles: DataFrame, key: str, fields: Mapping[str, FieldModel]
+) -> DataFrame:
+    """Add up the evidence of each link. A field that either record lacks gives none."""
+    for end in "ab":
+        values = profiles.select(F.col(key).alias(end), F.struct(*fields).alias(f"of_{end}"))
+        links = lookup(links, values, [end])
+    evidence, agreeing = [], []
+    for name, model in fields.items():
+        equal = F.col(f"of_a.{name}.value") == F.col(f"of_b.{name}.value")
+        bits = F.when(equal, F.col(f"of_a.{name}.bits")).when(~equal, model.bits_if_different)
+        evidence.append(bits.otherwise(0.0))
+        agreeing.append(F.when(equal, name))
     return links.select(
         "a",
         "b",
-        F.concat_ws(",", *(F.when(equal, name) for name, equal in same.items())).alias("agreeing_fields"),
+        F.concat_ws(",", *agreeing).alias("agreeing_fields"),
         reduce(add, evidence).alias("match_weight"),
-    ).withColumn("match_probability", model.probability_at(F.col("match_weight")))
-
-
-def _with_groups(records: DataFrame, fields: Sequence[str], field_sets: Iterable[int]) -> DataFrame:
-    """Each record once for every one of `field_sets` that it has values for, with its `group`."""
-    present = reduce(add, (F.isnotnull(name).cast("int") * (1 << bit) for bit, name in enumerate(fields)))
-    chosen = F.col("fields")
-    values = [
-        F.when(chosen.bitwiseAND(1 << bit) != 0, F.col(name)) for bit, name in enumerate(fields)
-    ]
-    # Two 64-bit hashes stand in for the values, which can be long.
-    group = F.struct(chosen, *(F.xxhash64(F.lit(seed), *values).alias(seed) for seed in ("high", "low")))
-    return (
-        records.withColumn("present", present)
-        .withColumn("fields", F.explode(F.lit(sorted(field_sets)).cast("array<int>")))
-        .where(F.col("present").bitwiseAND(chosen) == chosen)
-        .withColumn("group", group)
     )
+
+
+def _estimated_odds(links: DataFrame, n_pairs: float, highest: float) -> float:
+    """The prior odds, by expectation maximisation on a histogram of weights in tenths of a bit."""
+    histogram = count_by(links, [F.round("match_weight", 1)], "n").collect()
+    odds = highest
+    for _ in range(_EM_STEPS):
+        n_matches = sum(n * match_probability(bits, odds) for bits, n in sorted(histogram))
+        odds = min(highest, smoothed_share(n_matches, n_pairs))
+    return odds

@@ -95,9 +95,10 @@ def _by_piece(entries: DataFrame, max_distance: int) -> DataFrame:
 def _shared_buckets(entries: DataFrame, max_distance: int, max_bucket_pairs: int) -> DataFrame:
     """The buckets in which two different texts can meet, and whether each is `crowded`."""
     probes = F.count_if("is_probe").cast("double")
+    digest = F.xxhash64("text")  # of fixed width, so that the aggregation needs no sort
     sizes = entries.groupBy("bucket").agg(
         (probes * (F.count("*") - probes)).alias("pairs"),
-        (F.min("text") != F.max("text")).alias("mixed"),
+        (F.min(digest) != F.max(digest)).alias("mixed"),
         F.max(F.length("rest")).alias("longest"),
     )
     crowded = (F.col("pairs") > max_bucket_pairs) & (F.col("longest") > max_distance)
@@ -109,7 +110,9 @@ def _pairs(entries: DataFrame) -> DataFrame:
     longer = entries.where(~F.col("is_probe")).select("bucket", "block", "text")
     probes = entries.where("is_probe").select("bucket", "block", F.col("text").alias("probe"))
     return longer.join(probes, ["bucket", "block"]).select(
-        "block", F.least("text", "probe").alias("text_a"), F.greatest("text", "probe").alias("text_b")
+        "block",
+        F.least("text", "probe").alias("text_a"),
+        F.greatest("text", "probe").alias("text_b"),
     )
 
 

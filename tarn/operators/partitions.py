@@ -8,23 +8,17 @@ from tarn.model import HOUR, Hour
 
 
 def partition_of(files: DataFrame) -> DataFrame:
-    """The files whose `path` names an hour, with that hour. It is not checked against a calendar."""
+    """The files whose `path` names an hour, with that hour, even one that no calendar has."""
     return files.withColumns(hour_of_path("path")).dropna(subset=list(HOUR))
 
 
-def hour_presence(source: DataFrame, target: DataFrame) -> DataFrame:
-    """One row per hour that occurs on either side, with `in_source` and `in_target`."""
-    sides = source.select(*HOUR, F.lit(True).alias("is_source")).union(
-        target.select(*HOUR, F.lit(False))
-    )
-    return sides.groupBy(*HOUR).agg(
-        F.bool_or("is_source").alias("in_source"), F.bool_or(~F.col("is_source")).alias("in_target")
-    )
-
-
 def pending(source: DataFrame, target: DataFrame) -> DataFrame:
-    """The distinct hours that `source` has and `target` lacks."""
-    return hour_presence(source, target).where(~F.col("in_target")).select(*HOUR)
+    """The distinct hours that `source` has and `target` lacks, from one aggregation over both."""
+    sides = source.select(*HOUR, F.lit(False).alias("done")).union(
+        target.select(*HOUR, F.lit(True))
+    )
+    hours = sides.groupBy(*HOUR).agg(F.bool_or("done").alias("done"))
+    return hours.where(~F.col("done")).drop("done")
 
 
 def oldest_first(hours: DataFrame) -> DataFrame:

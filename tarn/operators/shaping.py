@@ -25,7 +25,8 @@ def flatten(rows: DataFrame, struct: str, leaves: Mapping[str, str]) -> DataFram
 
 def conform(rows: DataFrame, columns: Mapping[str, str]) -> DataFrame:
     """Exactly the given columns, in their order and with their SQL types."""
-    return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) `{name}`" for name, kind in columns.items()))
+    casts = (f"CAST(`{name}` AS {kind}) `{name}`" for name, kind in columns.items())
+    return rows.selectExpr(*casts)
 
 
 def where_equals(rows: DataFrame, column: str, value: object) -> DataFrame:

@@ -2,14 +2,14 @@
 
 A window partitioned by key sorts all rows of a key in one task. A `Timeline` cuts the rows of a
 long key into consecutive slices and runs the window on each slice. What a slice needs to know of
-the others, such as the last value before it, comes from a summary with one row per slice.
-Short keys are not cut, and without long keys the plan is an ordinary window.
+the others, such as the last value before it, comes from the same window over a summary with one
+row per slice. Short keys are not cut, and without long keys the plan is an ordinary window.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -26,55 +26,57 @@ _SLICE = "_slice"
 
 @dataclass(frozen=True)
 class Look:
-    """What a row sees of its key's other rows in one direction.
+    """What a row sees of the other rows of its key.
 
-    That is the nearest non-null `value`, or the number of those rows if `value` is None.
+    `scan` is a window function. It runs over `value` within a slice, and over each slice's
+    aggregate `summary` across the slices. `combine` makes one result of the two.
     """
 
-    value: Column | None
-    ahead: bool
+    value: Column
+    summary: Column
+    scan: Callable[[Column, WindowSpec], Column]
+    combine: Callable[[Column, Column], Column]
 
-    def window(self, group: Sequence[str], order: str) -> WindowSpec:
-        # Looking ahead is looking back in reverse order; an open-ended frame would be quadratic.
-        ordered = Window.partitionBy(*group).orderBy(F.desc(order) if self.ahead else order)
-        return ordered.rowsBetween(Window.unboundedPreceding, -1)
 
-    def within_slice(self, key: str) -> Column:
-        window = self.window([key, _SLICE], _PLACE)
-        seen = F.count("*") if self.value is None else F.last(self.value, ignorenulls=True)
-        return seen.over(window)
+def previous(value: Column) -> Look:
+    """The last non-null `value` before a row. Wrap it in a struct to see nulls as well."""
 
-    def of_whole_slice(self) -> Column:
-        if self.value is None:
-            return F.count("*")
-        nearest = F.min_by if self.ahead else F.max_by
-        return nearest(self.value, F.when(self.value.isNotNull(), F.col(_PLACE)))
+    def last_before(column: Column, window: WindowSpec) -> Column:
+        earlier = window.rowsBetween(Window.unboundedPreceding, -1)
+        return F.last(column, ignorenulls=True).over(earlier)
 
-    def across_slices(self, key: str, summary: str) -> Column:
-        window = self.window([key], _SLICE)
-        seen = F.sum(summary) if self.value is None else F.last(summary, ignorenulls=True)
-        return seen.over(window)
+    last = F.max_by(value, F.when(value.isNotNull(), F.col(_PLACE)))
+    return Look(value, last, last_before, F.coalesce)
 
-    def combine(self, within: Column, across: Column) -> Column:
-        return within + F.zeroifnull(across) if self.value is None else F.coalesce(within, across)
 
+def next_row(*columns: str) -> Look:
+    """A struct with some columns of the row after; null in the last row."""
+    row = F.struct(*columns)
+    first = F.min_by(row, _PLACE)
+    return Look(row, first, lambda column, window: F.lead(column).over(window), F.coalesce)
 
-def previous(value: Column) -> Look:
-    """The last non-null `value` before a row. Wrap it in a struct to see nulls as well."""
-    return Look(value, ahead=False)
 
+def rows_before() -> Look:
+    """The number of earlier rows."""
+    return _counting(lambda n, window: _running_sum(n, window) - n)
 
-def following(value: Column) -> Look:
-    """The first non-null `value` after a row."""
-    return Look(value, ahead=True)
 
+def rows_after() -> Look:
+    """The number of later rows."""
 
-def rows_before() -> Look:
-    return Look(None, ahead=False)
+    def remainder(n: Column, window: WindowSpec) -> Column:
+        whole = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return F.sum(n).over(whole) - _running_sum(n, window)
 
+    return _counting(remainder)
 
-def rows_after() -> Look:
-    return Look(None, ahead=True)
+
+def _counting(scan: Callable[[Column, WindowSpec], Column]) -> Look:
+    return Look(F.lit(1), F.count("*"), scan, lambda within, across: within + F.zeroifnull(across))
+
+
+def _running_sum(n: Column, window: WindowSpec) -> Column:
+    return F.sum(n).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
 
 @dataclass(frozen=True)
@@ -92,15 +94,17 @@ class Timeline:
         """Order the rows that have a `key` by integer columns, nulls first.
 
         The order must not have ties within a key. Keys with more than about `slice_rows` rows are
-        cut; by default that is a fraction of what one task handles.
+        cut; by default that is a fraction of what one task handles. `rows` is counted and sampled
+        to find them, so it should be a stored table or little more than one.
         """
-        place = F.array(*(column.cast("bigint") for column in order))
-        placed = rows.where(F.col(key).isNotNull()).withColumn(_PLACE, place)
+        place = F.array(*order).cast("array<bigint>")
+        placed = rows.where(F.isnotnull(key)).withColumn(_PLACE, place)
         point = F.concat(F.array(F.xxhash64(key)), F.col(_PLACE))
         cuts = _cut_points(placed.select(point.alias("point")), rows.count(), slice_rows)
         if not cuts:
             return cls(placed.withColumn(_SLICE, F.lit(0)), key, None)
-        is_cut = F.expr(f"xxhash64(`{key}`) IN ({', '.join(sorted({str(cut[0]) for cut in cuts}))})")
+        long_keys = ", ".join(sorted({str(cut[0]) for cut in cuts}))
+        is_cut = F.expr(f"xxhash64(`{key}`) IN ({long_keys})")
         number = F.when(is_cut, _cuts_below(point, cuts)).otherwise(0)
         return cls(placed.withColumn(_SLICE, number), key, is_cut)
 
@@ -109,26 +113,30 @@ class Timeline:
         return self.sliced.drop(_PLACE, _SLICE)
 
     def where(self, condition: Column) -> Timeline:
+        """Keep some rows; later looks see only those."""
         return replace(self, sliced=self.sliced.where(condition))
 
     def look(self, **looks: Look) -> Timeline:
         """Add one column for each named look."""
-        within = {name: look.within_slice(self.key) for name, look in looks.items()}
-        seen = self.sliced.withColumns(within)
+        in_slice = Window.partitionBy(self.key, _SLICE).orderBy(_PLACE)
+        seen = self.sliced.withColumns(
+            {name: look.scan(look.value, in_slice) for name, look in looks.items()}
+        )
         if self.is_cut is not None:
-            # One row per slice of a cut key, and so at most 2 * MAX_SLICES rows.
-            across = F.broadcast(self._across_slices(looks))
-            whole = {
-                name: look.combine(F.col(name), F.col("_across")[name])
+            # The rows are already partitioned and sorted by the keys of this join.
+            both = seen.join(self._across_slices(looks), [self.key, _SLICE], "left")
+            combined = {
+                name: look.combine(F.col(name), F.col(f"_across.{name}"))
                 for name, look in looks.items()
             }
-            seen = seen.join(across, [self.key, _SLICE], "left").withColumns(whole).drop("_across")
+            seen = both.withColumns(combined).drop("_across")
         return replace(self, sliced=seen)
 
     def _across_slices(self, looks: dict[str, Look]) -> DataFrame:
-        summaries = (look.of_whole_slice().alias(name) for name, look in looks.items())
+        summaries = (look.summary.alias(name) for name, look in looks.items())
         slices = self.sliced.where(self.is_cut).groupBy(self.key, _SLICE).agg(*summaries)
-        across = (look.across_slices(self.key, name).alias(name) for name, look in looks.items())
+        in_key = Window.partitionBy(self.key).orderBy(_SLICE)
+        across = (look.scan(F.col(name), in_key).alias(name) for name, look in looks.items())
         return slices.select(self.key, _SLICE, F.struct(*across).alias("_across"))
 
 
@@ -157,6 +165,7 @@ def _cuts_below(point: Column, cuts: list[list[int | None]]) -> Column:
     strides = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
 
     def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(constant, passed + stride - 1) < point, passed + stride).otherwise(passed)
+        further = passed + stride
+        return F.when(F.get(constant, further - 1) < point, further).otherwise(passed)
 
     return F.aggregate(strides, F.lit(0), advance)

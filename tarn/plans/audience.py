@@ -65,8 +65,13 @@ def registration_cohorts(silver: DataFrame) -> DataFrame:
 def returning_users(silver: DataFrame) -> DataFrame:
     """Of the users first seen on each landing day, how many are seen 0, 1, 2, ... days later."""
     # A user's set has one entry per day, however many rows the user has.
-    users = silver.dropna(subset="uuid").groupBy("uuid").agg(F.collect_set(landing_day()).alias("days"))
-    visits = users.withColumn("first_day", F.array_min("days")).select("first_day", F.explode("days").alias("day"))
+    days = F.collect_set(landing_day())
+    users = (
+        silver.dropna(subset="uuid")
+        .groupBy("uuid")
+        .agg(days.alias("days"), F.array_min(days).alias("first_day"))
+    )
+    visits = users.select("first_day", F.explode("days").alias("day"))
     days_later = F.datediff("day", "first_day").alias("days_later")
     cohort_size = F.max("n_users").over(Window.partitionBy("first_day"))
     return count_by(visits, ["first_day", days_later], "n_users").withColumn(

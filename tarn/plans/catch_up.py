@@ -5,6 +5,7 @@ stopped and simply run again.
 """
 
 import logging
+from collections import ChainMap
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
@@ -15,46 +16,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarn.functions.clock import run_time
-from tarn.model import HOUR, HOUR_TYPES, LANDED_MESSAGE, Feed, Field, Hour, TableSpec
+from tarn.model import HOUR, HOUR_TYPES, LANDED_MESSAGE, Feed, Field, Hour
 from tarn.operators.joins import new_rows
-from tarn.operators.partitions import hour_presence, hours_in, partition_of
+from tarn.operators.partitions import hours_in
 from tarn.operators.shaping import small_table
-from tarn.plans.refine import refine_hours
+from tarn.plans.refine import refine_hours, refine_together
 from tarn.session import side_by_side
+from tarn.sources.hours import stored_hours, write_batches
 from tarn.sources.lake import Lake
-from tarn.sources.listing import list_files
+from tarn.sources.rewrite import recovered
 from tarn.users import USER_FEED
 
 log = logging.getLogger(__name__)
 
+OUTCOME_COLUMNS = {**HOUR_TYPES, "task_no": "int", "outcome": "string", "cause": "string"}
+
 
 @dataclass(frozen=True)
 class Backlog:
-    """The hours that have data files in raw, in silver, and in raw alone; oldest first."""
+    """The hours that hold data in raw and in silver, oldest first."""
 
     raw: list[Hour]
     silver: list[Hour]
-    pending: list[Hour]
+
+    @property
+    def pending(self) -> list[Hour]:
+        return sorted(set(self.raw) - set(self.silver))
 
     @property
     def refined(self) -> list[Hour]:
         return sorted(set(self.raw) & set(self.silver))
 
 
-def hour_files(lake: Lake, table: TableSpec) -> DataFrame:
-    """The data files of a table, each with its landing hour."""
-    return partition_of(list_files(lake, table.folder))
-
-
 def find_backlog(lake: Lake, feed: Feed = USER_FEED) -> Backlog:
     """Compare the stored folders of raw and silver, and report the outcome."""
-    presence = hour_presence(hour_files(lake, feed.raw), hour_files(lake, feed.silver))
-    found = sorted((Hour(*hour), raw, silver) for *hour, raw, silver in presence.collect())
-    backlog = Backlog(
-        raw=[hour for hour, in_raw, _ in found if in_raw],
-        silver=[hour for hour, _, in_silver in found if in_silver],
-        pending=[hour for hour, _, in_silver in found if not in_silver],
-    )
+    backlog = Backlog(stored_hours(lake.table(feed.raw)), stored_hours(lake.table(feed.silver)))
     _report("raw", backlog.raw)
     _report("silver", backlog.silver)
     _report("pending", backlog.pending)
@@ -64,35 +60,53 @@ def find_backlog(lake: Lake, feed: Feed = USER_FEED) -> Backlog:
 def catch_up(
     lake: Lake, at: datetime | None = None, max_hours: int | None = None, feed: Feed = USER_FEED
 ) -> list[Hour]:
-    """Refine the pending hours together, or only the oldest `max_hours`, and return them."""
+    """Refine the pending hours, or only the oldest `max_hours`, and return them."""
     hours = find_backlog(lake, feed).pending[:max_hours]
     refine_hours(lake, hours, at, feed)
     return hours
 
 
-def catch_up_per_hour(
-    lake: Lake, at: datetime | None = None, at_once: int = 8, feed: Feed = USER_FEED
-) -> DataFrame:
-    """Refine each pending hour on its own, so that a damaged one does not hold back the rest.
+def catch_up_per_hour(lake: Lake, at: datetime | None = None, feed: Feed = USER_FEED) -> DataFrame:
+    """Catch up so that each hour succeeds or fails on its own, and a damaged one holds back none.
 
-    Returns each hour with its `task_no`, its `outcome` ('done' or 'failed') and the `cause` of a
-    failure. A failed hour writes nothing and stays pending.
+    Returns each pending hour with its `task_no`, its `outcome` ('done' or 'failed') and the `cause`
+    of a failure. A failed hour writes nothing and stays pending.
     """
     at = run_time(at)
+    recovered(lake, feed.silver)
+    pending = find_backlog(lake, feed).pending
+    batches = write_batches(lake.table(feed.raw), pending)
+    causes = ChainMap(
+        *side_by_side(lake.spark, lambda hours: _refine_or_isolate(lake, hours, at, feed), batches)
+    )
+    outcomes = (
+        (*hour, task_no, "failed" if hour in causes else "done", causes.get(hour))
+        for task_no, hour in enumerate(pending, start=1)
+    )
+    return small_table(lake.spark, outcomes, OUTCOME_COLUMNS)
 
-    def attempt(task: tuple[int, Hour]) -> tuple:
-        task_no, hour = task
-        try:
-            refine_hours(lake, [hour], at, feed)
-        except (PySparkException, Py4JJavaError) as error:
-            cause = _cause(error)
-            log.error("hour %s failed and stays pending: %s", hour, cause)
-            return (*hour, task_no, "failed", cause)
-        return (*hour, task_no, "done", None)
 
-    tasks = enumerate(find_backlog(lake, feed).pending, start=1)
-    columns = {**HOUR_TYPES, "task_no": "int", "outcome": "string", "cause": "string"}
-    return small_table(lake.spark, side_by_side(lake.spark, attempt, tasks, at_once), columns)
+def _refine_or_isolate(
+    lake: Lake, hours: Sequence[Hour], at: datetime, feed: Feed
+) -> dict[Hour, str]:
+    """Refine all that can be refined of `hours`, and return why each of the others cannot.
+
+    Small hours share a write for as long as that works. A write that fails is split in two: the
+    hour that the error names and the rest, or else two halves. So an hour only ever counts as
+    failed after it was tried alone.
+    """
+    try:
+        refine_together(lake, hours, at, feed)
+        return {}
+    except (PySparkException, Py4JJavaError) as error:
+        cause = _cause(error)
+    if len(hours) == 1:
+        log.error("hour %s failed and stays pending: %s", hours[0], cause)
+        return {hours[0]: cause}
+    named = [hour for hour in hours if feed.raw.partition_folder(hour) in cause]
+    suspects = named[:1] or hours[: len(hours) // 2]
+    others = [hour for hour in hours if hour not in suspects]
+    return _refine_or_isolate(lake, suspects, at, feed) | _refine_or_isolate(lake, others, at, feed)
 
 
 def refresh_late_hours(
@@ -103,7 +117,7 @@ def refresh_late_hours(
     Only the Kafka coordinates of the hours that both tables have are compared.
     """
     refined = find_backlog(lake, feed).refined
-    raw, silver = (lake.table(spec).read_partitions(refined) for spec in (feed.raw, feed.silver))
+    raw, silver = (lake.table(spec).read_folders(refined) for spec in (feed.raw, feed.silver))
     stale = hours_in(new_rows(raw.select(*LANDED_MESSAGE).distinct(), silver, LANDED_MESSAGE))
     _report("stale", stale)
     refine_hours(lake, stale, at, feed)
@@ -119,7 +133,7 @@ def backfill_fields(
     columns. Pass that feed to later jobs as well.
     """
     wider = feed.widened(fields)
-    refine_hours(lake, hours_in(hour_files(lake, feed.raw)), at, wider)
+    refine_hours(lake, stored_hours(lake.table(feed.raw)), at, wider)
     return wider
 
 

@@ -1,39 +1,97 @@
-"""The whole way from raw to the mart in one Spark application."""
+"""The whole way from raw to the mart in one Spark application.
 
+A failure stops the later stages. As no stage minds being repeated, running again completes them.
+"""
+
+import logging
+from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarn.functions.clock import run_time
+from tarn.model import HOUR_TYPES, Hour, TableSpec
+from tarn.operators.partitions import hours_in
+from tarn.operators.shaping import small_table
 from tarn.plans.catch_up import catch_up
-from tarn.plans.marts import refresh_mart
-from tarn.plans.vault import load_vault
+from tarn.plans.marts import merge_hours, refresh_mart
+from tarn.plans.vault import load_batch, load_vault
+from tarn.sources.hours import stored_hours
 from tarn.sources.lake import Lake
-from tarn.users import HUB, MART, SATELLITE, SILVER
+from tarn.users import HUB, MART, SATELLITE, SILVER, USER_MART
+
+log = logging.getLogger(__name__)
+
+# The silver hours that have reached both the vault and the mart.
+PASSED_HOURS = TableSpec.at("progress/passed_hours", HOUR_TYPES)
+
+
+class Increment(NamedTuple):
+    """The silver hours that a run passed on, and the rows that they added to the vault."""
+
+    hours: list[Hour]
+    n_new_keys: int
+    n_new_versions: int
 
 
 def run_chain(lake: Lake, at: datetime | None = None) -> DataFrame:
-    """Catch silver up, load the vault and rebuild the mart, which is returned.
+    """Catch silver up, then load the vault and rebuild the mart from all of it; return the mart.
 
-    Missing tables are created, so this also builds a lake from raw alone. A failure stops the
-    later stages; as no stage minds being repeated, running again completes them.
+    Missing tables are created, so this also builds a lake from raw alone.
     """
     at = run_time(at)
     catch_up(lake, at)
+    silver = lake.table(SILVER)
+    if not silver.exists():  # nothing has landed yet
+        silver.append(silver.read_or_empty())
     load_vault(lake, at, show=0)
     return refresh_mart(lake, show=0)
 
 
+def run_increment(lake: Lake, at: datetime | None = None) -> Increment:
+    """Like `run_chain`, but reading only the new silver hours instead of all history."""
+    at = run_time(at)
+    catch_up(lake, at)
+    return pass_on_hours(lake, at)
+
+
+def pass_on_hours(
+    lake: Lake, at: datetime | None = None, rebuilt: Sequence[Hour] = ()
+) -> Increment:
+    """Take the silver hours that have not been passed on yet into the vault and the mart.
+
+    Hours that were `rebuilt` since they were passed on have to be named. Progress is recorded
+    last, so a run that fails leaves its hours to the next one.
+    """
+    silver, progress = lake.table(SILVER), lake.versioned(PASSED_HOURS)
+    passed = set(hours_in(progress.read()))
+    if passed.intersection(rebuilt):
+        passed.difference_update(rebuilt)
+        progress.publish(small_table(lake.spark, passed, HOUR_TYPES))
+    hours = [hour for hour in stored_hours(silver) if hour not in passed]
+    log.info("passing on %d hour(s)", len(hours))
+    if not hours and not rebuilt:
+        return Increment(hours, 0, 0)
+
+    rows = silver.read_folders(hours)
+    n_new_keys, n_new_versions = load_batch(lake, rows, at)
+    merge_hours(lake, USER_MART, rows, [*hours, *rebuilt])
+    progress.publish(small_table(lake.spark, passed.union(hours), HOUR_TYPES))
+    return Increment(hours, n_new_keys, n_new_versions)
+
+
 def table_sizes(lake: Lake) -> DataFrame:
     """The rows of silver, the vault tables and the mart, and how many of them lack their key."""
+    keys = [(SILVER, "uuid"), (HUB, "user_hk"), (SATELLITE, "user_hk"), (MART, "country")]
     sizes = (
         lake.read(spec).select(
             F.lit(spec.name).alias("table_name"),
             F.count("*").alias("n_rows"),
             F.count_if(F.isnull(key)).alias("n_null_key"),
         )
-        for spec, key in [(SILVER, "uuid"), (HUB, "user_hk"), (SATELLITE, "user_hk"), (MART, "country")]
+        for spec, key in keys
     )
     return reduce(DataFrame.union, sizes)

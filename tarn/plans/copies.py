@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarn.functions.clock import HOURS_PER_DAY, hour_number, hour_start, landing_hour_number, utc_date
+from tarn.functions.clock import hour_number, hour_parts, hour_start, landing_hour_number
 from tarn.model import HOUR, MESSAGE, TableSpec
 from tarn.operators.counting import count_by, total
 from tarn.operators.dedup import least_per_key
@@ -14,7 +14,9 @@ EVENT_HOUR = tuple(f"event_{name}" for name in HOUR)
 
 SILVER_ONCE = TableSpec.at(f"{SILVER.folder}_once", {**SILVER.columns, "n_hours": "bigint"}, HOUR)
 SILVER_BY_EVENT_HOUR = TableSpec.at(
-    f"{SILVER.folder}_by_event_hour", {**SILVER.columns, **dict.fromkeys(EVENT_HOUR, "int")}, EVENT_HOUR
+    f"{SILVER.folder}_by_event_hour",
+    {**SILVER.columns, **dict.fromkeys(EVENT_HOUR, "int")},
+    partition_by=EVENT_HOUR,
 )
 
 
@@ -32,9 +34,8 @@ def dedup_across_hours(lake: Lake) -> DataFrame:
 def refile_by_event_hour(lake: Lake) -> DataFrame:
     """Publish silver partitioned by the hour of sending, or of landing where that is unknown."""
     number = F.coalesce(hour_number("kafka_timestamp"), landing_hour_number())
-    day = utc_date(hour_start(number))
-    parts = (F.year(day), F.month(day), F.day(day), F.pmod(number, F.lit(HOURS_PER_DAY)))
-    return lake.publish(SILVER_BY_EVENT_HOUR, lake.read(SILVER).withColumns(dict(zip(EVENT_HOUR, parts))))
+    refiled = lake.read(SILVER).withColumns(dict(zip(EVENT_HOUR, hour_parts(number))))
+    return lake.publish(SILVER_BY_EVENT_HOUR, refiled)
 
 
 def event_hour_sizes(refiled: DataFrame) -> DataFrame:

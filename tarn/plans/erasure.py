@@ -1,11 +1,11 @@
 """Erasing users from raw, silver and the vault.
 
-Tables that are derived from these four, such as the history or the user dimension, have to be
-rebuilt afterwards.
+Other tables that hold personal data, such as the quarantine, the history or the user dimension,
+are not touched and have to be rebuilt afterwards.
 """
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -14,14 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarn.functions.hashing import hash_key
-from tarn.functions.text import comparable_email
+from tarn.functions.text import folded
 from tarn.model import TableSpec
 from tarn.operators.counting import count_by, total
-from tarn.operators.joins import new_rows
 from tarn.plans.refine import with_document
+from tarn.plans.vault import insert_unseen
 from tarn.session import side_by_side
 from tarn.sources.lake import Lake
-from tarn.sources.rewrite import Rewrite, recover
+from tarn.sources.rewrite import Rewrite, recovered
 from tarn.sources.workspace import checkpoint
 from tarn.users import HUB, RAW, SATELLITE, SILVER
 
@@ -31,27 +31,27 @@ ERASED_KEYS = TableSpec.at("dv/erased_keys", {"domain": "string", "user_hk": "st
 
 
 class Erasure(NamedTuple):
-    """The rows that a table had, and how many of them were erased."""
+    """The rows that a table had, how many were erased, and the rows stored in it afterwards."""
 
     table_name: str
     n_before: int
     n_removed: int
+    n_after: int
 
 
 @dataclass(frozen=True)
 class _Target:
-    """A table with personal data, and how to find the hash key and the email of its rows."""
+    """A table with personal data: whose a row is, and whether it has an address to be erased."""
 
     spec: TableSpec
     owner: Column
-    email: Column
+    matches: Column
     prepare: Callable[[DataFrame], DataFrame] | None = None
 
-    def marked(self, rows: DataFrame, domain: str) -> DataFrame:
-        suffix = F.concat(F.lit("@"), comparable_email(F.lit(domain)))
-        matches = F.coalesce(comparable_email(self.email).endswith(suffix), F.lit(False))
+    def marked(self, rows: DataFrame) -> DataFrame:
         prepared = self.prepare(rows) if self.prepare else rows
-        return prepared.select(*rows.columns, self.owner.alias("_owner"), matches.alias("_matches"))
+        marks = self.owner.alias("_owner"), self.matches.alias("_matches")
+        return prepared.select(*rows.columns, *marks)
 
 
 def erase_email_domain(lake: Lake, domain: str) -> list[Erasure]:
@@ -61,56 +61,63 @@ def erase_email_domain(lake: Lake, domain: str) -> list[Erasure]:
     before anything is erased: otherwise a run that stopped half way could have erased the only
     rows that tell the next run who they are.
     """
+
+    def at_domain(email: str) -> Column:
+        suffix = folded(F.lit(f"@{domain}"))
+        return F.coalesce(folded(email).endswith(suffix), F.lit(False))
+
     targets = [
-        _Target(RAW, hash_key("document.login.uuid"), F.col("document.email"), with_document),
-        _Target(SILVER, hash_key("uuid"), F.col("email")),
-        _Target(HUB, F.col("user_hk"), F.lit(None).cast("string")),
-        _Target(SATELLITE, F.col("user_hk"), F.col("email")),
+        _Target(RAW, hash_key("document.login.uuid"), at_domain("document.email"), with_document),
+        _Target(SILVER, hash_key("uuid"), at_domain("email")),
+        _Target(HUB, F.col("user_hk"), F.lit(False)),
+        _Target(SATELLITE, F.col("user_hk"), at_domain("email")),
     ]
-    tallies = side_by_side(lake.spark, lambda target: _tally(lake, target, domain), targets)
+    tallies = side_by_side(lake.spark, lambda target: _tally(lake, target), targets)
     owners = _record_owners(lake, tallies, domain)
-    return side_by_side(
-        lake.spark, lambda pair: _erase(lake, *pair, owners, domain), zip(targets, tallies)
-    )
+    return side_by_side(lake.spark, lambda pair: _erase(lake, *pair, owners), zip(targets, tallies))
 
 
-def _tally(lake: Lake, target: _Target, domain: str) -> DataFrame:
-    """Rows by partition, owner and match: all that is needed to plan, from one pass over the table."""
-    recover(lake, target.spec)
-    marked = target.marked(lake.table(target.spec).read_or_empty(), domain)
+def _tally(lake: Lake, target: _Target) -> DataFrame:
+    """Rows by partition, owner and match: all that planning needs, from one pass over a table."""
+    marked = target.marked(recovered(lake, target.spec).read_or_empty())
     return checkpoint(count_by(marked, [*target.spec.partition_by, "_owner", "_matches"], "n"))
 
 
-def _record_owners(lake: Lake, tallies: list[DataFrame], domain: str) -> DataFrame:
-    ledger = lake.table(ERASED_KEYS)
-    found = reduce(DataFrame.union, (tally.where("_matches").select("_owner") for tally in tallies))
-    keys = found.dropna().distinct().select(F.lit(domain).alias("domain"), F.col("_owner").alias("user_hk"))
-    ledger.append(new_rows(keys, ledger.read_or_empty(), ["domain", "user_hk"]))
-    return ledger.read().where(F.col("domain") == domain).select(F.col("user_hk").alias("_owner"))
+def _record_owners(lake: Lake, tallies: Sequence[DataFrame], domain: str) -> DataFrame:
+    """Store the keys found now, and return them with those that earlier runs found."""
+    matching = (tally.where("_matches").select("_owner") for tally in tallies)
+    keys = reduce(DataFrame.union, matching).dropna().toDF("user_hk")
+    found = keys.withColumn("domain", F.lit(domain))
+    insert_unseen(lake, ERASED_KEYS, found, list(ERASED_KEYS.columns))
+    recorded = lake.read(ERASED_KEYS).where(F.col("domain") == domain)
+    return recorded.select(F.col("user_hk").alias("_owner"), F.lit(True).alias("_listed"))
 
 
-def _kept(marked: DataFrame, owners: DataFrame) -> DataFrame:
-    return marked.where(~F.col("_matches")).join(owners, "_owner", "left_anti").drop("_owner", "_matches")
+def _judged(marked: DataFrame, owners: DataFrame) -> DataFrame:
+    """Replace the marks by `_erased`."""
+    erased = F.col("_matches") | F.isnotnull("_listed")
+    judged = marked.join(owners, "_owner", "left").withColumn("_erased", erased)
+    return judged.drop("_owner", "_matches", "_listed")
 
 
-def _erase(lake: Lake, target: _Target, tally: DataFrame, owners: DataFrame, domain: str) -> Erasure:
+def _erase(lake: Lake, target: _Target, tally: DataFrame, owners: DataFrame) -> Erasure:
     """Rewrite the partitions of one table that lose rows, and no others."""
-    by = target.spec.partition_by
-    sides = tally.select(*by, "n", F.lit(False).alias("kept")).union(
-        _kept(tally, owners).select(*by, "n", F.lit(True))
-    )
-    sizes = sides.groupBy(*by).agg(total("n", ~F.col("kept")), total("n", F.col("kept"))).collect()
-    shrunk = {tuple(partition): after for *partition, before, after in sizes if after < before}
-
-    if shrunk and by:
-        table = lake.table(target.spec).as_stored(shrunk)
-        rows = _kept(target.marked(table.read_partitions(shrunk), domain), owners)
-        emptied = [partition for partition, after in shrunk.items() if after == 0]
-        Rewrite(lake, table, rows).replace_partitions(emptied)
-    elif shrunk:
-        table = lake.table(target.spec).as_stored()
-        Rewrite(lake, table, _kept(target.marked(table.read(), domain), owners)).replace_table()
-
-    n_before, n_after = sum(size[-2] for size in sizes), sum(size[-1] for size in sizes)
-    log.info("erased %d of %d row(s) from %s", n_before - n_after, n_before, target.spec.name)
-    return Erasure(target.spec.name, n_before, n_before - n_after)
+    spec, table = target.spec, lake.table(target.spec)
+    counts = total("n").alias("n_before"), total("n", F.col("_erased")).alias("n_erased")
+    sizes = _judged(tally, owners).groupBy(*spec.partition_by).agg(*counts).collect()
+    shrinking = {size[: len(spec.partition_by)]: size for size in sizes if size.n_erased}
+
+    if shrinking:
+        stored = table.read_every_column(shrinking if spec.partition_by else ())
+        kept = _judged(target.marked(stored), owners).where("NOT _erased").drop("_erased")
+        rewrite = Rewrite(lake, spec, kept)
+        if spec.partition_by:
+            emptied = [each for each, size in shrinking.items() if size.n_erased == size.n_before]
+            rewrite.replace_partitions(emptied)
+        else:
+            rewrite.replace_table()
+
+    n_before = sum(size.n_before for size in sizes)
+    n_erased = sum(size.n_erased for size in sizes)
+    log.info("erased %d of %d row(s) from %s", n_erased, n_before, spec.name)
+    return Erasure(spec.name, n_before, n_erased, table.read_or_empty().count())

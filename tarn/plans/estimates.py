@@ -35,7 +35,8 @@ def sketch_days(lake: Lake, silver: DataFrame) -> None:
 
 def distinct_users(lake: Lake) -> DataFrame:
     """The rows and the estimated distinct users of each mart group, from the stored sketches."""
-    return lake.table(DAILY_USER_SKETCHES).read().groupBy(*USER_MART.dimensions).agg(
+    sketches = lake.read(DAILY_USER_SKETCHES)
+    return sketches.groupBy(*USER_MART.dimensions).agg(
         F.sum("users_count").alias("users_count"),
         F.hll_sketch_estimate(F.hll_union_agg("users")).alias("approx_users"),
     )
@@ -73,12 +74,11 @@ def frequent_values(
     """
     reported_from = 0.75 * share
     n_reported, n_tracked = ceil(2 / share), ceil(32 / share)
-    tops = rows.agg(
-        F.count("*").alias("n_rows"),
-        *(F.expr(f"approx_top_k(`{name}`, {n_reported}, {n_tracked})").alias(name) for name in columns),
-    )
+    sketches = (f"approx_top_k(`{name}`, {n_reported}, {n_tracked}) `{name}`" for name in columns)
+    tops = rows.selectExpr("count(*) n_rows", *sketches)
     values = tops.unpivot("n_rows", None, "column_name", "top").select("*", F.inline("top"))
-    return values.where(F.col("item").isNotNull() & (F.col("count") >= F.col("n_rows") * reported_from)).select(
+    is_frequent = F.isnotnull("item") & (F.col("count") >= F.col("n_rows") * reported_from)
+    return values.where(is_frequent).select(
         "column_name", F.col("item").alias("frequent_value"), F.col("count").alias("approx_rows")
     )
 
@@ -93,7 +93,8 @@ def age_quantiles(silver: DataFrame, percents: Sequence[int] = AGE_PERCENTS) ->
         .agg(F.count("*").alias("n_rows"), quantiles.alias("age_days"))
     )
     points = F.inline(F.arrays_zip(F.lit(list(percents)).alias("pct"), "age_days"))
-    return countries.select("country", "n_rows", points).select("country", "pct", "n_rows", "age_days")
+    rows = countries.select("country", "n_rows", points)
+    return rows.select("country", "pct", "n_rows", "age_days")
 
 
 def sketch_hub_keys(lake: Lake) -> None:
@@ -102,6 +103,6 @@ def sketch_hub_keys(lake: Lake) -> None:
 
 
 def screen_new_users(lake: Lake, silver: DataFrame) -> DataFrame:
-    """Each user of `silver` with `maybe_stored`, which is false only if the filter's hub lacked them."""
+    """Each user of `silver` with `maybe_stored`: false only if the sketched hub lacked them."""
     users = hub_rows(silver.dropna(subset="uuid")).select(F.col("user_bk").alias("uuid"), "user_hk")
     return with_membership(users, "user_hk", lake.read(HUB_KEY_FILTER), "maybe_stored")

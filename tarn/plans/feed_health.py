@@ -4,11 +4,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarn.functions.clock import HOURS_PER_DAY, hour_start, landing_delay, landing_hour_number
+from tarn.functions.payload import is_json_object
 from tarn.model import HOUR, LANDED_MESSAGE, MESSAGE, Feed
 from tarn.operators.counting import count_by, percentiles_of_counts, total
 from tarn.operators.dedup import dedup
-from tarn.operators.json_members import json_members
+from tarn.operators.documents import computed_once, json_members
 from tarn.operators.timeline import Timeline, previous
+from tarn.plans.refine import parse_messages
 from tarn.sources.workspace import checkpoint
 from tarn.users import USER_FEED
 
@@ -40,6 +42,29 @@ def reconcile(raw: DataFrame, silver: DataFrame) -> DataFrame:
     return hours.withColumn("state", state)
 
 
+def content_differences(raw: DataFrame, silver: DataFrame, feed: Feed = USER_FEED) -> DataFrame:
+    """For each hour, how many of the messages in both tables silver holds other than as sent.
+
+    That happens when an older parser wrote the hour, and is worth knowing before raw expires.
+    Beside `n_compared` and `n_different` there is a count for each column. Only hashes of the
+    values are shuffled.
+    """
+    columns = [*(field.name for field in feed.fields), "kafka_timestamp"]
+
+    def hashes(rows: DataFrame, side: str) -> DataFrame:
+        named = (F.xxhash64(name).alias(f"{side}_{name}") for name in columns)
+        return rows.select(*LANDED_MESSAGE, *named)
+
+    sent = dedup(hashes(parse_messages(raw, feed), "sent"), LANDED_MESSAGE)
+    both = sent.join(hashes(silver, "stored"), list(LANDED_MESSAGE))
+    differs = {name: f"sent_{name} <> stored_{name}" for name in columns}
+    return both.groupBy(*HOUR).agg(
+        F.count("*").alias("n_compared"),
+        F.count_if(F.expr(" OR ".join(differs.values()))).alias("n_different"),
+        *(F.count_if(F.expr(test)).alias(f"n_{name}") for name, test in differs.items()),
+    )
+
+
 def redeliveries(raw: DataFrame) -> DataFrame:
     """For each Kafka partition, the copies that silver drops and the later ones that it keeps."""
     messages = count_by(raw, LANDED_MESSAGE, "n").groupBy(*MESSAGE).agg(
@@ -69,9 +94,10 @@ def offset_gaps(raw: DataFrame, silver: DataFrame, slice_rows: int | None = None
 
     line = Timeline.of(checkpoint(words), "kafka_partition", [F.col("base")], slice_rows)
     linked = line.look(in_earlier_words=previous(highest_offset(F.col("bits")))).rows
-    run_starts = linked.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63)))).where(
-        "bit_get(bits & ~shiftleft(bits, 1), bit) = 1"
-    )
+    # A full word that directly follows an offset ends no gap. On a healthy feed nearly all do.
+    broken = linked.where("bits <> -1 OR in_earlier_words + 1 < base")
+    bits = broken.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
+    run_starts = bits.where("bit_get(bits & ~shiftleft(bits, 1), bit) = 1")
     before = F.coalesce(highest_offset(F.expr("bits & ~shiftleft(-1L, bit)")), "in_earlier_words")
     ends = run_starts.select(
         "kafka_partition", before.alias("before"), (F.col("base") + F.col("bit")).alias("after")
@@ -133,16 +159,15 @@ def schema_drift(raw: DataFrame, feed: Feed = USER_FEED) -> DataFrame:
     Payloads with the same names and types have the same members. They are counted by that shape
     first, and only one payload of each shape is taken apart.
     """
-    parsed = raw.withColumn("document", F.explode(F.array(F.try_parse_json("payload"))))
-    shapes = parsed.groupBy(F.schema_of_variant("document").alias("shape")).agg(
+    parsed = raw.withColumn("document", computed_once(F.try_parse_json("payload")))
+    shapes = parsed.groupBy(F.sha2(F.schema_of_variant("document"), 256).alias("shape")).agg(
         F.first("payload").alias("example"),
         F.count("*").alias("n_rows"),
         F.min(landing_hour_number()).alias("first"),
         F.max(landing_hour_number()).alias("last"),
     )
-    examples = shapes.where(F.col("shape").startswith("OBJECT")).withColumns(
-        {"shape": F.sha2("shape", 256), "example": F.parse_json("example")}
-    )
+    objects = shapes.where(is_json_object("example"))
+    examples = objects.withColumn("example", F.try_parse_json("example"))
     # A name may contain a dot, so one payload can have the same path twice.
     members = json_members(examples, "example").distinct()
     return members.groupBy("field_path", "json_type").agg(

@@ -4,30 +4,28 @@ The satellite holds each version once and cannot tell that order. These jobs tak
 on a `Timeline`, because one account can send a large share of all messages.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarn.functions.clock import sending_order
 from tarn.model import HOUR_TYPES, KAFKA_TYPES, LANDED_MESSAGE, TableSpec
-from tarn.operators.counting import total
-from tarn.operators.joins import new_rows
+from tarn.operators.joins import lookup, new_rows
+from tarn.operators.partitions import hours_in
 from tarn.operators.shaping import small_table
-from tarn.operators.timeline import Timeline, following, previous, rows_after, rows_before
+from tarn.operators.timeline import Timeline, next_row, previous, rows_after, rows_before
 from tarn.plans.refine import refine_messages
+from tarn.plans.vault import located, with_link_keys
 from tarn.sources.lake import Lake
-from tarn.sources.workspace import checkpoint
-from tarn.users import ATTRIBUTES, PROFILE_TYPES, SILVER
+from tarn.sources.workspace import scratch_copy
+from tarn.users import ATTRIBUTES, LOCATION_LINK, PROFILE_TYPES, SILVER
+
+_VALIDITY = {"valid_from": "timestamp", "valid_to": "timestamp", "is_current": "boolean"}
 
 HISTORY = TableSpec.at(
     "history/profile_versions",
-    {
-        "uuid": "string",
-        "version_no": "bigint",
-        **ATTRIBUTES,
-        "valid_from": "timestamp",
-        "valid_to": "timestamp",
-        "is_current": "boolean",
-    },
+    {"uuid": "string", "version_no": "bigint", **ATTRIBUTES, **_VALIDITY},
 )
 
 # The messages that were merged into the history while silver did not have them.
@@ -35,20 +33,35 @@ MERGED_MESSAGES = TableSpec.at(
     "history/merged_messages", {**PROFILE_TYPES, **KAFKA_TYPES, **HOUR_TYPES}
 )
 
+LOCATION_EFFECTIVITY = TableSpec.at(
+    "dv/sat_user_location_effectivity",
+    {
+        **dict.fromkeys(("link_hk", "user_hk", "location_hk"), "string"),
+        "version_no": "bigint",
+        **_VALIDITY,
+    },
+)
+
+_KINDS_OF_CHANGE = ("n_changed", "n_filled", "n_cleared")
+
 
-def profile_history(messages: DataFrame, slice_rows: int | None = None) -> DataFrame:
-    """One row for each run of equal profiles of a user, with the time for which it was valid."""
-    profile = F.struct(*ATTRIBUTES)
+def profile_history(
+    messages: DataFrame,
+    attributes: Sequence[str] = tuple(ATTRIBUTES),
+    slice_rows: int | None = None,
+) -> DataFrame:
+    """One row for each run of a user's messages with equal `attributes`, and when it was valid."""
+    profile = F.struct(*attributes)
     starts = (
         Timeline.of(messages, "uuid", sending_order(), slice_rows)
         .look(earlier=previous(profile), n_later=rows_after())
         .where(~profile.eqNullSafe(F.col("earlier")))
-        .look(n_versions=rows_before(), next=following(F.struct("kafka_timestamp", "n_later")))
+        .look(n_versions=rows_before(), next=next_row("kafka_timestamp", "n_later"))
     )
     return starts.rows.select(
         "uuid",
         (F.col("n_versions") + 1).alias("version_no"),
-        *ATTRIBUTES,
+        *attributes,
         F.col("kafka_timestamp").alias("valid_from"),
         F.col("next.kafka_timestamp").alias("valid_to"),
         F.isnull("next").alias("is_current"),
@@ -72,42 +85,64 @@ def merge_into_history(lake: Lake, raw: DataFrame) -> DataFrame:
     history, merged = lake.versioned(HISTORY), lake.table(MERGED_MESSAGES)
     if history.version() is None:
         raise FileNotFoundError("there is no history to merge into; build it first")
-    batch = checkpoint(refine_messages(raw).select(*MERGED_MESSAGES.columns))
-    known = lake.read(SILVER).select(*batch.columns).union(merged.read_or_empty())
-    merged.append(new_rows(batch, known, LANDED_MESSAGE))
-
-    users = checkpoint(batch.select("uuid").distinct())
-    messages = checkpoint(_known_messages(lake).join(users, "uuid", "left_semi"))
-    untouched = history.read().join(users, "uuid", "left_anti")
-    history.publish(untouched.unionByName(profile_history(messages).select(*HISTORY.columns)))
+
+    refined = refine_messages(raw).where(F.isnotnull("uuid")).select(*MERGED_MESSAGES.columns)
+    with scratch_copy(refined) as batch:
+        unmerged = new_rows(batch, merged.read_or_empty(), LANDED_MESSAGE)
+        merged.append(new_rows(unmerged, _silver_beside(lake, batch), LANDED_MESSAGE))
+
+        users = batch.select("uuid").distinct()
+        untouched = new_rows(history.read(), users, ["uuid"], null_safe=True)
+        with scratch_copy(lookup(_known_messages(lake), users, ["uuid"], "left_semi")) as messages:
+            redone = profile_history(messages).select(*HISTORY.columns)
+            history.publish(untouched.unionByName(redone))
     return history.read()
 
 
 def _known_messages(lake: Lake) -> DataFrame:
+    """Silver, and the merged messages that it still lacks."""
     silver = lake.read(SILVER).select(*MERGED_MESSAGES.columns)
     merged = lake.table(MERGED_MESSAGES).read_or_empty()
-    return silver.unionByName(new_rows(merged, silver, LANDED_MESSAGE))
+    return silver.unionByName(new_rows(merged, _silver_beside(lake, merged), LANDED_MESSAGE))
+
+
+def _silver_beside(lake: Lake, messages: DataFrame) -> DataFrame:
+    """The only silver rows that can equal some `messages`: those of the same landing hours."""
+    return lake.source(SILVER).read_partitions(hours_in(messages))
+
+
+def publish_location_effectivity(lake: Lake) -> DataFrame:
+    """Publish for how long each link between a user and a place held, and return it.
+
+    The link only says that a user was at a place at some time. Here each stay is a row, so a
+    user who moves back has two for the same link.
+    """
+    stays = profile_history(located(lake.read(SILVER)), ["country", "city"])
+    return lake.publish(LOCATION_EFFECTIVITY, with_link_keys(stays, LOCATION_LINK))
 
 
 def attribute_changes(silver: DataFrame, slice_rows: int | None = None) -> DataFrame:
     """How often each attribute is changed, filled or cleared from one message to the next."""
-    line = Timeline.of(silver, "uuid", sending_order(), slice_rows)
-    steps = line.look(earlier=previous(F.struct(*ATTRIBUTES))).rows.dropna(subset="earlier")
+    changed, filled, cleared = _KINDS_OF_CHANGE
 
     def kind_of_step(name: str) -> Column:
         old, new = F.col(f"earlier.{name}"), F.col(name)
         return (
-            F.when(old != new, "n_changed")
-            .when(old.isNull() & new.isNotNull(), "n_filled")
-            .when(old.isNotNull() & new.isNull(), "n_cleared")
+            F.when(old != new, changed)
+            .when(old.isNull() & new.isNotNull(), filled)
+            .when(old.isNotNull() & new.isNull(), cleared)
+            .alias(name)
         )
 
-    kinds = steps.select("uuid", *(kind_of_step(name).alias(name) for name in ATTRIBUTES))
+    line = Timeline.of(silver, "uuid", sending_order(), slice_rows)
+    steps = line.look(earlier=previous(F.struct(*ATTRIBUTES))).rows.dropna(subset="earlier")
+    kinds = steps.select("uuid", *map(kind_of_step, ATTRIBUTES))
     changes = kinds.unpivot("uuid", None, "attribute_name", "kind").dropna(subset="kind")
     # One row without weight per attribute, so that one which never changes is reported too.
-    blanks = small_table(silver.sparkSession, [(None, name, None) for name in ATTRIBUTES], dict(changes.dtypes))
-    return changes.union(blanks).groupBy("attribute_name").agg(
-        *(F.count_if(F.col("kind") == kind).alias(kind) for kind in ("n_changed", "n_filled", "n_cleared")),
+    blanks = [(None, name, None) for name in ATTRIBUTES]
+    changes = changes.union(small_table(silver.sparkSession, blanks, dict(changes.dtypes)))
+    return changes.groupBy("attribute_name").agg(
+        *(F.count_if(F.col("kind") == kind).alias(kind) for kind in _KINDS_OF_CHANGE),
         F.count_distinct("uuid").alias("n_users"),
     )
 

@@ -1,9 +1,10 @@
-"""Keeping raw small: merging its small files and expiring the hours that silver has taken over."""
+"""Keeping the lake tidy: merging small files, and expiring the raw hours that silver has taken."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 from datetime import datetime
-from itertools import accumulate, batched
+from itertools import accumulate
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,15 +12,16 @@ from pyspark.sql import functions as F
 from tarn.functions.clock import hour_start, instant, landing_hour_number
 from tarn.model import HOUR, HOUR_TYPES, LANDED_MESSAGE, Hour, TableSpec
 from tarn.operators.counting import total
-from tarn.operators.partitions import hours_in
+from tarn.operators.partitions import hours_in, partition_of
 from tarn.operators.shaping import small_table
-from tarn.plans.catch_up import hour_files
 from tarn.plans.feed_health import reconcile
-from tarn.plans.refine import HOURS_PER_WRITE
+from tarn.session import side_by_side
+from tarn.sources.hours import stored_hours, write_batches
 from tarn.sources.lake import Lake
-from tarn.sources.rewrite import Rewrite, recover
+from tarn.sources.listing import list_files
+from tarn.sources.rewrite import Arrangement, Rewrite, recovered
 from tarn.sources.workspace import checkpoint
-from tarn.users import RAW, SILVER
+from tarn.users import HUB, RAW, SATELLITE, SILVER
 
 log = logging.getLogger(__name__)
 
@@ -28,13 +30,13 @@ TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 def hour_storage(lake: Lake, spec: TableSpec = RAW) -> DataFrame:
     """The number and total size of the data files of each hour."""
-    return hour_files(lake, spec).groupBy(*HOUR).agg(
-        F.count("*").alias("n_files"), F.sum("size_bytes").alias("n_bytes")
-    )
+    files = partition_of(list_files(lake, spec.folder))
+    sizes = F.count("*").alias("n_files"), F.sum("size_bytes").alias("n_bytes")
+    return files.groupBy(*HOUR).agg(*sizes)
 
 
 def hour_contents(raw: DataFrame) -> DataFrame:
-    """The rows, messages and payload bytes of each raw hour, none of which compaction may change."""
+    """The rows, messages and payload bytes of each raw hour, which compaction must not change."""
     messages = raw.groupBy(*LANDED_MESSAGE).agg(
         F.count("*").alias("n_rows"), total(F.octet_length("payload")).alias("payload_bytes")
     )
@@ -56,38 +58,61 @@ def compact_hours(
     A file that lands in an hour while it is rewritten would be lost. On a live lake, give a time
     `before` which the hours are closed.
     """
-    recover(lake, spec)
+    table = recovered(lake, spec)
     sized = hour_storage(lake, spec).withColumn("wanted", F.ceil(F.col("n_bytes") / target_bytes))
     if before is not None:
         sized = sized.where(hour_start(landing_hour_number() + 1) <= instant(before))
-    scattered = sized.where(F.col("n_files") > F.col("wanted")).select(*HOUR, "wanted").collect()
+    scattered = sized.where("n_files > wanted").select(*HOUR, "wanted").collect()
     wanted = {Hour(*hour): n_files for *hour, n_files in sorted(scattered)}
 
-    for hours in batched(wanted, HOURS_PER_WRITE):
-        table = lake.table(spec).as_stored(hours)
-        rewrite = Rewrite(lake, table, table.read_partitions(hours))
-        rewrite.replace_partitions(arrange=_one_task_per_file(hours, [wanted[hour] for hour in hours]))
+    def compact(hours: list[Hour]) -> None:
+        arrange = _one_task_per_file({hour: wanted[hour] for hour in hours})
+        Rewrite(lake, spec, table.read_every_column(hours)).replace_partitions(arrange=arrange)
         log.info("compacted %d hour(s) from %s to %s", len(hours), hours[0], hours[-1])
+
+    side_by_side(lake.spark, compact, write_batches(table, list(wanted)))
     return list(wanted)
 
 
-def _one_task_per_file(
-    hours: Sequence[Hour], n_files: Sequence[int]
-) -> Callable[[DataFrame], DataFrame]:
+def _one_task_per_file(n_files: Mapping[Hour, int]) -> Arrangement:
     """Deal the rows of each hour out evenly to as many tasks as the hour shall have files."""
-    plan = [(*hour, n, first) for hour, n, first in zip(hours, n_files, accumulate(n_files, initial=0))]
+    firsts = accumulate(n_files.values(), initial=0)
+    plan = [(*hour, n, first) for (hour, n), first in zip(n_files.items(), firsts)]
 
     def arrange(rows: DataFrame) -> DataFrame:
         tasks = small_table(rows.sparkSession, plan, {**HOUR_TYPES, "_n": "int", "_first": "int"})
         # A row's place in its file spreads even identical rows, and is the same on a retry.
         placed = rows.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-        planned = placed.join(F.broadcast(tasks), list(HOUR))  # at most HOURS_PER_WRITE rows
+        planned = placed.join(F.broadcast(tasks), list(HOUR))  # at most MAX_WRITE_HOURS rows
         task = (F.col("_first") + F.pmod("_place", "_n")).cast("int")
-        return planned.repartitionById(sum(n_files), task).select(*rows.columns)
+        return planned.repartitionById(sum(n_files.values()), task).select(*rows.columns)
 
     return arrange
 
 
+def compact_vault(lake: Lake, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
+    """Merge the files that every load adds to hub and satellite; return the tables rewritten.
+
+    The new files hold consecutive ranges of the hash key, so a search for one user can skip
+    nearly all of them. The further sort columns let a user with very many rows span files.
+    """
+    orders = [(HUB, ["user_hk", "load_dts"]), (SATELLITE, ["user_hk", "hashdiff", "load_dts"])]
+    return [spec.name for spec, order in orders if _compact_sorted(lake, spec, order, target_bytes)]
+
+
+def _compact_sorted(lake: Lake, spec: TableSpec, order: list[str], target_bytes: int) -> bool:
+    table = recovered(lake, spec)
+    n_files, n_bytes = list_files(lake, spec.folder).agg(F.count("*"), total("size_bytes")).first()
+    wanted = ceil(n_bytes / target_bytes)
+    if n_files <= wanted:
+        return False
+    Rewrite(lake, spec, table.read_every_column()).replace_table(
+        lambda rows: rows.repartitionByRange(wanted, *order).sortWithinPartitions(*order)
+    )
+    log.info("compacted %s from %d file(s) to %d", spec.name, n_files, wanted)
+    return True
+
+
 def retention_plan(raw: DataFrame, silver: DataFrame, cutoff: datetime) -> DataFrame:
     """Each raw hour with its `outcome`: 'recent', 'blocked' by unrefined messages, or 'expired'."""
     outcome = (
@@ -95,7 +120,8 @@ def retention_plan(raw: DataFrame, silver: DataFrame, cutoff: datetime) -> DataF
         .when(F.col("n_missing") > 0, "blocked")
         .otherwise("expired")
     )
-    return reconcile(raw, silver).where(F.col("n_raw_rows") > 0).select(
+    raw_hours = reconcile(raw, silver).where("n_raw_rows > 0")
+    return raw_hours.select(
         *HOUR,
         F.col("n_raw_rows").alias("n_rows"),
         F.col("n_missing").alias("n_unrefined"),
@@ -109,10 +135,10 @@ def expire_raw_hours(lake: Lake, cutoff: datetime, remove: Callable[[str], None]
     The library does not delete what it did not create, so the owner of the lake says how a folder
     goes away: by deleting it, archiving it, or noting it for a lifecycle rule of the store.
     """
-    recover(lake, RAW)
-    raw = lake.table(RAW)
-    plan = checkpoint(retention_plan(raw.read(), lake.source(SILVER).read_or_empty(), cutoff))
-    expired = hours_in(plan.where(F.col("outcome") == "expired"))
+    raw = recovered(lake, RAW)
+    silver = lake.source(SILVER).read_partitions(stored_hours(raw))
+    plan = checkpoint(retention_plan(raw.read_or_empty(), silver, cutoff))
+    expired = hours_in(plan.where("outcome = 'expired'"))
     for hour in expired:
         remove(raw.partition_uri(hour))
     log.info("%d expired hour(s): %s", len(expired), " ".join(map(str, expired)))

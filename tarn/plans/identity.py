@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarn.functions.clock import sending_order, utc_date
-from tarn.functions.text import comparable_email, is_filled
+from tarn.functions.text import folded, is_filled
 from tarn.model import TableSpec
 from tarn.operators.components import connected_components, star_edges
 from tarn.operators.joins import lookup
@@ -49,7 +49,7 @@ def linked_users(silver: DataFrame) -> DataFrame:
 
     Two users are linked if they ever had the same email, or the same names and time of birth.
     """
-    email = comparable_email("email")
+    email = folded("email")
     named = is_filled(F.col("first_name")) & is_filled(F.col("last_name")) & F.isnotnull("dob_date")
     traits = F.array(
         F.when(is_filled(email), F.array(email)),

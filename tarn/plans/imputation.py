@@ -13,10 +13,8 @@ from pyspark.sql import functions as F
 
 from tarn.functions.hashing import hash_key
 from tarn.functions.text import is_filled, plain_text
-from tarn.operators import naive_bayes
-from tarn.operators.counting import count_by
-from tarn.operators.dedup import least_per_key
-from tarn.operators.joins import lookup
+from tarn.operators import voting
+from tarn.operators.counting import count_by, ranked
 from tarn.plans.current_users import latest_rows
 from tarn.sources.workspace import checkpoint
 
@@ -26,7 +24,7 @@ GENDERS = ("female", "male")
 
 
 class Imputation(NamedTuple):
-    """A prediction for every user, and how good it is; accuracies are None without held-out users."""
+    """A prediction for every user, and how good it is. Without held-out users that is None."""
 
     predictions: DataFrame
     n_held_out: int
@@ -45,8 +43,8 @@ def impute_gender(silver: DataFrame) -> Imputation:
         "last_name_ending": F.right(last, F.lit(2)),
     }
     users = _split(silver, "gender", ["first_name", "last_name"], F.col("gender").isin(*GENDERS))
-    ending = F.right("first_name", F.lit(2))
-    return _impute(users, "gender", features, smoothing=4.0, clue=ending, default=GENDERS[0])
+    baseline = {"ending": F.right("first_name", F.lit(2))}
+    return _impute(users, "gender", features, baseline, default=GENDERS[0])
 
 
 def impute_country(silver: DataFrame) -> Imputation:
@@ -54,15 +52,18 @@ def impute_country(silver: DataFrame) -> Imputation:
     inputs = ["city", "first_name", "last_name"]
     features = {name: plain_text(name) for name in inputs}
     users = _split(silver, "country", inputs, is_filled(F.col("country")))
-    countries = count_by(users.where(F.col("user_set") == "train"), ["country"], "n")
-    commonest = countries.orderBy(F.desc("n"), "country").first()
+    countries = count_by(users.where("user_set = 'train'"), ["country"], "n")
+    commonest = ranked(countries, "n", ["country"]).first()
     default = commonest.country if commonest else None
-    return _impute(users, "country", features, smoothing=1.0, clue=F.col("city"), default=default)
+    return _impute(users, "country", features, {"city": F.col("city")}, default)
 
 
 def _split(silver: DataFrame, label: str, inputs: list[str], is_known: Column) -> DataFrame:
+    """Each user's latest values, and their `user_set`: 'train', 'held_out' or 'unlabelled'."""
     held_out = F.left(hash_key("uuid"), F.lit(1)).isin("0", "1", "2")
-    user_set = F.when(is_known & held_out, "held_out").when(is_known, "train").otherwise("unlabelled")
+    user_set = (
+        F.when(is_known & held_out, "held_out").when(is_known, "train").otherwise("unlabelled")
+    )
     return checkpoint(latest_rows(silver, [label, *inputs]).withColumn("user_set", user_set))
 
 
@@ -70,28 +71,22 @@ def _impute(
     users: DataFrame,
     label: str,
     features: Mapping[str, Column],
-    smoothing: float,
-    clue: Column,
+    baseline: Mapping[str, Column],
     default: str | None,
 ) -> Imputation:
-    """Learn, predict and evaluate. `default` is the answer where nothing else gives one."""
-    train = users.where(F.col("user_set") == "train")
-    model = naive_bayes.learn(train, label, features, smoothing)
-    likeliest = naive_bayes.predict(users, "uuid", features, model)
-    fallback = F.lit(default).cast("string")
-    predicted = checkpoint(
-        users.join(likeliest, "uuid", "left").withColumn("label", F.coalesce("label", fallback))
-    )
+    """Learn, predict and evaluate. `default` is the answer where no feature gives one."""
 
-    votes = count_by(train.select(clue.alias("clue"), F.col(label).alias("guess")).dropna(), ["clue", "guess"], "n")
-    baseline = least_per_key(votes, ["clue"], [-F.col("n"), "guess"])
-    held_out = predicted.where(F.col("user_set") == "held_out").withColumn("clue", clue)
-    quality = lookup(held_out, baseline, ["clue"], "left").agg(
-        F.count("*"),
-        F.avg((F.col("label") == F.col(label)).cast("int")),
-        F.avg((F.coalesce("guess", fallback) == F.col(label)).cast("int")),
-    ).first()
-    log.info("%s of %d held-out user(s): accuracy %s, baseline %s", label, *quality)
+    def with_guess(rows: DataFrame, clues: Mapping[str, Column], name: str) -> DataFrame:
+        model = voting.learn(users.where("user_set = 'train'"), label, clues)
+        voted = rows.join(voting.predict(rows, "uuid", clues, model), "uuid", "left")
+        return voted.withColumn(name, F.coalesce("label", F.lit(default))).drop("label")
 
-    predictions = predicted.select("uuid", "user_set", F.col("label").alias(f"predicted_{label}"))
-    return Imputation(predictions, *quality)
+    def accuracy(name: str) -> Column:
+        return F.avg((F.col(name) == F.col(label)).cast("int"))
+
+    answer = f"predicted_{label}"
+    predicted = checkpoint(with_guess(users, features, answer))
+    held_out = with_guess(predicted.where("user_set = 'held_out'"), baseline, "baseline")
+    quality = held_out.agg(F.count("*"), accuracy(answer), accuracy("baseline")).first()
+    log.info("%s of %d held-out user(s): accuracy %s, baseline %s", label, *quality)
+    return Imputation(predicted.select("uuid", "user_set", answer), *quality)

@@ -44,10 +44,11 @@ def unfinished_hours(listing: DataFrame, feed: Feed = USER_FEED) -> DataFrame:
     if silver has objects for the hour but no data file.
     """
     holds_data = is_data_file(F.col("path"), F.col("size_bytes"))
-    written = objects_of(listing, feed.silver).groupBy(*HOUR).agg(
+    silver, raw = objects_of(listing, feed.silver), objects_of(listing.where(holds_data), feed.raw)
+    written = silver.groupBy(*HOUR).agg(
         F.max(F.when(holds_data, F.col("last_modified"))).alias("silver_written")
     )
-    arrivals = objects_of(listing.where(holds_data), feed.raw).groupBy(*HOUR, "last_modified").agg(
+    arrivals = raw.groupBy(*HOUR, "last_modified").agg(
         F.count("*").alias("n_files"), F.sum("size_bytes").alias("n_bytes")
     )
     reason = F.when(F.isnull("silver_written"), "leftovers_only").when(

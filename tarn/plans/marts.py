@@ -23,7 +23,8 @@ def refresh_mart(lake: Lake, mart: Mart = USER_MART, show: int = 20) -> DataFram
 
     It counts silver rows, so a user who sent three messages counts three times.
     """
-    stored = lake.publish(mart.table, count_by(lake.read(SILVER), list(mart.dimensions), mart.measure))
+    counts = count_by(lake.read(SILVER), list(mart.dimensions), mart.measure)
+    stored = lake.publish(mart.table, counts)
     if show:
         stored.show(show, truncate=False)
     return stored
@@ -36,8 +37,7 @@ def update_mart(lake: Lake, changed: Sequence[Hour] = (), mart: Mart = USER_MART
     """
     if lake.versioned(mart.hourly_table).version() is None:
         return merge_hours(lake, mart, lake.read(SILVER), ())
-    rows = lake.table(SILVER).read_partitions(changed, missing_ok=True)
-    return merge_hours(lake, mart, rows, changed)
+    return merge_hours(lake, mart, lake.source(SILVER).read_partitions(changed), changed)
 
 
 def merge_hours(lake: Lake, mart: Mart, rows: DataFrame, hours: Sequence[Hour]) -> DataFrame:

@@ -5,16 +5,17 @@ how often each field stays the same. All pairs of different keys show how often
 """
 
 import logging
-from typing import NamedTuple
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarn.functions.clock import utc_date
-from tarn.functions.text import comparable_email, plain_text
+from tarn.functions.text import folded, plain_text
+from tarn.operators.counting import total
 from tarn.operators.dedup import greatest_per_key
 from tarn.operators.joins import lookup
-from tarn.operators.linkage import MatchModel, pattern_counts, scored_links, smoothed_share
+from tarn.operators.linkage import Linkage, link_records, smoothed_share
 from tarn.plans.current_users import latest_rows
 from tarn.plans.vault import key_of
 from tarn.sources.workspace import checkpoint
@@ -22,53 +23,29 @@ from tarn.users import ATTRIBUTES, USER_HUB
 
 log = logging.getLogger(__name__)
 
+COMPARED_FIELDS = ("first_name", "last_name", "email", "city", "birth_date")
+
 # Until the vault shows otherwise, a field is taken to agree in nine of ten versions of a person.
 _ASSUMED_AGREEING, _ASSUMED_USERS = 9, 10
 
 
-class Matching(NamedTuple):
-    """The learnt model, and the scored pairs of user keys that it finds worth a look."""
-
-    model: MatchModel
-    pairs: DataFrame
-
-
-def learn_user_matching(
-    silver: DataFrame, satellite: DataFrame, min_probability: float = 0.5
-) -> Matching:
+def learn_user_matching(silver: DataFrame, satellite: DataFrame) -> Linkage:
     """Learn the weight of each field and score pairs of user keys by their latest profiles.
 
-    Any two keys that reach `min_probability` are a pair of the result or share a partner in it.
+    The links are `user_hk_a` < `user_hk_b`. Any two keys whose agreement is convincing are a link,
+    or are both linked to a third key that shares that agreement.
     """
-    fields = _compared_fields()
-    compared = [*(value.alias(name) for name, value in fields.items()), F.xxhash64(*ATTRIBUTES).alias("version")]
-    versions = satellite.dropna(subset="user_hk")
-    records = checkpoint(_latest_profiles(silver, versions).select("user_hk", *compared))
-
-    counts = pattern_counts(records, list(fields))
-    m = _agreement_within_users(records, versions.select("user_hk", *compared), list(fields))
-    model = MatchModel.fit(m, counts)
-    for name, (agrees, differs) in model.weights.items():
-        log.info("%s: %+.1f bits if it agrees, %+.1f if it differs", name, agrees, differs)
-
-    convincing = {
-        pattern.agreeing
-        for pattern in counts
-        if pattern.agreeing and model.probability(pattern) >= min_probability
-    }
-    links = scored_links(records, "user_hk", model, convincing)
-    ends = (F.col("b").alias("user_hk_a"), F.col("a").alias("user_hk_b"))
-    return Matching(model, links.select(*ends, "agreeing_fields", "match_weight", "match_probability"))
-
+    versions = satellite.where(F.isnotnull("user_hk"))
+    records = checkpoint(_comparable(_latest_profiles(silver, versions)))
+    m = _agreement_within_users(records, _comparable(versions))
+    linkage = link_records(records, "user_hk", m)
+    for name, model in linkage.fields.items():
+        bits = model.bits_if_equal, model.bits_if_different
+        log.info("%s: %+.1f bits on average if it agrees, %+.1f if it differs", name, *bits)
 
-def _compared_fields() -> dict[str, Column]:
-    return {
-        "first_name": plain_text("first_name"),
-        "last_name": plain_text("last_name"),
-        "email": F.nullif(comparable_email("email"), F.lit("")),
-        "city": plain_text("city"),
-        "birth_date": utc_date("dob_date"),
-    }
+    ends = F.col("b").alias("user_hk_a"), F.col("a").alias("user_hk_b")
+    pairs = linkage.links.select(*ends, "agreeing_fields", "match_weight", "match_probability")
+    return replace(linkage, links=pairs)
 
 
 def _latest_profiles(silver: DataFrame, versions: DataFrame) -> DataFrame:
@@ -80,15 +57,31 @@ def _latest_profiles(silver: DataFrame, versions: DataFrame) -> DataFrame:
     return greatest_per_key(profiles, ["user_hk"], order, keep=attributes)
 
 
-def _agreement_within_users(records: DataFrame, versions: DataFrame, fields: list[str]) -> dict[str, float]:
-    """How often each field of a user's other versions agrees with their latest; each user counts once."""
-    latest = records.select("user_hk", F.struct("version", *fields).alias("latest"))
-    others = lookup(versions, latest, ["user_hk"]).where(F.col("version") != F.col("latest.version"))
-    users = others.groupBy("user_hk").agg(
-        *(F.avg((F.col(name) == F.col(f"latest.{name}")).cast("int")).alias(name) for name in fields)
+def _comparable(profiles: DataFrame) -> DataFrame:
+    """The compared fields, free of case and stray spaces, and a `version` to tell profiles apart."""
+    return profiles.select(
+        "user_hk",
+        F.xxhash64(*ATTRIBUTES).alias("version"),
+        *(plain_text(name).alias(name) for name in ("first_name", "last_name", "city")),
+        F.nullif(folded("email"), F.lit("")).alias("email"),
+        utc_date("dob_date").alias("birth_date"),
     )
-    sums = users.agg(*(F.struct(F.zeroifnull(F.sum(name)), F.count(name)) for name in fields)).first()
+
+
+def _agreement_within_users(records: DataFrame, versions: DataFrame) -> dict[str, float]:
+    """How often each field of a user's other versions agrees with their latest.
+
+    Each user counts once, so that an account with very many versions does not decide the model.
+    """
+
+    def share_agreeing(name: str) -> Column:
+        return F.avg((F.col(name) == F.col(f"latest.{name}")).cast("int")).alias(name)
+
+    latest = records.select("user_hk", F.struct("version", *COMPARED_FIELDS).alias("latest"))
+    others = lookup(versions, latest, ["user_hk"]).where("version <> latest.version")
+    users = others.groupBy("user_hk").agg(*map(share_agreeing, COMPARED_FIELDS))
+    sums = users.agg(*(F.struct(total(name), F.count(name)) for name in COMPARED_FIELDS)).first()
     return {
         name: smoothed_share(agreeing + _ASSUMED_AGREEING, n_users + _ASSUMED_USERS)
-        for name, (agreeing, n_users) in zip(fields, sums)
+        for name, (agreeing, n_users) in zip(COMPARED_FIELDS, sums)
     }

@@ -24,10 +24,11 @@ def column_profile(rows: DataFrame, columns: Sequence[str] = TEXT_COLUMNS) -> Da
     cells = rows.unpivot([], list(columns), "column_name", "value")
     counts = count_by(cells, ["column_name", "value"], "n")
     # One row without weight per column, so that an empty table has a profile as well.
-    blanks = small_table(rows.sparkSession, [(name, None, 0) for name in columns], dict(counts.dtypes))
+    blanks = [(name, None, 0) for name in columns]
+    counts = counts.union(small_table(rows.sparkSession, blanks, dict(counts.dtypes)))
     value = F.col("value")
     commonest = F.min(F.when(value.isNotNull(), F.struct((-F.col("n")).alias("negated"), value)))
-    return counts.union(blanks).groupBy("column_name").agg(
+    return counts.groupBy("column_name").agg(
         total("n", value.isNull()).alias("n_null"),
         total("n", value == "").alias("n_empty"),
         F.count(value).alias("n_distinct"),

@@ -4,7 +4,6 @@ import logging
 from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
-from itertools import batched
 from operator import or_
 
 from pyspark.sql import DataFrame
@@ -14,19 +13,25 @@ from tarn.functions.clock import run_time
 from tarn.functions.text import is_filled
 from tarn.model import HOUR, HOUR_TYPES, KAFKA_TYPES, LANDED_MESSAGE, Hour, TableSpec
 from tarn.operators.dedup import dedup
+from tarn.operators.documents import computed_once
 from tarn.operators.partitions import hours_in
 from tarn.operators.shaping import with_audit
-from tarn.plans.catch_up import hour_files
-from tarn.plans.refine import HOURS_PER_WRITE, with_document, with_fields
+from tarn.plans.refine import parse_messages, with_document, with_fields
+from tarn.session import side_by_side
+from tarn.sources.hours import stored_hours, write_batches
 from tarn.sources.lake import Lake
+from tarn.sources.rewrite import recovered
 from tarn.sources.table import Table
-from tarn.sources.workspace import checkpoint
-from tarn.users import PROFILE_FIELDS, RAW, RECORD_SOURCE, SILVER
+from tarn.sources.workspace import scratch_copy
+from tarn.users import PROFILE_FIELDS, PROFILE_TYPES, RAW, RECORD_SOURCE, SILVER
 
 log = logging.getLogger(__name__)
 
 OK = "ok"
 
+# Where a payload can hold an array of profiles instead of being one.
+ENVELOPES = ("$.results", "$")
+
 QUARANTINE = TableSpec.at(
     "quarantine/user_messages",
     {
@@ -45,7 +50,7 @@ def with_verdict(raw: DataFrame) -> DataFrame:
     """Parsed raw rows with the first fault that each has as its `verdict`, or 'ok'."""
     dates = [field for field in PROFILE_FIELDS if field.is_timestamp]
     parsed = with_fields(with_document(raw).withColumn("_sent", F.col("document")))
-    unreadable = (F.col(f"_sent.{date.path}").isNotNull() & F.isnull(date.name) for date in dates)
+    unreadable = (F.isnotnull(f"_sent.{date.path}") & F.isnull(date.name) for date in dates)
     verdict = (
         F.when(F.isnull("payload") | ~F.col("payload").rlike(r"[^ \t\r\n]"), "empty")
         .when(F.isnull("_sent"), "malformed")
@@ -61,24 +66,44 @@ def refine_with_quarantine(
 ) -> None:
     """Rebuild `hours`, by default all of raw, in silver and in the quarantine.
 
-    Each message ends in exactly one of the two. A rejected one keeps its payload for inspection.
+    Each message ends in exactly one of the two. A rejected one keeps its payload for inspection;
+    the payloads of the others are dropped before the shuffle.
     """
     at = run_time(at)
+    raw, silver = lake.table(RAW), recovered(lake, SILVER)
     accepted = F.col("verdict") == OK
-    hours = hours_in(hour_files(lake, RAW)) if hours is None else hours
-    for batch in batched(hours, HOURS_PER_WRITE):
-        judged = with_verdict(lake.table(RAW).read_partitions(batch))
+
+    def validate(batch: Sequence[Hour]) -> None:
+        judged = with_verdict(raw.read_folders(batch))
         slim = judged.withColumn("payload", F.when(~accepted, F.col("payload"))).drop("kafka_key")
-        messages = with_audit(checkpoint(dedup(slim, LANDED_MESSAGE)), "ingest_dts", at, RECORD_SOURCE)
-        _replace_hours(lake.table(QUARANTINE), messages.where(~accepted), batch)
-        _replace_hours(lake.table(SILVER), messages.where(accepted), batch)
+        with scratch_copy(dedup(slim, LANDED_MESSAGE)) as distinct:
+            messages = with_audit(distinct, "ingest_dts", at, RECORD_SOURCE)
+            _replace_hours(lake.table(QUARANTINE), messages.where(~accepted), batch)
+            _replace_hours(silver, messages.where(accepted), batch)
         log.info("validated %d hour(s) from %s to %s", len(batch), batch[0], batch[-1])
 
+    hours = stored_hours(raw) if hours is None else hours
+    side_by_side(lake.spark, validate, write_batches(raw, hours))
+
 
 def _replace_hours(table: Table, rows: DataFrame, hours: Sequence[Hour]) -> None:
     """Leave exactly `rows` in `hours`, also where an hour had rows and now gets none."""
-    stored = [hour for hour in hours if table.partition(hour).exists()] if table.exists() else []
+    stored = table.existing(hours)
     table.overwrite_partitions(rows)
     if stored:
-        for hour in set(stored) - set(hours_in(rows)):
-            table.partition(hour).overwrite(rows.limit(0))
+        table.overwrite_with_nothing(set(stored) - set(hours_in(rows)))
+
+
+def unwrapped_profiles(messages: DataFrame) -> DataFrame:
+    """The profiles that raw or quarantined messages carry in an envelope, where silver sees none.
+
+    Some producers forward a whole API response, or a bare array, instead of one profile. There is
+    one row for each item that names a user, numbered within its message by `item_no` from 0.
+    """
+    parsed = messages.withColumn("_sent", computed_once(F.try_parse_json("payload")))
+    arrays = (F.try_variant_get("_sent", path, "array<variant>") for path in ENVELOPES)
+    items = parsed.select("*", F.posexplode(F.coalesce(*arrays)).alias("item_no", "_item"))
+    profiles = parse_messages(items.withColumn("payload", F.to_json("_item")))
+    named = profiles.where(is_filled(F.col("uuid")))
+    keys = [*LANDED_MESSAGE, "item_no"]
+    return dedup(named.select(*keys, *PROFILE_TYPES, "kafka_timestamp"), keys)

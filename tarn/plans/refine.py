@@ -3,31 +3,28 @@
 import logging
 from collections.abc import Sequence
 from datetime import datetime
-from itertools import batched
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarn.functions.clock import run_time
-from tarn.functions.payload import parse_json, parse_timestamp
+from tarn.functions.payload import parse_timestamp
 from tarn.model import LANDED_MESSAGE, Feed, Hour
 from tarn.operators.dedup import dedup
+from tarn.operators.documents import parse_json
 from tarn.operators.shaping import conform, flatten, with_audit
+from tarn.session import side_by_side
+from tarn.sources.hours import write_batches
 from tarn.sources.lake import Lake
+from tarn.sources.rewrite import recovered
 from tarn.users import USER_FEED
 
 log = logging.getLogger(__name__)
 
-# A long backlog is committed a week at a time, so that a failure loses little work.
-HOURS_PER_WRITE = 168
-
 
 def with_document(raw: DataFrame, feed: Feed = USER_FEED) -> DataFrame:
     """Add the declared members of the payload as the struct `document`; null if unreadable."""
-    document = parse_json(F.col("payload"), [field.path for field in feed.fields])
-    # Spark pushes a later filter through a projection, and parses again for it, but not through
-    # a generator.
-    return raw.withColumn("document", F.explode(F.array(document)))
+    return parse_json(raw, "payload", [field.path for field in feed.fields], into="document")
 
 
 def with_fields(documents: DataFrame, feed: Feed = USER_FEED) -> DataFrame:
@@ -54,18 +51,22 @@ def refine_messages(
     return conform(with_audit(messages, "ingest_dts", at, feed.record_source), feed.silver.columns)
 
 
+def refine_together(lake: Lake, hours: Sequence[Hour], at: datetime, feed: Feed) -> None:
+    """Build or rebuild some silver hours in one write, which a bad raw file fails as a whole."""
+    messages = refine_messages(lake.table(feed.raw).read_folders(hours), at, feed)
+    # Deduplication has spread a single hour evenly; another shuffle would gain nothing.
+    lake.table(feed.silver).overwrite_partitions(messages, arranged=len(hours) == 1)
+    log.info("refined %d hour(s) from %s to %s", len(hours), hours[0], hours[-1])
+
+
 def refine_hours(
     lake: Lake, hours: Sequence[Hour], at: datetime | None = None, feed: Feed = USER_FEED
 ) -> None:
     """Build or rebuild some silver hours, reading and replacing only their own folders."""
     at = run_time(at)
-    for batch in batched(hours, HOURS_PER_WRITE):
-        raw = lake.table(feed.raw).read_partitions(batch)
-        # Deduplication has spread a single hour evenly; another shuffle would gain nothing.
-        lake.table(feed.silver).overwrite_partitions(
-            refine_messages(raw, at, feed), arranged=len(batch) == 1
-        )
-        log.info("refined %d hour(s) from %s to %s", len(batch), batch[0], batch[-1])
+    recovered(lake, feed.silver)
+    batches = write_batches(lake.table(feed.raw), hours)
+    side_by_side(lake.spark, lambda batch: refine_together(lake, batch, at, feed), batches)
 
 
 def refine_hour(
@@ -80,6 +81,6 @@ def refine_hour(
     """Build or rebuild one silver hour. An hour without raw data is an error."""
     wanted = Hour.checked(year, month, day, hour)
     raw = lake.table(feed.raw)
-    if raw.read_partitions([wanted], missing_ok=True).isEmpty():
+    if raw.read_partitions([wanted]).isEmpty():
         raise FileNotFoundError(f"no raw data in {raw.partition_uri(wanted)}")
     refine_hours(lake, [wanted], at, feed)

@@ -5,6 +5,7 @@ again. A null key is a key like any other; if it matched nothing, every run woul
 """
 
 import logging
+from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -13,14 +14,24 @@ from pyspark.sql import functions as F
 
 from tarn.functions.clock import landing_day, run_time, utc_midnight
 from tarn.functions.hashing import combined_key, hash_key, hashdiff
-from tarn.model import Hub, Link, Satellite
+from tarn.model import Hub, Link, Satellite, TableSpec
 from tarn.operators.counting import count_by
 from tarn.operators.dedup import dedup
 from tarn.operators.joins import distinct_new_rows, new_rows
 from tarn.operators.shaping import project, with_audit
 from tarn.sources.lake import Lake
-from tarn.sources.table import Table
-from tarn.users import HUB, LOCATION_HUB, LOCATION_LINK, PROFILE_SATELLITE, SATELLITE, SILVER, USER_HUB
+from tarn.sources.rewrite import recovered
+from tarn.sources.workspace import scratch_copy
+from tarn.users import (
+    ATTRIBUTES,
+    HUB,
+    LOCATION_HUB,
+    LOCATION_LINK,
+    PROFILE_SATELLITE,
+    SATELLITE,
+    SILVER,
+    USER_HUB,
+)
 
 log = logging.getLogger(__name__)
 
@@ -38,6 +49,12 @@ def key_of(hub: Hub) -> Column:
     return hash_key(*hub.business_key.values()).alias(hub.hash_key)
 
 
+def with_link_keys(silver: DataFrame, link: Link) -> DataFrame:
+    """Add the hash keys of a link's hubs, and the link's own."""
+    ends = silver.select("*", *map(key_of, link.hubs))
+    return ends.withColumn(link.hash_key, combined_key(*(hub.hash_key for hub in link.hubs)))
+
+
 def hub_rows(silver: DataFrame, hub: Hub = USER_HUB) -> DataFrame:
     """The distinct business keys with their hash keys; each is hashed once."""
     keys = project(silver, hub.business_key).distinct()
@@ -45,11 +62,11 @@ def hub_rows(silver: DataFrame, hub: Hub = USER_HUB) -> DataFrame:
 
 
 def versions_of(
-    silver: DataFrame, satellite: Satellite = PROFILE_SATELLITE, *more: str
+    silver: DataFrame, satellite: Satellite = PROFILE_SATELLITE, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """The hash key, hashdiff and attributes of every silver row, and `more` of its columns."""
+    """The hash key, hashdiff and attributes of every silver row, and its columns to `keep`."""
     fingerprint = hashdiff(satellite.attributes).alias("hashdiff")
-    return silver.select(key_of(satellite.hub), fingerprint, *satellite.attributes, *more)
+    return silver.select(key_of(satellite.hub), fingerprint, *satellite.attributes, *keep)
 
 
 def satellite_rows(silver: DataFrame, satellite: Satellite = PROFILE_SATELLITE) -> DataFrame:
@@ -57,11 +74,36 @@ def satellite_rows(silver: DataFrame, satellite: Satellite = PROFILE_SATELLITE)
     return dedup(versions_of(silver, satellite), satellite.key, list(satellite.attributes))
 
 
-def load_hub(lake: Lake, silver: DataFrame, at: datetime | None = None, hub: Hub = USER_HUB) -> int:
+def insert_unseen(
+    lake: Lake,
+    spec: TableSpec,
+    candidates: DataFrame,
+    keys: Sequence[str],
+    max_rows: int | None = None,
+) -> int:
+    """Append one of the candidates for each key that a table lacks, and return their number.
+
+    Of several with one key, the least in the table's column order is taken. A missing table means
+    a first load; any other fault stops the job and overwrites nothing. `max_rows` is a counted
+    bound on the candidates, if there is one, and only affects speed.
+    """
+    table = recovered(lake, spec)
+    rows = candidates.select(*spec.columns)
+    n_inserted = table.append(distinct_new_rows(rows, table.read_or_empty(), keys, max_rows))
+    log.info("added %d row(s) to %s", n_inserted, spec.name)
+    return n_inserted
+
+
+def load_hub(
+    lake: Lake,
+    silver: DataFrame,
+    at: datetime | None = None,
+    hub: Hub = USER_HUB,
+    max_rows: int | None = None,
+) -> int:
     """Append the business keys that the hub has not seen, and return their number."""
-    table = lake.table(hub.table)
-    unseen = new_rows(hub_rows(silver, hub), table.read_or_empty(), [hub.hash_key], null_safe=True)
-    return _insert(table, with_audit(unseen, "load_dts", at, hub.record_source))
+    keys = with_audit(hub_rows(silver, hub), "load_dts", at, hub.record_source)
+    return insert_unseen(lake, hub.table, keys, [hub.hash_key], max_rows)
 
 
 def load_satellite(
@@ -69,25 +111,23 @@ def load_satellite(
     silver: DataFrame,
     at: datetime | None = None,
     satellite: Satellite = PROFILE_SATELLITE,
+    max_rows: int | None = None,
 ) -> int:
     """Append the versions that the satellite has never held, and return their number.
 
     A profile that goes from A to B and back to A is two rows. For the order of changes, see
     `tarn.plans.history`.
     """
-    table = lake.table(satellite.table)
-    unseen = distinct_new_rows(versions_of(silver, satellite), table.read_or_empty(), satellite.key)
-    return _insert(table, with_audit(unseen, "load_dts", at))
+    versions = with_audit(versions_of(silver, satellite), "load_dts", at)
+    return insert_unseen(lake, satellite.table, versions, satellite.key, max_rows)
 
 
 def load_link(lake: Lake, silver: DataFrame, link: Link, at: datetime | None = None) -> int:
     """Append the combinations of keys that the link has not seen, and return their number."""
-    table = lake.table(link.table)
     sources = (column for hub in link.hubs for column in hub.business_key.values())
-    ends = silver.select(*sources).distinct().select(*map(key_of, link.hubs))
-    candidates = ends.withColumn(link.hash_key, combined_key(*ends.columns))
-    unseen = new_rows(candidates, table.read_or_empty(), [link.hash_key], null_safe=True)
-    return _insert(table, with_audit(unseen, "load_dts", at, link.record_source))
+    combinations = with_link_keys(silver.select(*sources).distinct(), link)
+    stamped = with_audit(combinations, "load_dts", at, link.record_source)
+    return insert_unseen(lake, link.table, stamped, [link.hash_key])
 
 
 def load_vault(lake: Lake, at: datetime | None = None, show: int = 3) -> list[Load]:
@@ -107,15 +147,33 @@ def load_vault(lake: Lake, at: datetime | None = None, show: int = 3) -> list[Lo
     return loads
 
 
+def load_batch(lake: Lake, messages: DataFrame, at: datetime | None = None) -> tuple[int, int]:
+    """Load hub and satellite from new messages alone, and return the rows added to each.
+
+    The messages are computed once and counted. If they are few, the vault is scanned for their
+    keys and none of it is shuffled.
+    """
+    at = run_time(at)
+    with scratch_copy(messages.select("uuid", *ATTRIBUTES).distinct()) as profiles:
+        n_profiles = profiles.count()
+        n_keys = load_hub(lake, profiles, at, max_rows=n_profiles)
+        return n_keys, load_satellite(lake, profiles, at, max_rows=n_profiles)
+
+
+def located(silver: DataFrame) -> DataFrame:
+    """The rows that name a user, a country and a city."""
+    return silver.dropna(subset=["uuid", "country", "city"])
+
+
 def load_locations(lake: Lake, silver: DataFrame, at: datetime | None = None) -> tuple[int, int]:
     """Add unseen places to the location hub, then link them to the users who reported them.
 
-    Rows that lack the user, the country or the city are passed over. Returns the rows added to
-    the hub and to the link.
+    Returns the rows added to the hub and to the link. Silver is read once for both.
     """
     at = run_time(at)
-    located = silver.dropna(subset=["uuid", "country", "city"])
-    return load_hub(lake, located, at, LOCATION_HUB), load_link(lake, located, LOCATION_LINK, at)
+    with scratch_copy(located(silver).select("uuid", "country", "city").distinct()) as reported:
+        n_places = load_hub(lake, reported, at, LOCATION_HUB)
+        return n_places, load_link(lake, reported, LOCATION_LINK, at)
 
 
 def replay_vault(lake: Lake) -> None:
@@ -125,8 +183,6 @@ def replay_vault(lake: Lake) -> None:
     per day would. Like every load it appends: replay into an empty vault to rebuild one.
     """
     silver = lake.read(SILVER).withColumn("load_dts", utc_midnight(F.date_add(landing_day(), 1)))
-    hub, satellite = lake.table(HUB), lake.table(SATELLITE)
-
     users = silver.groupBy("uuid").agg(F.min("load_dts").alias("load_dts"))
     keys = users.select(
         key_of(USER_HUB),
@@ -134,11 +190,9 @@ def replay_vault(lake: Lake) -> None:
         "load_dts",
         F.lit(USER_HUB.record_source).alias("record_source"),
     )
-    _insert(hub, new_rows(keys, hub.read_or_empty(), ["user_hk"], null_safe=True))
-
+    insert_unseen(lake, HUB, keys, [USER_HUB.hash_key])
     # The load time comes before the attributes, so the least row of a version is its earliest.
-    versions = versions_of(silver, PROFILE_SATELLITE, "load_dts").select(*SATELLITE.columns)
-    _insert(satellite, distinct_new_rows(versions, satellite.read_or_empty(), PROFILE_SATELLITE.key))
+    insert_unseen(lake, SATELLITE, versions_of(silver, keep=["load_dts"]), PROFILE_SATELLITE.key)
 
 
 def unmatched_candidates(silver: DataFrame, hub: DataFrame, satellite: DataFrame) -> DataFrame:
@@ -153,9 +207,3 @@ def unmatched_candidates(silver: DataFrame, hub: DataFrame, satellite: DataFrame
         F.lit(SATELLITE.name).alias("table_name"), "user_hk", "hashdiff", "n_rows"
     )
     return new_versions.unionByName(new_keys, allowMissingColumns=True)
-
-
-def _insert(table: Table, rows: DataFrame) -> int:
-    n_inserted = table.append(rows)
-    log.info("added %d row(s) to %s", n_inserted, table.spec.name)
-    return n_inserted

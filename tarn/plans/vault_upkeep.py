@@ -1,16 +1,19 @@
-"""Checking a stored vault, repairing it and migrating its hashdiff."""
+"""Checking a stored vault, repairing it and migrating its satellite."""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarn.functions.hashing import exact_hashdiff, hash_key, hashdiff
-from tarn.model import TableSpec
+from tarn.functions.text import folded
+from tarn.model import Satellite, TableSpec
 from tarn.operators.counting import count_by, total
 from tarn.operators.dedup import least_per_key
-from tarn.operators.joins import new_rows
-from tarn.plans.vault import hub_rows
+from tarn.operators.joins import lookup, new_rows
+from tarn.plans.vault import hub_rows, insert_unseen
 from tarn.sources.lake import Lake
-from tarn.sources.rewrite import Rewrite, recover
+from tarn.sources.rewrite import Rewrite, recovered
 from tarn.sources.workspace import checkpoint
 from tarn.users import ATTRIBUTES, HUB, PROFILE_SATELLITE, RECORD_SOURCE, SATELLITE, SILVER
 
@@ -57,7 +60,7 @@ def audit_vault(hub: DataFrame, satellite: DataFrame) -> DataFrame:
 
 
 def hashdiff_collisions(silver: DataFrame) -> DataFrame:
-    """Different profiles of one user that share a hashdiff; the satellite keeps only one of them."""
+    """Different profiles of one user that share a hashdiff, of which the satellite keeps one."""
     profiles = count_by(silver, ["uuid", *ATTRIBUTES], "n_rows")
     return (
         profiles.groupBy("uuid", hashdiff(ATTRIBUTES).alias("hashdiff"))
@@ -66,6 +69,26 @@ def hashdiff_collisions(silver: DataFrame) -> DataFrame:
     )
 
 
+def key_variants(silver: DataFrame, hub: DataFrame) -> DataFrame:
+    """The business keys that differ from another only in letter case or surrounding spaces.
+
+    Keys are hashed as they stand, so each spelling is a user of its own in the vault. There is one
+    row per spelling, with its silver rows and whether the hub has it already.
+    """
+    seen = silver.select("uuid", F.lit(False).alias("stored")).union(
+        hub.select("user_bk", F.lit(True))
+    )
+    spellings = (
+        seen.dropna()
+        .groupBy("uuid")
+        .agg(F.count_if(~F.col("stored")).alias("n_rows"), F.bool_or("stored").alias("in_hub"))
+        .select(folded("uuid").alias("plain_key"), "*")
+    )
+    spellings = checkpoint(spellings)
+    ambiguous = count_by(spellings, ["plain_key"], "n_spellings").where("n_spellings > 1")
+    return lookup(spellings, ambiguous, ["plain_key"]).withColumn("user_hk", hash_key("uuid"))
+
+
 def rehash_satellite(lake: Lake) -> DataFrame:
     """Write a satellite with `exact_hashdiff` beside the old one, and return it.
 
@@ -76,7 +99,24 @@ def rehash_satellite(lake: Lake) -> DataFrame:
         .groupBy("user_hk", *ATTRIBUTES)
         .agg(F.min("load_dts").alias("load_dts"), F.count("*").alias("n_merged"))
     )
-    return lake.publish(REHASHED_SATELLITE, versions.withColumn("hashdiff", exact_hashdiff(ATTRIBUTES)))
+    rehashed = versions.withColumn("hashdiff", exact_hashdiff(ATTRIBUTES))
+    return lake.publish(REHASHED_SATELLITE, rehashed)
+
+
+def split_satellite(lake: Lake, parts: Sequence[Satellite]) -> list[int]:
+    """Fill satellites that each have some of the attributes, and return the rows added to each.
+
+    A split lets personal data be guarded apart from the rest, and keeps a volatile attribute from
+    repeating the stable ones. A version gets the load time at which it was first seen. The parts
+    can then be loaded like any satellite, and the original stays untouched.
+    """
+    stored = lake.read(SATELLITE)
+
+    def fill(part: Satellite) -> int:
+        versions = stored.withColumn("hashdiff", hashdiff(part.attributes))
+        return insert_unseen(lake, part.table, versions, part.key)
+
+    return [fill(part) for part in parts]
 
 
 def repair_vault(lake: Lake) -> DataFrame:
@@ -84,15 +124,13 @@ def repair_vault(lake: Lake) -> DataFrame:
 
     Both repaired tables are saved in full before either stored one is replaced.
     """
-    for spec in (HUB, SATELLITE):
-        recover(lake, spec)
-    hub, satellite = (lake.table(spec).as_stored() for spec in (HUB, SATELLITE))
-    restored = checkpoint(_lost_hub_rows(hub.read(), satellite.read(), lake.read(SILVER)))
-    keys = least_per_key(hub.read(), ["user_hk"], ["load_dts"])
-    versions = least_per_key(satellite.read(), PROFILE_SATELLITE.key, ["load_dts"])
+    hub, satellite = (recovered(lake, spec).read_every_column() for spec in (HUB, SATELLITE))
+    restored = checkpoint(_lost_hub_rows(hub, satellite, lake.read(SILVER)))
+    keys = least_per_key(hub, ["user_hk"], ["load_dts"])
+    versions = least_per_key(satellite, PROFILE_SATELLITE.key, ["load_dts"])
     rewrites = [
-        Rewrite(lake, hub, keys.unionByName(restored, allowMissingColumns=True)),
-        Rewrite(lake, satellite, versions),
+        Rewrite(lake, HUB, keys.unionByName(restored, allowMissingColumns=True)),
+        Rewrite(lake, SATELLITE, versions),
     ]
     for rewrite in rewrites:
         rewrite.replace_table()

@@ -33,21 +33,27 @@ USER_DIMENSION = TableSpec.at(
 
 POINT_IN_TIME = TableSpec.at(
     "dv/pit_user",
-    {"snapshot_date": "date", "user_hk": "string", "sat_load_dts": "timestamp", "hashdiff": "string"},
+    {
+        "snapshot_date": "date",
+        "user_hk": "string",
+        "sat_load_dts": "timestamp",
+        "hashdiff": "string",
+    },
     partition_by=("snapshot_date",),
 )
 
 
 def versions_with_keys(hub: DataFrame, satellite: DataFrame) -> DataFrame:
-    """Each satellite row with its hub row, their load times as `sat_load_dts` and `hub_load_dts`."""
+    """Each satellite row with its hub row, and their `sat_load_dts` and `hub_load_dts`."""
     versions = satellite.withColumnRenamed("load_dts", "sat_load_dts")
     return lookup(versions, hub.withColumnRenamed("load_dts", "hub_load_dts"), ["user_hk"], "left")
 
 
 def current_profiles(hub: DataFrame, satellite: DataFrame) -> DataFrame:
     """Each hub key with its newest version; `n_tied` counts the versions loaded at that time."""
-    users = least_per_key(_keyed(hub).select("user_hk", "user_bk", "load_dts"), ["user_hk"], ["load_dts"])
-    loads = greatest_per_key(_keyed(satellite), ["user_hk", "load_dts"], ["hashdiff"], n_tied=F.count("*"))
+    hub, satellite = _keyed(hub).drop("record_source"), _keyed(satellite)
+    users = least_per_key(hub, ["user_hk"], ["load_dts"])
+    loads = greatest_per_key(satellite, ["user_hk", "load_dts"], ["hashdiff"], n_tied=F.count("*"))
     newest = greatest_per_key(loads, ["user_hk"], ["load_dts"])
     return (
         users.withColumnRenamed("load_dts", "hub_load_dts")
@@ -77,9 +83,9 @@ def point_in_time(hub: DataFrame, satellite: DataFrame) -> DataFrame:
     load_days = sorted(row.day for row in _load_days(hub, satellite).collect())
     day = utc_date("load_dts").alias("day")
     version = F.struct(F.col("load_dts").alias("sat_load_dts"), "hashdiff").alias("version")
-    events = _keyed(hub).select("user_hk", day, F.lit(True).alias("in_hub")).unionByName(
-        _keyed(satellite).select("user_hk", day, version), allowMissingColumns=True
-    )
+    keys = _keyed(hub).select("user_hk", day, F.lit(True).alias("in_hub"))
+    versions = _keyed(satellite).select("user_hk", day, version)
+    events = keys.unionByName(versions, allowMissingColumns=True)
     days = events.groupBy("user_hk", "day").agg(
         F.max("in_hub").alias("in_hub"), F.max("version").alias("version")
     )

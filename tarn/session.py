@@ -10,8 +10,12 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Adaptive execution sizes the written files and splits the hot partitions of joins.
+# Results do not depend on these settings. Adaptive execution sizes the written files and splits
+# the hot partitions of joins. RocksDB keeps the state of a stream off the heap. Recording a Python
+# call site for every column expression would take longer than planning the query.
 SETTINGS = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -23,14 +27,25 @@ SETTINGS = {
 
 
 def start_session(name: str) -> SparkSession:
-    """A session with the settings that suit these jobs. Master and sizes come from spark-submit."""
-    return SparkSession.builder.appName(name).config(map=SETTINGS).getOrCreate()
+    """The running session, or a new one that suits these jobs. spark-submit decides its size."""
+    running = SparkSession.getActiveSession()
+    return running or SparkSession.builder.appName(name).config(map=SETTINGS).getOrCreate()
 
 
 def side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:
-    """Run `job` for every item, `at_once` at a time, so that small jobs share the cluster."""
-    with ThreadPoolExecutor(at_once) as pool:
+    """Run `job` for every item, `at_once` at a time, so that small jobs share the cluster.
+
+    After a failure, the jobs that have begun are finished and the others are not started.
+    """
+    items = list(items)
+    if len(items) < 2:
+        return [job(item) for item in items]
+    pool = ThreadPoolExecutor(at_once)
+    try:
+        # Each thread needs its own copy of the caller's job properties.
         runs = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [run.result() for run in runs]
+    finally:
+        pool.shutdown(cancel_futures=True)

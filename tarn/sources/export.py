@@ -15,9 +15,13 @@ from tarn.sources.table import Source
 from tarn.sources.workspace import Workspace
 
 
+def exported_table(spark: SparkSession, export: str, spec: TableSpec) -> Source:
+    return Source(spark, spec, f"{export}/{spec.name}.parquet")
+
+
 def exported(spark: SparkSession, export: str, spec: TableSpec) -> DataFrame:
     """All rows of one table of an export."""
-    return _source(spark, export, spec).read()
+    return exported_table(spark, export, spec).read()
 
 
 class WorkingCopy(Lake):
@@ -36,14 +40,10 @@ class WorkingCopy(Lake):
     ):
         self.workspace = Workspace(spark, "lake")
         super().__init__(spark, self.workspace.location.uri)
-        self._linked = {spec.name: _source(spark, export, spec) for spec in link}
+        self._linked = {spec.name: exported_table(spark, export, spec) for spec in link}
         side_by_side(
             spark, lambda spec: self.table(spec).overwrite(exported(spark, export, spec)), copy
         )
 
     def source(self, spec: TableSpec) -> Source:
         return self._linked.get(spec.name) or self.table(spec)
-
-
-def _source(spark: SparkSession, export: str, spec: TableSpec) -> Source:
-    return Source(spark, spec, f"{export}/{spec.name}.parquet")

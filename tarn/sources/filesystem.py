@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from copy import copy
+
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -9,14 +12,19 @@ class Location:
     """A fully qualified file or folder, which need not exist."""
 
     def __init__(self, spark: SparkSession, uri: str):
-        path = spark._jvm.org.apache.hadoop.fs.Path(uri)
-        self._spark = spark
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        path = self._path_class(uri)
         self.filesystem = path.getFileSystem(spark._jsc.hadoopConfiguration())
-        self.hadoop_path = self.filesystem.makeQualified(path)
-        self.uri: str = self.hadoop_path.toString().rstrip("/")
+        self.uri: str = self.filesystem.makeQualified(path).toString().rstrip("/")
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self._spark, f"{self.uri}/{name}")
+        child = copy(self)
+        child.uri = f"{self.uri}/{name}"
+        return child
+
+    @property
+    def hadoop_path(self) -> JavaObject:
+        return self._path_class(self.uri)
 
     @property
     def path(self) -> str:
@@ -26,10 +34,30 @@ class Location:
     def exists(self) -> bool:
         return self.filesystem.exists(self.hadoop_path)
 
+    def size(self) -> int:
+        """The bytes of all files below this folder; 0 if it does not exist."""
+        if not self.exists():
+            return 0
+        return self.filesystem.getContentSummary(self.hadoop_path).getLength()
+
     def glob(self, pattern: str) -> list[str]:
         """The paths below this folder that match a pattern, relative to it."""
+        depth = pattern.count("/") + 1
         found = self.filesystem.globStatus((self / pattern).hadoop_path) or []
-        return [status.getPath().toUri().getPath()[len(self.path) + 1 :] for status in found]
+        return ["/".join(status.getPath().toString().split("/")[-depth:]) for status in found]
+
+    def any_data_file(self) -> str | None:
+        """The name of a file in this folder that is neither empty nor hidden, if there is one.
+
+        The listing stops at the first, so a folder of a million files costs one request.
+        """
+        entries = self.filesystem.listStatusIterator(self.hadoop_path)
+        while entries.hasNext():
+            entry = entries.next()
+            name = entry.getPath().getName()
+            if not name.startswith(("_", ".")) and entry.isFile() and entry.getLen() > 0:
+                return name
+        return None
 
     def mark(self, name: str) -> None:
         """Create an empty marker file in this folder."""

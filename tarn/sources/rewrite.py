@@ -1,8 +1,8 @@
 """Rewriting a table in place from its own rows, so that a stop at any point loses none.
 
 An overwrite gives up the old files a moment before the new ones are in place. For rows that
-exist nowhere else, a rewrite therefore saves a safety copy first. If the job stops, the next one
-calls `recover`, which puts back whatever the table lacks.
+exist nowhere else, a rewrite therefore saves a safety copy first. Every job that writes such a
+table begins with `recovered`, which puts back whatever a rewrite that stopped has taken from it.
 """
 
 import logging
@@ -18,7 +18,11 @@ from tarn.sources.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
+# Decides which task, and so which file, gets which rows.
+Arrangement = Callable[[DataFrame], DataFrame]
+
 _FOLDER = "_rewrites"
+_ROWS = "rows"
 _BEGUN = "_BEGUN"
 _SETTLED = "_SETTLED"
 
@@ -26,41 +30,32 @@ _SETTLED = "_SETTLED"
 class Rewrite:
     """The rows that a table, or some of its partitions, shall hold. Creating it saves them."""
 
-    def __init__(self, lake: Lake, table: Table, rows: DataFrame):
-        self._table = table
-        self._workspace = Workspace(lake.spark, "run", _rewrites_of(lake, table.spec).uri)
-        columns = dict(rows.dtypes)
-        self._saved = Table(
-            lake.spark, TableSpec.at("rows", columns), f"{self._workspace.location.uri}/rows"
-        )
+    def __init__(self, lake: Lake, spec: TableSpec, rows: DataFrame):
+        self._table = lake.table(spec).with_columns_of(rows)
+        self._workspace = Workspace(lake.spark, "run", _rewrites_of(lake, spec).uri)
+        copy = TableSpec.at(_ROWS, self._table.spec.columns)
+        self._saved = Table(lake.spark, copy, (self._workspace.location / _ROWS).uri)
         try:
             self._saved.overwrite(rows)
         except Exception:
             self._workspace.discard()
             raise
 
-    def replace_table(self) -> None:
+    def replace_table(self, arrange: Arrangement | None = None) -> None:
+        """Let the saved rows be all of the table."""
+        rows = self._saved.read()
         self._workspace.location.mark(_BEGUN)
-        self._table.overwrite(self._saved.read())
+        self._table.overwrite(arrange(rows) if arrange else rows)
         self._finish()
 
     def replace_partitions(
-        self,
-        emptied: Iterable[Partition] = (),
-        arrange: Callable[[DataFrame], DataFrame] | None = None,
+        self, emptied: Iterable[Partition] = (), arrange: Arrangement | None = None
     ) -> None:
-        """Replace the partitions of the saved rows, and the `emptied` ones, which keep no row.
-
-        `arrange` may decide which task, and so which file, gets which of the saved rows.
-        """
+        """Replace the partitions of the saved rows, and the `emptied` ones, which keep no row."""
         rows = self._saved.read()
         self._workspace.location.mark(_BEGUN)
-        if arrange is None:
-            self._table.overwrite_partitions(rows)
-        else:
-            self._table.overwrite_partitions(arrange(rows), arranged=True)
-        for partition in emptied:
-            self._table.partition(partition).overwrite(rows.limit(0))
+        self._table.overwrite_partitions(arrange(rows) if arrange else rows, arrange is not None)
+        self._table.overwrite_with_nothing(emptied)
         self._finish()
 
     def _finish(self) -> None:
@@ -68,27 +63,27 @@ class Rewrite:
         self._workspace.discard()
 
 
-def recover(lake: Lake, spec: TableSpec) -> int:
-    """Put back the rows that an interrupted rewrite took from a table; return their number.
+def recovered(lake: Lake, spec: TableSpec) -> Table:
+    """A table, after the rows that an interrupted rewrite took from it are put back.
 
     It only appends, so files that have landed since the interruption are safe. The safety copy
     belongs to the run that stopped, and is left for the owner of the lake to remove.
     """
-    rewrites = _rewrites_of(lake, spec)
-    restored = 0
+    table, rewrites = lake.table(spec), _rewrites_of(lake, spec)
     for name in rewrites.glob("*"):
         run = rewrites / name
         if (run / _BEGUN).exists() and not (run / _SETTLED).exists():
-            saved = lake.spark.read.options(**STRICT_READS).parquet((run / "rows").uri)
-            restored += _put_back(lake.table(spec).with_columns_of(saved), saved)
+            saved = lake.spark.read.options(**STRICT_READS).parquet((run / _ROWS).uri)
+            n_rows = _put_back(table.with_columns_of(saved), saved)
             run.mark(_SETTLED)
+            log.warning("put %d row(s) back into %s after a stopped rewrite", n_rows, spec.name)
         log.warning("%s holds rows of %s and is no longer needed; remove it", run.uri, spec.name)
-    return restored
+    return table
 
 
 def _put_back(table: Table, saved: DataFrame) -> int:
     if table.spec.partition_by:
-        present = table.read_partitions(table.partitions_of(saved), missing_ok=True)
+        present = table.read_partitions(table.partitions_of(saved))
     else:
         present = table.read_or_empty()
     return table.append(saved.exceptAll(present.select(*saved.columns)))

@@ -31,27 +31,37 @@ class Source:
     spec: TableSpec
     uri: str
 
+    @property
+    def location(self) -> Location:
+        return Location(self.spark, self.uri)
+
     def exists(self) -> bool:
-        return Location(self.spark, self.uri).exists()
+        return self.location.exists()
 
     def read(self) -> DataFrame:
         """All rows. A missing table is an error."""
-        return self._reader().parquet(self.uri).selectExpr(*self._quoted_columns())
+        return self._in_order(self._reader().parquet(self.uri))
 
     def read_or_empty(self) -> DataFrame:
         """All rows, or none if the table is missing. Every other fault is still an error."""
         return self.read() if self.exists() else no_rows(self.spark, self.spec.columns)
 
+    def read_partitions(self, partitions: Iterable[Partition]) -> DataFrame:
+        """The rows of those of `partitions` that the table has."""
+        wanted = ", ".join(f"({', '.join(map(str, partition))})" for partition in partitions)
+        columns = ", ".join(self.spec.partition_by)
+        return self.read().where(f"({columns}) IN ({wanted})" if wanted else "false")
+
     def _reader(self) -> DataFrameReader:
         return self.spark.read.schema(self.spec.ddl).options(**STRICT_READS)
 
-    def _quoted_columns(self) -> list[str]:
-        return [f"`{name}`" for name in self.spec.columns]
+    def _in_order(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*(f"`{name}`" for name in self.spec.columns))
 
 
 @dataclass(frozen=True)
 class Table(Source):
-    """A table of the lake. Plain Parquet has no locks, so each partition takes one writer."""
+    """A table of the lake. Plain Parquet has no locks, so only one job may write it at a time."""
 
     def partition_uri(self, partition: Partition) -> str:
         return f"{self.uri}/{self.spec.partition_folder(partition)}"
@@ -60,17 +70,33 @@ class Table(Source):
         """The partitions in which `rows` belong, in order: one small tuple per folder."""
         return sorted(map(tuple, rows.select(*self.spec.partition_by).distinct().collect()))
 
-    def read_partitions(
-        self, partitions: Iterable[Partition], missing_ok: bool = False
-    ) -> DataFrame:
-        """The rows of some partitions, without listing the rest of the table."""
-        folders = [self.partition_uri(partition) for partition in partitions]
-        if missing_ok:
-            folders = [folder for folder in folders if Location(self.spark, folder).exists()]
+    def existing(self, partitions: Iterable[Partition]) -> list[Partition]:
+        """Those of `partitions` that have a folder."""
+        root = self.location
+        return [each for each in partitions if (root / self.spec.partition_folder(each)).exists()]
+
+    def read_partitions(self, partitions: Iterable[Partition]) -> DataFrame:
+        """The rows of those of `partitions` that the table has. No other folder is listed."""
+        return self.read_folders(self.existing(partitions))
+
+    def read_folders(self, partitions: Iterable[Partition]) -> DataFrame:
+        """Like `read_partitions`, but a partition without a folder is an error."""
+        folders = [self.partition_uri(partition) for partition in dict.fromkeys(partitions)]
         if not folders:
             return no_rows(self.spark, self.spec.columns)
-        rows = self._reader().option("basePath", self.uri).parquet(*folders)
-        return rows.selectExpr(*self._quoted_columns())
+        return self._in_order(self._reader().option("basePath", self.uri).parquet(*folders))
+
+    def read_every_column(self, partitions: Iterable[Partition] = ()) -> DataFrame:
+        """The table, or some partitions, with the undeclared columns of its files as well.
+
+        Jobs that rewrite files read them this way, so that those columns survive.
+        """
+        folders = [self.partition_uri(partition) for partition in partitions] or [self.uri]
+        reader = self.spark.read.options(mergeSchema=True, basePath=self.uri, **STRICT_READS)
+        rows = reader.parquet(*folders)
+        absent = self.spec.columns.keys() - set(rows.columns)
+        filled = rows.withColumns(dict.fromkeys(absent, F.lit(None)))
+        return conform(filled, self.with_columns_of(rows).spec.columns)
 
     def read_stream(self, max_files: int | None = None) -> DataFrame:
         """The table as a stream of its files, at most `max_files` to a batch, oldest first."""
@@ -78,18 +104,13 @@ class Table(Source):
         reader = self.spark.readStream.options(maxFileAge="36500d", **STRICT_READS)
         if max_files is not None:
             reader = reader.option("maxFilesPerTrigger", max_files)
-        return reader.schema(self.spec.ddl).parquet(self.uri)
-
-    def as_stored(self, partitions: Iterable[Partition] = ()) -> Table:
-        """This table with every column that its files hold, or the files of `partitions`.
-
-        Jobs that rewrite files go through it, so that undeclared columns survive.
-        """
-        folders = [self.partition_uri(partition) for partition in partitions] or [self.uri]
-        reader = self.spark.read.options(mergeSchema=True, basePath=self.uri, **STRICT_READS)
-        return self.with_columns_of(reader.parquet(*folders))
+        # A batch has the partition columns last, also if the stream began on an empty folder.
+        names = sorted(self.spec.columns, key=lambda name: name in self.spec.partition_by)
+        scanned = replace(self.spec, columns={name: self.spec.columns[name] for name in names})
+        return self._in_order(reader.schema(scanned.ddl).parquet(self.uri))
 
     def with_columns_of(self, rows: DataFrame) -> Table:
+        """This table, declaring the further columns of `rows` too, so that writes keep them."""
         more = {name: kind for name, kind in rows.dtypes if name not in self.spec.columns}
         return replace(self, spec=self.spec.with_columns(more))
 
@@ -117,12 +138,11 @@ class Table(Source):
             raise ValueError(f"{self.spec.name} has no partitions")
         self._replace(rows if arranged else self._arranged(rows), "dynamic")
 
-    def partition(self, partition: Partition) -> Table:
-        """One partition as an unpartitioned table of its own."""
-        spec = self.spec
-        columns = {name: kind for name, kind in spec.columns.items() if name not in spec.partition_by}
-        inner = replace(spec, columns=columns, partition_by=(), padded=())
-        return Table(self.spark, inner, self.partition_uri(partition))
+    def overwrite_with_nothing(self, partitions: Iterable[Partition]) -> None:
+        """Leave no row in some partitions, which `overwrite_partitions` cannot express."""
+        nothing = no_rows(self.spark, self.spec.columns).drop(*self.spec.partition_by)
+        for partition in partitions:
+            nothing.write.mode("overwrite").parquet(self.partition_uri(partition))
 
     def _arranged(self, rows: DataFrame) -> DataFrame:
         """Bring each folder's rows together for large files; a hot folder is split over tasks."""

@@ -5,7 +5,6 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 
 from tarn.operators.shaping import no_rows
-from tarn.sources.filesystem import Location
 from tarn.sources.table import Table
 
 _SLOTS = ("a", "b")
@@ -22,7 +21,7 @@ class VersionedTable:
 
     def __init__(self, table: Table):
         self._table = table
-        self._location = Location(table.spark, table.uri)
+        self._location = table.location
 
     def version(self) -> int | None:
         """The number of the current version, or None before the first."""

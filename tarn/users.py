@@ -1,6 +1,17 @@
 """The user-profile lake: its feed, its vault and its mart."""
 
-from tarn.model import HOUR, HOUR_TYPES, KAFKA_TYPES, Feed, Field, Hub, Link, Mart, Satellite, TableSpec
+from tarn.model import (
+    HOUR,
+    HOUR_TYPES,
+    KAFKA_TYPES,
+    Feed,
+    Field,
+    Hub,
+    Link,
+    Mart,
+    Satellite,
+    TableSpec,
+)
 
 # The label that stored rows carry for the system that the profiles come from.
 RECORD_SOURCE = "randomuser.api"
@@ -57,6 +68,15 @@ USER_FEED = Feed(RAW, SILVER, PROFILE_FIELDS, RECORD_SOURCE)
 
 USER_HUB = Hub("dv/hub_user", "user_hk", {"user_bk": "uuid"}, RECORD_SOURCE)
 PROFILE_SATELLITE = Satellite("dv/sat_user_profile", USER_HUB, ATTRIBUTES)
+
+# The profile satellite in two parts: what identifies a person, and what analysts may see.
+PERSONAL_SATELLITE = PROFILE_SATELLITE.part(
+    "dv/sat_user_personal", ("first_name", "last_name", "email", "dob_date")
+)
+GENERAL_SATELLITE = PROFILE_SATELLITE.part(
+    "dv/sat_user_general", ("gender", "country", "city", "registered_date")
+)
+
 LOCATION_HUB = Hub(
     "dv/hub_location", "location_hk", {"country": "country", "city": "city"}, RECORD_SOURCE
 )
