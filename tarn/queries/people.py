@@ -25,7 +25,7 @@ def golden_records(spark: SparkSession, export: str) -> DataFrame:
 def learn_user_matching(spark: SparkSession, export: str) -> DataFrame:
     """Pairs of user keys, scored by a model that is learnt without labels."""
     silver, satellite = exported(spark, export, SILVER), exported(spark, export, SATELLITE)
-    return matching.learn_user_matching(silver, satellite).pairs
+    return matching.learn_user_matching(silver, satellite).links
 
 
 def impute_gender(spark: SparkSession, export: str) -> DataFrame:

@@ -9,11 +9,11 @@ from tarn.model import HOUR, LANDED_MESSAGE
 from tarn.operators import counting, shaping
 from tarn.operators.dedup import dedup
 from tarn.operators.joins import new_rows
-from tarn.operators.partitions import hours_in, oldest_first, partition_of
+from tarn.operators.partitions import oldest_first, partition_of
 from tarn.plans import refine, vault
-from tarn.plans.catch_up import hour_files
 from tarn.queries.arguments import COUNTRY, LOAD_TIME
 from tarn.sources.export import WorkingCopy, exported
+from tarn.sources.hours import stored_hours
 from tarn.sources.listing import LISTING
 from tarn.users import (
     ATTRIBUTES,
@@ -32,8 +32,8 @@ from tarn.users import (
 
 def scan_hour(spark: SparkSession, export: str) -> DataFrame:
     """Raw, read by naming the zero-padded folder of each of its hours."""
-    lake = WorkingCopy(spark, export, copy=[RAW])
-    return lake.table(RAW).read_partitions(hours_in(hour_files(lake, RAW)))
+    raw = WorkingCopy(spark, export, copy=[RAW]).table(RAW)
+    return raw.read_folders(stored_hours(raw))
 
 
 def scan_table(spark: SparkSession, export: str) -> DataFrame:
@@ -127,7 +127,7 @@ def hash_key(spark: SparkSession, export: str) -> DataFrame:
 
 def hashdiff(spark: SparkSession, export: str) -> DataFrame:
     """The hashdiff of every silver row."""
-    versions = vault.versions_of(exported(spark, export, SILVER), PROFILE_SATELLITE, *LANDED_MESSAGE)
+    versions = vault.versions_of(exported(spark, export, SILVER), keep=LANDED_MESSAGE)
     return versions.select(*LANDED_MESSAGE, "hashdiff")
 
 

@@ -53,11 +53,7 @@ def expire_raw_hours(spark: SparkSession, export: str) -> DataFrame:
 
 def erase_users(spark: SparkSession, export: str) -> DataFrame:
     """The rows of each table before and after the users of one email domain are erased."""
-    tables = {spec.name: spec for spec in (RAW, SILVER, HUB, SATELLITE)}
-    lake = WorkingCopy(spark, export, copy=list(tables.values()))
-    counts = [
-        (*erased, lake.read(tables[erased.table_name]).count())
-        for erased in erasure.erase_email_domain(lake, ERASED_DOMAIN)
-    ]
-    columns = {"table_name": "string", **dict.fromkeys(("n_before", "n_removed", "n_after"), "bigint")}
-    return small_table(spark, counts, columns)
+    lake = WorkingCopy(spark, export, copy=[RAW, SILVER, HUB, SATELLITE])
+    counts = dict.fromkeys(("n_before", "n_removed", "n_after"), "bigint")
+    erased = erasure.erase_email_domain(lake, ERASED_DOMAIN)
+    return small_table(spark, erased, {"table_name": "string", **counts})

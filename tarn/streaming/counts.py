@@ -64,4 +64,4 @@ def _count(lake: Lake, mart: Mart, rows: DataFrame, hours: Sequence[Hour]) -> No
     columns = {**HOUR_TYPES, **MESSAGE_TYPES, **mart.dimensions}
     counted = lake.table(TableSpec.at(f"{mart.folder}_messages", columns, HOUR))
     append_unseen(counted, dedup(rows.select(*columns), LANDED_MESSAGE), hours)
-    merge_hours(lake, mart, counted.read_partitions(hours, missing_ok=True), hours)
+    merge_hours(lake, mart, counted.read_partitions(hours), hours)

@@ -53,7 +53,7 @@ def stream_first_deliveries(lake: Lake, pace: Pace = AVAILABLE_NOW) -> Streaming
     output = lake.table(FIRST_DELIVERIES)
 
     def pass_on(batch: DataFrame, _: int) -> None:
-        stored = output.read_partitions(_index_offsets(lake, batch), missing_ok=True)
+        stored = output.read_partitions(_index_offsets(lake, batch))
         output.append(new_rows(dedup(batch, MESSAGE, order_by=HOUR), stored, MESSAGE))
 
     return start(lake, "first_deliveries", lake.table(RAW).read_stream(pace.max_files), pass_on, pace)

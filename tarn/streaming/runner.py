@@ -56,5 +56,5 @@ def append_unseen(table: Table, messages: DataFrame, hours: Sequence[Hour]) -> i
     The table itself remembers what was seen, and only the folders of these hours are read. State
     kept by Spark would have to grow for ever, or forget hours and then drop their late files.
     """
-    stored = table.read_partitions(hours, missing_ok=True)
+    stored = table.read_partitions(hours)
     return table.append(new_rows(messages, stored, LANDED_MESSAGE))
