@@ -77,3 +77,8 @@ def sending_order() -> list[Column]:
     The producer's clock has ties, so the Kafka coordinates and the landing hour complete it.
     """
     return [F.unix_micros("kafka_timestamp"), *map(F.col, MESSAGE), landing_hour_number()]
+
+
+def landing_order() -> list[Column]:
+    """Like `sending_order`, but by landing hour first."""
+    return [landing_hour_number(), F.unix_micros("kafka_timestamp"), *map(F.col, MESSAGE)]

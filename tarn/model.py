@@ -42,7 +42,8 @@ class Hour(NamedTuple):
 class TableSpec:
     """A Parquet table: its folder below the lake root and its columns with their SQL types.
 
-    `padded` names the partition columns whose folders are written with two digits.
+    `padded` names the partition columns whose folders are written with two digits, and `key` the
+    columns by which an upsert finds the row to replace.
     """
 
     name: str
@@ -50,13 +51,18 @@ class TableSpec:
     columns: Mapping[str, str]
     partition_by: tuple[str, ...] = ()
     padded: tuple[str, ...] = ()
+    key: tuple[str, ...] = ()
 
     @classmethod
     def at(
-        cls, folder: str, columns: Mapping[str, str], partition_by: tuple[str, ...] = ()
+        cls,
+        folder: str,
+        columns: Mapping[str, str],
+        partition_by: tuple[str, ...] = (),
+        key: tuple[str, ...] = (),
     ) -> TableSpec:
         """A table that is named after its folder."""
-        return cls(folder.rpartition("/")[2], folder, columns, partition_by)
+        return cls(folder.rpartition("/")[2], folder, columns, partition_by, key=key)
 
     @property
     def ddl(self) -> str:

@@ -15,8 +15,8 @@ def dedup(
 ) -> DataFrame:
     """One whole row per key: the least by `order_by`, or any one of them if there is no order."""
     if order_by is None:
-        return rows.dropDuplicates(list(keys))
-    return least_per_key(rows, keys, order_by)
+        return _per_key(rows, keys, F.first(_others(rows, keys)), {}).select(*rows.columns)
+    return least_per_key(rows, keys, order_by).select(*rows.columns)
 
 
 def least_per_key(

@@ -2,12 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarn.session import shuffle_tasks
+
 # The 8-byte digests of this many keys may be sent to every executor.
 MAX_BROADCAST_KEYS = 2_000_000
 
+TILE_ROWS = 1000
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join `rows`, among which a key may be hot, to a `table` that has few rows per key.
@@ -21,6 +25,30 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(theirs), equal, how).drop(*theirs.values())
 
 
+def tiled_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """An inner join in which a key may have many rows on both sides.
+
+    Such a key has little input and much output, so adaptive execution would leave it to one task.
+    Here its `right` rows are dealt into tiles of about `tile_rows`, and each tile meets a copy of
+    the `left` rows on its own. `right` is counted first and should be a stored table.
+    """
+    n_tiles = F.ceil(F.count("*") / tile_rows).alias("_n_tiles")
+    crowded = right.groupBy(*keys).agg(n_tiles).where("_n_tiles > 1")
+    if crowded.isEmpty():
+        return left.join(right, list(keys))
+
+    def tiled(rows: DataFrame, tile: Column) -> DataFrame:
+        sized = lookup(rows, crowded, keys, "left").fillna({"_n_tiles": 1})
+        return sized.select(*rows.columns, tile.alias("_tile"))
+
+    dealt = tiled(right, F.pmod(F.xxhash64(*right.columns), "_n_tiles"))
+    copied = tiled(left, F.explode(F.sequence(F.lit(0), F.col("_n_tiles") - 1)))
+    spread = copied.repartition(shuffle_tasks(left.sparkSession), *keys, "_tile")
+    return spread.join(dealt, [*keys, "_tile"]).drop("_tile")
+
+
 def new_rows(
     candidates: DataFrame, stored: DataFrame, keys: Sequence[str], null_safe: bool = False
 ) -> DataFrame:

@@ -15,6 +15,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tarn.session import shuffle_tasks
+
 MIN_SLICE_ROWS = 50_000
 MAX_SLICES = 32_768
 
@@ -147,8 +149,8 @@ def _cut_points(points: DataFrame, n_rows: int, slice_rows: int | None) -> list[
     points gives the same result.
     """
     if slice_rows is None:
-        tasks = int(points.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        slice_rows = max(MIN_SLICE_ROWS, n_rows // (tasks * _SLICES_PER_TASK))
+        n_slices = shuffle_tasks(points.sparkSession) * _SLICES_PER_TASK
+        slice_rows = max(MIN_SLICE_ROWS, n_rows // n_slices)
     slice_rows = max(slice_rows, n_rows // MAX_SLICES)
     if n_rows <= slice_rows:
         return []

@@ -23,6 +23,9 @@ AGE_PERCENTS = (10, 25, 50, 75, 90, 99)
 
 # 2**14 registers: at most 16 kB per sketch, with a standard error of 0.8%.
 _REGISTER_BITS = 14
+# The rank of an estimated percentile is off by at most the rows divided by this.
+_QUANTILE_ACCURACY = 500
+_MERGE_GROUPS = 1024
 
 
 def sketch_days(lake: Lake, silver: DataFrame) -> None:
@@ -70,12 +73,21 @@ def frequent_values(
 
     None of them is missed, and no value with less than half that share is reported. Each task
     shuffles one frequent-items sketch per column, whose counts are off by under an eighth of
-    `share`, whatever the data.
+    `share`, whatever the data. The sketches are merged in two steps, so no task gets them all.
     """
     reported_from = 0.75 * share
     n_reported, n_tracked = ceil(2 / share), ceil(32 / share)
-    sketches = (f"approx_top_k(`{name}`, {n_reported}, {n_tracked}) `{name}`" for name in columns)
-    tops = rows.selectExpr("count(*) n_rows", *sketches)
+
+    def of_each_column(template: str) -> list[Column]:
+        return [F.expr(template.format(f"`{name}`")).alias(name) for name in columns]
+
+    sketches = rows.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
+        F.count("*").alias("n_rows"), *of_each_column(f"approx_top_k_accumulate({{}}, {n_tracked})")
+    )
+    merged = sketches.agg(
+        F.sum("n_rows").alias("n_rows"), *of_each_column(f"approx_top_k_combine({{}}, {n_tracked})")
+    )
+    tops = merged.select("n_rows", *of_each_column(f"approx_top_k_estimate({{}}, {n_reported})"))
     values = tops.unpivot("n_rows", None, "column_name", "top").select("*", F.inline("top"))
     is_frequent = F.isnotnull("item") & (F.col("count") >= F.col("n_rows") * reported_from)
     return values.where(is_frequent).select(
@@ -86,7 +98,7 @@ def frequent_values(
 def age_quantiles(silver: DataFrame, percents: Sequence[int] = AGE_PERCENTS) -> DataFrame:
     """Estimated percentiles of the age at registration in days, over the rows of each country."""
     age = F.datediff(utc_date("registered_date"), utc_date("dob_date"))
-    quantiles = F.percentile_approx(age, [percent / 100 for percent in percents], accuracy=2000)
+    quantiles = F.percentile_approx(age, [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
     countries = (
         silver.where(F.col("dob_date") <= F.col("registered_date"))
         .groupBy("country")

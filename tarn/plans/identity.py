@@ -7,7 +7,7 @@ from tarn.functions.clock import sending_order, utc_date
 from tarn.functions.text import folded, is_filled
 from tarn.model import TableSpec
 from tarn.operators.components import connected_components, star_edges
-from tarn.operators.joins import lookup
+from tarn.operators.joins import lookup, tiled_join
 from tarn.operators.near_texts import near_texts
 from tarn.plans.current_users import latest_rows
 from tarn.sources.lake import Lake
@@ -33,10 +33,8 @@ def similar_users(silver: DataFrame, max_distance: int = 2) -> DataFrame:
     names = near_texts(users, block, "name", max_distance).union(
         namesakes.select(*block, "name", "name", F.lit(0))
     )
-    pairs = names
-    for side in "ab":
-        bearers = users.withColumnsRenamed({"uuid": side, "name": f"text_{side}"})
-        pairs = pairs.join(bearers, [*block, f"text_{side}"])
+    a, b = (users.withColumnsRenamed({"uuid": side, "name": f"text_{side}"}) for side in "ab")
+    pairs = tiled_join(lookup(a, names, [*block, "text_a"]), b, [*block, "text_b"])
     return pairs.where((F.col("distance") > 0) | (F.col("a") < F.col("b"))).select(
         F.least("a", "b").alias("uuid_a"),
         F.greatest("a", "b").alias("uuid_b"),

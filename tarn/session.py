@@ -32,6 +32,11 @@ def start_session(name: str) -> SparkSession:
     return running or SparkSession.builder.appName(name).config(map=SETTINGS).getOrCreate()
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:
@@ -49,3 +54,8 @@ def side_by_side(
         return [run.result() for run in runs]
     finally:
         pool.shutdown(cancel_futures=True)
+
+
+def together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """Run different jobs `side_by_side`."""
+    return side_by_side(spark, lambda job: job(), jobs)

@@ -39,6 +39,7 @@ class WorkingCopy(Lake):
         link: Sequence[TableSpec] = (),
     ):
         self.workspace = Workspace(spark, "lake")
+        self.workspace.discard_on_exit()
         super().__init__(spark, self.workspace.location.uri)
         self._linked = {spec.name: exported_table(spark, export, spec) for spec in link}
         side_by_side(

@@ -1,22 +1,29 @@
-"""A table that is replaced as a whole and stays readable while that happens."""
+"""A table that changes in numbered versions and stays readable while it does."""
 
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tarn.operators.dedup import greatest_per_key
 from tarn.operators.shaping import no_rows
 from tarn.sources.table import Table
 
+# Upserts are folded into the table when there are this many, or when they outweigh the rest of it.
+MAX_UPSERTS = 100
+
 _SLOTS = ("a", "b")
 _MARKER = "_version_"
+_UPSERTS = "_upserts"
+_VERSION = "version"
 
 
 class VersionedTable:
     """Two folders that take turns to hold the table.
 
-    A new version goes to the folder that is not in use, and counts only once its numbered marker
-    is there. So it can be computed from the current version, and a failed write changes nothing
-    that readers see. A DataFrame that was read stays valid until the next version but one.
+    A version counts only once its numbered marker is there. So it can be computed from the current
+    version, and a failed write changes nothing that readers see. A DataFrame that was read stays
+    valid until the next version but one.
     """
 
     def __init__(self, table: Table):
@@ -25,28 +32,74 @@ class VersionedTable:
 
     def version(self) -> int | None:
         """The number of the current version, or None before the first."""
-        return self._current()[0]
+        return max(self._current()[1], default=None)
 
     def read(self) -> DataFrame:
         """The current version; no rows before the first."""
-        _, slot = self._current()
+        slot, versions = self._current()
         if slot is None:
             return no_rows(self._table.spark, self._table.spec.columns)
-        return self._in(slot).read()
+        if len(versions) == 1:
+            return self._base(slot).read()
+        return self._newest(self._all_versions(slot, versions))
 
     def publish(self, rows: DataFrame, version: int | None = None) -> None:
-        """Make `rows` the current version, under the next number or under a given higher one."""
-        current, slot = self._current()
-        following = 0 if current is None else current + 1
-        if version is not None and version < following:
-            raise ValueError(f"{self._table.spec.name} is already at version {current}")
+        """Make `rows` all of the table, under the next number or under a given higher one."""
+        slot, versions = self._current()
+        number = self._following(versions, version)
         free = next(name for name in _SLOTS if name != slot)
-        self._in(free).overwrite(rows)
-        (self._location / free).mark(f"{_MARKER}{following if version is None else version}")
+        self._base(free).overwrite(rows)
+        (self._location / free).mark(f"{_MARKER}{number}")
+
+    def upsert(self, changed: DataFrame, version: int | None = None) -> None:
+        """Add or replace the rows of some keys; `changed` has one row for each.
 
-    def _current(self) -> tuple[int | None, str | None]:
+        Usually only these rows are written, beside the table, and readers prefer them. So the cost
+        of a small batch does not grow with the table.
+        """
+        if not self._table.spec.key:
+            raise ValueError(f"{self._table.spec.name} has no key")
+        slot, versions = self._current()
+        number = self._following(versions, version)
+        numbered = changed.select(*self._table.spec.columns, F.lit(number).alias(_VERSION))
+        if slot is None:
+            self.publish(changed, number)
+        elif len(versions) > MAX_UPSERTS or self._is_mostly_upserts(slot):
+            self.publish(self._newest(self._all_versions(slot, versions).union(numbered)), number)
+        else:
+            folder = self._upserts(slot).partition_uri([number])
+            replace(self._table, uri=folder).overwrite(changed)
+            (self._location / slot).mark(f"{_MARKER}{number}")
+
+    def _current(self) -> tuple[str | None, list[int]]:
+        """The folder in use and its versions in order: a whole table, then the upserts since."""
         markers = (path.split(f"/{_MARKER}") for path in self._location.glob(f"?/{_MARKER}*"))
-        return max(((int(number), slot) for slot, number in markers), default=(None, None))
+        found = sorted((int(number), slot) for slot, number in markers)
+        in_use = found[-1][1] if found else None
+        return in_use, [number for number, slot in found if slot == in_use]
+
+    def _following(self, versions: list[int], wanted: int | None) -> int:
+        lowest = versions[-1] + 1 if versions else 0
+        if wanted is not None and wanted < lowest:
+            raise ValueError(f"{self._table.spec.name} is already at version {lowest - 1}")
+        return lowest if wanted is None else wanted
 
-    def _in(self, slot: str) -> Table:
+    def _is_mostly_upserts(self, slot: str) -> bool:
+        folder = self._location / slot
+        return 2 * (folder / _UPSERTS).size() > folder.size()
+
+    def _all_versions(self, slot: str, versions: list[int]) -> DataFrame:
+        base = self._base(slot).read().withColumn(_VERSION, F.lit(versions[0]))
+        return base.union(self._upserts(slot).read_folders((number,) for number in versions[1:]))
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        spec = self._table.spec
+        return greatest_per_key(rows, spec.key, [_VERSION]).select(*spec.columns)
+
+    def _base(self, slot: str) -> Table:
         return replace(self._table, uri=f"{self._table.uri}/{slot}")
+
+    def _upserts(self, slot: str) -> Table:
+        numbered = self._table.spec.with_columns({_VERSION: "bigint"})
+        spec = replace(numbered, partition_by=(_VERSION,))
+        return replace(self._table, spec=spec, uri=f"{self._table.uri}/{slot}/{_UPSERTS}")

@@ -50,6 +50,10 @@ class Workspace:
     def discard(self) -> None:
         self.remove(self.location.uri)
 
+    def discard_on_exit(self) -> None:
+        """Keep the workspace for as long as DataFrames can read it: until the application ends."""
+        self.location.filesystem.deleteOnExit(self.location.hadoop_path)
+
 
 @contextmanager
 def scratch_copy(rows: DataFrame) -> Iterator[DataFrame]:

@@ -17,6 +17,7 @@ from tarn.operators.dedup import dedup
 from tarn.operators.partitions import hours_in
 from tarn.plans.marts import merge_hours
 from tarn.plans.refine import parse_messages
+from tarn.session import together
 from tarn.sources.lake import Lake
 from tarn.streaming.runner import AVAILABLE_NOW, Pace, append_unseen, start
 from tarn.users import RAW, USER_MART
@@ -27,16 +28,20 @@ EVENT_HOUR_COUNTS = Mart(
 SET_ASIDE = TableSpec.at("quarantine/mistimed_messages", {**RAW.columns, "reason": "string"}, HOUR)
 
 
-def stream_to_mart(lake: Lake, pace: Pace = AVAILABLE_NOW, mart: Mart = USER_MART) -> StreamingQuery:
+def stream_to_mart(
+    lake: Lake, pace: Pace = AVAILABLE_NOW, mart: Mart = USER_MART
+) -> StreamingQuery:
     """Publish the mart of all raw messages so far after every batch."""
 
     def count(batch: DataFrame, _: int) -> None:
-        _count(lake, mart, parse_messages(batch), hours_in(batch))
+        _count(lake, mart, batch, hours_in(batch))
 
     return start(lake, mart.table.name, lake.table(RAW).read_stream(pace.max_files), count, pace)
 
 
-def stream_event_hours(lake: Lake, pace: Pace = AVAILABLE_NOW, max_delay: int = 2) -> StreamingQuery:
+def stream_event_hours(
+    lake: Lake, pace: Pace = AVAILABLE_NOW, max_delay: int = 2
+) -> StreamingQuery:
     """Count messages by country and hour of sending, if they land within `max_delay` hours of it.
 
     All others are set aside with a reason. Each message is judged by its own landing hour: under
@@ -48,20 +53,23 @@ def stream_event_hours(lake: Lake, pace: Pace = AVAILABLE_NOW, max_delay: int =
         .when(delay < 0, "landed_before_sent")
         .when(delay > max_delay, "too_late")
     )
-    judged = lake.table(RAW).read_stream(pace.max_files).withColumns(
-        {"window_start": hour_start(hour_number("kafka_timestamp")), "reason": reason}
-    )
+    labels = {"window_start": hour_start(hour_number("kafka_timestamp")), "reason": reason}
 
     def count(batch: DataFrame, _: int) -> None:
         hours = hours_in(batch)
-        append_unseen(lake.table(SET_ASIDE), dedup(batch.dropna(subset="reason"), LANDED_MESSAGE), hours)
-        _count(lake, EVENT_HOUR_COUNTS, parse_messages(batch.where(F.isnull("reason"))), hours)
-
+        mistimed = dedup(batch.where(F.isnotnull("reason")), LANDED_MESSAGE)
+        together(
+            lake.spark,
+            lambda: append_unseen(lake.table(SET_ASIDE), mistimed, hours),
+            lambda: _count(lake, EVENT_HOUR_COUNTS, batch.where(F.isnull("reason")), hours),
+        )
+
+    judged = lake.table(RAW).read_stream(pace.max_files).withColumns(labels)
     return start(lake, EVENT_HOUR_COUNTS.table.name, judged, count, pace)
 
 
-def _count(lake: Lake, mart: Mart, rows: DataFrame, hours: Sequence[Hour]) -> None:
+def _count(lake: Lake, mart: Mart, raw: DataFrame, hours: Sequence[Hour]) -> None:
     columns = {**HOUR_TYPES, **MESSAGE_TYPES, **mart.dimensions}
     counted = lake.table(TableSpec.at(f"{mart.folder}_messages", columns, HOUR))
-    append_unseen(counted, dedup(rows.select(*columns), LANDED_MESSAGE), hours)
+    append_unseen(counted, dedup(parse_messages(raw).select(*columns), LANDED_MESSAGE), hours)
     merge_hours(lake, mart, counted.read_partitions(hours), hours)

@@ -4,44 +4,50 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tarn.functions.clock import run_time
 from tarn.model import HOUR, HOUR_TYPES, MESSAGE, Feed, Hour, TableSpec
 from tarn.operators.dedup import dedup
 from tarn.operators.joins import new_rows
 from tarn.operators.partitions import hours_in
 from tarn.plans.refine import parse_messages, refine_messages
-from tarn.plans.vault import load_hub, load_satellite
+from tarn.plans.vault import load_batch
 from tarn.sources.lake import Lake
-from tarn.sources.workspace import scratch_copy
 from tarn.streaming.runner import AVAILABLE_NOW, Pace, append_unseen, start
-from tarn.users import PROFILE_TYPES, RAW, USER_FEED
+from tarn.users import RAW, USER_FEED
 
 FIRST_DELIVERIES = TableSpec.at("deliveries/first", RAW.columns, HOUR)
+
 OFFSET_RANGES = TableSpec.at(
     "deliveries/offset_ranges",
-    {**HOUR_TYPES, "kafka_partition": "int", "lowest": "bigint", "highest": "bigint"},
+    {
+        "batch_id": "bigint",
+        **HOUR_TYPES,
+        "kafka_partition": "int",
+        "lowest": "bigint",
+        "highest": "bigint",
+    },
 )
 
 
-def stream_to_silver(lake: Lake, pace: Pace = AVAILABLE_NOW, feed: Feed = USER_FEED) -> StreamingQuery:
+def stream_to_silver(
+    lake: Lake, pace: Pace = AVAILABLE_NOW, feed: Feed = USER_FEED
+) -> StreamingQuery:
     """Refine raw files as they land, however late that is for their hour."""
 
     def refine(batch: DataFrame, _: int) -> None:
         append_unseen(lake.table(feed.silver), refine_messages(batch, feed=feed), hours_in(batch))
 
-    return start(lake, "silver", lake.table(feed.raw).read_stream(pace.max_files), refine, pace)
+    landed = lake.table(feed.raw).read_stream(pace.max_files)
+    return start(lake, feed.silver.name, landed, refine, pace)
 
 
 def stream_to_vault(lake: Lake, pace: Pace = AVAILABLE_NOW) -> StreamingQuery:
     """Load the hub and then the satellite from every batch of raw files."""
 
     def load(batch: DataFrame, _: int) -> None:
-        at = run_time()
-        with scratch_copy(parse_messages(batch).select(*PROFILE_TYPES).distinct()) as profiles:
-            load_hub(lake, profiles, at)
-            load_satellite(lake, profiles, at)
+        load_batch(lake, parse_messages(batch))
 
-    return start(lake, "vault", lake.table(RAW).read_stream(pace.max_files), load, pace)
+    payloads = lake.table(RAW).read_stream(pace.max_files).select("payload")
+    return start(lake, "vault", payloads, load, pace)
 
 
 def stream_first_deliveries(lake: Lake, pace: Pace = AVAILABLE_NOW) -> StreamingQuery:
@@ -52,22 +58,30 @@ def stream_first_deliveries(lake: Lake, pace: Pace = AVAILABLE_NOW) -> Streaming
     """
     output = lake.table(FIRST_DELIVERIES)
 
-    def pass_on(batch: DataFrame, _: int) -> None:
-        stored = output.read_partitions(_index_offsets(lake, batch))
+    def pass_on(batch: DataFrame, batch_id: int) -> None:
+        stored = output.read_partitions(_index_offsets(lake, batch, batch_id))
         output.append(new_rows(dedup(batch, MESSAGE, order_by=HOUR), stored, MESSAGE))
 
-    return start(lake, "first_deliveries", lake.table(RAW).read_stream(pace.max_files), pass_on, pace)
+    landed = lake.table(RAW).read_stream(pace.max_files)
+    return start(lake, "first_deliveries", landed, pass_on, pace)
 
 
-def _index_offsets(lake: Lake, batch: DataFrame) -> list[Hour]:
+def _index_offsets(lake: Lake, batch: DataFrame, batch_id: int) -> list[Hour]:
     """Add a batch to the index, and return the hours whose offsets overlap with the batch's.
 
     The index is written before the messages. After a failure it may name an hour too many, which
     is harmless, but never one too few.
     """
     index = lake.table(OFFSET_RANGES)
-    bounds = (F.min("kafka_offset").alias("lowest"), F.max("kafka_offset").alias("highest"))
-    index.append(batch.groupBy(*HOUR, "kafka_partition").agg(*bounds))
-    incoming = batch.groupBy("kafka_partition").agg(F.struct(*bounds).alias("incoming"))
-    ranges = index.read().join(incoming, "kafka_partition")
-    return hours_in(ranges.where("lowest <= incoming.highest AND incoming.lowest <= highest"))
+    bounds = F.min("kafka_offset").alias("lowest"), F.max("kafka_offset").alias("highest")
+    ranges = batch.groupBy(*HOUR, "kafka_partition").agg(*bounds)
+    index.append(ranges.withColumn("batch_id", F.lit(batch_id)))
+
+    indexed = index.read()
+    incoming = (
+        indexed.where(F.col("batch_id") == batch_id)
+        .groupBy("kafka_partition")
+        .agg(F.min("lowest").alias("first"), F.max("highest").alias("last"))
+    )
+    overlaps = (F.col("lowest") <= F.col("last")) & (F.col("first") <= F.col("highest"))
+    return hours_in(indexed.join(incoming, "kafka_partition").where(overlaps))

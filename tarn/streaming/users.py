@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tarn.functions.clock import landing_hour_number, sending_order
-from tarn.model import HOUR, HOUR_TYPES, LANDED_MESSAGE, MESSAGE, MESSAGE_TYPES, TableSpec
+from tarn.functions.clock import landing_order, sending_order
+from tarn.model import HOUR, HOUR_TYPES, LANDED_MESSAGE, MESSAGE_TYPES, TableSpec
 from tarn.operators.dedup import greatest_per_key
+from tarn.operators.joins import lookup
 from tarn.operators.partitions import hours_in
 from tarn.operators.timeline import Timeline, previous
 from tarn.sources.lake import Lake
@@ -25,13 +26,24 @@ USER_STATE = TableSpec.at(
         "last_seen": "timestamp",
         **dict.fromkeys(CONTACT, "string"),
     },
+    key=("uuid",),
 )
+
 PROFILE_CHANGES = TableSpec.at(
     "history/profile_changes",
-    {**HOUR_TYPES, **MESSAGE_TYPES, "uuid": "string", "change_kind": "string", "changed_columns": "string"},
+    {
+        **HOUR_TYPES,
+        **MESSAGE_TYPES,
+        "uuid": "string",
+        "change_kind": "string",
+        "changed_columns": "string",
+    },
     partition_by=HOUR,
 )
-LAST_PROFILES = TableSpec.at("history/last_profiles", {"uuid": "string", **ATTRIBUTES})
+
+LAST_PROFILES = TableSpec.at(
+    "history/last_profiles", {"uuid": "string", **ATTRIBUTES}, key=("uuid",)
+)
 
 
 def stream_user_state(lake: Lake, pace: Pace = AVAILABLE_NOW) -> StreamingQuery:
@@ -52,11 +64,10 @@ def stream_user_state(lake: Lake, pace: Pace = AVAILABLE_NOW) -> StreamingQuery:
         )
         .select("uuid", "n_rows", "first_seen", "last_seen", "latest.*")
     )
-    table = lake.versioned(USER_STATE)
 
-    def upsert(batch: DataFrame, _: int) -> None:
-        with scratch_copy(batch) as changed:
-            table.publish(table.read().join(changed, "uuid", "left_anti").unionByName(changed))
+    def upsert(changed: DataFrame, _: int) -> None:
+        # A batch holds totals, not increments, so storing it a second time changes nothing.
+        lake.versioned(USER_STATE).upsert(changed)
 
     return start(lake, USER_STATE.name, state, upsert, pace, output_mode="update")
 
@@ -67,35 +78,40 @@ def stream_profile_changes(lake: Lake, pace: Pace = AVAILABLE_NOW) -> StreamingQ
     Silver hours must arrive whole and oldest first. The users' last profiles are kept in a table
     and not in per-key stream state, which would give all rows of a busy user to one task.
     """
-    profiles = lake.versioned(LAST_PROFILES)
+    if pace.max_files is not None:
+        raise ValueError("a limit on the files of a batch would cut landing hours in two")
+    feed, profiles = lake.table(PROFILE_CHANGES), lake.versioned(LAST_PROFILES)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        # The profiles are published last, so their version tells that a batch is complete.
+        # The profiles are stored last, so their version tells that a batch is complete.
         if profiles.version() == batch_id:
             return
-        before = profiles.read()
-        append_unseen(lake.table(PROFILE_CHANGES), change_events(batch, before), hours_in(batch))
-        rows = batch.unionByName(before, allowMissingColumns=True).dropna(subset="uuid")
-        profiles.publish(greatest_per_key(rows, ["uuid"], _landing_order(), keep=list(ATTRIBUTES)), batch_id)
+        known = lookup(profiles.read(), batch.select("uuid").distinct(), ["uuid"], "left_semi")
+        with scratch_copy(known) as before, scratch_copy(change_events(batch, before)) as events:
+            append_unseen(feed, events, hours_in(events))
+            latest = greatest_per_key(events, ["uuid"], landing_order(), keep=list(ATTRIBUTES))
+            profiles.upsert(latest, batch_id)
 
-    return start(lake, PROFILE_CHANGES.name, lake.table(SILVER).read_stream(pace.max_files), emit, pace)
+    return start(lake, PROFILE_CHANGES.name, lake.table(SILVER).read_stream(), emit, pace)
 
 
 def change_events(silver: DataFrame, before: DataFrame, slice_rows: int | None = None) -> DataFrame:
-    """The events for some silver rows, given each user's profile `before` them."""
+    """The silver rows that bring a change, and what it is, given each user's profile `before`."""
+
+    def name_if_changed(name: str) -> Column:
+        return F.when(~F.col(name).eqNullSafe(F.col(f"earlier.{name}")), name)
+
     # An earlier profile has no landing hour, and so sorts before all of the user's rows.
     rows = silver.unionByName(before, allowMissingColumns=True)
-    line = Timeline.of(rows, "uuid", _landing_order(), slice_rows)
-    steps = line.look(earlier=previous(F.struct(*ATTRIBUTES))).rows.dropna(subset="hour")
-    is_new = F.isnull("earlier")
-    changed = (F.when(~F.col(name).eqNullSafe(F.col(f"earlier.{name}")), name) for name in ATTRIBUTES)
-    return steps.where(~F.struct(*ATTRIBUTES).eqNullSafe(F.col("earlier"))).select(
+    profile, is_new = F.struct(*ATTRIBUTES), F.isnull("earlier")
+    line = Timeline.of(rows, "uuid", landing_order(), slice_rows)
+    steps = line.look(earlier=previous(profile)).rows.dropna(subset="hour")
+    changed = F.concat_ws(",", *map(name_if_changed, ATTRIBUTES))
+    return steps.where(~profile.eqNullSafe(F.col("earlier"))).select(
         *LANDED_MESSAGE,
+        "kafka_timestamp",
         "uuid",
+        *ATTRIBUTES,
         F.when(is_new, "new").otherwise("changed").alias("change_kind"),
-        F.when(is_new, "").otherwise(F.concat_ws(",", *changed)).alias("changed_columns"),
+        F.when(is_new, "").otherwise(changed).alias("changed_columns"),
     )
-
-
-def _landing_order() -> list[Column]:
-    return [landing_hour_number(), F.unix_micros("kafka_timestamp"), *map(F.col, MESSAGE)]
