@@ -34,6 +34,14 @@ class Hour(NamedTuple):
                 raise ValueError(f"{name} must be a whole number, not {value!r}")
         return cls(*map(int, values))
 
+    @classmethod
+    def parse(cls, text: str) -> Hour:
+        """Read an hour as it is printed: 2026-09-30T09."""
+        parts = re.fullmatch("([0-9]+)-([0-9]+)-([0-9]+)T([0-9]+)", text)
+        if parts is None:
+            raise ValueError(f"an hour is written as YYYY-MM-DDTHH, not as {text!r}")
+        return cls(*map(int, parts.groups()))
+
     def __str__(self) -> str:
         return f"{self.year}-{self.month:02d}-{self.day:02d}T{self.hour:02d}"
 
@@ -87,6 +95,13 @@ class Field:
     path: str
     is_timestamp: bool = False
 
+    @classmethod
+    def parse(cls, text: str) -> Field:
+        """Read a text field that is written as postcode=location.postcode."""
+        if not re.fullmatch(r"\w+=\w+(\.\w+)*", text):
+            raise ValueError(f"a field is written as COLUMN=JSON.PATH, not as {text!r}")
+        return cls(*text.split("="))
+
     @property
     def type(self) -> str:
         return "timestamp" if self.is_timestamp else "string"

@@ -1,4 +1,4 @@
-"""Reports on who the users are: their names, their ages, when they joined and whether they return."""
+"""Reports on the users: their names, their ages, when they joined and whether they return."""
 
 from datetime import date
 

@@ -51,11 +51,13 @@ def run_chain(lake: Lake, at: datetime | None = None) -> DataFrame:
     return refresh_mart(lake, show=0)
 
 
-def run_increment(lake: Lake, at: datetime | None = None) -> Increment:
-    """Like `run_chain`, but reading only the new silver hours instead of all history."""
+def run_increment(
+    lake: Lake, at: datetime | None = None, rebuilt: Sequence[Hour] = ()
+) -> Increment:
+    """Like `run_chain`, but reading only new and `rebuilt` silver hours instead of all history."""
     at = run_time(at)
     catch_up(lake, at)
-    return pass_on_hours(lake, at)
+    return pass_on_hours(lake, at, rebuilt)
 
 
 def pass_on_hours(

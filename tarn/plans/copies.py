@@ -22,6 +22,8 @@ SILVER_BY_EVENT_HOUR = TableSpec.at(
 
 def copy_table(source: Lake, target: Lake, spec: TableSpec = SILVER) -> DataFrame:
     """Create or replace a table of `target` from that of `source`, and return it as stored."""
+    if source.source(spec).location.uri == target.table(spec).location.uri:
+        raise ValueError(f"{spec.name} cannot be copied onto itself")
     return target.publish(spec, source.read(spec))
 
 

@@ -98,7 +98,7 @@ def frequent_values(
 def age_quantiles(silver: DataFrame, percents: Sequence[int] = AGE_PERCENTS) -> DataFrame:
     """Estimated percentiles of the age at registration in days, over the rows of each country."""
     age = F.datediff(utc_date("registered_date"), utc_date("dob_date"))
-    quantiles = F.percentile_approx(age, [percent / 100 for percent in percents], _QUANTILE_ACCURACY)
+    quantiles = F.percentile_approx(age, [each / 100 for each in percents], _QUANTILE_ACCURACY)
     countries = (
         silver.where(F.col("dob_date") <= F.col("registered_date"))
         .groupBy("country")

@@ -58,7 +58,7 @@ def _latest_profiles(silver: DataFrame, versions: DataFrame) -> DataFrame:
 
 
 def _comparable(profiles: DataFrame) -> DataFrame:
-    """The compared fields, free of case and stray spaces, and a `version` to tell profiles apart."""
+    """The compared fields, free of case and stray spaces, and a `version` of the whole profile."""
     return profiles.select(
         "user_hk",
         F.xxhash64(*ATTRIBUTES).alias("version"),

@@ -117,12 +117,11 @@ def messages_as_of_vault(
     Loads and messages go on one timeline per user, where a message sees the last load before it.
     The work grows with their sum, where a range join would grow with their product.
     """
-    loads = greatest_per_key(
-        _keyed(satellite), ["user_hk", "load_dts"], ["hashdiff"], keep=["hashdiff", "country", "city"]
-    )
+    shown = ["hashdiff", "country", "city"]
+    loads = greatest_per_key(_keyed(satellite), ["user_hk", "load_dts"], ["hashdiff"], keep=shown)
     known = F.struct(
         F.col("load_dts").alias("known_since"),
-        *(F.col(name).alias(f"known_{name}") for name in ("hashdiff", "country", "city")),
+        *(F.col(name).alias(f"known_{name}") for name in shown),
     )
     # A message without a user gets a timeline of its own, on which it finds nothing.
     line = F.coalesce(hash_key("uuid"), F.concat_ws(":", *MESSAGE))

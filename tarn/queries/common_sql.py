@@ -5,6 +5,8 @@ what a query returns in the plainest way, with no regard for scale. Timestamps a
 zone.
 """
 
+from string import ascii_lowercase, ascii_uppercase
+
 HOUR = "year, month, day, hour"
 LANDED_MESSAGE = f"{HOUR}, kafka_partition, kafka_offset"
 ATTRIBUTES = "gender, first_name, last_name, email, country, city, registered_date, dob_date"
@@ -19,6 +21,11 @@ RERUN_TIME = "TIMESTAMP '2026-10-03 07:00:00'"
 RECORD_SOURCE = "'randomuser.api'"
 
 
+def folded(text: str) -> str:
+    """A text without surrounding spaces and with only its ASCII letters in lower case."""
+    return f"translate(trim({text}, ' '), '{ascii_uppercase}', '{ascii_lowercase}')"
+
+
 def _in_utc(table: str, *columns: str) -> str:
     converted = ", ".join(f"make_timestamp(epoch_us({name})) AS {name}" for name in columns)
     return f"SELECT * REPLACE ({converted}) FROM {table}"
@@ -33,6 +40,14 @@ def _instant(name: str) -> str:
         END AS {name}"""
 
 
+# The nine declared members of a JSON `document`, and the two among them that are instants.
+PROFILE_TEXTS = """document->>'$.login.uuid' AS uuid,
+    document->>'$.name.first' AS first_name, document->>'$.name.last' AS last_name,
+    document->>'$.gender' AS gender, document->>'$.email' AS email,
+    document->>'$.location.country' AS country, document->>'$.location.city' AS city,
+    document->>'$.registered.date' AS registered_date, document->>'$.dob.date' AS dob_date"""
+PROFILE_INSTANTS = f"{_instant('registered_date')}, {_instant('dob_date')}"
+
 WITH_TABLES = f"""
 WITH RECURSIVE
 raw AS ({_in_utc("raw_messages", "kafka_timestamp")}),
@@ -45,15 +60,8 @@ documents AS (
     SELECT *, CASE WHEN json_valid(payload) THEN
         CASE WHEN json_type(payload) = 'OBJECT' THEN payload::JSON END END AS document
     FROM raw),
-texts AS (
-    SELECT *, document->>'$.login.uuid' AS uuid,
-        document->>'$.name.first' AS first_name, document->>'$.name.last' AS last_name,
-        document->>'$.gender' AS gender, document->>'$.email' AS email,
-        document->>'$.location.country' AS country, document->>'$.location.city' AS city,
-        document->>'$.registered.date' AS registered_date, document->>'$.dob.date' AS dob_date
-    FROM documents),
-parsed AS (
-    SELECT * REPLACE ({_instant("registered_date")}, {_instant("dob_date")}) FROM texts),
+texts AS (SELECT *, {PROFILE_TEXTS} FROM documents),
+parsed AS (SELECT * REPLACE ({PROFILE_INSTANTS}) FROM texts),
 refined AS (
     SELECT DISTINCT {PROFILE}, kafka_partition, kafka_offset, kafka_timestamp, {HOUR},
         {LOAD_TIME} AS ingest_dts, {RECORD_SOURCE} AS record_source

@@ -12,6 +12,12 @@ def reconcile_raw_silver(spark: SparkSession, export: str) -> DataFrame:
     return feed_health.reconcile(exported(spark, export, RAW), exported(spark, export, SILVER))
 
 
+def content_differences(spark: SparkSession, export: str) -> DataFrame:
+    """For each hour, the messages whose values in silver are not those of their payload."""
+    raw, silver = exported(spark, export, RAW), exported(spark, export, SILVER)
+    return feed_health.content_differences(raw, silver)
+
+
 def redelivery_report(spark: SparkSession, export: str) -> DataFrame:
     """The copies among the deliveries of each Kafka partition."""
     return feed_health.redeliveries(exported(spark, export, RAW))

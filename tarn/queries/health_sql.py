@@ -1,6 +1,6 @@
 """What the queries of `tarn.queries.health` return, in SQL."""
 
-from tarn.queries.common_sql import HOUR, LANDED, LANDED_MESSAGE, WITH_TABLES
+from tarn.queries.common_sql import HOUR, LANDED, LANDED_MESSAGE, PROFILE, WITH_TABLES
 
 RAW_AGAINST_SILVER = f"""{WITH_TABLES},
 messages AS (SELECT {LANDED_MESSAGE}, count(*) AS copies FROM raw GROUP BY ALL),
@@ -14,6 +14,16 @@ SELECT *, CASE WHEN n_silver_rows = 0 THEN 'pending' WHEN n_raw_rows = 0 THEN 's
 FROM hours
 """
 
+_COMPARED = [*PROFILE.split(", "), "kafka_timestamp"]
+_DIFFERS = {name: f"silver.{name} IS DISTINCT FROM refined.{name}" for name in _COMPARED}
+
+CONTENT_DIFFERENCES = f"""{WITH_TABLES}
+SELECT {HOUR}, count(*) AS n_compared,
+    count(*) FILTER ({" OR ".join(_DIFFERS.values())}) AS n_different,
+    {", ".join(f"count(*) FILTER ({test}) AS n_{name}" for name, test in _DIFFERS.items())}
+FROM silver JOIN refined USING ({LANDED_MESSAGE}) GROUP BY ALL
+"""
+
 REDELIVERIES = f"""{WITH_TABLES}
 SELECT kafka_partition, count(*) AS n_deliveries, count(DISTINCT kafka_offset) AS n_messages,
     n_deliveries - count(DISTINCT (kafka_offset, {HOUR})) AS n_same_hour_copies,
@@ -28,7 +38,8 @@ offsets AS (
     SELECT kafka_partition, kafka_offset FROM raw
     UNION SELECT kafka_partition, kafka_offset FROM silver)
 SELECT kafka_partition,
-    lag(kafka_offset) OVER (PARTITION BY kafka_partition ORDER BY kafka_offset) + 1 AS first_missing,
+    lag(kafka_offset) OVER (PARTITION BY kafka_partition ORDER BY kafka_offset) + 1
+        AS first_missing,
     kafka_offset - 1 AS last_missing, kafka_offset - first_missing AS n_missing
 FROM offsets QUALIFY n_missing > 0
 """
@@ -101,10 +112,13 @@ FROM cells LEFT JOIN tops USING (column_name) GROUP BY ALL
 RULE_FAILURES = f"""{WITH_TABLES},
 checked AS (
     SELECT {HOUR},
-        regexp_full_match(uuid, '[0-9a-f]{{8}}-([0-9a-f]{{4}}-){{3}}[0-9a-f]{{12}}') IS TRUE AS uuid_ok,
-        (email LIKE '_%@%_' AND email NOT LIKE '%@%@%' AND email NOT LIKE '% %') IS TRUE AS email_ok,
+        regexp_full_match(uuid, '[0-9a-f]{{8}}-([0-9a-f]{{4}}-){{3}}[0-9a-f]{{12}}')
+            IS TRUE AS uuid_ok,
+        (email LIKE '_%@%_' AND email NOT LIKE '%@%@%' AND email NOT LIKE '% %')
+            IS TRUE AS email_ok,
         (replace(country, ' ', '') <> '') IS TRUE AS country_ok,
-        (dob_date <= registered_date AND registered_date < {LANDED} + INTERVAL 1 HOUR) IS TRUE AS dates_ok
+        (dob_date <= registered_date AND registered_date < {LANDED} + INTERVAL 1 HOUR)
+            IS TRUE AS dates_ok
     FROM silver)
 SELECT {HOUR}, count(*) AS n_rows, count(*) FILTER (NOT uuid_ok) AS bad_uuid,
     count(*) FILTER (NOT email_ok) AS bad_email, count(*) FILTER (NOT country_ok) AS bad_country,

@@ -19,6 +19,11 @@ def merge_profile_history(spark: SparkSession, export: str) -> DataFrame:
     return history.merge_into_history(lake, exported(spark, export, RAW))
 
 
+def location_effectivity(spark: SparkSession, export: str) -> DataFrame:
+    """The published table of each user's stays: from when to when each link to a place held."""
+    return history.publish_location_effectivity(WorkingCopy(spark, export, link=[SILVER]))
+
+
 def attribute_changes(spark: SparkSession, export: str) -> DataFrame:
     """How often each attribute changes between a user's successive messages."""
     return history.attribute_changes(exported(spark, export, SILVER))

@@ -5,17 +5,17 @@ from tarn.queries.common_sql import ATTRIBUTES, LANDED_MESSAGE, OLDEST_FIRST, WI
 _BY_USER = f"(PARTITION BY uuid ORDER BY {OLDEST_FIRST})"
 
 
-def _history_of(messages: str) -> str:
+def _history_of(messages: str, attributes: str = ATTRIBUTES) -> str:
     return f"""{WITH_TABLES},
     marked AS (
-        SELECT *, row_number() OVER by_user AS position,
-            position = 1 OR lag(({ATTRIBUTES})) OVER by_user IS DISTINCT FROM ({ATTRIBUTES}) AS starts
+        SELECT *, row_number() OVER by_user AS position, position = 1
+            OR lag(({attributes})) OVER by_user IS DISTINCT FROM ({attributes}) AS starts
         FROM ({messages}) WHERE uuid IS NOT NULL WINDOW by_user AS {_BY_USER}),
     numbered AS (
         SELECT *, count(*) FILTER (starts) OVER (PARTITION BY uuid ORDER BY position) AS version_no
         FROM marked),
     sized AS (SELECT *, count(*) OVER (PARTITION BY uuid, version_no) AS n_rows FROM numbered)
-    SELECT uuid, version_no, {ATTRIBUTES}, kafka_timestamp AS valid_from,
+    SELECT uuid, version_no, {attributes}, kafka_timestamp AS valid_from,
         lead(kafka_timestamp) OVER by_version AS valid_to,
         lead(version_no) OVER by_version IS NULL AS is_current, n_rows
     FROM sized WHERE starts WINDOW by_version AS (PARTITION BY uuid ORDER BY version_no)
@@ -40,6 +40,14 @@ _SILVER_AND_RAW = f"FROM silver UNION ALL FROM refined ANTI JOIN silver USING ({
 
 MERGED_PROFILE_HISTORY = f"SELECT * EXCLUDE (n_rows) FROM ({_history_of(_SILVER_AND_RAW)})"
 
+_STAYS = _history_of("FROM silver WHERE country IS NOT NULL AND city IS NOT NULL", "country, city")
+
+LOCATION_STAYS = f"""
+SELECT sha256(uuid) AS user_hk, sha256(sha256(country) || sha256(city)) AS location_hk,
+    sha256(user_hk || location_hk) AS link_hk, version_no, valid_from, valid_to, is_current
+FROM ({_STAYS})
+"""
+
 ATTRIBUTE_CHANGES = WITH_TABLES + " UNION ALL ".join(map(_changes_of, ATTRIBUTES.split(", ")))
 
 COUNTRY_MOVES = f"""{WITH_TABLES},
@@ -48,6 +56,7 @@ moves AS (
     FROM silver WHERE uuid IS NOT NULL AND country IS NOT NULL QUALIFY from_country <> to_country)
 SELECT from_country, to_country, count(*) AS n_moves, count(DISTINCT uuid) AS n_users, count(*) - (
     SELECT count(*) FROM moves back
-    WHERE back.from_country = moves.to_country AND back.to_country = moves.from_country) AS net_moves
+    WHERE back.from_country = moves.to_country AND back.to_country = moves.from_country
+) AS net_moves
 FROM moves GROUP BY from_country, to_country
 """

@@ -34,8 +34,9 @@ def mart_incremental_merge(spark: SparkSession, export: str) -> DataFrame:
     before = checkpoint(marts.update_mart(lake).withColumnRenamed("users_count", "before"))
     raw = exported(spark, export, RAW)
     lake.table(SILVER).overwrite_partitions(refine_messages(raw, LOAD_TIME))
-    after = lookup(marts.update_mart(lake, hours_in(raw)), before, list(USER_MART.dimensions), "left")
-    return after.withColumn("count_change", F.col("users_count") - F.zeroifnull("before")).drop("before")
+    after = marts.update_mart(lake, hours_in(raw))
+    change = (F.col("users_count") - F.zeroifnull("before")).alias("count_change")
+    return lookup(after, before, list(USER_MART.dimensions), "left").select(*after.columns, change)
 
 
 def name_frequency(spark: SparkSession, export: str) -> DataFrame:

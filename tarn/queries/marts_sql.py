@@ -68,7 +68,8 @@ FROM latest WHERE registered_date IS NOT NULL GROUP BY country, cohort_month
 
 RETURNING_USERS = f"""{WITH_TABLES},
 visits AS (
-    SELECT uuid, make_date(year, month, day) AS seen, min(seen) OVER (PARTITION BY uuid) AS first_day
+    SELECT uuid, make_date(year, month, day) AS seen,
+        min(seen) OVER (PARTITION BY uuid) AS first_day
     FROM silver WHERE uuid IS NOT NULL),
 cohorts AS (
     SELECT first_day, (seen - first_day)::INT AS days_later, count(DISTINCT uuid) AS n_users

@@ -1,8 +1,6 @@
 """What the exact queries of `tarn.queries.people` return, in SQL."""
 
-from string import ascii_lowercase, ascii_uppercase
-
-from tarn.queries.common_sql import ATTRIBUTES, NEWEST_FIRST, WITH_TABLES
+from tarn.queries.common_sql import ATTRIBUTES, NEWEST_FIRST, WITH_TABLES, folded
 
 # DuckDB counts edits in bytes, so each pair is first spelt in an alphabet of one-byte letters.
 SIMILAR_USERS = f"""{WITH_TABLES},
@@ -16,13 +14,14 @@ pairs AS (
     FROM named a JOIN named b USING (country, born) WHERE a.uuid < b.uuid)
 SELECT uuid_a, uuid_b, levenshtein(
     array_to_string([chr(list_position(alphabet, letter)) FOR letter IN x], ''),
-    array_to_string([chr(list_position(alphabet, letter)) FOR letter IN y], ''))::INT AS name_distance
+    array_to_string([chr(list_position(alphabet, letter)) FOR letter IN y], '')
+)::INT AS name_distance
 FROM pairs WHERE name_distance <= 2
 """
 
 _WITH_MASTERS = f"""{WITH_TABLES},
 traits AS (
-    SELECT uuid, [translate(trim(email, ' '), '{ascii_uppercase}', '{ascii_lowercase}')] AS trait
+    SELECT uuid, [{folded("email")}] AS trait
     FROM silver WHERE trim(email, ' ') <> ''
     UNION
     SELECT uuid, [first_name, last_name, dob_date::VARCHAR] FROM silver
@@ -33,7 +32,8 @@ links AS (
 reach AS (
     SELECT uuid, uuid AS reached FROM latest
     UNION SELECT uuid, other FROM reach JOIN links ON reached = one),
-masters AS (SELECT uuid, min(reached) AS master_uuid, count(*) AS cluster_size FROM reach GROUP BY ALL)
+masters AS (
+    SELECT uuid, min(reached) AS master_uuid, count(*) AS cluster_size FROM reach GROUP BY ALL)
 """
 
 IDENTITY_CLUSTERS = f"{_WITH_MASTERS} FROM masters"

@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from tarn.model import LANDED_MESSAGE
 from tarn.plans import catch_up as backlog
 from tarn.plans import chain, copies, current_users, quarantine, refine
-from tarn.queries.arguments import BACKFILLED_FIELDS, HOUR_TO_REFINE, LOAD_TIME
+from tarn.queries.arguments import BACKFILLED_FIELDS, HOUR_TO_REFINE, LOAD_TIME, RERUN_TIME
 from tarn.sources.export import WorkingCopy, exported
 from tarn.sources.lake import Lake
 from tarn.sources.store import ObjectStore
-from tarn.users import HUB, RAW, SATELLITE, SILVER
+from tarn.users import HUB, MART, RAW, SATELLITE, SILVER
 
 
 def refine_hour(spark: SparkSession, export: str) -> DataFrame:
@@ -52,12 +52,25 @@ def refine_with_quarantine(spark: SparkSession, export: str) -> DataFrame:
     return accepted.select(columns).union(rejected.select(columns))
 
 
+def unwrapped_profiles(spark: SparkSession, export: str) -> DataFrame:
+    """The profiles that silver misses because their message wraps them in an array."""
+    return quarantine.unwrapped_profiles(exported(spark, export, RAW))
+
+
 def run_full_chain(spark: SparkSession, export: str) -> DataFrame:
     """The mart after new raw data has gone through silver and the vault."""
     lake = WorkingCopy(spark, export, copy=[RAW, SILVER, HUB, SATELLITE])
     return chain.run_chain(lake, LOAD_TIME)
 
 
+def run_incremental_chain(spark: SparkSession, export: str) -> DataFrame:
+    """The mart after the stored silver hours are passed on, and then only the pending ones."""
+    lake = WorkingCopy(spark, export, copy=[RAW, SILVER, HUB, SATELLITE])
+    chain.pass_on_hours(lake, LOAD_TIME)
+    chain.run_increment(lake, RERUN_TIME)
+    return lake.table(MART).read_or_empty()
+
+
 def bootstrap_lake(spark: SparkSession, export: str) -> DataFrame:
     """The sizes of silver, the vault and the mart when they are built from raw alone."""
     lake = WorkingCopy(spark, export, copy=[RAW])

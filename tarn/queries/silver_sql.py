@@ -1,6 +1,16 @@
 """What the queries of `tarn.queries.silver` return, in SQL."""
 
-from tarn.queries.common_sql import ATTRIBUTES, HOUR, LANDED, LANDED_MESSAGE, LOAD_TIME, PROFILE, WITH_TABLES
+from tarn.queries.common_sql import (
+    ATTRIBUTES,
+    HOUR,
+    LANDED,
+    LANDED_MESSAGE,
+    LOAD_TIME,
+    PROFILE,
+    PROFILE_INSTANTS,
+    PROFILE_TEXTS,
+    WITH_TABLES,
+)
 
 SILVER_WITH_ONE_HOUR_REBUILT = f"""{WITH_TABLES}
 FROM silver WHERE ({HOUR}) <> (2026, 9, 30, 9)
@@ -39,18 +49,34 @@ SELECT DISTINCT {LANDED_MESSAGE}, uuid, CASE
 FROM parsed
 """
 
+UNWRAPPED_PROFILES = f"""{WITH_TABLES},
+envelopes AS (
+    SELECT DISTINCT {LANDED_MESSAGE}, kafka_timestamp, CASE WHEN json_valid(payload) THEN
+        json_extract(payload, '$.results[*]') || json_extract(payload, '$[*]') END AS items
+    FROM raw),
+items AS (
+    SELECT * EXCLUDE (items), unnest(range(len(items)))::INT AS item_no, unnest(items) AS document
+    FROM envelopes)
+SELECT * REPLACE ({PROFILE_INSTANTS})
+FROM (SELECT * EXCLUDE (document), {PROFILE_TEXTS} FROM items) WHERE uuid <> ''
+"""
+
 MART_AFTER_CATCH_UP = f"""{WITH_TABLES}
 SELECT country, gender, count(*) AS users_count FROM caught_up GROUP BY ALL
 """
 
 TABLE_SIZES_FROM_RAW = f"""{WITH_TABLES},
 keys AS (
-    SELECT 'silver_users' AS table_name, uuid AS key FROM refined
-    UNION ALL SELECT 'hub_user', uuid FROM refined GROUP BY uuid
-    UNION ALL SELECT 'sat_user_profile', uuid FROM refined
+    SELECT 'silver_users' AS table_name, uuid IS NULL AS keyless FROM refined
+    UNION ALL SELECT 'hub_user', uuid IS NULL FROM refined GROUP BY uuid
+    UNION ALL SELECT 'sat_user_profile', uuid IS NULL FROM refined
         GROUP BY uuid, concat_ws('|', {ATTRIBUTES})
-    UNION ALL SELECT 'users_by_country_gender', country FROM refined GROUP BY country, gender)
-SELECT table_name, count(*) AS n_rows, count(*) - count(key) AS n_null_key FROM keys GROUP BY ALL
+    UNION ALL SELECT 'users_by_country_gender', country IS NULL FROM refined
+        GROUP BY country, gender)
+SELECT table_name, count(keyless) AS n_rows, count(*) FILTER (keyless) AS n_null_key
+FROM unnest(['silver_users', 'hub_user', 'sat_user_profile', 'users_by_country_gender'])
+    AS t(table_name)
+LEFT JOIN keys USING (table_name) GROUP BY ALL
 """
 
 EARLIEST_SILVER_COPIES = f"""{WITH_TABLES}

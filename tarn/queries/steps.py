@@ -20,7 +20,6 @@ from tarn.users import (
     HUB,
     PROFILE_FIELDS,
     PROFILE_SATELLITE,
-    PROFILE_TYPES,
     RAW,
     RECORD_SOURCE,
     SATELLITE,
@@ -45,7 +44,9 @@ def scan_if_exists(spark: SparkSession, export: str) -> DataFrame:
     """The keys of both vault tables in a lake that has a hub but no satellite yet."""
     lake = WorkingCopy(spark, export, copy=[HUB])
     keys, versions = (
-        lake.table(spec).read_or_empty().select(F.lit(spec.name).alias("table_name"), "user_hk", "load_dts")
+        lake.table(spec)
+        .read_or_empty()
+        .select(F.lit(spec.name).alias("table_name"), "user_hk", "load_dts")
         for spec in (HUB, SATELLITE)
     )
     return keys.union(versions)
@@ -67,21 +68,23 @@ def sink_append(spark: SparkSession, export: str) -> DataFrame:
 
 def sink_overwrite(spark: SparkSession, export: str) -> DataFrame:
     """The hub after it is wholly replaced by the user keys of silver."""
-    keys = shaping.with_audit(distinct_hub_keys(spark, export), "load_dts", LOAD_TIME, RECORD_SOURCE)
-    return WorkingCopy(spark, export, copy=[HUB]).publish(HUB, keys)
+    keys = distinct_hub_keys(spark, export)
+    stamped = shaping.with_audit(keys, "load_dts", LOAD_TIME, RECORD_SOURCE)
+    return WorkingCopy(spark, export, copy=[HUB]).publish(HUB, stamped)
 
 
 def parse_json(spark: SparkSession, export: str) -> DataFrame:
     """For every raw row, whether its payload is a JSON object and the user key that it names."""
     documents = refine.with_document(exported(spark, export, RAW))
-    return documents.select(*LANDED_MESSAGE, F.isnotnull("document").alias("is_object"), "document.login.uuid")
+    is_object = F.isnotnull("document").alias("is_object")
+    return documents.select(*LANDED_MESSAGE, is_object, "document.login.uuid")
 
 
 def flatten_payload(spark: SparkSession, export: str) -> DataFrame:
     """The nine declared members of every raw payload as text columns."""
     documents = refine.with_document(exported(spark, export, RAW))
-    flat = shaping.flatten(documents, "document", {field.name: field.path for field in PROFILE_FIELDS})
-    return flat.select(*LANDED_MESSAGE, *PROFILE_TYPES)
+    leaves = {field.name: field.path for field in PROFILE_FIELDS}
+    return shaping.flatten(documents, "document", leaves).select(*LANDED_MESSAGE, *leaves)
 
 
 def parse_timestamp(spark: SparkSession, export: str) -> DataFrame:
@@ -160,7 +163,8 @@ def anti_join_composite(spark: SparkSession, export: str) -> DataFrame:
 def count_new_rows(spark: SparkSession, export: str) -> DataFrame:
     """The rows that a load adds to each vault table, as counted while they are written."""
     lake = WorkingCopy(spark, export, copy=[HUB, SATELLITE], link=[SILVER])
-    counts = [(load.table_name, load.n_inserted) for load in vault.load_vault(lake, LOAD_TIME, show=0)]
+    loads = vault.load_vault(lake, LOAD_TIME, show=0)
+    counts = [(load.table_name, load.n_inserted) for load in loads]
     return shaping.small_table(spark, counts, {"table_name": "string", "n_inserted": "bigint"})
 
 
@@ -198,6 +202,5 @@ def sort_partitions(spark: SparkSession, export: str) -> DataFrame:
 
 def format_partition_path(spark: SparkSession, export: str) -> DataFrame:
     """The folder in which each raw delivery lies, and the one to which it goes in silver."""
-    return exported(spark, export, RAW).select(
-        *LANDED_MESSAGE, partition_path(RAW).alias("raw_path"), partition_path(SILVER).alias("silver_path")
-    )
+    folders = partition_path(RAW).alias("raw_path"), partition_path(SILVER).alias("silver_path")
+    return exported(spark, export, RAW).select(*LANDED_MESSAGE, *folders)

@@ -1,6 +1,14 @@
 """What the queries of `tarn.queries.steps` return, in SQL."""
 
-from tarn.queries.common_sql import ATTRIBUTES, HOUR, LANDED_MESSAGE, LOAD_TIME, PROFILE, RECORD_SOURCE, WITH_TABLES
+from tarn.queries.common_sql import (
+    ATTRIBUTES,
+    HOUR,
+    LANDED_MESSAGE,
+    LOAD_TIME,
+    PROFILE,
+    RECORD_SOURCE,
+    WITH_TABLES,
+)
 from tarn.queries.vault_sql import WITH_UNSEEN
 
 RAW_UNCHANGED = f"{WITH_TABLES} FROM raw"

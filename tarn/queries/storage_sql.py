@@ -1,6 +1,12 @@
 """What the queries of `tarn.queries.storage` return, in SQL."""
 
-from tarn.queries.common_sql import HOUR, LANDED, LANDED_MESSAGE, WITH_TABLES
+from tarn.queries.common_sql import HOUR, LANDED, LANDED_MESSAGE, WITH_TABLES, folded
+
+ROWS_PER_RAW_FOLDER = f"""{WITH_TABLES}
+SELECT printf('raw/topic1/year=%d/month=%02d/day=%02d/hour=%02d/', {HOUR}) AS folder,
+    count(*) AS n_rows
+FROM raw GROUP BY ALL
+"""
 
 HOURS_OF_PATHS = f"{WITH_TABLES} SELECT path, {HOUR} FROM hour_objects"
 
@@ -37,7 +43,8 @@ FOLDER_SIZES = f"""{WITH_TABLES},
 beginnings AS (SELECT *, path[1:unnest(range(length(path) + 1))] AS folder FROM listing)
 SELECT folder, (length(folder) - length(replace(folder, '/', '')))::INT AS depth,
     count(*) AS n_objects, sum(size_bytes)::BIGINT AS n_bytes,
-    count(*) FILTER (size_bytes BETWEEN 1 AND 1048575) AS n_small, max(last_modified) AS last_modified
+    count(*) FILTER (size_bytes BETWEEN 1 AND 1048575) AS n_small,
+    max(last_modified) AS last_modified
 FROM beginnings WHERE folder = '' OR ends_with(folder, '/') GROUP BY ALL
 """
 
@@ -59,10 +66,11 @@ personal AS (
     UNION ALL SELECT 'hub_user', user_hk, NULL FROM hub
     UNION ALL SELECT 'sat_user_profile', user_hk, email FROM satellite),
 judged AS (
-    SELECT table_name, coalesce(ends_with(lower(trim(email, ' ')), '@qa.example'), false) AS matches,
+    SELECT table_name, coalesce(ends_with({folded("email")}, '@qa.example'), false) AS matches,
         if(key IS NULL, matches, bool_or(matches) OVER (PARTITION BY key)) AS erased
     FROM personal)
-SELECT table_name, count(*) AS n_before, count(*) FILTER (erased) AS n_removed,
+SELECT table_name, count(erased) AS n_before, count(*) FILTER (erased) AS n_removed,
     count(*) FILTER (NOT erased) AS n_after
-FROM judged GROUP BY ALL
+FROM unnest(['raw_messages', 'silver_users', 'hub_user', 'sat_user_profile']) AS t(table_name)
+LEFT JOIN judged USING (table_name) GROUP BY ALL
 """

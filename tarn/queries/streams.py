@@ -31,7 +31,8 @@ def stream_load_vault(spark: SparkSession, export: str) -> DataFrame:
     lake = _replayed(spark, export, RAW, ingest.stream_to_vault, copy=[HUB, SATELLITE])
 
     def added(spec: TableSpec, *keys: str) -> DataFrame:
-        rows = new_rows(lake.read(spec), exported(spark, export, spec), [*keys, "load_dts"], null_safe=True)
+        before = exported(spark, export, spec)
+        rows = new_rows(lake.read(spec), before, [*keys, "load_dts"], null_safe=True)
         return rows.select(F.lit(spec.name).alias("table_name"), *keys)
 
     keys, versions = added(HUB, "user_hk", "user_bk"), added(SATELLITE, "user_hk", "hashdiff")

@@ -10,7 +10,8 @@ FROM raw QUALIFY row_number() OVER (PARTITION BY kafka_partition, kafka_offset O
 
 VAULT_ROWS_ADDED_FROM_RAW = f"""{WITH_TABLES},
 seen AS (
-    SELECT uuid, sha256(uuid) AS user_hk, sha256(concat_ws('|', {ATTRIBUTES})) AS hashdiff FROM parsed)
+    SELECT uuid, sha256(uuid) AS user_hk, sha256(concat_ws('|', {ATTRIBUTES})) AS hashdiff
+    FROM parsed)
 SELECT 'hub_user' AS table_name, user_hk, NULL::VARCHAR AS hashdiff, uuid AS user_bk
 FROM seen ANTI JOIN hub ON seen.user_hk IS NOT DISTINCT FROM hub.user_hk
 UNION

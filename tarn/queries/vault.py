@@ -7,10 +7,18 @@ from tarn.functions.clock import landing_day
 from tarn.operators.counting import count_by
 from tarn.operators.joins import lookup
 from tarn.operators.shaping import small_table
-from tarn.plans import vault, vault_upkeep, vault_views
+from tarn.plans import housekeeping, vault, vault_upkeep, vault_views
 from tarn.queries.arguments import FIRST_LINK_LOAD_BEFORE, LOAD_TIME, RERUN_TIME
 from tarn.sources.export import WorkingCopy, exported
-from tarn.users import HUB, LOCATION_HUB, LOCATION_LINK, SATELLITE, SILVER
+from tarn.users import (
+    GENERAL_SATELLITE,
+    HUB,
+    LOCATION_HUB,
+    LOCATION_LINK,
+    PERSONAL_SATELLITE,
+    SATELLITE,
+    SILVER,
+)
 
 
 def load_hub(spark: SparkSession, export: str) -> DataFrame:
@@ -82,6 +90,31 @@ def hashdiff_collisions(spark: SparkSession, export: str) -> DataFrame:
     return vault_upkeep.hashdiff_collisions(exported(spark, export, SILVER))
 
 
+def key_variants(spark: SparkSession, export: str) -> DataFrame:
+    """The user keys that differ from another only in letter case or surrounding spaces."""
+    return vault_upkeep.key_variants(exported(spark, export, SILVER), exported(spark, export, HUB))
+
+
+def split_satellite(spark: SparkSession, export: str) -> DataFrame:
+    """The rows of the two satellites into which the personal and other attributes are split."""
+    lake = WorkingCopy(spark, export, link=[SATELLITE])
+    parts = [PERSONAL_SATELLITE, GENERAL_SATELLITE]
+    vault_upkeep.split_satellite(lake, parts)
+    personal, general = (
+        lake.read(part.table).select(F.lit(part.table.name).alias("table_name"), "*")
+        for part in parts
+    )
+    return personal.unionByName(general, allowMissingColumns=True)
+
+
+def compact_vault(spark: SparkSession, export: str) -> DataFrame:
+    """The satellite after a load has added files to the vault and these are merged again."""
+    lake = WorkingCopy(spark, export, copy=[HUB, SATELLITE], link=[SILVER])
+    vault.load_vault(lake, LOAD_TIME, show=0)
+    housekeeping.compact_vault(lake)
+    return lake.read(SATELLITE)
+
+
 def rehash_satellite(spark: SparkSession, export: str) -> DataFrame:
     """The satellite after its migration to an unambiguous hashdiff."""
     return vault_upkeep.rehash_satellite(WorkingCopy(spark, export, link=[SATELLITE]))
@@ -93,7 +126,8 @@ def repair_vault(spark: SparkSession, export: str) -> DataFrame:
     restored = vault_upkeep.repair_vault(lake).select("user_hk", F.lit(True).alias("is_restored"))
     versions = count_by(lake.read(SATELLITE), ["user_hk"], "n_versions")
     marked = lookup(lake.read(HUB), restored, ["user_hk"], "left")
-    return lookup(marked, versions, ["user_hk"], "left").fillna({"is_restored": False, "n_versions": 0})
+    counted = lookup(marked, versions, ["user_hk"], "left")
+    return counted.fillna({"is_restored": False, "n_versions": 0})
 
 
 def current_profiles(spark: SparkSession, export: str) -> DataFrame:

@@ -1,6 +1,14 @@
 """What the queries of `tarn.queries.vault` return, in SQL."""
 
-from tarn.queries.common_sql import ATTRIBUTES, LANDED_MESSAGE, LOAD_TIME, RECORD_SOURCE, RERUN_TIME, WITH_TABLES
+from tarn.queries.common_sql import (
+    ATTRIBUTES,
+    LANDED_MESSAGE,
+    LOAD_TIME,
+    RECORD_SOURCE,
+    RERUN_TIME,
+    WITH_TABLES,
+    folded,
+)
 
 WITH_UNSEEN = f"""{WITH_TABLES},
 unseen_keys AS (
@@ -85,6 +93,30 @@ SELECT uuid, hashdiff, count(DISTINCT ({ATTRIBUTES})) AS n_profiles, count(*) AS
 FROM hashed GROUP BY ALL HAVING n_profiles > 1
 """
 
+KEY_VARIANTS = f"""{WITH_TABLES},
+spellings AS (SELECT uuid FROM silver UNION SELECT user_bk FROM hub)
+SELECT {folded("uuid")} AS plain_key, uuid, sha256(uuid) AS user_hk,
+    (SELECT count(*) FROM silver WHERE silver.uuid = spellings.uuid) AS n_rows,
+    EXISTS (FROM hub WHERE user_bk = spellings.uuid) AS in_hub,
+    count(*) OVER (PARTITION BY plain_key) AS n_spellings
+FROM spellings WHERE uuid IS NOT NULL QUALIFY n_spellings > 1
+"""
+
+SPLIT_SATELLITES = WITH_TABLES + " UNION ALL BY NAME ".join(
+    f"""
+    SELECT '{name}' AS table_name, user_hk, load_dts,
+        sha256(concat_ws('|', {attributes})) AS hashdiff, {attributes}
+    FROM satellite
+    QUALIFY row_number() OVER (
+        PARTITION BY user_hk, concat_ws('|', {attributes})
+        ORDER BY load_dts, {attributes.replace(",", " NULLS FIRST,")} NULLS FIRST) = 1
+    """
+    for name, attributes in [
+        ("sat_user_personal", "first_name, last_name, email, dob_date"),
+        ("sat_user_general", "gender, country, city, registered_date"),
+    ]
+)
+
 REHASHED_SATELLITE = f"""{WITH_TABLES}
 SELECT user_hk, min(load_dts) AS load_dts,
     sha256(array_to_string([
@@ -123,12 +155,14 @@ FROM users LEFT JOIN newest USING (user_hk)
 """
 
 POINT_IN_TIME = f"""{WITH_TABLES},
-days AS (SELECT load_dts::DATE AS snapshot_date FROM hub UNION SELECT load_dts::DATE FROM satellite),
+days AS (
+    SELECT load_dts::DATE AS snapshot_date FROM hub UNION SELECT load_dts::DATE FROM satellite),
 known AS (
     SELECT DISTINCT snapshot_date, user_hk FROM hub JOIN days ON load_dts::DATE <= snapshot_date
     WHERE user_hk IS NOT NULL)
 SELECT snapshot_date, known.user_hk, load_dts AS sat_load_dts, hashdiff
-FROM known LEFT JOIN satellite ON known.user_hk = satellite.user_hk AND load_dts::DATE <= snapshot_date
+FROM known
+LEFT JOIN satellite ON known.user_hk = satellite.user_hk AND load_dts::DATE <= snapshot_date
 QUALIFY row_number() OVER (
     PARTITION BY snapshot_date, known.user_hk ORDER BY load_dts DESC, hashdiff DESC) = 1
 """

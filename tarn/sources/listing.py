@@ -36,6 +36,12 @@ def list_files(lake: Lake, prefix: str) -> DataFrame:
     ).where(is_data_file(F.col("path"), F.col("size_bytes")))
 
 
+def lake_listing(lake: Lake) -> DataFrame:
+    """The inventory that the store has delivered into the lake, or else a listing made now."""
+    inventory = lake.source(LISTING)
+    return inventory.read() if inventory.exists() else list_files(lake, "")
+
+
 def rows_per_file(lake: Lake, prefix: str) -> DataFrame:
     """(path, n_rows) for the Parquet files with rows below a folder. No column is read."""
     folder = Location(lake.spark, f"{lake.root}/{prefix}")

@@ -42,7 +42,7 @@ class ObjectStore:
         }
 
     def attach(self, spark: SparkSession, root: str) -> None:
-        """Let the session reach `root`. Hadoop's settings, unlike options, are not shown in plans."""
+        """Let the session reach `root`. Unlike options, Hadoop's settings show in no plan."""
         settings = spark._jsc.hadoopConfiguration()
         for name, value in self.hadoop_options(root).items():
             settings.set(name, value)

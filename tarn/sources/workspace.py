@@ -57,7 +57,7 @@ class Workspace:
 
 @contextmanager
 def scratch_copy(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `checkpoint`, but gone after the block, so that a long stream does not pile up copies."""
+    """Like `checkpoint`, but gone after the block, so that a long stream piles up no copies."""
     workspace = Workspace(rows.sparkSession, "scratch")
     try:
         folder = f"{workspace.location.uri}/rows"
