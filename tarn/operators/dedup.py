@@ -1,7 +1,8 @@
 """Keeping one row per key.
 
 These are aggregations rather than windows: every task reduces its own rows before the shuffle,
-so a key with a third of all rows sends one row per task.
+so a key with a third of all rows sends one row per task. Rows travel whole, so select the columns
+that are needed first.
 """
 
 from collections.abc import Sequence

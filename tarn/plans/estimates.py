@@ -77,18 +77,16 @@ def frequent_values(
     """
     reported_from = 0.75 * share
     n_reported, n_tracked = ceil(2 / share), ceil(32 / share)
-
-    def of_each_column(template: str) -> list[Column]:
-        return [F.expr(template.format(f"`{name}`")).alias(name) for name in columns]
-
-    sketches = rows.groupBy(F.spark_partition_id() % _MERGE_GROUPS).agg(
-        F.count("*").alias("n_rows"), *of_each_column(f"approx_top_k_accumulate({{}}, {n_tracked})")
-    )
-    merged = sketches.agg(
-        F.sum("n_rows").alias("n_rows"), *of_each_column(f"approx_top_k_combine({{}}, {n_tracked})")
+    sketches = (f"approx_top_k_accumulate(`{name}`, {n_tracked}) AS `{name}`" for name in columns)
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch), {n_reported})")
+    values = (
+        rows.groupBy(F.spark_partition_id() % _MERGE_GROUPS)
+        .agg(F.count("*").alias("n_rows"), *map(F.expr, sketches))
+        .unpivot("n_rows", list(columns), "column_name", "sketch")
+        .groupBy("column_name")
+        .agg(F.sum("n_rows").alias("n_rows"), top.alias("top"))
+        .select("*", F.inline("top"))
     )
-    tops = merged.select("n_rows", *of_each_column(f"approx_top_k_estimate({{}}, {n_reported})"))
-    values = tops.unpivot("n_rows", None, "column_name", "top").select("*", F.inline("top"))
     is_frequent = F.isnotnull("item") & (F.col("count") >= F.col("n_rows") * reported_from)
     return values.where(is_frequent).select(
         "column_name", F.col("item").alias("frequent_value"), F.col("count").alias("approx_rows")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tarn.functions.clock import run_time
 from tarn.functions.payload import parse_timestamp
-from tarn.model import LANDED_MESSAGE, Feed, Hour
+from tarn.model import HOUR, KAFKA_TYPES, LANDED_MESSAGE, Feed, Hour
 from tarn.operators.dedup import dedup
 from tarn.operators.documents import parse_json
 from tarn.operators.shaping import conform, flatten, with_audit
@@ -47,7 +47,8 @@ def refine_messages(
     The landing hour is part of the key, so the result does not depend on which hours are refined
     together. Parsing comes first so that payloads are never shuffled.
     """
-    messages = dedup(parse_messages(raw, feed), LANDED_MESSAGE)
+    kept = [*HOUR, *KAFKA_TYPES, *(field.name for field in feed.fields)]
+    messages = dedup(parse_messages(raw, feed).select(kept), LANDED_MESSAGE)
     return conform(with_audit(messages, "ingest_dts", at, feed.record_source), feed.silver.columns)
 
 

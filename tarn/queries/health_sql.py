@@ -95,19 +95,17 @@ SELECT field_path,
 FROM members WHERE field_path IS NOT NULL GROUP BY ALL
 """
 
-COLUMN_PROFILE = f"""{WITH_TABLES},
-cells AS (
-    FROM (SELECT uuid, first_name, last_name, gender, email, country, city FROM silver)
-    UNPIVOT INCLUDE NULLS (cell FOR column_name IN (*))),
-tops AS (
-    SELECT column_name, cell AS top_value, count(*) AS n FROM cells WHERE cell IS NOT NULL
-    GROUP BY column_name, cell
-    QUALIFY row_number() OVER (PARTITION BY column_name ORDER BY n DESC, cell) = 1)
-SELECT column_name, count(*) - count(cell) AS n_null, count(*) FILTER (cell = '') AS n_empty,
-    count(DISTINCT cell) AS n_distinct, max(length(cell))::INT AS max_length,
-    top_value, coalesce(n, 0) AS top_count
-FROM cells LEFT JOIN tops USING (column_name) GROUP BY ALL
-"""
+COLUMN_PROFILE = WITH_TABLES + " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS column_name, coalesce(max(n) FILTER (cell IS NULL), 0) AS n_null,
+        coalesce(max(n) FILTER (cell = ''), 0) AS n_empty, count(cell) AS n_distinct,
+        max(length(cell))::INT AS max_length,
+        first(cell ORDER BY n DESC, cell) FILTER (cell IS NOT NULL) AS top_value,
+        coalesce(max(n) FILTER (cell IS NOT NULL), 0) AS top_count
+    FROM (SELECT {name} AS cell, count(*) AS n FROM silver GROUP BY ALL)
+    """
+    for name in ("uuid", "first_name", "last_name", "gender", "email", "country", "city")
+)
 
 RULE_FAILURES = f"""{WITH_TABLES},
 checked AS (
