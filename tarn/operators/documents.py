@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarn.functions.payload import is_json_object, json_type, payload_schema
-from tarn.sources.workspace import checkpoint
+from tarn.session import checkpoint
 
 _DOUBTFUL = "_doubtful_text"
 

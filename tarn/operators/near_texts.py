@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarn.operators.joins import lookup
-from tarn.sources.workspace import checkpoint
+from tarn.session import checkpoint
 
 MAX_BUCKET_PAIRS = 10_000
 

@@ -107,8 +107,7 @@ class Timeline:
             return cls(placed.withColumn(_SLICE, F.lit(0)), key, None)
         long_keys = ", ".join(sorted({str(cut[0]) for cut in cuts}))
         is_cut = F.expr(f"xxhash64(`{key}`) IN ({long_keys})")
-        number = F.when(is_cut, _cuts_below(point, cuts)).otherwise(0)
-        return cls(placed.withColumn(_SLICE, number), key, is_cut)
+        return cls(_with_slice(placed, F.when(is_cut, point), cuts), key, is_cut)
 
     @property
     def rows(self) -> DataFrame:
@@ -161,13 +160,15 @@ def _cut_points(points: DataFrame, n_rows: int, slice_rows: int | None) -> list[
     return [cut.point for cut in cuts.collect()]
 
 
-def _cuts_below(point: Column, cuts: list[list[int | None]]) -> Column:
-    """How many of the sorted `cuts` lie below `point`, by binary search in one constant array."""
-    constant = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
-    strides = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
+def _with_slice(rows: DataFrame, point: Column, cuts: list[list[int | None]]) -> DataFrame:
+    """Number each row by how many of the sorted `cuts` lie below its `point`; 0 if it has none.
 
-    def advance(passed: Column, stride: Column) -> Column:
-        further = passed + stride
-        return F.when(F.get(constant, further - 1) < point, further).otherwise(passed)
-
-    return F.aggregate(strides, F.lit(0), advance)
+    This is a binary search with one projection per bit of the number, which Spark can compile.
+    """
+    rows = rows.withColumns({"_point": point, _SLICE: F.lit(0)})
+    for bit in reversed(range(len(cuts).bit_length())):
+        middles = json.dumps(cuts[2**bit - 1 :: 2 ** (bit + 1)])
+        middle = F.get(F.from_json(F.lit(middles), "array<array<bigint>>"), _SLICE)
+        is_above = F.when(middle < F.col("_point"), 1).otherwise(0)
+        rows = rows.withColumn(_SLICE, 2 * F.col(_SLICE) + is_above)
+    return rows.drop("_point")

@@ -19,10 +19,9 @@ from tarn.model import TableSpec
 from tarn.operators.counting import count_by, total
 from tarn.plans.refine import with_document
 from tarn.plans.vault import insert_unseen
-from tarn.session import side_by_side
+from tarn.session import checkpoint, side_by_side
 from tarn.sources.lake import Lake
 from tarn.sources.rewrite import Rewrite, recovered
-from tarn.sources.workspace import checkpoint
 from tarn.users import HUB, RAW, SATELLITE, SILVER
 
 log = logging.getLogger(__name__)

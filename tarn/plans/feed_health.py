@@ -11,7 +11,7 @@ from tarn.operators.dedup import dedup
 from tarn.operators.documents import computed_once, json_members
 from tarn.operators.timeline import Timeline, previous
 from tarn.plans.refine import parse_messages
-from tarn.sources.workspace import checkpoint
+from tarn.session import checkpoint
 from tarn.users import USER_FEED
 
 

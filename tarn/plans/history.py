@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 
 from tarn.functions.clock import sending_order
 from tarn.model import HOUR_TYPES, KAFKA_TYPES, LANDED_MESSAGE, TableSpec
-from tarn.operators.joins import lookup, new_rows
+from tarn.operators.joins import distinct_new_rows, lookup
 from tarn.operators.partitions import hours_in
-from tarn.operators.shaping import small_table
+from tarn.operators.shaping import no_rows, small_table
 from tarn.operators.timeline import Timeline, next_row, previous, rows_after, rows_before
-from tarn.plans.refine import refine_messages
+from tarn.plans.refine import parse_messages
 from tarn.plans.vault import located, with_link_keys
+from tarn.session import checkpoint
 from tarn.sources.lake import Lake
 from tarn.sources.workspace import scratch_copy
 from tarn.users import ATTRIBUTES, LOCATION_LINK, PROFILE_TYPES, SILVER
@@ -28,7 +29,7 @@ HISTORY = TableSpec.at(
     {"uuid": "string", "version_no": "bigint", **ATTRIBUTES, **_VALIDITY},
 )
 
-# The messages that were merged into the history while silver did not have them.
+# The messages that were merged into the history and that silver does not have yet.
 MERGED_MESSAGES = TableSpec.at(
     "history/merged_messages", {**PROFILE_TYPES, **KAFKA_TYPES, **HOUR_TYPES}
 )
@@ -70,9 +71,11 @@ def profile_history(
 
 
 def rebuild_history(lake: Lake) -> DataFrame:
-    """Store the history of all users, and return it."""
-    history = lake.versioned(HISTORY)
-    history.publish(profile_history(_known_messages(lake)))
+    """Store the history of all users as silver tells it, and return it."""
+    history, merged = lake.versioned(HISTORY), lake.versioned(MERGED_MESSAGES)
+    history.publish(profile_history(lake.read(SILVER)))
+    if merged.version() is not None:
+        merged.publish(no_rows(lake.spark, MERGED_MESSAGES.columns))
     return history.read()
 
 
@@ -82,33 +85,27 @@ def merge_into_history(lake: Lake, raw: DataFrame) -> DataFrame:
     A late message can split a version at a point that only the messages around it can tell. So
     the users of the batch get their history anew from their messages; all others keep theirs.
     """
-    history, merged = lake.versioned(HISTORY), lake.table(MERGED_MESSAGES)
+    history = lake.versioned(HISTORY)
     if history.version() is None:
         raise FileNotFoundError("there is no history to merge into; build it first")
 
-    refined = refine_messages(raw).where(F.isnotnull("uuid")).select(*MERGED_MESSAGES.columns)
-    with scratch_copy(refined) as batch:
-        unmerged = new_rows(batch, merged.read_or_empty(), LANDED_MESSAGE)
-        merged.append(new_rows(unmerged, _silver_beside(lake, batch), LANDED_MESSAGE))
-
-        users = batch.select("uuid").distinct()
-        untouched = new_rows(history.read(), users, ["uuid"], null_safe=True)
-        with scratch_copy(lookup(_known_messages(lake), users, ["uuid"], "left_semi")) as messages:
-            redone = profile_history(messages).select(*HISTORY.columns)
-            history.publish(untouched.unionByName(redone))
+    columns = list(MERGED_MESSAGES.columns)
+    with scratch_copy(parse_messages(raw).where(F.isnotnull("uuid")).select(columns)) as batch:
+        known = lake.read(SILVER).select(columns).union(_beyond_silver(lake, batch))
+        users = checkpoint(batch.select("uuid").distinct())
+    untouched = lookup(history.read(), users, ["uuid"], "left_anti")
+    with scratch_copy(lookup(known, users, ["uuid"], "left_semi")) as messages:
+        history.publish(untouched.union(profile_history(messages).select(*HISTORY.columns)))
     return history.read()
 
 
-def _known_messages(lake: Lake) -> DataFrame:
-    """Silver, and the merged messages that it still lacks."""
-    silver = lake.read(SILVER).select(*MERGED_MESSAGES.columns)
-    merged = lake.table(MERGED_MESSAGES).read_or_empty()
-    return silver.unionByName(new_rows(merged, _silver_beside(lake, merged), LANDED_MESSAGE))
-
-
-def _silver_beside(lake: Lake, messages: DataFrame) -> DataFrame:
-    """The only silver rows that can equal some `messages`: those of the same landing hours."""
-    return lake.source(SILVER).read_partitions(hours_in(messages))
+def _beyond_silver(lake: Lake, batch: DataFrame) -> DataFrame:
+    """Store and return the messages of this and earlier batches that silver still lacks."""
+    merged = lake.versioned(MERGED_MESSAGES)
+    offered = merged.read().union(batch)
+    silver = lake.source(SILVER).read_partitions(hours_in(offered))
+    merged.publish(distinct_new_rows(offered, silver, LANDED_MESSAGE))
+    return merged.read()
 
 
 def publish_location_effectivity(lake: Lake) -> DataFrame:

@@ -1,35 +1,16 @@
 """Scratch space that every executor can reach and that outlives any of them."""
 
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarn.session import shared_folder
 from tarn.sources.filesystem import Location
 
-
-def shared_folder(spark: SparkSession) -> str:
-    """The folder that the cluster names in `spark.checkpoint.dir`.
-
-    Only a session in local mode may leave it unset; it then gets a temporary folder.
-    """
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder is None:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tarn-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
-
-
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute `rows` now and keep them in the shared folder, for reuse without their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+# A scratch copy is read again at once; small row groups let its files be split evenly.
+_SCRATCH_ROW_GROUP_BYTES = 16 * 1024 * 1024
 
 
 class Workspace:
@@ -57,11 +38,11 @@ class Workspace:
 
 @contextmanager
 def scratch_copy(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `checkpoint`, but gone after the block, so that a long stream piles up no copies."""
+    """Like a checkpoint, but gone after the block, so that a long stream piles up no copies."""
     workspace = Workspace(rows.sparkSession, "scratch")
     try:
         folder = f"{workspace.location.uri}/rows"
-        rows.write.parquet(folder)
+        rows.write.option("parquet.block.size", _SCRATCH_ROW_GROUP_BYTES).parquet(folder)
         yield rows.sparkSession.read.schema(rows.schema).parquet(folder)
     finally:
         workspace.discard()
