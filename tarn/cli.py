@@ -84,10 +84,6 @@ def _option(flag: str, **settings: Any) -> Option:
     return flag, settings
 
 
-def _hours(flag: str, meaning: str) -> Option:
-    return _option(flag, nargs="+", type=Hour.parse, metavar="YYYY-MM-DDTHH", help=meaning)
-
-
 _FIELDS = _option(
     "--fields",
     nargs="+",
@@ -96,7 +92,9 @@ _FIELDS = _option(
     metavar="COLUMN=JSON.PATH",
     help="payload members that silver keeps beyond the usual nine",
 )
-_RAW_HOURS = _hours("--hours", "the raw hours to take; by default all")
+_RAW_HOURS = _option(
+    "--hours", nargs="+", type=Hour.parse, metavar="YYYY-MM-DDTHH", help="by default all of raw"
+)
 _ROWS = _option("--rows", type=int, default=20, help="how many rows to show")
 _OUTPUT = _option("--output", metavar="URI", help="write all rows to this new Parquet folder")
 
@@ -157,16 +155,16 @@ def _refresh_mart(lake: Lake, _: Namespace) -> None:
     marts.refresh_mart(lake)
 
 
-@_command("run")
+@_command("run", _FIELDS)
 def _run(lake: Lake, args: Namespace) -> None:
     """Catch up, then load the vault and rebuild the mart from all of silver."""
-    chain.run_chain(lake, args.at)
+    chain.run_chain(lake, args.at, USER_FEED.widened(args.fields))
 
 
-@_command("run-increment", _hours("--rebuilt", "silver hours that changed since the last run"))
+@_command("run-increment", _FIELDS)
 def _run_increment(lake: Lake, args: Namespace) -> None:
-    """Catch up, then take only the new silver hours into the vault and the mart."""
-    chain.run_increment(lake, args.at, args.rebuilt or ())
+    """Catch up, then take only new and changed silver hours into the vault and the mart."""
+    chain.run_increment(lake, args.at, USER_FEED.widened(args.fields))
 
 
 @_command("merge-history", _RAW_HOURS)

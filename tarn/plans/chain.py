@@ -4,7 +4,6 @@ A failure stops the later stages. As no stage minds being repeated, running agai
 """
 
 import logging
-from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
 from typing import NamedTuple
@@ -13,20 +12,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarn.functions.clock import run_time
-from tarn.model import HOUR_TYPES, Hour, TableSpec
-from tarn.operators.partitions import hours_in
+from tarn.model import HOUR_TYPES, Feed, Hour, TableSpec
 from tarn.operators.shaping import small_table
 from tarn.plans.catch_up import catch_up
 from tarn.plans.marts import merge_hours, refresh_mart
 from tarn.plans.vault import load_batch, load_vault
-from tarn.sources.hours import stored_hours
+from tarn.sources.hours import hour_stamps
 from tarn.sources.lake import Lake
-from tarn.users import HUB, MART, SATELLITE, SILVER, USER_MART
+from tarn.users import HUB, MART, SATELLITE, SILVER, USER_FEED, USER_MART
 
 log = logging.getLogger(__name__)
 
-# The silver hours that have reached both the vault and the mart.
-PASSED_HOURS = TableSpec.at("progress/passed_hours", HOUR_TYPES)
+# The silver hours that have reached both the vault and the mart, as they were at that time.
+PASSED_HOURS = TableSpec.at("progress/passed_hours", {**HOUR_TYPES, "stamp": "string"})
 
 
 class Increment(NamedTuple):
@@ -37,13 +35,13 @@ class Increment(NamedTuple):
     n_new_versions: int
 
 
-def run_chain(lake: Lake, at: datetime | None = None) -> DataFrame:
+def run_chain(lake: Lake, at: datetime | None = None, feed: Feed = USER_FEED) -> DataFrame:
     """Catch silver up, then load the vault and rebuild the mart from all of it; return the mart.
 
     Missing tables are created, so this also builds a lake from raw alone.
     """
     at = run_time(at)
-    catch_up(lake, at)
+    catch_up(lake, at, feed=feed)
     silver = lake.table(SILVER)
     if not silver.exists():  # nothing has landed yet
         silver.append(silver.read_or_empty())
@@ -51,38 +49,32 @@ def run_chain(lake: Lake, at: datetime | None = None) -> DataFrame:
     return refresh_mart(lake, show=0)
 
 
-def run_increment(
-    lake: Lake, at: datetime | None = None, rebuilt: Sequence[Hour] = ()
-) -> Increment:
-    """Like `run_chain`, but reading only new and `rebuilt` silver hours instead of all history."""
+def run_increment(lake: Lake, at: datetime | None = None, feed: Feed = USER_FEED) -> Increment:
+    """Like `run_chain`, but reading only new and changed silver hours instead of all history."""
     at = run_time(at)
-    catch_up(lake, at)
-    return pass_on_hours(lake, at, rebuilt)
+    catch_up(lake, at, feed=feed)
+    return pass_on_hours(lake, at)
 
 
-def pass_on_hours(
-    lake: Lake, at: datetime | None = None, rebuilt: Sequence[Hour] = ()
-) -> Increment:
-    """Take the silver hours that have not been passed on yet into the vault and the mart.
+def pass_on_hours(lake: Lake, at: datetime | None = None) -> Increment:
+    """Take the silver hours whose files changed since the last time into the vault and the mart.
 
-    Hours that were `rebuilt` since they were passed on have to be named. Progress is recorded
-    last, so a run that fails leaves its hours to the next one.
+    Progress is recorded last, so a run that fails leaves its hours to the next one.
     """
     silver, progress = lake.table(SILVER), lake.versioned(PASSED_HOURS)
-    passed = set(hours_in(progress.read()))
-    if passed.intersection(rebuilt):
-        passed.difference_update(rebuilt)
-        progress.publish(small_table(lake.spark, passed, HOUR_TYPES))
-    hours = [hour for hour in stored_hours(silver) if hour not in passed]
-    log.info("passing on %d hour(s)", len(hours))
-    if not hours and not rebuilt:
-        return Increment(hours, 0, 0)
-
-    rows = silver.read_folders(hours)
+    now = hour_stamps(silver)
+    passed = {Hour(*hour): stamp for *hour, stamp in progress.read().collect()}
+    changed = sorted(hour for hour in now | passed if now.get(hour) != passed.get(hour))
+    log.info("passing on %d hour(s)", len(changed))
+    if not changed:
+        return Increment(changed, 0, 0)
+
+    rows = silver.read_folders(hour for hour in changed if hour in now)
     n_new_keys, n_new_versions = load_batch(lake, rows, at)
-    merge_hours(lake, USER_MART, rows, [*hours, *rebuilt])
-    progress.publish(small_table(lake.spark, passed.union(hours), HOUR_TYPES))
-    return Increment(hours, n_new_keys, n_new_versions)
+    merge_hours(lake, USER_MART, rows, changed)
+    stamps = ((*hour, stamp) for hour, stamp in now.items())
+    progress.publish(small_table(lake.spark, stamps, PASSED_HOURS.columns))
+    return Increment(changed, n_new_keys, n_new_versions)
 
 
 def table_sizes(lake: Lake) -> DataFrame:

@@ -6,14 +6,17 @@ hours, so lists of hours are small enough to be ordinary Python values.
 
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from tarn.functions.paths import HOUR_FOLDERS
 from tarn.model import Hour
 from tarn.sources.filesystem import Location
 from tarn.sources.table import Table
 
+Answer = TypeVar("Answer")
+
 # One write takes at most a week of hours, and no more bytes than this unless it is a single hour.
 MAX_WRITE_HOURS = 168
 MAX_WRITE_BYTES = 32 * 1024**3
@@ -28,20 +31,16 @@ def stored_hours(table: Table) -> list[Hour]:
     """The hours that hold data, oldest first; none if the table is missing.
 
     What a stopped write leaves behind does not count: neither hidden or empty files, nor an hour
-    that got only some of its files. An object store moves a folder file by file, so such an hour
-    is known by a file of a write whose staging folder still has others for it.
+    that got only some of its files.
     """
-    root = table.location
-    unfinished = _unfinished_writes(root)
+    return sorted(_first_data_files(table))
 
-    def is_complete(folder: str) -> bool:
-        name = (root / folder).any_data_file()
-        return name is not None and not any(write in name for write in unfinished.get(folder, ()))
 
-    hours = {folder: hour for folder in root.glob(_HOUR_GLOB) if (hour := _hour_of(folder))}
-    with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as pool:
-        complete = pool.map(is_complete, hours)
-        return sorted({hour for hour, counts in zip(hours.values(), complete) if counts})
+def hour_stamps(table: Table) -> dict[Hour, str]:
+    """For each of the `stored_hours`, a text that changes when it is rewritten or appended to."""
+    names = _first_data_files(table)
+    sizes = _sizes(table, list(names))
+    return {hour: f"{name}:{size}" for (hour, name), size in zip(names.items(), sizes)}
 
 
 def write_batches(
@@ -52,14 +51,9 @@ def write_batches(
     Small hours share a job, since starting one for each would take longer than the work. A large
     hour gets its own, so that a failure never costs more than that hour.
     """
-    root = table.location
-    folders = [root / table.spec.partition_folder(hour) for hour in hours]
-    with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as pool:
-        sizes = list(pool.map(Location.size, folders))
-
     batches: list[list[Hour]] = []
     room = 0
-    for hour, size in zip(hours, sizes):
+    for hour, size in zip(hours, _sizes(table, hours)):
         if not batches or size > room or len(batches[-1]) == MAX_WRITE_HOURS:
             batches.append([])
             room = max_bytes
@@ -68,6 +62,34 @@ def write_batches(
     return batches
 
 
+def _sizes(table: Table, hours: Sequence[Hour]) -> list[int]:
+    root = table.location
+    return _ask_each(Location.size, [root / table.spec.partition_folder(hour) for hour in hours])
+
+
+def _first_data_files(table: Table) -> dict[Hour, str]:
+    """The name of one data file of each hour that is complete.
+
+    An object store moves a folder file by file. An hour that got only some of its files is known
+    by a file of a write whose staging folder still has others for it.
+    """
+    root = table.location
+    unfinished = _unfinished_writes(root)
+    hours = {folder: hour for folder in root.glob(_HOUR_GLOB) if (hour := _hour_of(folder))}
+    names = _ask_each(Location.any_data_file, [root / folder for folder in hours])
+    return {
+        hours[folder]: name
+        for folder, name in zip(hours, names)
+        if name and not any(write in name for write in unfinished.get(folder, ()))
+    }
+
+
+def _ask_each(request: Callable[[Location], Answer], folders: list[Location]) -> list[Answer]:
+    """Requests to a store mostly wait, so several are made at once."""
+    with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as pool:
+        return list(pool.map(request, folders))
+
+
 def _hour_of(folder: str) -> Hour | None:
     found = re.fullmatch(HOUR_FOLDERS, f"{folder}/")
     if found is None:

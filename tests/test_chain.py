@@ -1,5 +1,6 @@
 """The marts, and the whole way from raw to them."""
 
+import shutil
 from collections import Counter
 
 import pytest
@@ -16,6 +17,7 @@ from tests.support.rows import (
     SECOND_RUN,
     TEN,
     damage,
+    folder,
     frame,
     land,
     payload,
@@ -35,6 +37,14 @@ def test_the_mart_counts_rows_and_nothing_of_an_earlier_one_survives(lake, capsy
     assert "Norway" in capsys.readouterr().out
 
 
+def test_unreadable_silver_leaves_the_earlier_mart_in_place(lake):
+    land(lake, MART, [{"country": "Peru", "gender": "male", "users_count": 5}])
+    damage(lake, SILVER, NINE)
+    with pytest.raises(Exception, match="damaged.parquet"):
+        marts.refresh_mart(lake)
+    assert bag(lake.read(MART)) == {("Peru", "male", 5): 1}
+
+
 def test_the_mart_is_updated_without_reading_unchanged_hours(spark, lake):
     land(lake, SILVER, [silver_row(1), silver_row(2, landed=TEN, country="Peru")])
     marts.update_mart(lake)
@@ -85,7 +95,16 @@ def test_an_increment_that_failed_leaves_new_and_rebuilt_hours_to_the_next(lake)
     land(lake, RAW, [raw_row(2, payload("late")), raw_row(3, payload("next"), TEN)])
     refine.refine_hour(lake, *NINE)
     with stopped_at(chain, "merge_hours"):
-        chain.run_increment(lake, rebuilt=[NINE])
+        chain.run_increment(lake)
     assert chain.run_increment(lake) == ([NINE, TEN], 0, 0)
     assert bag(lake.read(MART)) == {("Norway", "female", 3): 1}
     assert bag(lake.read(HUB), "user_bk") == Counter(["u-1", "late", "next"])
+
+
+def test_an_increment_notices_hours_that_grew_or_went_away(lake):
+    land(lake, SILVER, [silver_row(1), silver_row(2, landed=TEN, country="Peru")])
+    chain.pass_on_hours(lake)
+    land(lake, SILVER, [silver_row(3, "appended")])
+    shutil.rmtree(folder(lake, SILVER, TEN))
+    assert chain.pass_on_hours(lake) == ([NINE, TEN], 1, 1)
+    assert bag(lake.read(MART)) == {("Norway", "female", 2): 1}

@@ -82,7 +82,7 @@ def test_every_other_command_writes_to_the_lake(spark, built, tmp_path):
     sequences = [[f"publish {name}"] for name in PUBLICATIONS] + [
         ["publish history", "merge-history --hours 2026-09-30T09"],
         ["publish current-users", "merge-current-users"],
-        ["refresh-late-hours", "run-increment --rebuilt 2026-09-30T09", "compact-vault"],
+        ["refresh-late-hours", "run-increment", "compact-vault"],
         ["backfill --fields phone=phone", "validate", "compact-raw 2026-10-01"],
         ["load-locations", "split-satellite", "repair-vault", "replay-vault"],
         ["erase example.com", f"copy-silver {built.root}"],

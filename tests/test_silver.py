@@ -2,11 +2,12 @@
 
 import logging
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 
 from tarn import Lake
-from tarn.model import HOUR, Field
+from tarn.model import HOUR, Feed, Field, TableSpec
 from tarn.plans import catch_up, quarantine, refine
 from tarn.sources.hours import stored_hours
 from tarn.users import PROFILE_TYPES, RAW, RECORD_SOURCE, SILVER
@@ -173,6 +174,18 @@ def test_a_backfill_leaves_older_hours_readable_without_rewriting_them(lake):
     assert stored(lake) == Counter([(8, 1), (9, 2)])
 
 
+def test_another_topic_is_refined_by_describing_its_feed(lake):
+    fields = (Field("sku", "item.sku"), Field("placed", "placed", is_timestamp=True))
+    lineage = {name: kind for name, kind in SILVER.columns.items() if name not in PROFILE_TYPES}
+    columns = {"sku": "string", "placed": "timestamp", **lineage}
+    orders = TableSpec.at("silver/orders", columns, HOUR)
+    feed = Feed(replace(RAW, folder="raw/orders"), orders, fields, "shop")
+    land(lake, feed.raw, [raw_row(1, '{"item": {"sku": 7}, "placed": "2026-09-29"}')])
+    assert catch_up.catch_up(lake, feed=feed) == [NINE]
+    refined = bag(lake.read(orders), "sku", "placed", "record_source")
+    assert refined == {("7", utc(2026, 9, 29), "shop"): 1}
+
+
 def test_a_faulty_message_goes_to_the_quarantine_with_its_first_fault(lake):
     # Made up for the test: each payload is faulty on purpose.
     verdicts = {
