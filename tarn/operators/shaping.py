@@ -52,7 +52,7 @@ def with_audit(
 def no_rows(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
     """An empty table that the optimizer knows to be empty, so that joins with it cost nothing."""
     nulls = (f"CAST(NULL AS {kind}) `{name}`" for name, kind in columns.items())
-    return spark.range(0).selectExpr(*nulls).limit(0)
+    return spark.range(1).selectExpr(*nulls).limit(0)
 
 
 def small_table(

@@ -81,11 +81,14 @@ def test_increments_end_like_a_full_run_and_never_reread_an_hour(spark, lake, tm
 
     land(lake, RAW, [row for row in rows if row["month"] == 9])
     assert len(chain.run_increment(lake, FIRST_RUN).hours) == 3
-    damaged = damage(lake, SILVER, NINE)
+    # A file that keeps its name and size but can no longer be read.
+    passed_on = next(folder(lake, SILVER, NINE).glob("*.parquet"))
+    content = passed_on.read_bytes()
+    passed_on.write_bytes(bytes(len(content)))
     land(lake, RAW, [row for row in rows if row["month"] == 10])
     assert len(chain.run_increment(lake, FIRST_RUN).hours) == 2
     assert chain.run_increment(lake) == ([], 0, 0)
-    damaged.unlink()
+    passed_on.write_bytes(content)
     assert contents(lake) == contents(other)
 
 

@@ -77,6 +77,12 @@ def test_keys_are_broadcast_only_if_they_were_counted_and_are_few(spark, export,
     assert ("Broadcast" in text) == (bound == MAX_BROADCAST_KEYS)
 
 
+def test_a_join_with_a_missing_table_is_planned_away(spark, lake, export):
+    hub = exported(spark, export, HUB)
+    text = plan(lookup(hub, lake.table(HUB).read_or_empty(), ["user_hk"], "left_anti"))
+    assert "Join" not in text and "Exchange" not in text
+
+
 def test_a_lookup_splits_a_hot_key_even_if_its_table_was_just_aggregated(spark):
     rows = spark.range(0, 300_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id) key", "xxhash64(id) v")
     small_tasks = {

@@ -92,7 +92,9 @@ def test_a_message_is_kept_once_in_each_hour_in_which_it_landed(lake):
     assert stored(lake, "kafka_partition", "uuid") == Counter(expected)
 
 
-def test_catching_up_equals_refining_hour_by_hour(spark, lake, tmp_path):
+@pytest.mark.parametrize("per_write", [2, 100])
+def test_catching_up_equals_refining_hour_by_hour(spark, lake, tmp_path, monkeypatch, per_write):
+    monkeypatch.setattr("tarn.sources.hours.MAX_WRITE_HOURS", per_write)
     other = Lake(spark, str(tmp_path / "other"))
     for each in (lake, other):
         land(each, RAW, odd_tables()[RAW.name])
