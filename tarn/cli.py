@@ -52,9 +52,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("tarn").setLevel(logging.INFO)
     keys = os.environ.get("AWS_ACCESS_KEY_ID"), os.environ.get("AWS_SECRET_ACCESS_KEY")
     store = ObjectStore(args.endpoint, *keys, args.path_style, args.tls)
-    lake = Lake(start_session(f"tarn {args.command}"), args.lake, store)
+    spark = start_session(f"tarn {args.command}", args.spark_log_level)
     run, _ = _COMMANDS[args.command]
-    return run(lake, args) or 0
+    return run(Lake(spark, args.lake, store), args) or 0
 
 
 def _parser() -> ArgumentParser:
@@ -64,6 +64,7 @@ def _parser() -> ArgumentParser:
     parser.add_argument("--path-style", action=BooleanOptionalAction, help="bucket in the URL path")
     parser.add_argument("--tls", action=BooleanOptionalAction, help="encrypt traffic to the store")
     parser.add_argument("--at", type=datetime.fromisoformat, help="the load time; by default now")
+    parser.add_argument("--spark-log-level", default="WARN", help="how much Spark itself logs")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     for name, (run, options) in _COMMANDS.items():
         command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)

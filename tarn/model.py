@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import NamedTuple
 
@@ -124,6 +124,10 @@ class Feed:
         silver = self.silver.with_columns({field.name: field.type for field in fields})
         return replace(self, silver=silver, fields=(*self.fields, *fields))
 
+    def narrowed(self, names: Collection[str]) -> Feed:
+        """The same feed for parsing only some fields, which is faster than parsing all."""
+        return replace(self, fields=tuple(field for field in self.fields if field.name in names))
+
 
 @dataclass(frozen=True)
 class Hub:

@@ -8,6 +8,7 @@ from tarn.model import HOUR, MESSAGE, TableSpec
 from tarn.operators.counting import count_by, total
 from tarn.operators.dedup import least_per_key
 from tarn.sources.lake import Lake
+from tarn.sources.rewrite import recovered
 from tarn.users import SILVER
 
 EVENT_HOUR = tuple(f"event_{name}" for name in HOUR)
@@ -24,6 +25,7 @@ def copy_table(source: Lake, target: Lake, spec: TableSpec = SILVER) -> DataFram
     """Create or replace a table of `target` from that of `source`, and return it as stored."""
     if source.source(spec).location.uri == target.table(spec).location.uri:
         raise ValueError(f"{spec.name} cannot be copied onto itself")
+    recovered(target, spec)
     return target.publish(spec, source.read(spec))
 
 

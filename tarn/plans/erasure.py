@@ -7,7 +7,7 @@ are not touched and have to be rebuilt afterwards.
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -22,7 +22,7 @@ from tarn.plans.vault import insert_unseen
 from tarn.session import checkpoint, side_by_side
 from tarn.sources.lake import Lake
 from tarn.sources.rewrite import Rewrite, recovered
-from tarn.users import HUB, RAW, SATELLITE, SILVER
+from tarn.users import HUB, RAW, SATELLITE, SILVER, USER_FEED
 
 log = logging.getLogger(__name__)
 
@@ -60,13 +60,16 @@ def erase_email_domain(lake: Lake, domain: str) -> list[Erasure]:
     before anything is erased: otherwise a run that stopped half way could have erased the only
     rows that tell the next run who they are.
     """
+    if not domain.strip():
+        raise ValueError("name the domain whose users are to be erased")
 
     def at_domain(email: str) -> Column:
         suffix = folded(F.lit(f"@{domain}"))
         return F.coalesce(folded(email).endswith(suffix), F.lit(False))
 
+    parse = partial(with_document, feed=USER_FEED.narrowed(["uuid", "email"]))
     targets = [
-        _Target(RAW, hash_key("document.login.uuid"), at_domain("document.email"), with_document),
+        _Target(RAW, hash_key("document.login.uuid"), at_domain("document.email"), parse),
         _Target(SILVER, hash_key("uuid"), at_domain("email")),
         _Target(HUB, F.col("user_hk"), F.lit(False)),
         _Target(SATELLITE, F.col("user_hk"), at_domain("email")),
@@ -119,4 +122,6 @@ def _erase(lake: Lake, target: _Target, tally: DataFrame, owners: DataFrame) ->
     n_before = sum(size.n_before for size in sizes)
     n_erased = sum(size.n_erased for size in sizes)
     log.info("erased %d of %d row(s) from %s", n_erased, n_before, spec.name)
+    for uri in table.leftovers():
+        log.warning("%s is left from a stopped write and may hold erased rows; remove it", uri)
     return Erasure(spec.name, n_before, n_erased, table.read_or_empty().count())

@@ -1,6 +1,6 @@
 """Reports on how messages arrive: complete or not, once or twice, on time, and in which shape."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarn.functions.clock import HOURS_PER_DAY, hour_start, landing_delay, landing_hour_number
@@ -9,9 +9,8 @@ from tarn.model import HOUR, LANDED_MESSAGE, MESSAGE, Feed
 from tarn.operators.counting import count_by, percentiles_of_counts, total
 from tarn.operators.dedup import dedup
 from tarn.operators.documents import computed_once, json_members
-from tarn.operators.timeline import Timeline, previous
+from tarn.operators.gaps import missing_ranges
 from tarn.plans.refine import parse_messages
-from tarn.session import checkpoint
 from tarn.users import USER_FEED
 
 
@@ -80,34 +79,9 @@ def redeliveries(raw: DataFrame) -> DataFrame:
 
 
 def offset_gaps(raw: DataFrame, silver: DataFrame, slice_rows: int | None = None) -> DataFrame:
-    """The runs of offsets that neither table has, between offsets that they do have.
-
-    Offsets are packed 64 to a word before the shuffle, so that only the words need sorting.
-    """
+    """The runs of offsets that neither table has, between offsets that they do have."""
     offsets = raw.select(*MESSAGE).union(silver.select(*MESSAGE))
-    words = offsets.groupBy("kafka_partition", F.expr("kafka_offset & ~63L").alias("base")).agg(
-        F.expr("bit_or(shiftleft(1L, CAST(kafka_offset & 63 AS INT)))").alias("bits")
-    )
-
-    def highest_offset(bits: Column) -> Column:
-        return F.when(bits != 0, F.col("base") + (F.length(F.bin(bits)) - 1))
-
-    line = Timeline.of(checkpoint(words), "kafka_partition", [F.col("base")], slice_rows)
-    linked = line.look(in_earlier_words=previous(highest_offset(F.col("bits")))).rows
-    # A full word that directly follows an offset ends no gap. On a healthy feed nearly all do.
-    broken = linked.where("bits <> -1 OR in_earlier_words + 1 < base")
-    bits = broken.withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))
-    run_starts = bits.where("bit_get(bits & ~shiftleft(bits, 1), bit) = 1")
-    before = F.coalesce(highest_offset(F.expr("bits & ~shiftleft(-1L, bit)")), "in_earlier_words")
-    ends = run_starts.select(
-        "kafka_partition", before.alias("before"), (F.col("base") + F.col("bit")).alias("after")
-    )
-    return ends.where("before + 1 < after").selectExpr(
-        "kafka_partition",
-        "before + 1 AS first_missing",
-        "after - 1 AS last_missing",
-        "after - (before + 1) AS n_missing",
-    )
+    return missing_ranges(offsets, "kafka_partition", "kafka_offset", slice_rows)
 
 
 def landing_delays(raw: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
+from pyspark.errors import PySparkRuntimeError
 from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
@@ -27,10 +28,13 @@ SETTINGS = {
 }
 
 
-def start_session(name: str) -> SparkSession:
+def start_session(name: str, log_level: str = "WARN") -> SparkSession:
     """The running session, or a new one that suits these jobs. spark-submit decides its size."""
-    running = SparkSession.getActiveSession()
-    return running or SparkSession.builder.appName(name).config(map=SETTINGS).getOrCreate()
+    try:
+        return SparkSession.active()
+    except PySparkRuntimeError:
+        settings = {**SETTINGS, "spark.log.level": log_level}
+        return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
 
 
 def shuffle_tasks(spark: SparkSession) -> int:

@@ -13,7 +13,7 @@ from typing import TypeVar
 from tarn.functions.paths import HOUR_FOLDERS
 from tarn.model import Hour
 from tarn.sources.filesystem import Location
-from tarn.sources.table import Table
+from tarn.sources.table import STAGING_PREFIX, Table
 
 Answer = TypeVar("Answer")
 
@@ -22,7 +22,6 @@ MAX_WRITE_HOURS = 168
 MAX_WRITE_BYTES = 32 * 1024**3
 
 _HOUR_GLOB = "year=*/month=*/day=*/hour=*"
-_STAGING_PREFIX = ".spark-staging-"
 _MAX_INT = 2**31 - 1
 _REQUESTS_AT_ONCE = 16
 
@@ -101,8 +100,8 @@ def _hour_of(folder: str) -> Hour | None:
 def _unfinished_writes(root: Location) -> dict[str, list[str]]:
     """For each hour folder, the ids of the writes that still have files staged for it."""
     writes = defaultdict(list)
-    for path in root.glob(f"{_STAGING_PREFIX}*/{_HOUR_GLOB}"):
+    for path in root.glob(f"{STAGING_PREFIX}*/{_HOUR_GLOB}"):
         staging, _, folder = path.partition("/")
         if (root / path).any_data_file():
-            writes[folder].append(staging.removeprefix(_STAGING_PREFIX))
+            writes[folder].append(staging.removeprefix(STAGING_PREFIX))
     return writes

@@ -18,6 +18,9 @@ Partition = Sequence[int]
 # A damaged or vanished file must fail the job, whatever the session would tolerate.
 STRICT_READS = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 
+# Spark prepares new partitions in a folder that has this name followed by the id of the write.
+STAGING_PREFIX = ".spark-staging-"
+
 
 @dataclass(frozen=True)
 class Source:
@@ -75,6 +78,11 @@ class Table(Source):
         root = self.location
         return [each for each in partitions if (root / self.spec.partition_folder(each)).exists()]
 
+    def leftovers(self) -> list[str]:
+        """The hidden folders of writes that were stopped, which no reader sees."""
+        names = self.location.glob(f"{{_temporary,{STAGING_PREFIX}*}}")
+        return [f"{self.uri}/{name}" for name in names]
+
     def read_partitions(self, partitions: Iterable[Partition]) -> DataFrame:
         """The rows of those of `partitions` that the table has. No other folder is listed."""
         return self.read_folders(self.existing(partitions))

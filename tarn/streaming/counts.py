@@ -20,7 +20,7 @@ from tarn.plans.refine import parse_messages
 from tarn.session import together
 from tarn.sources.lake import Lake
 from tarn.streaming.runner import AVAILABLE_NOW, Pace, append_unseen, start
-from tarn.users import RAW, USER_MART
+from tarn.users import RAW, USER_FEED, USER_MART
 
 EVENT_HOUR_COUNTS = Mart(
     "marts/messages_by_event_hour", {"window_start": "timestamp", "country": "string"}, "n_messages"
@@ -71,5 +71,6 @@ def stream_event_hours(
 def _count(lake: Lake, mart: Mart, raw: DataFrame, hours: Sequence[Hour]) -> None:
     columns = {**HOUR_TYPES, **MESSAGE_TYPES, **mart.dimensions}
     counted = lake.table(TableSpec.at(f"{mart.folder}_messages", columns, HOUR))
-    append_unseen(counted, dedup(parse_messages(raw).select(*columns), LANDED_MESSAGE), hours)
+    messages = parse_messages(raw, USER_FEED.narrowed(mart.dimensions)).select(*columns)
+    append_unseen(counted, dedup(messages, LANDED_MESSAGE), hours)
     merge_hours(lake, mart, counted.read_partitions(hours), hours)

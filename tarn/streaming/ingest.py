@@ -11,6 +11,7 @@ from tarn.operators.partitions import hours_in
 from tarn.plans.refine import parse_messages, refine_messages
 from tarn.plans.vault import load_batch
 from tarn.sources.lake import Lake
+from tarn.sources.rewrite import recovered
 from tarn.streaming.runner import AVAILABLE_NOW, Pace, append_unseen, start
 from tarn.users import RAW, USER_FEED
 
@@ -32,9 +33,10 @@ def stream_to_silver(
     lake: Lake, pace: Pace = AVAILABLE_NOW, feed: Feed = USER_FEED
 ) -> StreamingQuery:
     """Refine raw files as they land, however late that is for their hour."""
+    silver = recovered(lake, feed.silver)
 
     def refine(batch: DataFrame, _: int) -> None:
-        append_unseen(lake.table(feed.silver), refine_messages(batch, feed=feed), hours_in(batch))
+        append_unseen(silver, refine_messages(batch, feed=feed), hours_in(batch))
 
     landed = lake.table(feed.raw).read_stream(pace.max_files)
     return start(lake, feed.silver.name, landed, refine, pace)

@@ -1,4 +1,7 @@
-"""Streams from silver that follow each user."""
+"""Streams from silver that follow each user.
+
+They take every new file for new rows. So silver hours must not be rebuilt while they follow it.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -8,7 +8,7 @@ import pytest
 
 from tarn.operators.shaping import flatten
 from tarn.plans import feed_health, quarantine, refine
-from tarn.users import PROFILE_FIELDS, RAW
+from tarn.users import PROFILE_FIELDS, RAW, USER_FEED
 from tests.support.compare import bag, records
 from tests.support.rows import frame, raw_row
 
@@ -88,10 +88,13 @@ def raw(spark, texts):
     return frame(spark, RAW, [raw_row(offset, text) for offset, text in enumerate(texts)])
 
 
-def test_each_declared_member_is_its_text_or_its_json(raw):
-    for row in records(flatten(refine.with_document(raw), "document", PATHS)):
+@pytest.mark.parametrize("names", [PATHS, ["uuid", "email"]], ids=["all", "some"])
+def test_each_declared_member_is_its_text_or_its_json(raw, names):
+    paths = {name: PATHS[name] for name in names}
+    documents = refine.with_document(raw, USER_FEED.narrowed(names))
+    for row in records(flatten(documents, "document", paths)):
         document = document_of(row["payload"])
-        for name, path in PATHS.items():
+        for name, path in paths.items():
             expected, found = member(document, path), row[name]
             if found is not None and not isinstance(expected, str | None):
                 found = json.loads(found)

@@ -144,6 +144,14 @@ def test_erasure_leaves_no_trace_in_any_file_and_rewrites_only_what_it_must(pers
     assert [each.n_removed for each in erasure.erase_email_domain(lake, "qa.example")] == [0] * 4
 
 
+def test_erasure_names_the_leftovers_that_it_cannot_vouch_for(personal, caplog):
+    leftovers = folder(personal, RAW) / ".spark-staging-1", folder(personal, SILVER) / "_temporary"
+    for path in leftovers:
+        path.mkdir()
+    erasure.erase_email_domain(personal, "nobody.example")
+    assert all(str(path) in caplog.text and path.exists() for path in leftovers)
+
+
 def test_a_stopped_erasure_still_knows_its_users_without_their_emails(personal, monkeypatch):
     erase = erasure._erase
 
