@@ -1,4 +1,7 @@
-"""The reports, published tables and streams of a lake, by the names that the command line uses."""
+"""The reports, published tables and streams of a lake, by the names that the command line uses.
+
+The names are those of `tarn.queries`, where the same code runs on an export.
+"""
 
 from collections.abc import Callable
 
@@ -46,69 +49,71 @@ def _of_listing(report: Callable[[DataFrame], DataFrame]) -> OfLake:
 
 # These change no table.
 REPORTS: dict[str, OfLake] = {
-    "preview": _of(audience.newest_rows, SILVER),
+    "preview-silver": _of(audience.newest_rows, SILVER),
     "silver-hours": _of(catch_up.silver_hours, SILVER),
     "table-sizes": chain.table_sizes,
-    "raw-folders": lambda lake: inventory.folder_contents(lake, RAW.folder),
-    "listed-hours": _of_listing(inventory.listed_hours),
-    "pending-hours": _of_listing(inventory.work_list),
-    "unfinished-hours": _of_listing(inventory.unfinished_hours),
+    "list-files": lambda lake: inventory.folder_contents(lake, RAW.folder),
+    "discover-partitions": _of_listing(inventory.listed_hours),
+    "pending-partitions": _of_listing(inventory.work_list),
+    "unfinished-partitions": _of_listing(inventory.unfinished_hours),
     "folder-sizes": _of_listing(inventory.folder_sizes),
-    "reconcile": _of(feed_health.reconcile, RAW, SILVER),
+    "reconcile-raw-silver": _of(feed_health.reconcile, RAW, SILVER),
     "content-differences": _of(feed_health.content_differences, RAW, SILVER),
-    "redeliveries": _of(feed_health.redeliveries, RAW),
+    "redelivery-report": _of(feed_health.redeliveries, RAW),
     "offset-gaps": _of(feed_health.offset_gaps, RAW, SILVER),
     "landing-delays": _of(feed_health.landing_delays, RAW),
-    "volume-alerts": _of(feed_health.volume_alerts, RAW, SILVER),
-    "schema-drift": _of(feed_health.schema_drift, RAW),
+    "hourly-volume-alerts": _of(feed_health.volume_alerts, RAW, SILVER),
+    "payload-schema-drift": _of(feed_health.schema_drift, RAW),
     "unwrapped-profiles": _of(quarantine.unwrapped_profiles, RAW),
-    "column-profile": _of(quality.column_profile, SILVER),
-    "rule-failures": _of(quality.rule_failures, SILVER),
-    "unmatched-candidates": _of(vault.unmatched_candidates, SILVER, HUB, SATELLITE),
-    "vault-audit": _of(vault_upkeep.audit_vault, HUB, SATELLITE),
+    "silver-column-profile": _of(quality.column_profile, SILVER),
+    "silver-rule-checks": _of(quality.rule_failures, SILVER),
+    "unmatched-vault-candidates": _of(vault.unmatched_candidates, SILVER, HUB, SATELLITE),
+    "vault-integrity-audit": _of(vault_upkeep.audit_vault, HUB, SATELLITE),
     "vault-growth": _of(vault_views.vault_growth, HUB, SATELLITE),
     "hashdiff-collisions": _of(vault_upkeep.hashdiff_collisions, SILVER),
     "key-variants": _of(vault_upkeep.key_variants, SILVER, HUB),
     "messages-as-of-vault": _of(vault_views.messages_as_of_vault, SILVER, SATELLITE),
     "attribute-changes": _of(history.attribute_changes, SILVER),
     "country-moves": _of(history.country_moves, SILVER),
-    "top-names": _of(audience.top_names_per_country, SILVER),
+    "top-names-per-country": _of(audience.top_names_per_country, SILVER),
     "age-bands": _of(lambda silver: audience.age_bands(silver, run_time().date()), SILVER),
     "registration-cohorts": _of(audience.registration_cohorts, SILVER),
     "returning-users": _of(audience.returning_users, SILVER),
-    "distinct-users": estimates.distinct_users,
-    "new-users": lambda lake: estimates.screen_new_users(lake, lake.read(SILVER)),
-    "rolling-users": _of(estimates.rolling_users, SILVER),
-    "frequent-values": _of(estimates.frequent_values, SILVER),
-    "age-quantiles": _of(estimates.age_quantiles, SILVER),
+    "approx-distinct-users": estimates.distinct_users,
+    "approx-new-key-screen": lambda lake: estimates.screen_new_users(lake, lake.read(SILVER)),
+    "approx-rolling-users": _of(estimates.rolling_users, SILVER),
+    "approx-frequent-values": _of(estimates.frequent_values, SILVER),
+    "approx-age-quantiles": _of(estimates.age_quantiles, SILVER),
     "similar-users": _of(identity.similar_users, SILVER),
     "golden-records": _of(identity.golden_records, SILVER),
-    "user-matches": _of(lambda *both: matching.learn_user_matching(*both).links, SILVER, SATELLITE),
-    "imputed-genders": _of(lambda silver: imputation.impute_gender(silver).predictions, SILVER),
-    "imputed-countries": _of(lambda silver: imputation.impute_country(silver).predictions, SILVER),
+    "learn-user-matching": _of(
+        lambda *tables: matching.learn_user_matching(*tables).links, SILVER, SATELLITE
+    ),
+    "impute-gender": _of(lambda silver: imputation.impute_gender(silver).predictions, SILVER),
+    "impute-country": _of(lambda silver: imputation.impute_country(silver).predictions, SILVER),
 }
 
 # Each of these creates or replaces one table, and returns it.
 PUBLICATIONS: dict[str, OfLake] = {
-    "cube": marts.publish_cube,
-    "vault-mart": marts.publish_vault_mart,
-    "user-dimension": vault_views.publish_user_dimension,
-    "point-in-time": vault_views.publish_point_in_time,
-    "rehashed-satellite": vault_upkeep.rehash_satellite,
-    "same-as": identity.publish_same_as,
-    "history": history.rebuild_history,
+    "mart-distinct-users-cube": marts.publish_cube,
+    "mart-from-vault": marts.publish_vault_mart,
+    "current-profiles": vault_views.publish_user_dimension,
+    "point-in-time-table": vault_views.publish_point_in_time,
+    "rehash-satellite": vault_upkeep.rehash_satellite,
+    "identity-clusters": identity.publish_same_as,
+    "profile-history": history.rebuild_history,
     "location-effectivity": history.publish_location_effectivity,
     "current-users": current_users.reset_current_users,
-    "silver-once": copies.dedup_across_hours,
-    "silver-by-event-hour": copies.refile_by_event_hour,
+    "dedup-across-hours": copies.dedup_across_hours,
+    "refile-by-event-hour": copies.refile_by_event_hour,
 }
 
 STREAMS: dict[str, Callable[[Lake, Pace], StreamingQuery]] = {
-    "silver": ingest.stream_to_silver,
-    "vault": ingest.stream_to_vault,
-    "first-deliveries": ingest.stream_first_deliveries,
+    "refine": ingest.stream_to_silver,
+    "load-vault": ingest.stream_to_vault,
+    "dedup-messages": ingest.stream_first_deliveries,
     "mart": counts.stream_to_mart,
-    "event-hours": counts.stream_event_hours,
+    "event-hour-counts": counts.stream_event_hours,
     "user-state": users.stream_user_state,
     "profile-changes": users.stream_profile_changes,
 }

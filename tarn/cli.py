@@ -93,9 +93,9 @@ _FIELDS = _option(
     metavar="COLUMN=JSON.PATH",
     help="payload members that silver keeps beyond the usual nine",
 )
-_RAW_HOURS = _option(
-    "--hours", nargs="+", type=Hour.parse, metavar="YYYY-MM-DDTHH", help="by default all of raw"
-)
+_AN_HOUR = {"type": Hour.parse, "metavar": "YYYY-MM-DDTHH"}
+_RAW_HOURS = _option("--hours", nargs="+", help="by default all of raw", **_AN_HOUR)
+_BEFORE = _option("before", type=datetime.fromisoformat, help="a time in UTC")
 _ROWS = _option("--rows", type=int, default=20, help="how many rows to show")
 _OUTPUT = _option("--output", metavar="URI", help="write all rows to this new Parquet folder")
 
@@ -126,25 +126,37 @@ def _refresh_late_hours(lake: Lake, args: Namespace) -> None:
     catch_up.refresh_late_hours(lake, args.at, USER_FEED.widened(args.fields))
 
 
-@_command("backfill", _FIELDS)
+@_command("backfill-new-fields", _FIELDS)
 def _backfill(lake: Lake, args: Namespace) -> None:
     """Rebuild every silver hour that raw still has, with more payload fields."""
     catch_up.backfill_fields(lake, args.fields, args.at)
 
 
-@_command("validate", _RAW_HOURS)
+@_command("refine-with-quarantine", _RAW_HOURS)
 def _validate(lake: Lake, args: Namespace) -> None:
     """Refine raw hours, sending faulty messages to the quarantine."""
     quarantine.refine_with_quarantine(lake, args.at, args.hours)
 
 
+@_command("load-hub")
+def _load_hub(lake: Lake, args: Namespace) -> None:
+    """Add the unseen keys of silver to the hub."""
+    vault.load_hub(lake, lake.read(SILVER), args.at)
+
+
+@_command("load-satellite")
+def _load_satellite(lake: Lake, args: Namespace) -> None:
+    """Add the unseen profiles of silver to the satellite."""
+    vault.load_satellite(lake, lake.read(SILVER), args.at)
+
+
 @_command("load-vault")
 def _load_vault(lake: Lake, args: Namespace) -> None:
-    """Add the unseen keys of silver to the hub and its unseen profiles to the satellite."""
+    """Load the hub and then the satellite, and show some rows of both."""
     vault.load_vault(lake, args.at)
 
 
-@_command("load-locations")
+@_command("load-location-link")
 def _load_locations(lake: Lake, args: Namespace) -> None:
     """Add unseen places to the location hub and link them to their users."""
     vault.load_locations(lake, lake.read(SILVER), args.at)
@@ -156,25 +168,31 @@ def _refresh_mart(lake: Lake, _: Namespace) -> None:
     marts.refresh_mart(lake)
 
 
-@_command("run", _FIELDS)
+@_command("mart-incremental-merge", _option("hours", nargs="*", **_AN_HOUR))
+def _update_mart(lake: Lake, args: Namespace) -> None:
+    """Update the mart from the silver hours that were added or rebuilt."""
+    marts.update_mart(lake, args.hours)
+
+
+@_command("run-full-chain", _FIELDS)
 def _run(lake: Lake, args: Namespace) -> None:
     """Catch up, then load the vault and rebuild the mart from all of silver."""
     chain.run_chain(lake, args.at, USER_FEED.widened(args.fields))
 
 
-@_command("run-increment", _FIELDS)
+@_command("run-incremental-chain", _FIELDS)
 def _run_increment(lake: Lake, args: Namespace) -> None:
     """Catch up, then take only new and changed silver hours into the vault and the mart."""
     chain.run_increment(lake, args.at, USER_FEED.widened(args.fields))
 
 
-@_command("merge-history", _RAW_HOURS)
+@_command("merge-profile-history", _RAW_HOURS)
 def _merge_history(lake: Lake, args: Namespace) -> None:
     """Merge raw messages into the published history of profiles."""
     history.merge_into_history(lake, _raw(lake, args.hours))
 
 
-@_command("merge-current-users", _RAW_HOURS)
+@_command("upsert-current-users", _RAW_HOURS)
 def _merge_current_users(lake: Lake, args: Namespace) -> None:
     """Merge raw messages into the published table of current users."""
     current_users.upsert_day_by_day(lake, _raw(lake, args.hours))
@@ -182,7 +200,7 @@ def _merge_current_users(lake: Lake, args: Namespace) -> None:
 
 @_command("sketch", _option("--since", type=date.fromisoformat, default=date.min, help="a day"))
 def _sketch(lake: Lake, args: Namespace) -> None:
-    """Store the summaries from which the reports distinct-users and new-users answer."""
+    """Store the summaries from which approx-distinct-users and approx-new-key-screen answer."""
     silver = lake.table(SILVER)
     first = Hour(args.since.year, args.since.month, args.since.day, 0)
     hours = [hour for hour in stored_hours(silver) if hour >= first]
@@ -190,7 +208,7 @@ def _sketch(lake: Lake, args: Namespace) -> None:
     estimates.sketch_hub_keys(lake)
 
 
-@_command("replay-vault")
+@_command("replay-vault-by-day")
 def _replay_vault(lake: Lake, _: Namespace) -> None:
     """Load the vault as if that had been done at the end of every landing day."""
     vault.replay_vault(lake)
@@ -214,19 +232,19 @@ def _compact_vault(lake: Lake, _: Namespace) -> None:
     housekeeping.compact_vault(lake)
 
 
-@_command("compact-raw", _option("before", type=datetime.fromisoformat, help="a UTC time"))
+@_command("compact-raw-hours", _BEFORE)
 def _compact_raw(lake: Lake, args: Namespace) -> None:
     """Merge the small files of the raw hours that ended before a time."""
     housekeeping.compact_hours(lake, args.before)
 
 
-@_command("expired-raw", _option("before", type=datetime.fromisoformat, help="a UTC time"))
+@_command("expire-raw-hours", _BEFORE)
 def _expired_raw(lake: Lake, args: Namespace) -> None:
     """Print the raw folders from before a time that are wholly in silver and safe to delete."""
     housekeeping.expire_raw_hours(lake, args.before, remove=print)
 
 
-@_command("erase", _option("domain", help="the part of an email address after the @"))
+@_command("erase-users", _option("domain", help="the part of an email address after the @"))
 def _erase(lake: Lake, args: Namespace) -> None:
     """Erase the users of an email domain from raw, silver and the vault."""
     erasure.erase_email_domain(lake, args.domain)
@@ -238,7 +256,7 @@ def _copy_silver(lake: Lake, args: Namespace) -> None:
     copies.copy_table(Lake(lake.spark, args.source), lake)
 
 
-@_command("names", _option("country"), _ROWS, _OUTPUT)
+@_command("name-frequency", _option("country"), _ROWS, _OUTPUT)
 def _names(lake: Lake, args: Namespace) -> None:
     """Rank the first names of one country."""
     _present(audience.name_frequency(lake.read(SILVER), args.country), args)

@@ -8,7 +8,10 @@ from tarn.users import HUB, SILVER
 
 
 def approx_distinct_users(spark: SparkSession, export: str) -> DataFrame:
-    """Distinct users by country and gender, from one stored sketch per day and group."""
+    """Distinct users by country and gender, from one stored sketch per day and group.
+
+    Sketches can be merged, so a new day needs no recount of the earlier ones.
+    """
     lake = WorkingCopy(spark, export, link=[SILVER])
     estimates.sketch_days(lake, lake.read(SILVER))
     return estimates.distinct_users(lake)
@@ -20,7 +23,10 @@ def approx_rolling_users(spark: SparkSession, export: str) -> DataFrame:
 
 
 def approx_frequent_values(spark: SparkSession, export: str) -> DataFrame:
-    """Hot users, placeholder emails and the commonest names and cities."""
+    """Hot users, placeholder emails and the commonest names and cities.
+
+    These are the values that would skew a join, found without shuffling a count of every value.
+    """
     return estimates.frequent_values(exported(spark, export, SILVER))
 
 
@@ -30,7 +36,10 @@ def approx_age_quantiles(spark: SparkSession, export: str) -> DataFrame:
 
 
 def approx_new_key_screen(spark: SparkSession, export: str) -> DataFrame:
-    """Which users of silver are certainly not in the hub, from a stored filter of its keys."""
+    """Which users of silver are certainly not in the hub, from a stored filter of its keys.
+
+    The filter is a small fraction of the hub, which need not be read again.
+    """
     lake = WorkingCopy(spark, export, link=[HUB, SILVER])
     estimates.sketch_hub_keys(lake)
     return estimates.screen_new_users(lake, lake.read(SILVER))

@@ -8,46 +8,73 @@ from tarn.users import RAW, SILVER
 
 
 def reconcile_raw_silver(spark: SparkSession, export: str) -> DataFrame:
-    """Raw against silver, hour by hour."""
+    """Raw against silver, hour by hour.
+
+    It finds the hours that are pending and those in which messages are missing or extra.
+    """
     return feed_health.reconcile(exported(spark, export, RAW), exported(spark, export, SILVER))
 
 
 def content_differences(spark: SparkSession, export: str) -> DataFrame:
-    """For each hour, the messages whose values in silver are not those of their payload."""
+    """For each hour, the messages whose values in silver are not those of their payload.
+
+    Such hours were written by another parser and can be rebuilt only while raw still has them.
+    """
     raw, silver = exported(spark, export, RAW), exported(spark, export, SILVER)
     return feed_health.content_differences(raw, silver)
 
 
 def redelivery_report(spark: SparkSession, export: str) -> DataFrame:
-    """The copies among the deliveries of each Kafka partition."""
+    """The copies among the deliveries of each Kafka partition.
+
+    Copies in later hours are the ones that reach silver and inflate its counts.
+    """
     return feed_health.redeliveries(exported(spark, export, RAW))
 
 
 def offset_gaps(spark: SparkSession, export: str) -> DataFrame:
-    """The ranges of Kafka offsets that are nowhere in the lake."""
+    """The ranges of Kafka offsets that are nowhere in the lake.
+
+    They may be lost messages, which can be fetched again only while Kafka still has them.
+    """
     return feed_health.offset_gaps(exported(spark, export, RAW), exported(spark, export, SILVER))
 
 
 def landing_delays(spark: SparkSession, export: str) -> DataFrame:
-    """How late the messages of each landing hour are."""
+    """How late the messages of each landing hour are.
+
+    This tells how long to wait before an hour of sending can be taken as complete.
+    """
     return feed_health.landing_delays(exported(spark, export, RAW))
 
 
 def hourly_volume_alerts(spark: SparkSession, export: str) -> DataFrame:
-    """Every calendar hour, flagged if it is empty or far from the day before it."""
+    """Every calendar hour, flagged if it is empty or far from the day before it.
+
+    A stalled or runaway producer shows here before it shows in any mart.
+    """
     return feed_health.volume_alerts(exported(spark, export, RAW), exported(spark, export, SILVER))
 
 
 def payload_schema_drift(spark: SparkSession, export: str) -> DataFrame:
-    """Every JSON member and type in the raw payloads."""
+    """Every JSON member and type in the raw payloads.
+
+    Refining silently drops what is not declared, so a changed source would go unnoticed.
+    """
     return feed_health.schema_drift(exported(spark, export, RAW))
 
 
 def silver_column_profile(spark: SparkSession, export: str) -> DataFrame:
-    """A profile of each text column of silver."""
+    """A profile of each text column of silver.
+
+    Placeholders show as the commonest values, and a broken field as a surge of nulls.
+    """
     return quality.column_profile(exported(spark, export, SILVER))
 
 
 def silver_rule_checks(spark: SparkSession, export: str) -> DataFrame:
-    """The silver rows of each hour that break a profile rule."""
+    """The silver rows of each hour that break a profile rule.
+
+    Counting by hour tells when a fault began.
+    """
     return quality.rule_failures(exported(spark, export, SILVER))

@@ -8,12 +8,18 @@ from tarn.users import RAW, SILVER
 
 
 def profile_history(spark: SparkSession, export: str) -> DataFrame:
-    """Every version of every profile, with the time for which it was valid."""
+    """Every version of every profile, with the time for which it was valid.
+
+    Unlike the satellite, it tells the order of changes, and a profile that comes back.
+    """
     return history.profile_history(exported(spark, export, SILVER))
 
 
 def merge_profile_history(spark: SparkSession, export: str) -> DataFrame:
-    """The stored history of silver after raw is merged into it."""
+    """The stored history of silver after raw is merged into it.
+
+    A late message may split a stored version, and the later ones are then numbered anew.
+    """
     lake = WorkingCopy(spark, export, link=[SILVER])
     history.rebuild_history(lake)
     return history.merge_into_history(lake, exported(spark, export, RAW))
@@ -25,7 +31,10 @@ def location_effectivity(spark: SparkSession, export: str) -> DataFrame:
 
 
 def attribute_changes(spark: SparkSession, export: str) -> DataFrame:
-    """How often each attribute changes between a user's successive messages."""
+    """How often each attribute changes between a user's successive messages.
+
+    The attributes at the top make the satellite grow and may deserve a satellite of their own.
+    """
     return history.attribute_changes(exported(spark, export, SILVER))
 
 

@@ -19,17 +19,26 @@ def refresh_mart(spark: SparkSession, export: str) -> DataFrame:
 
 
 def mart_distinct_users_cube(spark: SparkSession, export: str) -> DataFrame:
-    """The published mart with distinct users and subtotals."""
+    """The published mart with distinct users and subtotals.
+
+    Distinct users cannot be added up across groups, so each subtotal is counted and stored.
+    """
     return marts.publish_cube(WorkingCopy(spark, export, link=[SILVER]))
 
 
 def mart_from_vault(spark: SparkSession, export: str) -> DataFrame:
-    """The published mart that counts each user of the vault once."""
+    """The published mart that counts each user of the vault once.
+
+    Unlike the mart from silver, it does not favour the users who send many messages.
+    """
     return marts.publish_vault_mart(WorkingCopy(spark, export, link=[HUB, SATELLITE]))
 
 
 def mart_incremental_merge(spark: SparkSession, export: str) -> DataFrame:
-    """The mart, and how it changed, when it is updated from the hours that raw replaces."""
+    """The mart, and how it changed, when it is updated from the hours that raw replaces.
+
+    Only the replaced hours are counted again, however long the history is.
+    """
     lake = WorkingCopy(spark, export, copy=[SILVER])
     before = checkpoint(marts.update_mart(lake).withColumnRenamed("users_count", "before"))
     raw = exported(spark, export, RAW)

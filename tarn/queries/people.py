@@ -8,31 +8,49 @@ from tarn.users import SATELLITE, SILVER
 
 
 def similar_users(spark: SparkSession, export: str) -> DataFrame:
-    """Pairs of users with one country, one birth date and nearly one name."""
+    """Pairs of users with one country, one birth date and nearly one name.
+
+    They are probably one person who registered twice and mistyped their name.
+    """
     return identity.similar_users(exported(spark, export, SILVER))
 
 
 def identity_clusters(spark: SparkSession, export: str) -> DataFrame:
-    """The published same-as table: each user with the master key of their person."""
+    """The published same-as table: each user with the master key of their person.
+
+    Keys are one person if a chain of shared emails, or names and birth times, joins them.
+    """
     return identity.publish_same_as(WorkingCopy(spark, export, link=[SILVER]))
 
 
 def golden_records(spark: SparkSession, export: str) -> DataFrame:
-    """The best-known profile of each person."""
+    """The best-known profile of each person.
+
+    Each attribute comes from the last message that had it, under any of the person's keys.
+    """
     return identity.golden_records(exported(spark, export, SILVER))
 
 
 def learn_user_matching(spark: SparkSession, export: str) -> DataFrame:
-    """Pairs of user keys, scored by a model that is learnt without labels."""
+    """Pairs of user keys, scored by a model that is learnt without labels.
+
+    Unlike fixed rules, it weighs agreement on a rare value above agreement on a common one.
+    """
     silver, satellite = exported(spark, export, SILVER), exported(spark, export, SATELLITE)
     return matching.learn_user_matching(silver, satellite).links
 
 
 def impute_gender(spark: SparkSession, export: str) -> DataFrame:
-    """The predicted gender of every user."""
+    """The predicted gender of every user.
+
+    It fills the mart's unknown group; held-out users show how far it can be trusted.
+    """
     return imputation.impute_gender(exported(spark, export, SILVER)).predictions
 
 
 def impute_country(spark: SparkSession, export: str) -> DataFrame:
-    """The predicted country of every user."""
+    """The predicted country of every user.
+
+    It places the users who name no country; held-out users show how far it can be trusted.
+    """
     return imputation.impute_country(exported(spark, export, SILVER)).predictions

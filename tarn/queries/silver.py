@@ -14,28 +14,40 @@ from tarn.users import HUB, MART, RAW, SATELLITE, SILVER
 
 
 def refine_hour(spark: SparkSession, export: str) -> DataFrame:
-    """Silver after one named hour is rebuilt from raw."""
+    """Silver after one named hour is rebuilt from raw.
+
+    This is how a single hour is corrected; all other hours keep their files.
+    """
     lake = WorkingCopy(spark, export, copy=[RAW, SILVER])
     refine.refine_hour(lake, *HOUR_TO_REFINE, at=LOAD_TIME)
     return lake.read(SILVER)
 
 
 def catch_up(spark: SparkSession, export: str) -> DataFrame:
-    """Silver after every hour that only raw has is refined."""
+    """Silver after every hour that only raw has is refined.
+
+    The stored folders tell which hours are pending, so a schedule needs no arguments.
+    """
     lake = WorkingCopy(spark, export, copy=[RAW, SILVER])
     backlog.catch_up(lake, LOAD_TIME)
     return lake.read(SILVER)
 
 
 def refresh_late_hours(spark: SparkSession, export: str) -> DataFrame:
-    """Silver after the hours that received late messages are rebuilt."""
+    """Silver after the hours that received late messages are rebuilt.
+
+    A catch-up never returns to an hour that silver has, and so would miss them for good.
+    """
     lake = WorkingCopy(spark, export, copy=[RAW, SILVER])
     backlog.refresh_late_hours(lake, LOAD_TIME)
     return lake.read(SILVER)
 
 
 def backfill_new_fields(spark: SparkSession, export: str) -> DataFrame:
-    """The new columns of every silver row after three more payload fields are backfilled."""
+    """The new columns of every silver row after three more payload fields are backfilled.
+
+    Hours that raw no longer has are not rewritten and show null in the new columns.
+    """
     lake = WorkingCopy(spark, export, copy=[RAW, SILVER])
     wider = backlog.backfill_fields(lake, BACKFILLED_FIELDS, LOAD_TIME)
     added = (field.name for field in BACKFILLED_FIELDS)
@@ -43,7 +55,10 @@ def backfill_new_fields(spark: SparkSession, export: str) -> DataFrame:
 
 
 def refine_with_quarantine(spark: SparkSession, export: str) -> DataFrame:
-    """The verdict on every raw message, from silver and the quarantine as stored."""
+    """The verdict on every raw message, from silver and the quarantine as stored.
+
+    Silver gets only sound rows, and the others keep their payload for inspection.
+    """
     lake = WorkingCopy(spark, export, copy=[RAW])
     quarantine.refine_with_quarantine(lake, LOAD_TIME)
     accepted = lake.table(SILVER).read_or_empty().withColumn("verdict", F.lit(quarantine.OK))
@@ -58,13 +73,19 @@ def unwrapped_profiles(spark: SparkSession, export: str) -> DataFrame:
 
 
 def run_full_chain(spark: SparkSession, export: str) -> DataFrame:
-    """The mart after new raw data has gone through silver and the vault."""
+    """The mart after new raw data has gone through silver and the vault.
+
+    One application runs all three stages, and a failure stops the later ones.
+    """
     lake = WorkingCopy(spark, export, copy=[RAW, SILVER, HUB, SATELLITE])
     return chain.run_chain(lake, LOAD_TIME)
 
 
 def run_incremental_chain(spark: SparkSession, export: str) -> DataFrame:
-    """The mart after the stored silver hours are passed on, and then only the pending ones."""
+    """The mart after the stored silver hours are passed on, and then only the pending ones.
+
+    The result is that of the full chain, at a cost that follows the backlog and not the history.
+    """
     lake = WorkingCopy(spark, export, copy=[RAW, SILVER, HUB, SATELLITE])
     chain.pass_on_hours(lake, LOAD_TIME)
     chain.run_increment(lake, RERUN_TIME)
@@ -72,7 +93,10 @@ def run_incremental_chain(spark: SparkSession, export: str) -> DataFrame:
 
 
 def bootstrap_lake(spark: SparkSession, export: str) -> DataFrame:
-    """The sizes of silver, the vault and the mart when they are built from raw alone."""
+    """The sizes of silver, the vault and the mart when they are built from raw alone.
+
+    A new lake, or one that lost its derived tables, needs no job other than the usual one.
+    """
     lake = WorkingCopy(spark, export, copy=[RAW])
     chain.run_chain(lake, LOAD_TIME)
     return chain.table_sizes(lake)
@@ -87,18 +111,27 @@ def lake_uri_roundtrip(
 
 
 def dedup_across_hours(spark: SparkSession, export: str) -> DataFrame:
-    """The published copy of silver that has each message once."""
+    """The published copy of silver that has each message once.
+
+    Silver itself keeps a message that is delivered again in a later hour, which inflates counts.
+    """
     return copies.dedup_across_hours(WorkingCopy(spark, export, link=[SILVER]))
 
 
 def refile_by_event_hour(spark: SparkSession, export: str) -> DataFrame:
-    """The size of each hour in the copy of silver that is filed by time of sending."""
+    """The size of each hour in the copy of silver that is filed by time of sending.
+
+    The copy lets a question about when something happened read only those hours.
+    """
     refiled = copies.refile_by_event_hour(WorkingCopy(spark, export, link=[SILVER]))
     return copies.event_hour_sizes(refiled)
 
 
 def upsert_current_users(spark: SparkSession, export: str) -> DataFrame:
-    """The current row of every user after raw is merged, day by day, into those from silver."""
+    """The current row of every user after raw is merged, day by day, into those from silver.
+
+    The message that was sent last wins, so one that lands late cannot undo a newer change.
+    """
     lake = WorkingCopy(spark, export, link=[SILVER])
     current_users.reset_current_users(lake)
     merged = current_users.upsert_day_by_day(lake, exported(spark, export, RAW))

@@ -34,17 +34,26 @@ def pending_partitions(spark: SparkSession, export: str) -> DataFrame:
 
 
 def unfinished_partitions(spark: SparkSession, export: str) -> DataFrame:
-    """The hours that look refined in the listing but need rebuilding."""
+    """The hours that look refined in the listing but need rebuilding.
+
+    A catch-up that goes by the listing would skip them, as silver has some object for each.
+    """
     return inventory.unfinished_hours(exported(spark, export, LISTING))
 
 
 def folder_sizes(spark: SparkSession, export: str) -> DataFrame:
-    """Storage use and small files below every folder of the listing."""
+    """Storage use and small files below every folder of the listing.
+
+    It shows where the bytes are and where compaction would pay.
+    """
     return inventory.folder_sizes(exported(spark, export, LISTING))
 
 
 def expire_raw_hours(spark: SparkSession, export: str) -> DataFrame:
-    """What becomes of each raw hour when those past their retention are removed from the copy."""
+    """What becomes of each raw hour when those past their retention are removed from the copy.
+
+    An hour stays for as long as silver lacks any of its messages, since raw is their only copy.
+    """
     lake = WorkingCopy(spark, export, copy=[RAW], link=[SILVER])
     plan = housekeeping.expire_raw_hours(lake, RETENTION_CUTOFF, lake.workspace.remove)
     left = count_by(lake.read(RAW), HOUR, "n_rows_after")
@@ -52,7 +61,10 @@ def expire_raw_hours(spark: SparkSession, export: str) -> DataFrame:
 
 
 def erase_users(spark: SparkSession, export: str) -> DataFrame:
-    """The rows of each table before and after the users of one email domain are erased."""
+    """The rows of each table before and after the users of one email domain are erased.
+
+    A user is erased everywhere, also in the rows that have another address or none.
+    """
     lake = WorkingCopy(spark, export, copy=[RAW, SILVER, HUB, SATELLITE])
     counts = dict.fromkeys(("n_before", "n_removed", "n_after"), "bigint")
     erased = erasure.erase_email_domain(lake, ERASED_DOMAIN)

@@ -16,18 +16,27 @@ from tarn.users import HUB, MART, RAW, SATELLITE, SILVER
 
 
 def stream_refine(spark: SparkSession, export: str) -> DataFrame:
-    """Silver as built from the stream of raw files."""
+    """Silver as built from the stream of raw files.
+
+    Progress is kept by file and not by hour, so a file that lands late is not missed.
+    """
     return _replayed(spark, export, RAW, ingest.stream_to_silver).table(SILVER).read_or_empty()
 
 
 def stream_dedup_messages(spark: SparkSession, export: str) -> DataFrame:
-    """The first delivery of every raw message."""
+    """The first delivery of every raw message.
+
+    Consumers get each message once, even if a copy lands days later.
+    """
     lake = _replayed(spark, export, RAW, ingest.stream_first_deliveries)
     return lake.table(ingest.FIRST_DELIVERIES).read_or_empty()
 
 
 def stream_load_vault(spark: SparkSession, export: str) -> DataFrame:
-    """The rows that the stream of raw files adds to the vault."""
+    """The rows that the stream of raw files adds to the vault.
+
+    The vault then no longer has to wait for an hour of silver to be complete.
+    """
     lake = _replayed(spark, export, RAW, ingest.stream_to_vault, copy=[HUB, SATELLITE])
 
     def added(spec: TableSpec, *keys: str) -> DataFrame:
@@ -45,7 +54,10 @@ def stream_mart(spark: SparkSession, export: str) -> DataFrame:
 
 
 def stream_event_hour_counts(spark: SparkSession, export: str) -> DataFrame:
-    """The messages that landed in time, by hour of sending and country."""
+    """The messages that landed in time, by hour of sending and country.
+
+    The others are stored apart with a reason, so that a window's count settles after two hours.
+    """
     lake = _replayed(spark, export, RAW, counts.stream_event_hours)
     return lake.table(counts.EVENT_HOUR_COUNTS.table).read_or_empty()
 
@@ -57,7 +69,10 @@ def stream_user_state(spark: SparkSession, export: str) -> DataFrame:
 
 
 def stream_profile_changes(spark: SparkSession, export: str) -> DataFrame:
-    """The feed of new users and changed profiles, from the stream of silver files."""
+    """The feed of new users and changed profiles, from the stream of silver files.
+
+    Consumers can react to changes without reading the many messages that repeat a profile.
+    """
     lake = _replayed(spark, export, SILVER, users.stream_profile_changes)
     return lake.table(users.PROFILE_CHANGES).read_or_empty()
 

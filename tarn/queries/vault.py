@@ -22,21 +22,30 @@ from tarn.users import (
 
 
 def load_hub(spark: SparkSession, export: str) -> DataFrame:
-    """The hub after the unseen user keys of silver are added."""
+    """The hub after the unseen user keys of silver are added.
+
+    Stored rows never change, so each key keeps the time at which it was first loaded.
+    """
     lake = WorkingCopy(spark, export, copy=[HUB], link=[SILVER])
     vault.load_hub(lake, lake.read(SILVER), LOAD_TIME)
     return lake.read(HUB)
 
 
 def load_satellite(spark: SparkSession, export: str) -> DataFrame:
-    """The satellite after the unseen profile versions of silver are added."""
+    """The satellite after the unseen profile versions of silver are added.
+
+    A version is known by its hashdiff, and one that was stored at any time is not added again.
+    """
     lake = WorkingCopy(spark, export, copy=[SATELLITE], link=[SILVER])
     vault.load_satellite(lake, lake.read(SILVER), LOAD_TIME)
     return lake.read(SATELLITE)
 
 
 def load_vault(spark: SparkSession, export: str) -> DataFrame:
-    """What a vault load adds to each table, and what a second one adds after it."""
+    """What a vault load adds to each table, and what a second one adds after it.
+
+    The second adds nothing, which is what makes a load safe to repeat.
+    """
     lake = WorkingCopy(spark, export, copy=[SILVER, HUB, SATELLITE])
     loads = [
         (run_no, *load)
@@ -57,7 +66,10 @@ def load_vault_resume(spark: SparkSession, export: str) -> DataFrame:
 
 
 def replay_vault_by_day(spark: SparkSession, export: str) -> DataFrame:
-    """The load times in a vault that is rebuilt as if it had been loaded every midnight."""
+    """The load times in a vault that is rebuilt as if it had been loaded every midnight.
+
+    An ordinary first load would give every row the same time and lose the order of versions.
+    """
     lake = WorkingCopy(spark, export, link=[SILVER])
     vault.replay_vault(lake)
     versions = vault_views.versions_with_keys(lake.read(HUB), lake.read(SATELLITE))
@@ -76,27 +88,42 @@ def load_location_link(spark: SparkSession, export: str) -> DataFrame:
 
 
 def unmatched_vault_candidates(spark: SparkSession, export: str) -> DataFrame:
-    """The keys and versions of silver that match no stored vault row."""
+    """The keys and versions of silver that match no stored vault row.
+
+    This shows what a load would bring, and how many rows have no key, without writing anything.
+    """
     return vault.unmatched_candidates(exported(spark, export, SILVER), *_vault(spark, export))
 
 
 def vault_integrity_audit(spark: SparkSession, export: str) -> DataFrame:
-    """The null, repeated, orphaned and wrongly hashed rows of the vault."""
+    """The null, repeated, orphaned and wrongly hashed rows of the vault.
+
+    Parquet has no constraints, so this is the only check that overlapping runs did no harm.
+    """
     return vault_upkeep.audit_vault(*_vault(spark, export))
 
 
 def hashdiff_collisions(spark: SparkSession, export: str) -> DataFrame:
-    """The different profiles of one user that share a hashdiff."""
+    """The different profiles of one user that share a hashdiff.
+
+    The satellite keeps only one of each such group; many of them are a reason to rehash it.
+    """
     return vault_upkeep.hashdiff_collisions(exported(spark, export, SILVER))
 
 
 def key_variants(spark: SparkSession, export: str) -> DataFrame:
-    """The user keys that differ from another only in letter case or surrounding spaces."""
+    """The user keys that differ from another only in letter case or surrounding spaces.
+
+    Each spelling is a user of its own in the vault, which usually points to a faulty producer.
+    """
     return vault_upkeep.key_variants(exported(spark, export, SILVER), exported(spark, export, HUB))
 
 
 def split_satellite(spark: SparkSession, export: str) -> DataFrame:
-    """The rows of the two satellites into which the personal and other attributes are split."""
+    """The rows of the two satellites into which the personal and other attributes are split.
+
+    Access to personal data can then be granted apart from access to the rest.
+    """
     lake = WorkingCopy(spark, export, link=[SATELLITE])
     parts = [PERSONAL_SATELLITE, GENERAL_SATELLITE]
     vault_upkeep.split_satellite(lake, parts)
@@ -131,23 +158,35 @@ def repair_vault(spark: SparkSession, export: str) -> DataFrame:
 
 
 def current_profiles(spark: SparkSession, export: str) -> DataFrame:
-    """The published user dimension: each hub key with its newest profile."""
+    """The published user dimension: each hub key with its newest profile.
+
+    Analysts join to this instead of picking a version from the satellite themselves.
+    """
     return vault_views.publish_user_dimension(WorkingCopy(spark, export, link=[HUB, SATELLITE]))
 
 
 def point_in_time_table(spark: SparkSession, export: str) -> DataFrame:
-    """The published table of each user's newest version on every load day."""
+    """The published table of each user's newest version on every load day.
+
+    With it, the state of the vault on a past day is a plain join on equal keys.
+    """
     return vault_views.publish_point_in_time(WorkingCopy(spark, export, link=[HUB, SATELLITE]))
 
 
 def messages_as_of_vault(spark: SparkSession, export: str) -> DataFrame:
-    """Each silver message with what the vault knew of its user when it was sent."""
+    """Each silver message with what the vault knew of its user when it was sent.
+
+    Nothing that was loaded later is used, so past decisions can be judged by what was known.
+    """
     silver, satellite = exported(spark, export, SILVER), exported(spark, export, SATELLITE)
     return vault_views.messages_as_of_vault(silver, satellite)
 
 
 def vault_growth(spark: SparkSession, export: str) -> DataFrame:
-    """The users and versions that the vault gained on each load day."""
+    """The users and versions that the vault gained on each load day.
+
+    A sudden rise in versions without new users shows a source that has changed its format.
+    """
     return vault_views.vault_growth(*_vault(spark, export))
 
 

@@ -24,7 +24,7 @@ def tarn(lake, command, *more):
 def built(spark, tmp_path_factory):
     lake = Lake(spark, str(tmp_path_factory.mktemp("built")))
     land(lake, RAW, MESSAGES)
-    assert tarn(lake, "run") == tarn(lake, "sketch") == 0
+    assert tarn(lake, "run-full-chain") == tarn(lake, "sketch") == 0
     return lake
 
 
@@ -36,7 +36,7 @@ def test_the_stages_run_one_by_one(lake, capsys):
     assert bag(lake.read(HUB), "user_bk") == Counter(["u-1", "u-2"])
     assert bag(lake.read(MART)) == {("Norway", "female", 2): 1}
     capsys.readouterr()
-    assert tarn(lake, "names Norway --rows 1") == 0
+    assert tarn(lake, "name-frequency Norway --rows 1") == 0
     shown = capsys.readouterr().out
     assert "Ada" in shown and "Bo" not in shown
 
@@ -46,8 +46,8 @@ def test_the_stages_run_one_by_one(lake, capsys):
     [
         "refine-hour --year 2026 --month 9 --day 30",
         "refine-hour --year 2026 --month 9 --day 30 --hour nine",
-        "validate --hours yesterday",
-        "backfill --fields phone",
+        "refine-with-quarantine --hours yesterday",
+        "backfill-new-fields --fields phone",
         "report unknown",
     ],
 )
@@ -65,7 +65,7 @@ def test_a_damaged_hour_shows_in_the_exit_status(lake):
 
 
 def test_expired_hours_are_printed_and_not_deleted(built, capsys):
-    assert tarn(built, "expired-raw 2026-09-30T10:00") == 0
+    assert tarn(built, "expire-raw-hours 2026-09-30T10:00") == 0
     assert capsys.readouterr().out.splitlines() == [str(folder(built, RAW, NINE))]
     assert built.read(RAW).count() == 2
 
@@ -80,13 +80,15 @@ def test_every_report_can_be_saved_and_changes_nothing(spark, built, tmp_path):
 
 def test_every_other_command_writes_to_the_lake(spark, built, tmp_path):
     sequences = [[f"publish {name}"] for name in PUBLICATIONS] + [
-        ["publish history", "merge-history --hours 2026-09-30T09"],
-        ["publish current-users", "merge-current-users"],
-        ["refresh-late-hours", "run-increment", "compact-vault"],
-        ["backfill --fields phone=phone", "validate", "compact-raw 2026-10-01"],
-        ["load-locations", "split-satellite", "repair-vault", "replay-vault"],
-        ["erase example.com", f"copy-silver {built.root}"],
-        ["stream silver --max-files 5"],
+        ["publish profile-history", "merge-profile-history --hours 2026-09-30T09"],
+        ["publish current-users", "upsert-current-users"],
+        ["refresh-late-hours", "run-incremental-chain", "compact-vault"],
+        ["backfill-new-fields --fields phone=phone", "refine-with-quarantine"],
+        ["load-hub", "load-satellite", "compact-raw-hours 2026-10-01"],
+        ["mart-incremental-merge", "mart-incremental-merge 2026-09-30T09"],
+        ["load-location-link", "split-satellite", "repair-vault", "replay-vault-by-day"],
+        ["erase-users example.com", f"copy-silver {built.root}"],
+        ["stream refine --max-files 5"],
     ]
 
     def run(number):
