@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
+from datetime import datetime
 from typing import NamedTuple
 
 HOUR = ("year", "month", "day", "hour")
@@ -34,6 +35,11 @@ class Hour(NamedTuple):
                 raise ValueError(f"{name} must be a whole number, not {value!r}")
         return cls(*map(int, values))
 
+    @classmethod
+    def of(cls, instant: datetime) -> Hour:
+        """The hour that holds an instant, in UTC."""
+        return cls(*instant.utctimetuple()[:4])
+
     @classmethod
     def parse(cls, text: str) -> Hour:
         """Read an hour as it is printed: 2026-09-30T09."""

@@ -1,7 +1,8 @@
 """Erasing users from raw, silver and the vault.
 
 Other tables that hold personal data, such as the quarantine, the history or the user dimension,
-are not touched and have to be rebuilt afterwards.
+are not touched and have to be rebuilt afterwards. Pause the writer of raw for the run: a file that
+lands in an hour while it is rewritten would be lost.
 """
 
 import logging
@@ -15,11 +16,12 @@ from pyspark.sql import functions as F
 
 from tarn.functions.hashing import hash_key
 from tarn.functions.text import folded
-from tarn.model import TableSpec
+from tarn.model import Hour, TableSpec
 from tarn.operators.counting import count_by, total
 from tarn.plans.refine import with_document
 from tarn.plans.vault import insert_unseen
 from tarn.session import checkpoint, side_by_side
+from tarn.sources.hours import write_batches
 from tarn.sources.lake import Lake
 from tarn.sources.rewrite import Rewrite, recovered
 from tarn.users import HUB, RAW, SATELLITE, SILVER, USER_FEED
@@ -103,21 +105,26 @@ def _judged(marked: DataFrame, owners: DataFrame) -> DataFrame:
 
 
 def _erase(lake: Lake, target: _Target, tally: DataFrame, owners: DataFrame) -> Erasure:
-    """Rewrite the partitions of one table that lose rows, and no others."""
+    """Rewrite one table if it loses rows; of one that has hours, only the hours that do."""
     spec, table = target.spec, lake.table(target.spec)
     counts = total("n").alias("n_before"), total("n", F.col("_erased")).alias("n_erased")
     sizes = _judged(tally, owners).groupBy(*spec.partition_by).agg(*counts).collect()
-    shrinking = {size[: len(spec.partition_by)]: size for size in sizes if size.n_erased}
-
-    if shrinking:
-        stored = table.read_every_column(shrinking if spec.partition_by else ())
-        kept = _judged(target.marked(stored), owners).where("NOT _erased").drop("_erased")
-        rewrite = Rewrite(lake, spec, kept)
-        if spec.partition_by:
-            emptied = [each for each, size in shrinking.items() if size.n_erased == size.n_before]
-            rewrite.replace_partitions(emptied)
-        else:
-            rewrite.replace_table()
+    shrinking = [size for size in sizes if size.n_erased]
+
+    def without_erased(stored: DataFrame) -> Rewrite:
+        kept = _judged(target.marked(stored), owners).where("NOT _erased")
+        return Rewrite(lake, spec, kept.drop("_erased"))
+
+    if spec.partition_by:
+        n_kept = {Hour(*hour): n_before - n_erased for *hour, n_before, n_erased in shrinking}
+
+        def rewrite(hours: list[Hour]) -> None:
+            emptied = [hour for hour in hours if n_kept[hour] == 0]
+            without_erased(table.read_every_column(hours)).replace_partitions(emptied)
+
+        side_by_side(lake.spark, rewrite, write_batches(table, sorted(n_kept)))
+    elif shrinking:
+        without_erased(table.read_every_column()).replace_table()
 
     n_before = sum(size.n_before for size in sizes)
     n_erased = sum(size.n_erased for size in sizes)

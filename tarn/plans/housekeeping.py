@@ -3,13 +3,13 @@
 import logging
 from collections.abc import Callable, Mapping
 from datetime import datetime
-from itertools import accumulate
+from itertools import accumulate, chain
 from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarn.functions.clock import hour_start, instant, landing_hour_number
+from tarn.functions.clock import hour_start, instant, landing_hour_number, run_time
 from tarn.model import HOUR, HOUR_TYPES, LANDED_MESSAGE, Hour, TableSpec
 from tarn.operators.counting import total
 from tarn.operators.partitions import hours_in, partition_of
@@ -27,9 +27,9 @@ log = logging.getLogger(__name__)
 TARGET_FILE_BYTES = 128 * 1024 * 1024
 
 
-def hour_storage(lake: Lake, spec: TableSpec = RAW) -> DataFrame:
-    """The number and total size of the data files of each hour."""
-    files = partition_of(list_files(lake, spec.folder))
+def hour_storage(lake: Lake, *prefixes: str) -> DataFrame:
+    """The number and total size of the data files of each hour below some folders."""
+    files = partition_of(list_files(lake, *prefixes))
     sizes = F.count("*").alias("n_files"), F.sum("size_bytes").alias("n_bytes")
     return files.groupBy(*HOUR).agg(*sizes)
 
@@ -58,19 +58,22 @@ def compact_hours(
     `before` which the hours are closed.
     """
     table = recovered(lake, spec)
-    sized = hour_storage(lake, spec).withColumn("wanted", F.ceil(F.col("n_bytes") / target_bytes))
+    hours = stored_hours(table)
     if before is not None:
-        sized = sized.where(hour_start(landing_hour_number() + 1) <= instant(before))
-    scattered = sized.where("n_files > wanted").select(*HOUR, "wanted").collect()
-    wanted = {Hour(*hour): n_files for *hour, n_files in sorted(scattered)}
-
-    def compact(hours: list[Hour]) -> None:
-        arrange = _one_task_per_file({hour: wanted[hour] for hour in hours})
-        Rewrite(lake, spec, table.read_every_column(hours)).replace_partitions(arrange=arrange)
-        log.info("compacted %d hour(s) from %s to %s", len(hours), hours[0], hours[-1])
-
-    side_by_side(lake.spark, compact, write_batches(table, list(wanted)))
-    return list(wanted)
+        hours = [hour for hour in hours if hour < Hour.of(run_time(before))]
+
+    def compact(batch: list[Hour]) -> list[Hour]:
+        folders = (f"{spec.folder}/{spec.partition_folder(hour)}" for hour in batch)
+        n_wanted = F.ceil(F.col("n_bytes") / target_bytes)
+        scattered = hour_storage(lake, *folders).where(F.col("n_files") > n_wanted)
+        wanted = {Hour(*hour): n for *hour, n in scattered.select(*HOUR, n_wanted).collect()}
+        if wanted:
+            rewrite = Rewrite(lake, spec, table.read_every_column(wanted))
+            rewrite.replace_partitions(arrange=_one_task_per_file(wanted))
+        log.info("compacted %d hour(s) from %s to %s", len(wanted), batch[0], batch[-1])
+        return sorted(wanted)
+
+    return list(chain(*side_by_side(lake.spark, compact, write_batches(table, hours))))
 
 
 def _one_task_per_file(n_files: Mapping[Hour, int]) -> Arrangement:

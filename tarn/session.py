@@ -2,7 +2,7 @@
 
 import tempfile
 from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import FIRST_EXCEPTION, ThreadPoolExecutor, wait
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -78,9 +78,10 @@ def side_by_side(
     try:
         # Each thread needs its own copy of the caller's job properties.
         runs = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
-        return [run.result() for run in runs]
+        wait(runs, return_when=FIRST_EXCEPTION)
     finally:
         pool.shutdown(cancel_futures=True)
+    return [run.result() for run in runs]
 
 
 def together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:

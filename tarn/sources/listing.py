@@ -19,16 +19,17 @@ LISTING = TableSpec.at(
 )
 
 
-def list_files(lake: Lake, prefix: str) -> DataFrame:
-    """The data files at any depth below a folder, with paths relative to the lake root.
+def list_files(lake: Lake, *prefixes: str) -> DataFrame:
+    """The data files at any depth below some folders, with paths relative to the lake root.
 
     No file is opened. Empty and hidden files, which is what a failed write leaves behind, are not
     listed, and a folder that does not exist gives no rows.
     """
-    folder = Location(lake.spark, f"{lake.root}/{prefix}")
-    if not folder.exists():
+    root = Location(lake.spark, lake.root)
+    folders = [folder.uri for prefix in prefixes if (folder := root / prefix).exists()]
+    if not folders:
         return no_rows(lake.spark, LISTING.columns)
-    files = lake.spark.read.format("binaryFile").load(folder.uri, recursiveFileLookup=True)
+    files = lake.spark.read.format("binaryFile").load(folders, recursiveFileLookup=True)
     return files.select(
         _below_root(lake, "_metadata.file_path").alias("path"),
         F.col("length").alias("size_bytes"),

@@ -20,9 +20,9 @@ FIRST_DELIVERIES = TableSpec.at("deliveries/first", RAW.columns, HOUR)
 OFFSET_RANGES = TableSpec.at(
     "deliveries/offset_ranges",
     {
-        "batch_id": "bigint",
         **HOUR_TYPES,
         "kafka_partition": "int",
+        "in_last_batch": "boolean",
         "lowest": "bigint",
         "highest": "bigint",
     },
@@ -60,28 +60,33 @@ def stream_first_deliveries(lake: Lake, pace: Pace = AVAILABLE_NOW) -> Streaming
     """
     output = lake.table(FIRST_DELIVERIES)
 
-    def pass_on(batch: DataFrame, batch_id: int) -> None:
-        stored = output.read_partitions(_index_offsets(lake, batch, batch_id))
+    def pass_on(batch: DataFrame, _: int) -> None:
+        stored = output.read_partitions(_index_offsets(lake, batch))
         output.append(new_rows(dedup(batch, MESSAGE, order_by=HOUR), stored, MESSAGE))
 
     landed = lake.table(RAW).read_stream(pace.max_files)
     return start(lake, "first_deliveries", landed, pass_on, pace)
 
 
-def _index_offsets(lake: Lake, batch: DataFrame, batch_id: int) -> list[Hour]:
+def _index_offsets(lake: Lake, batch: DataFrame) -> list[Hour]:
     """Add a batch to the index, and return the hours whose offsets overlap with the batch's.
 
     The index is written before the messages. After a failure it may name an hour too many, which
     is harmless, but never one too few.
     """
-    index = lake.table(OFFSET_RANGES)
-    bounds = F.min("kafka_offset").alias("lowest"), F.max("kafka_offset").alias("highest")
-    ranges = batch.groupBy(*HOUR, "kafka_partition").agg(*bounds)
-    index.append(ranges.withColumn("batch_id", F.lit(batch_id)))
+    index = lake.versioned(OFFSET_RANGES)
+    offsets = batch.select(*HOUR, "kafka_partition", F.lit(True), "kafka_offset", "kafka_offset")
+    index.publish(
+        index.read()
+        .withColumn("in_last_batch", F.lit(False))
+        .union(offsets)
+        .groupBy(*HOUR, "kafka_partition", "in_last_batch")
+        .agg(F.min("lowest").alias("lowest"), F.max("highest").alias("highest"))
+    )
 
     indexed = index.read()
     incoming = (
-        indexed.where(F.col("batch_id") == batch_id)
+        indexed.where("in_last_batch")
         .groupBy("kafka_partition")
         .agg(F.min("lowest").alias("first"), F.max("highest").alias("last"))
     )

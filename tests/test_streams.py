@@ -115,7 +115,7 @@ def test_changes_that_were_emitted_just_before_a_stop_are_not_emitted_again(lake
 
 def test_first_deliveries_are_sought_only_in_hours_with_the_same_offsets(lake):
     land(lake, RAW, [raw_row(1, landed=EIGHT), raw_row(50), raw_row(60)])
-    with stopped_at(Table, "append", call=2):
+    with stopped_at(Table, "append"):
         ingest.stream_first_deliveries(lake).awaitTermination()
     ingest.stream_first_deliveries(lake).awaitTermination()
 
