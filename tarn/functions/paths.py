@@ -9,11 +9,16 @@ from tarn.model import HOUR, TableSpec
 HOUR_FOLDERS = "year=([0-9]+)/month=([0-9]+)/day=([0-9]+)/hour=([0-9]+)/"
 
 
-def hour_of_path(path: Column | str) -> dict[str, Column]:
-    """The four numbers of the leftmost hour in a path; null if absent or too large for an int."""
+def hour_folders(path: Column | str) -> Column:
+    """The leftmost `HOUR_FOLDERS` in a path; null if it has none."""
+    return F.regexp_substr(path, F.lit(HOUR_FOLDERS))
+
+
+def hour_of_folders(folders: Column | str) -> dict[str, Column]:
+    """The four numbers in `hour_folders`; null where one is too large for an int."""
     return {
-        name: F.regexp_extract(path, HOUR_FOLDERS, group).try_cast("int")
-        for group, name in enumerate(HOUR, start=1)
+        name: F.substring_index(F.substring_index(folders, "/", depth), "=", -1).try_cast("int")
+        for depth, name in enumerate(HOUR, start=1)
     }
 
 
@@ -32,4 +37,5 @@ def folder_of(path: Column) -> Column:
 
 def is_data_file(path: Column, size_bytes: Column) -> Column:
     """Whether an object holds data: it is not empty and no part of its path is hidden."""
-    return (size_bytes > 0) & ~path.rlike(r"(\A|/)[_.]")
+    rooted = F.concat(F.lit("/"), path)
+    return (size_bytes > 0) & ~rooted.contains("/_") & ~rooted.contains("/.")

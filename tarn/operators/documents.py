@@ -3,10 +3,11 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarn.functions.payload import is_json_object, json_type, payload_schema
+from tarn.operators.shaping import with_costly_column
 from tarn.session import checkpoint
 
 _DOUBTFUL = "_doubtful_text"
@@ -21,20 +22,11 @@ def parse_json(rows: DataFrame, text: str, paths: Iterable[str], into: str) -> D
     """
     schema = payload_schema(paths).add(_DOUBTFUL, "string")
     options = {"columnNameOfCorruptRecord": _DOUBTFUL, "allowNonNumericNumbers": "false"}
-    attempts = rows.withColumn(into, computed_once(F.from_json(text, schema, options)))
+    attempts = with_costly_column(rows, into, F.from_json(text, schema, options))
     sound = F.isnull(f"{into}.{_DOUBTFUL}") | is_json_object(text)
     return attempts.withColumn(into, F.when(sound, F.col(into).dropFields(_DOUBTFUL)))
 
 
-def computed_once(value: Column) -> Column:
-    """`value`, as a generator of one row.
-
-    Spark pushes a later filter through a plain projection, and so would parse every text twice.
-    It does not push one through a generator.
-    """
-    return F.explode(F.array(value))
-
-
 def json_members(objects: DataFrame, column: str) -> DataFrame:
     """Replace a variant column of objects by `field_path` and `json_type`, a row per member.
 

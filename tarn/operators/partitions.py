@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tarn.functions.paths import hour_of_path
+from tarn.functions.paths import hour_folders, hour_of_folders
 from tarn.model import HOUR, Hour
+from tarn.operators.shaping import with_costly_column
 
 
 def partition_of(files: DataFrame) -> DataFrame:
     """The files whose `path` names an hour, with that hour, even one that no calendar has."""
-    return files.withColumns(hour_of_path("path")).dropna(subset=list(HOUR))
+    found = with_costly_column(files, "_folders", hour_folders("path"))
+    return found.withColumns(hour_of_folders("_folders")).drop("_folders").dropna(subset=HOUR)
 
 
 def pending(source: DataFrame, target: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.functions.clock import instant
-from tarn.functions.paths import hour_of_path
+from tarn.functions.paths import hour_folders, hour_of_folders
 from tarn.model import Hour
 
 
@@ -34,11 +34,20 @@ def where_equals(rows: DataFrame, column: str, value: object) -> DataFrame:
     return rows.where(F.col(column) == F.lit(value))
 
 
+def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like `withColumn`, but computing `value` once per row whatever is done with it later.
+
+    Spark pushes a filter through a projection by copying the expression into it. It does not push
+    one through a generator, so the value comes from a generator of one row.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
+
+
 def with_partition(rows: DataFrame, hour: Hour | Column) -> DataFrame:
     """Label rows with one landing hour, or each with the hour in a column of file paths."""
     if isinstance(hour, Hour):
         return rows.withColumns({name: F.lit(value) for name, value in hour._asdict().items()})
-    return rows.withColumns(hour_of_path(hour))
+    return rows.withColumns(hour_of_folders(hour_folders(hour)))
 
 
 def with_audit(

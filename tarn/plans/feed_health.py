@@ -8,8 +8,9 @@ from tarn.functions.payload import is_json_object
 from tarn.model import HOUR, LANDED_MESSAGE, MESSAGE, Feed
 from tarn.operators.counting import count_by, percentiles_of_counts, total
 from tarn.operators.dedup import dedup
-from tarn.operators.documents import computed_once, json_members
+from tarn.operators.documents import json_members
 from tarn.operators.gaps import missing_ranges
+from tarn.operators.shaping import with_costly_column
 from tarn.plans.refine import parse_messages
 from tarn.users import USER_FEED
 
@@ -133,7 +134,7 @@ def schema_drift(raw: DataFrame, feed: Feed = USER_FEED) -> DataFrame:
     Payloads with the same names and types have the same members. They are counted by that shape
     first, and only one payload of each shape is taken apart.
     """
-    parsed = raw.withColumn("document", computed_once(F.try_parse_json("payload")))
+    parsed = with_costly_column(raw, "document", F.try_parse_json("payload"))
     shapes = parsed.groupBy(F.sha2(F.schema_of_variant("document"), 256).alias("shape")).agg(
         F.first("payload").alias("example"),
         F.count("*").alias("n_rows"),

@@ -13,9 +13,8 @@ from tarn.functions.clock import run_time
 from tarn.functions.text import is_filled
 from tarn.model import HOUR, HOUR_TYPES, KAFKA_TYPES, LANDED_MESSAGE, Hour, TableSpec
 from tarn.operators.dedup import dedup
-from tarn.operators.documents import computed_once
 from tarn.operators.partitions import hours_in
-from tarn.operators.shaping import with_audit
+from tarn.operators.shaping import with_audit, with_costly_column
 from tarn.plans.refine import parse_messages, with_document, with_fields
 from tarn.session import side_by_side
 from tarn.sources.hours import stored_hours, write_batches
@@ -100,7 +99,7 @@ def unwrapped_profiles(messages: DataFrame) -> DataFrame:
     Some producers forward a whole API response, or a bare array, instead of one profile. There is
     one row for each item that names a user, numbered within its message by `item_no` from 0.
     """
-    parsed = messages.withColumn("_sent", computed_once(F.try_parse_json("payload")))
+    parsed = with_costly_column(messages, "_sent", F.try_parse_json("payload"))
     arrays = (F.try_variant_get("_sent", path, "array<variant>") for path in ENVELOPES)
     items = parsed.select("*", F.posexplode(F.coalesce(*arrays)).alias("item_no", "_item"))
     profiles = parse_messages(items.withColumn("payload", F.to_json("_item")))

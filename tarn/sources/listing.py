@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from tarn.functions.paths import is_data_file
 from tarn.model import TableSpec
 from tarn.operators.counting import count_by
-from tarn.operators.shaping import no_rows
+from tarn.operators.shaping import no_rows, with_costly_column
 from tarn.sources.filesystem import Location
 from tarn.sources.lake import Lake
 from tarn.sources.table import STRICT_READS
@@ -50,7 +50,7 @@ def rows_per_file(lake: Lake, prefix: str) -> DataFrame:
         return no_rows(lake.spark, {"path": "string", "n_rows": "bigint"})
     reader = lake.spark.read.schema(StructType()).options(recursiveFileLookup=True, **STRICT_READS)
     counts = count_by(reader.parquet(folder.uri), ["_metadata.file_path"], "n_rows")
-    return counts.select(_below_root(lake, "file_path").alias("path"), "n_rows")
+    return with_costly_column(counts, "path", _below_root(lake, "file_path")).drop("file_path")
 
 
 def _below_root(lake: Lake, file_uri: str) -> Column:

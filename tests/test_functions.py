@@ -103,8 +103,11 @@ def test_the_hour_of_a_path_is_its_leftmost_and_needs_a_closing_slash(spark):
         "year=2147483648/month=1/day=1/hour=1/": [None, 1, 1, 1],
         "raw/year=2026/month=04/day=01/hour=09": [None] * 4,
     }
-    parts = applied(spark, lambda path: F.array(*paths.hour_of_path(path).values()), list(expected))
-    assert parts == expected
+
+    def numbers(path):
+        return F.array(*paths.hour_of_folders(paths.hour_folders(path)).values())
+
+    assert applied(spark, numbers, list(expected)) == expected
 
 
 def test_folder_of_ends_at_the_last_slash(spark):
