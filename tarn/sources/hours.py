@@ -13,7 +13,7 @@ from typing import TypeVar
 from tarn.functions.paths import HOUR_FOLDERS
 from tarn.model import Hour
 from tarn.sources.filesystem import Location
-from tarn.sources.table import STAGING_PREFIX, Table
+from tarn.sources.table import STAGING_PREFIX, Partition, Table
 
 Answer = TypeVar("Answer")
 
@@ -22,6 +22,7 @@ MAX_WRITE_HOURS = 168
 MAX_WRITE_BYTES = 32 * 1024**3
 
 _HOUR_GLOB = "year=*/month=*/day=*/hour=*"
+_RESTORED = "_RESTORED"
 _MAX_INT = 2**31 - 1
 _REQUESTS_AT_ONCE = 16
 
@@ -42,6 +43,14 @@ def hour_stamps(table: Table) -> dict[Hour, str]:
     return {hour: f"{name}:{size}" for (hour, name), size in zip(names.items(), sizes)}
 
 
+def mark_restored(table: Table, hours: Sequence[Partition]) -> None:
+    """Let some hours count as complete again, whatever a stopped write still has staged."""
+    for hour in table.existing(hours):
+        folder = table.location / table.spec.partition_folder(hour)
+        if not (folder / _RESTORED).exists():
+            folder.mark(_RESTORED)
+
+
 def write_batches(
     table: Table, hours: Sequence[Hour], max_bytes: int = MAX_WRITE_BYTES
 ) -> list[list[Hour]]:
@@ -102,6 +111,6 @@ def _unfinished_writes(root: Location) -> dict[str, list[str]]:
     writes = defaultdict(list)
     for path in root.glob(f"{STAGING_PREFIX}*/{_HOUR_GLOB}"):
         staging, _, folder = path.partition("/")
-        if (root / path).any_data_file():
+        if (root / path).any_data_file() and not (root / folder / _RESTORED).exists():
             writes[folder].append(staging.removeprefix(STAGING_PREFIX))
     return writes

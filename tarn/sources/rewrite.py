@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from tarn.model import TableSpec
 from tarn.sources.filesystem import Location
+from tarn.sources.hours import mark_restored
 from tarn.sources.lake import Lake
 from tarn.sources.table import STRICT_READS, Partition, Table
 from tarn.sources.workspace import Workspace
@@ -82,11 +83,15 @@ def recovered(lake: Lake, spec: TableSpec) -> Table:
 
 
 def _put_back(table: Table, saved: DataFrame) -> int:
-    if table.spec.partition_by:
-        present = table.read_partitions(table.partitions_of(saved))
-    else:
-        present = table.read_or_empty()
-    return table.append(saved.exceptAll(present.select(*saved.columns)))
+    def append_missing(present: DataFrame) -> int:
+        return table.append(saved.exceptAll(present.select(*saved.columns)))
+
+    if not table.spec.partition_by:
+        return append_missing(table.read_or_empty())
+    hours = table.partitions_of(saved)
+    n_rows = append_missing(table.read_partitions(hours))
+    mark_restored(table, hours)
+    return n_rows
 
 
 def _rewrites_of(lake: Lake, spec: TableSpec) -> Location:

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tarn.plans import erasure, housekeeping
+from tarn.sources.hours import stored_hours
 from tarn.sources.rewrite import Rewrite
 from tarn.sources.table import Table
 from tarn.users import HUB, RAW, SATELLITE, SILVER
@@ -88,6 +89,22 @@ def test_a_compaction_that_was_stopped_loses_and_doubles_nothing(scattered, mome
     assert [len(data_files(lake, RAW, hour)) for hour in (NINE, TEN)] == [1, 1]
 
 
+def test_an_hour_that_a_stopped_compaction_half_moved_counts_as_stored_once_restored(lake):
+    land(lake, RAW, [raw_row(1)])
+    land(lake, RAW, [raw_row(2)])
+    with stopped_at(Table, "overwrite_partitions"):
+        housekeeping.compact_hours(lake)
+    # As in an object store, where a move copies every file and then deletes the originals.
+    staged = folder(lake, RAW) / ".spark-staging-w1" / RAW.partition_folder(NINE)
+    for number, path in enumerate(data_files(lake, RAW, NINE)):
+        path.rename(path.with_name(f"part-{number}-w1.parquet"))
+    shutil.copytree(folder(lake, RAW, NINE), staged)
+    assert stored_hours(lake.table(RAW)) == []
+
+    assert housekeeping.compact_hours(lake) == [NINE]
+    assert bag(lake.read(RAW), "kafka_offset") == Counter([1, 2])
+
+
 def test_the_vault_is_compacted_into_sorted_ranges_of_keys(lake):
     for run in range(6):
         land(lake, HUB, [hub_row(f"{run} {number}") for number in range(100)])
