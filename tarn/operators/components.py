@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarn.operators.joins import lookup
-from tarn.session import checkpoint
+from tarn.workspace import checkpoint
 
 
 def star_edges(rows: DataFrame, node: str, token: str) -> DataFrame:

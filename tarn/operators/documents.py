@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tarn.functions.payload import is_json_object, json_type, payload_schema
 from tarn.operators.shaping import with_costly_column
-from tarn.session import checkpoint
+from tarn.workspace import checkpoint
 
 _DOUBTFUL = "_doubtful_text"
 

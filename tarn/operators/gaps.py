@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarn.operators.timeline import Timeline, previous
-from tarn.session import checkpoint
+from tarn.workspace import checkpoint
 
 _WORD_BITS = 64
 _FULL_WORD = -1

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tarn.operators.components import star_edges
 from tarn.operators.counting import count_by
 from tarn.operators.joins import lookup
-from tarn.session import checkpoint
+from tarn.workspace import checkpoint
 
 _MAX_FIELDS = 8
 _EM_STEPS = 100

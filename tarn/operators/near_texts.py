@@ -14,10 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarn.operators.joins import lookup
-from tarn.session import checkpoint
+from tarn.operators.shaping import with_costly_column
+from tarn.workspace import checkpoint
 
 MAX_BUCKET_PAIRS = 10_000
 
+_SHORT_TEXT = 100
+
 
 def near_texts(
     rows: DataFrame,
@@ -38,15 +41,13 @@ def near_texts(
         entries = _by_piece(entries, max_distance)
         buckets = checkpoint(_shared_buckets(entries, max_distance, max_bucket_pairs))
         entries = checkpoint(lookup(entries, buckets, ["bucket"]))
-        candidates.append(_pairs(entries.where(~F.col("crowded"))))
+        candidates.append(_pairs(entries.where(~F.col("crowded")), max_distance))
         if buckets.where("crowded").isEmpty():
             break
-        entries = entries.where("crowded")
+        entries = _without_common_ends(entries.where("crowded"))
 
-    distance = F.levenshtein("text_a", "text_b", max_distance)
-    measured = reduce(DataFrame.union, candidates).withColumn("distance", distance)
-    matches = measured.where(F.col("distance") > 0).distinct()
-    return matches.select("block.*", "text_a", "text_b", "distance")
+    measured = _with_distance(reduce(DataFrame.union, candidates).distinct(), max_distance)
+    return measured.where("distance > 0").select("block.*", "text_a", "text_b", "distance")
 
 
 def _by_length(texts: DataFrame, max_distance: int) -> DataFrame:
@@ -106,16 +107,63 @@ def _shared_buckets(entries: DataFrame, max_distance: int, max_bucket_pairs: int
     return shared.select("bucket", crowded.alias("crowded"))
 
 
-def _pairs(entries: DataFrame) -> DataFrame:
-    longer = entries.where(~F.col("is_probe")).select("bucket", "block", "text")
-    probes = entries.where("is_probe").select("bucket", "block", F.col("text").alias("probe"))
-    return longer.join(probes, ["bucket", "block"]).select(
+def _without_common_ends(entries: DataFrame) -> DataFrame:
+    """Drop what all remaining texts of a bucket begin or end with, which changes no distance.
+
+    Otherwise every piece of a long common part would make a bucket as crowded as this one.
+    """
+    backwards = F.reverse("rest")
+    ends = entries.groupBy("bucket").agg(
+        _common_start(F.min("rest"), F.max("rest")).alias("head"),
+        _common_start(F.min(backwards), F.max(backwards)).alias("tail"),
+        F.min(F.length("rest")).alias("shortest"),
+    )
+    return lookup(entries, ends, ["bucket"]).withColumn("rest", _middle("rest"))
+
+
+def _pairs(entries: DataFrame, max_distance: int) -> DataFrame:
+    """The pairs of different texts in one bucket whose remaining texts are near enough."""
+    longer = entries.where(~F.col("is_probe")).select("bucket", "block", "text", "rest")
+    probes = entries.where("is_probe").select(
+        "bucket", "block", F.col("text").alias("probe"), F.col("rest").alias("probe_rest")
+    )
+    is_near = F.levenshtein("rest", "probe_rest", max_distance) >= 0
+    pairs = longer.join(probes, ["bucket", "block"]).where("text <> probe").where(is_near)
+    return pairs.select(
         "block",
         F.least("text", "probe").alias("text_a"),
         F.greatest("text", "probe").alias("text_b"),
     )
 
 
+def _with_distance(pairs: DataFrame, max_distance: int) -> DataFrame:
+    """Add the `distance` of each pair, or -1 if it is greater than `max_distance`.
+
+    Spark's function takes quadratic time, so long texts lose their common ends first.
+    """
+    a, b = F.col("text_a"), F.col("text_b")
+    is_long = F.length(a) > _SHORT_TEXT
+    ends = {
+        "head": F.when(is_long, _common_start(a, b)).otherwise(0),
+        "tail": F.when(is_long, _common_start(F.reverse(a), F.reverse(b))).otherwise(0),
+        "shortest": F.least(F.length(a), F.length(b)),
+    }
+    distance = F.levenshtein(_middle("text_a"), _middle("text_b"), max_distance)
+    return with_costly_column(pairs.withColumns(ends), "distance", distance)
+
+
+def _common_start(one: Column, other: Column) -> Column:
+    """The number of letters with which both texts begin."""
+    agreeing = F.zip_with(F.split(one, ""), F.split(other, ""), lambda x, y: x.eqNullSafe(y))
+    return (F.array_position(F.array_append(agreeing, False), False) - 1).cast("int")
+
+
+def _middle(text: str) -> Column:
+    """A text without its `head` and `tail` letters, which may overlap in the `shortest` text."""
+    n_dropped = F.least(F.col("head") + F.col("tail"), F.col("shortest"))
+    return F.substr(text, F.col("head") + 1, F.length(text) - n_dropped)
+
+
 def _constants(names: Sequence[str], rows: Sequence[Sequence[int]]) -> Column:
     structs = (", ".join(f"{value} AS {name}" for name, value in zip(names, row)) for row in rows)
     return F.expr(f"array({', '.join(f'struct({fields})' for fields in structs)})")

@@ -20,11 +20,12 @@ from tarn.model import Hour, TableSpec
 from tarn.operators.counting import count_by, total
 from tarn.plans.refine import with_document
 from tarn.plans.vault import insert_unseen
-from tarn.session import checkpoint, side_by_side
+from tarn.session import side_by_side
 from tarn.sources.hours import write_batches
 from tarn.sources.lake import Lake
 from tarn.sources.rewrite import Rewrite, recovered
 from tarn.users import HUB, RAW, SATELLITE, SILVER, USER_FEED
+from tarn.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 

@@ -17,10 +17,9 @@ from tarn.operators.shaping import no_rows, small_table
 from tarn.operators.timeline import Timeline, next_row, previous, rows_after, rows_before
 from tarn.plans.refine import parse_messages
 from tarn.plans.vault import located, with_link_keys
-from tarn.session import checkpoint
 from tarn.sources.lake import Lake
-from tarn.sources.workspace import scratch_copy
 from tarn.users import ATTRIBUTES, LOCATION_LINK, PROFILE_TYPES, SILVER
+from tarn.workspace import checkpoint, scratch_copy
 
 _VALIDITY = {"valid_from": "timestamp", "valid_to": "timestamp", "is_current": "boolean"}
 

@@ -15,12 +15,13 @@ from tarn.operators.counting import total
 from tarn.operators.partitions import hours_in, partition_of
 from tarn.operators.shaping import small_table
 from tarn.plans.feed_health import reconcile
-from tarn.session import checkpoint, side_by_side
+from tarn.session import side_by_side
 from tarn.sources.hours import stored_hours, write_batches
 from tarn.sources.lake import Lake
 from tarn.sources.listing import list_files
 from tarn.sources.rewrite import Arrangement, Rewrite, recovered
 from tarn.users import HUB, RAW, SATELLITE, SILVER
+from tarn.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 

@@ -10,9 +10,9 @@ from tarn.operators.components import connected_components, star_edges
 from tarn.operators.joins import lookup, tiled_join
 from tarn.operators.near_texts import near_texts
 from tarn.plans.current_users import latest_rows
-from tarn.session import checkpoint
 from tarn.sources.lake import Lake
 from tarn.users import ATTRIBUTES, SILVER
+from tarn.workspace import checkpoint
 
 SAME_AS = TableSpec.at(
     "dv/same_as_user", {"uuid": "string", "master_uuid": "string", "cluster_size": "bigint"}

@@ -16,7 +16,7 @@ from tarn.functions.text import is_filled, plain_text
 from tarn.operators import voting
 from tarn.operators.counting import count_by, ranked
 from tarn.plans.current_users import latest_rows
-from tarn.session import checkpoint
+from tarn.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 

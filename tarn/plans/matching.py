@@ -18,8 +18,8 @@ from tarn.operators.joins import lookup
 from tarn.operators.linkage import Linkage, link_records, smoothed_share
 from tarn.plans.current_users import latest_rows
 from tarn.plans.vault import key_of
-from tarn.session import checkpoint
 from tarn.users import ATTRIBUTES, USER_HUB
+from tarn.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 

@@ -21,8 +21,8 @@ from tarn.sources.hours import stored_hours, write_batches
 from tarn.sources.lake import Lake
 from tarn.sources.rewrite import recovered
 from tarn.sources.table import Table
-from tarn.sources.workspace import scratch_copy
 from tarn.users import PROFILE_FIELDS, PROFILE_TYPES, RAW, RECORD_SOURCE, SILVER
+from tarn.workspace import scratch_copy
 
 log = logging.getLogger(__name__)
 

@@ -21,7 +21,6 @@ from tarn.operators.joins import distinct_new_rows, new_rows
 from tarn.operators.shaping import project, with_audit
 from tarn.sources.lake import Lake
 from tarn.sources.rewrite import recovered
-from tarn.sources.workspace import scratch_copy
 from tarn.users import (
     ATTRIBUTES,
     HUB,
@@ -32,6 +31,7 @@ from tarn.users import (
     SILVER,
     USER_HUB,
 )
+from tarn.workspace import scratch_copy
 
 log = logging.getLogger(__name__)
 

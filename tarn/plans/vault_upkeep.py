@@ -12,10 +12,10 @@ from tarn.operators.counting import count_by, total
 from tarn.operators.dedup import least_per_key
 from tarn.operators.joins import lookup, new_rows
 from tarn.plans.vault import hub_rows, insert_unseen
-from tarn.session import checkpoint
 from tarn.sources.lake import Lake
 from tarn.sources.rewrite import Rewrite, recovered
 from tarn.users import ATTRIBUTES, HUB, PROFILE_SATELLITE, RECORD_SOURCE, SATELLITE, SILVER
+from tarn.workspace import checkpoint
 
 REHASHED_SATELLITE = TableSpec.at(
     f"{SATELLITE.folder}_rehashed", {**SATELLITE.columns, "n_merged": "bigint"}

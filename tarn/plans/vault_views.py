@@ -14,9 +14,9 @@ from tarn.operators.counting import count_by, total
 from tarn.operators.dedup import greatest_per_key, least_per_key
 from tarn.operators.joins import lookup
 from tarn.operators.timeline import Timeline, previous
-from tarn.session import checkpoint
 from tarn.sources.lake import Lake
 from tarn.users import ATTRIBUTES, HUB, PROFILE_SATELLITE, SATELLITE
+from tarn.workspace import checkpoint
 
 USER_DIMENSION = TableSpec.at(
     "marts/dim_user",

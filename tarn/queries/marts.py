@@ -8,9 +8,9 @@ from tarn.operators.partitions import hours_in
 from tarn.plans import audience, marts
 from tarn.plans.refine import refine_messages
 from tarn.queries.arguments import COUNTRY, LOAD_TIME
-from tarn.session import checkpoint
 from tarn.sources.export import WorkingCopy, exported
 from tarn.users import HUB, RAW, SATELLITE, SILVER, USER_MART
+from tarn.workspace import checkpoint
 
 
 def refresh_mart(spark: SparkSession, export: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tarn.model import TableSpec
 from tarn.session import side_by_side
 from tarn.sources.lake import Lake
 from tarn.sources.table import Source
-from tarn.sources.workspace import Workspace
+from tarn.workspace import Workspace
 
 
 def exported_table(spark: SparkSession, export: str, spec: TableSpec) -> Source:

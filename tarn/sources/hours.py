@@ -10,9 +10,9 @@ from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
+from tarn.filesystem import Location
 from tarn.functions.paths import HOUR_FOLDERS
 from tarn.model import Hour
-from tarn.sources.filesystem import Location
 from tarn.sources.table import STAGING_PREFIX, Partition, Table
 
 Answer = TypeVar("Answer")

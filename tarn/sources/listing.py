@@ -4,11 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tarn.filesystem import Location
 from tarn.functions.paths import is_data_file
 from tarn.model import TableSpec
 from tarn.operators.counting import count_by
 from tarn.operators.shaping import no_rows, with_costly_column
-from tarn.sources.filesystem import Location
 from tarn.sources.lake import Lake
 from tarn.sources.table import STRICT_READS
 

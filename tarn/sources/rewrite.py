@@ -10,12 +10,12 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 
+from tarn.filesystem import Location
 from tarn.model import TableSpec
-from tarn.sources.filesystem import Location
 from tarn.sources.hours import mark_restored
 from tarn.sources.lake import Lake
 from tarn.sources.table import STRICT_READS, Partition, Table
-from tarn.sources.workspace import Workspace
+from tarn.workspace import Workspace
 
 log = logging.getLogger(__name__)
 

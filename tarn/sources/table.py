@@ -9,9 +9,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tarn.filesystem import Location
 from tarn.model import TableSpec
 from tarn.operators.shaping import conform, no_rows
-from tarn.sources.filesystem import Location
 
 Partition = Sequence[int]
 

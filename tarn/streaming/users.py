@@ -14,9 +14,9 @@ from tarn.operators.joins import lookup
 from tarn.operators.partitions import hours_in
 from tarn.operators.timeline import Timeline, previous
 from tarn.sources.lake import Lake
-from tarn.sources.workspace import scratch_copy
 from tarn.streaming.runner import AVAILABLE_NOW, Pace, append_unseen, start
 from tarn.users import ATTRIBUTES, SILVER
+from tarn.workspace import scratch_copy
 
 CONTACT = ("email", "country", "city")
 

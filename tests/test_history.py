@@ -4,10 +4,10 @@ from collections import Counter
 
 import pytest
 
+from tarn.filesystem import Location
 from tarn.plans import current_users, feed_health, history, vault_views
 from tarn.queries import health_sql, history_sql, vault_sql
 from tarn.sources.export import exported
-from tarn.sources.filesystem import Location
 from tarn.users import RAW, SATELLITE, SILVER
 from tests.support.compare import assert_same_rows, bag, run_sql
 from tests.support.faults import stopped_at

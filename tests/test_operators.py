@@ -132,6 +132,11 @@ def test_connected_components_join_chains_of_any_length(spark, shape):
     }
 
 
+def test_a_chain_that_takes_a_dozen_passes_is_one_component(spark):
+    chain = spark.range(100_000).selectExpr("id AS a", "id + 1 AS b")
+    assert list(bag(connected_components(chain), "component").values()) == [100_001]
+
+
 def test_holders_of_one_token_are_connected_by_one_edge_each(spark):
     holders = spark.range(1000).withColumn("token", F.lit("shared"))
     assert bag(star_edges(holders, "id", "token")) == Counter((node, 0) for node in range(1, 1000))
@@ -152,6 +157,17 @@ def test_near_texts_finds_all_pairs_that_comparing_all_would(spark, max_distance
     assert bag(found) == Counter(expected)
 
 
+def test_near_texts_copes_with_a_crowd_of_long_texts_that_differ_only_in_the_middle(spark):
+    random = Random(4)
+    cores = sorted({"".join(random.choices("abcdé😀", k=random.randrange(8))) for _ in range(300)})
+    distances = ((a, b, edit_distance(a, b)) for a, b in combinations(cores, 2))
+    texts = {core: f"{'😀x' * 700} {core} {'y' * 1500}" for core in cores}
+    expected = [(*sorted([texts[a], texts[b]]), n) for a, b, n in distances if n <= 2]
+    rows = small_table(spark, [(text, 0) for text in texts.values()], KEYED)
+    found = near_texts(rows, ["value"], "key", 2, max_bucket_pairs=500)
+    assert bag(found.drop("value")) == Counter(expected)
+
+
 def test_a_bloom_filter_never_misses_a_key_and_seldom_invents_one(spark):
     keys = spark.range(40_000).selectExpr("id", "CAST(id AS STRING) AS key")
     blocks = bloom.bloom_filter(keys.where("id < 20000"), "key")

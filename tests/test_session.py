@@ -5,8 +5,10 @@ from unittest.mock import Mock
 
 import pytest
 
-from tarn.session import checkpoint, shared_folder, side_by_side, start_session
-from tarn.sources.filesystem import Location
+from tarn.filesystem import Location
+from tarn.session import side_by_side, start_session
+from tarn.workspace import checkpoint, shared_folder
+from tests.support.spark import plan
 
 
 def test_a_running_session_is_used_as_it_is(spark):
@@ -26,9 +28,17 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_checkpoints_lie_in_the_shared_folder(spark):
-    assert checkpoint(spark.range(3)).count() == 3
+    saved = checkpoint(spark.range(3))
+    assert saved.count() == 3
     shared = Location(spark, shared_folder(spark))
-    assert spark.sparkContext.getCheckpointDir().startswith(shared.uri)
+    assert Location(spark, saved.inputFiles()[0]).uri.startswith(shared.uri)
+
+
+def test_a_checkpoint_forgets_the_inflated_size_estimate_of_a_join(spark):
+    rows = spark.range(100_000)
+    joined = rows.join(rows, "id").join(rows, "id")
+    assert "PiB" in plan(joined, "cost")
+    assert "PiB" not in plan(checkpoint(joined), "cost")
 
 
 def test_after_a_failure_the_waiting_jobs_are_not_started(spark):
