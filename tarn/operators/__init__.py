@@ -1 +1 @@
-"""DataFrame operators that know nothing about user profiles or folders."""
+"""DataFrame operators that know nothing about user profiles and write no table of the lake."""

@@ -12,10 +12,11 @@ from pyspark.sql import DataFrame
 
 from tarn.filesystem import Location
 from tarn.model import TableSpec
+from tarn.operators.shaping import conform
 from tarn.sources.hours import mark_restored
 from tarn.sources.lake import Lake
 from tarn.sources.table import STRICT_READS, Partition, Table
-from tarn.workspace import Workspace
+from tarn.workspace import SAVED_ROWS, Workspace
 
 log = logging.getLogger(__name__)
 
@@ -23,7 +24,6 @@ log = logging.getLogger(__name__)
 Arrangement = Callable[[DataFrame], DataFrame]
 
 _FOLDER = "_rewrites"
-_ROWS = "rows"
 _BEGUN = "_BEGUN"
 _SETTLED = "_SETTLED"
 
@@ -34,28 +34,26 @@ class Rewrite:
     def __init__(self, lake: Lake, spec: TableSpec, rows: DataFrame):
         self._table = lake.table(spec).with_columns_of(rows)
         self._workspace = Workspace(lake.spark, "run", _rewrites_of(lake, spec).uri)
-        copy = TableSpec.at(_ROWS, self._table.spec.columns)
-        self._saved = Table(lake.spark, copy, (self._workspace.location / _ROWS).uri)
         try:
-            self._saved.overwrite(rows)
+            self._rows = self._workspace.save(conform(rows, self._table.spec.columns))
         except Exception:
             self._workspace.discard()
             raise
 
     def replace_table(self, arrange: Arrangement | None = None) -> None:
         """Let the saved rows be all of the table."""
-        rows = self._saved.read()
+        rows = arrange(self._rows) if arrange else self._rows
         self._workspace.location.mark(_BEGUN)
-        self._table.overwrite(arrange(rows) if arrange else rows)
+        self._table.overwrite(rows)
         self._finish()
 
     def replace_partitions(
         self, emptied: Iterable[Partition] = (), arrange: Arrangement | None = None
     ) -> None:
         """Replace the partitions of the saved rows, and the `emptied` ones, which keep no row."""
-        rows = self._saved.read()
+        rows = arrange(self._rows) if arrange else self._rows
         self._workspace.location.mark(_BEGUN)
-        self._table.overwrite_partitions(arrange(rows) if arrange else rows, arrange is not None)
+        self._table.overwrite_partitions(rows, arranged=arrange is not None)
         self._table.overwrite_with_nothing(emptied)
         self._finish()
 
@@ -74,7 +72,7 @@ def recovered(lake: Lake, spec: TableSpec) -> Table:
     for name in rewrites.glob("*"):
         run = rewrites / name
         if (run / _BEGUN).exists() and not (run / _SETTLED).exists():
-            saved = lake.spark.read.options(**STRICT_READS).parquet((run / _ROWS).uri)
+            saved = lake.spark.read.options(**STRICT_READS).parquet((run / SAVED_ROWS).uri)
             n_rows = _put_back(table.with_columns_of(saved), saved)
             run.mark(_SETTLED)
             log.warning("put %d row(s) back into %s after a stopped rewrite", n_rows, spec.name)

@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tarn.filesystem import Location
 
+# The folder in a workspace that `save` writes.
+SAVED_ROWS = "rows"
+
 # Saved rows are read again at once; small row groups let their files be split evenly.
 _ROW_GROUP_BYTES = 16 * 1024 * 1024
 
@@ -42,7 +45,7 @@ class Workspace:
 
     def save(self, rows: DataFrame) -> DataFrame:
         """Write rows into the workspace, and return them as read from there."""
-        folder = f"{self.location.uri}/rows"
+        folder = (self.location / SAVED_ROWS).uri
         rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
         return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 

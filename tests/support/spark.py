@@ -1,8 +1,7 @@
 """The Spark session of the tests, and a look at its plans."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager, redirect_stdout
-from io import StringIO
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -39,6 +38,5 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 
 
 def plan(rows: DataFrame, mode: str = "simple") -> str:
-    with redirect_stdout(StringIO()) as printed:
-        rows.explain(mode)
-    return printed.getvalue()
+    """What `explain` would print."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)

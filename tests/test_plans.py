@@ -4,11 +4,13 @@ import re
 
 import pytest
 
+from tarn.model import TableSpec
 from tarn.operators.joins import MAX_BROADCAST_KEYS, distinct_new_rows, lookup
 from tarn.plans import refine, vault
 from tarn.queries import health, marts, steps
 from tarn.sources.export import exported
 from tarn.users import HUB, PROFILE_SATELLITE, RAW, SATELLITE, SILVER
+from tests.support.rows import folder
 from tests.support.spark import plan, settings
 
 
@@ -94,3 +96,13 @@ def test_a_lookup_splits_a_hot_key_even_if_its_table_was_just_aggregated(spark):
         joined = lookup(rows, rows.groupBy("key").count(), ["key"])
         assert joined.toArrow().num_rows == 300_000
         assert "skew=true" in plan(joined)
+
+
+def test_a_hot_hour_is_written_by_several_tasks_and_a_small_one_by_one(spark, lake):
+    spec = TableSpec.at("numbers", {"v": "bigint", "hour": "int"}, partition_by=("hour",))
+    ids = spark.range(0, 300_000, 1, 8)
+    rows = ids.selectExpr("xxhash64(id) v", "IF(id % 3 = 0, 0, id % 50) hour")
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "500k"}):
+        lake.table(spec).overwrite(rows)
+    n_files = [len(list(folder(lake, spec, (hour,)).glob("*.parquet"))) for hour in range(50)]
+    assert n_files[0] > 1 == min(n_files)

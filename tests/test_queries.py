@@ -1,5 +1,7 @@
 """Every query with a fixed result against its SQL: on a sample, on odd rows and on no rows."""
 
+import re
+
 import pytest
 
 from tarn.queries import (
@@ -24,6 +26,7 @@ from tarn.queries import (
 )
 from tarn.session import side_by_side
 from tests.support.compare import assert_same_rows, run_sql
+from tests.support.spark import plan
 
 STATEMENTS = {
     silver.catch_up: silver_sql.SILVER_CAUGHT_UP,
@@ -145,8 +148,15 @@ def name_of(query):
 
 
 def results(spark, query, exports):
-    """Each export with what the query returns for it."""
-    return side_by_side(spark, lambda export: (export, query(spark, export).toArrow()), exports)
+    """Each export with what the query returns for it, without a cross join or a UDF."""
+
+    def run(export):
+        rows = query(spark, export)
+        result = rows.toArrow()
+        assert not re.search("Cartesian|NestedLoop|Python", plan(rows))
+        return export, result
+
+    return side_by_side(spark, run, exports)
 
 
 @pytest.mark.parametrize("query", STATEMENTS, ids=name_of)

@@ -1,6 +1,7 @@
 """The shared folder, and jobs that run side by side."""
 
 import time
+from pathlib import Path
 from unittest.mock import Mock
 
 import pytest
@@ -17,7 +18,7 @@ def test_a_running_session_is_used_as_it_is(spark):
     assert spark.conf.getAll == before
 
 
-def test_a_cluster_must_name_its_shared_folder():
+def test_only_a_local_session_need_not_name_its_shared_folder():
     cluster = Mock(**{"sparkContext.master": "yarn"})
     cluster.sparkContext.getCheckpointDir.return_value = None
     cluster.conf.get.return_value = "hdfs://cluster/shared/"
@@ -25,6 +26,8 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster.conf.get.return_value = None
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+    cluster.sparkContext.master = "local[2]"
+    assert Path(shared_folder(cluster)).is_dir()
 
 
 def test_checkpoints_lie_in_the_shared_folder(spark):

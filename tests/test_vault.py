@@ -6,7 +6,6 @@ import pytest
 
 from tarn import Hour, Lake
 from tarn.plans import vault, vault_upkeep, vault_views
-from tarn.sources.table import Table
 from tarn.users import (
     GENERAL_SATELLITE,
     HUB,
@@ -16,6 +15,7 @@ from tarn.users import (
     SATELLITE,
     SILVER,
 )
+from tarn.workspace import Workspace
 from tests.support.compare import bag, records
 from tests.support.exports import odd_tables
 from tests.support.faults import stopped_at
@@ -142,7 +142,7 @@ def test_a_repair_keeps_the_earliest_rows_and_restores_lost_keys(faulty_vault):
 
 def test_a_repair_keeps_both_old_tables_until_both_new_ones_are_complete(faulty_vault):
     before = files(f"{faulty_vault.root}/dv")
-    with stopped_at(Table, "overwrite", call=2):
+    with stopped_at(Workspace, "save", call=2):
         vault_upkeep.repair_vault(faulty_vault)
     assert files(f"{faulty_vault.root}/dv") == before
 
