@@ -96,8 +96,12 @@ _FIELDS = _option(
 _AN_HOUR = {"type": Hour.parse, "metavar": "YYYY-MM-DDTHH"}
 _RAW_HOURS = _option("--hours", nargs="+", help="by default all of raw", **_AN_HOUR)
 _BEFORE = _option("before", type=datetime.fromisoformat, help="a time in UTC")
-_ROWS = _option("--rows", type=int, default=20, help="how many rows to show")
-_OUTPUT = _option("--output", metavar="URI", help="write all rows to this new Parquet folder")
+_PRESENTATION = (
+    _option("--where", default="true", metavar="SQL", help="keep the rows that meet a condition"),
+    _option("--order-by", nargs="+", metavar="COLUMN", help="sort the rows"),
+    _option("--rows", type=int, default=20, help="how many rows to show"),
+    _option("--output", metavar="URI", help="write all rows to this new Parquet folder instead"),
+)
 
 
 @_command("refine-hour", *(_option(f"--{part}", type=int, required=True) for part in HOUR), _FIELDS)
@@ -256,13 +260,13 @@ def _copy_silver(lake: Lake, args: Namespace) -> None:
     copies.copy_table(Lake(lake.spark, args.source), lake)
 
 
-@_command("name-frequency", _option("country"), _ROWS, _OUTPUT)
+@_command("name-frequency", _option("country"), *_PRESENTATION)
 def _names(lake: Lake, args: Namespace) -> None:
     """Rank the first names of one country."""
     _present(audience.name_frequency(lake.read(SILVER), args.country), args)
 
 
-@_command("report", _option("name", choices=REPORTS), _ROWS, _OUTPUT)
+@_command("report", _option("name", choices=REPORTS), *_PRESENTATION)
 def _report(lake: Lake, args: Namespace) -> None:
     """Show or save a report."""
     _present(REPORTS[args.name](lake), args)
@@ -290,6 +294,9 @@ def _raw(lake: Lake, hours: Sequence[Hour] | None) -> DataFrame:
 
 
 def _present(rows: DataFrame, args: Namespace) -> None:
+    rows = rows.where(args.where)
+    if args.order_by:
+        rows = rows.orderBy(*args.order_by)
     if args.output:
         rows.write.parquet(args.output)
     else:

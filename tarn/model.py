@@ -52,6 +52,16 @@ class Hour(NamedTuple):
         return f"{self.year}-{self.month:02d}-{self.day:02d}T{self.hour:02d}"
 
 
+def describe(hours: Sequence[Hour]) -> str:
+    """Sorted hours for a log, with the successive ones of a day as a range: 2026-09-30T09-11."""
+    runs: list[list[Hour]] = []
+    for hour in hours:
+        if not runs or runs[-1][-1] != hour._replace(hour=hour.hour - 1):
+            runs.append([])
+        runs[-1].append(hour)
+    return " ".join(f"{first}-{more[-1].hour:02d}" if more else str(first) for first, *more in runs)
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A Parquet table: its folder below the lake root and its columns with their SQL types.

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarn.functions.clock import run_time
-from tarn.model import HOUR, HOUR_TYPES, LANDED_MESSAGE, Feed, Field, Hour
+from tarn.model import HOUR, HOUR_TYPES, LANDED_MESSAGE, Feed, Field, Hour, describe
 from tarn.operators.joins import new_rows
 from tarn.operators.partitions import hours_in
 from tarn.operators.shaping import small_table
@@ -147,7 +147,7 @@ def silver_hours(silver: DataFrame) -> DataFrame:
 
 
 def _report(kind: str, hours: Sequence[Hour]) -> None:
-    log.info("%d %s hour(s): %s", len(hours), kind, " ".join(map(str, hours)))
+    log.info("%d %s hour(s): %s", len(hours), kind, describe(hours))
 
 
 def _cause(error: Exception) -> str:

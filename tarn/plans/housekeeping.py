@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarn.functions.clock import hour_start, instant, landing_hour_number, run_time
-from tarn.model import HOUR, HOUR_TYPES, LANDED_MESSAGE, Hour, TableSpec
+from tarn.model import HOUR, HOUR_TYPES, LANDED_MESSAGE, Hour, TableSpec, describe
 from tarn.operators.counting import total
 from tarn.operators.partitions import hours_in, partition_of
 from tarn.operators.shaping import small_table
@@ -71,7 +71,7 @@ def compact_hours(
         if wanted:
             rewrite = Rewrite(lake, spec, table.read_every_column(wanted))
             rewrite.replace_partitions(arrange=_one_task_per_file(wanted))
-        log.info("compacted %d hour(s) from %s to %s", len(wanted), batch[0], batch[-1])
+        log.info("compacted %d hour(s): %s", len(wanted), describe(sorted(wanted)))
         return sorted(wanted)
 
     return list(chain(*side_by_side(lake.spark, compact, write_batches(table, hours))))
@@ -144,5 +144,5 @@ def expire_raw_hours(lake: Lake, cutoff: datetime, remove: Callable[[str], None]
     expired = hours_in(plan.where("outcome = 'expired'"))
     for hour in expired:
         remove(raw.partition_uri(hour))
-    log.info("%d expired hour(s): %s", len(expired), " ".join(map(str, expired)))
+    log.info("%d expired hour(s): %s", len(expired), describe(expired))
     return plan

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tarn.functions.clock import run_time
 from tarn.functions.text import is_filled
-from tarn.model import HOUR, HOUR_TYPES, KAFKA_TYPES, LANDED_MESSAGE, Hour, TableSpec
+from tarn.model import HOUR, HOUR_TYPES, KAFKA_TYPES, LANDED_MESSAGE, Hour, TableSpec, describe
 from tarn.operators.dedup import dedup
 from tarn.operators.partitions import hours_in
 from tarn.operators.shaping import with_audit, with_costly_column
@@ -79,7 +79,7 @@ def refine_with_quarantine(
             messages = with_audit(distinct, "ingest_dts", at, RECORD_SOURCE)
             _replace_hours(lake.table(QUARANTINE), messages.where(~accepted), batch)
             _replace_hours(silver, messages.where(accepted), batch)
-        log.info("validated %d hour(s) from %s to %s", len(batch), batch[0], batch[-1])
+        log.info("validated %d hour(s): %s", len(batch), describe(batch))
 
     hours = stored_hours(raw) if hours is None else hours
     side_by_side(lake.spark, validate, write_batches(raw, hours))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tarn.functions.clock import run_time
 from tarn.functions.payload import parse_timestamp
-from tarn.model import HOUR, KAFKA_TYPES, LANDED_MESSAGE, Feed, Hour
+from tarn.model import HOUR, KAFKA_TYPES, LANDED_MESSAGE, Feed, Hour, describe
 from tarn.operators.dedup import dedup
 from tarn.operators.documents import parse_json
 from tarn.operators.shaping import conform, flatten, with_audit
@@ -57,7 +57,7 @@ def refine_together(lake: Lake, hours: Sequence[Hour], at: datetime, feed: Feed)
     messages = refine_messages(lake.table(feed.raw).read_folders(hours), at, feed)
     # Deduplication has spread a single hour evenly; another shuffle would gain nothing.
     lake.table(feed.silver).overwrite_partitions(messages, arranged=len(hours) == 1)
-    log.info("refined %d hour(s) from %s to %s", len(hours), hours[0], hours[-1])
+    log.info("refined %d hour(s): %s", len(hours), describe(hours))
 
 
 def refine_hours(

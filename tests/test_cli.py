@@ -70,6 +70,13 @@ def test_expired_hours_are_printed_and_not_deleted(built, capsys):
     assert built.read(RAW).count() == 2
 
 
+def test_a_report_can_be_filtered_and_sorted(built, capsys):
+    tarn(built, "report preview-silver --order-by uuid --rows 1")
+    assert "u-1" in capsys.readouterr().out
+    tarn(built, "report preview-silver", "--where", "first_name = 'Bo'")
+    assert "u-1" not in capsys.readouterr().out
+
+
 def test_every_report_can_be_saved_and_changes_nothing(spark, built, tmp_path):
     before = files(built.root)
     commands = [f"report {name} --output {tmp_path / name}" for name in REPORTS]

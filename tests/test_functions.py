@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tarn import Hour
 from tarn.functions import clock, hashing, paths, payload, text
-from tarn.model import Field
+from tarn.model import Field, describe
 from tarn.operators.shaping import small_table
 from tarn.users import ATTRIBUTES, RAW, SILVER, USER_FEED
 from tests.support.rows import NINE, frame, hash_of, silver_row, utc
@@ -134,6 +134,11 @@ def test_hours_are_read_from_digits_and_from_their_printed_form():
     assert Hour.checked(2026, "09", "30", 9) == Hour.parse(str(NINE)) == NINE
 
 
+def test_successive_hours_of_a_day_are_described_as_a_range():
+    hours = [Hour(2026, 9, day, hour) for day, hour in [(29, 5), (29, 7), (30, 8), (30, 9)]]
+    assert describe(hours) == "2026-09-29T05 2026-09-29T07 2026-09-30T08-09"
+
+
 @pytest.mark.parametrize("hour", [None, "nine", "", 9.0, -1, True])
 def test_an_hour_must_be_a_whole_number(hour):
     with pytest.raises(ValueError, match="hour"):
