@@ -4,7 +4,7 @@ Cut a text into k + 1 pieces: k edits leave one piece intact and move it only a
 Wang and Feng, "Pass-Join", 2011). So only texts that share a piece, in a bucket, are compared.
 A bucket can still be crowded, as when everyone in it has the same first name. Then the shared
 piece is cut out, which leaves the texts within k edits, and what remains is cut up again. That
-ends when a bucket is small, or when so little text remains that all its pairs are matches.
+ends when a bucket is small, or when no more than k letters remain to tell its texts apart.
 """
 
 from collections.abc import Sequence
@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarn.operators.joins import lookup
+from tarn.operators.joins import lookup, tiled_join
 from tarn.operators.shaping import with_costly_column
 from tarn.workspace import checkpoint
 
@@ -128,7 +128,7 @@ def _pairs(entries: DataFrame, max_distance: int) -> DataFrame:
         "bucket", "block", F.col("text").alias("probe"), F.col("rest").alias("probe_rest")
     )
     is_near = F.levenshtein("rest", "probe_rest", max_distance) >= 0
-    pairs = longer.join(probes, ["bucket", "block"]).where("text <> probe").where(is_near)
+    pairs = tiled_join(probes, longer, ["bucket", "block"]).where("text <> probe").where(is_near)
     return pairs.select(
         "block",
         F.least("text", "probe").alias("text_a"),
