@@ -49,8 +49,8 @@ class Linkage:
     """A fitted model and the links that it found.
 
     `prior_odds` are the odds that two records picked at random are one person. `links` has the
-    keys `a` > `b`, their `agreeing_fields`, the evidence as `match_weight` and the resulting
-    `match_probability`.
+    keys `a` > `b`, their `agreeing_fields`, the evidence of each field as `<field>_weight`, its sum
+    as `match_weight` and the resulting `match_probability`.
     """
 
     fields: Mapping[str, FieldModel]
@@ -161,17 +161,18 @@ def _scored(
     for end in "ab":
         values = profiles.select(F.col(key).alias(end), F.struct(*fields).alias(f"of_{end}"))
         links = lookup(links, values, [end])
-    evidence, agreeing = [], []
+    evidence, agreeing = {}, []
     for name, model in fields.items():
         equal = F.col(f"of_a.{name}.value") == F.col(f"of_b.{name}.value")
         bits = F.when(equal, F.col(f"of_a.{name}.bits")).when(~equal, model.bits_if_different)
-        evidence.append(bits.otherwise(0.0))
+        evidence[f"{name}_weight"] = bits.otherwise(0.0)
         agreeing.append(F.when(equal, name))
-    return links.select(
+    return links.withColumns(evidence).select(
         "a",
         "b",
         F.concat_ws(",", *agreeing).alias("agreeing_fields"),
-        reduce(add, evidence).alias("match_weight"),
+        *evidence,
+        reduce(add, map(F.col, evidence)).alias("match_weight"),
     )
 
 

@@ -44,8 +44,7 @@ def learn_user_matching(silver: DataFrame, satellite: DataFrame) -> Linkage:
         log.info("%s: %+.1f bits on average if it agrees, %+.1f if it differs", name, *bits)
 
     ends = F.col("b").alias("user_hk_a"), F.col("a").alias("user_hk_b")
-    pairs = linkage.links.select(*ends, "agreeing_fields", "match_weight", "match_probability")
-    return replace(linkage, links=pairs)
+    return replace(linkage, links=linkage.links.select(*ends, "*").drop("a", "b"))
 
 
 def _latest_profiles(silver: DataFrame, versions: DataFrame) -> DataFrame:

@@ -141,8 +141,11 @@ def test_matching_finds_planted_duplicates_and_ignores_a_placeholder(spark):
 
 
 @pytest.mark.parametrize("export", ["sample", "odd", "empty"])
-def test_each_scored_pair_is_listed_once_with_a_probability(spark, exports, export):
+def test_each_pair_is_listed_once_with_its_evidence_and_a_probability(spark, exports, export):
     links = records(people.learn_user_matching(spark, exports[export]))
     assert len({(link["user_hk_a"], link["user_hk_b"]) for link in links}) == len(links)
     assert all(link["user_hk_a"] < link["user_hk_b"] for link in links)
     assert all(0 <= link["match_probability"] <= 1 for link in links)
+    for link in links:
+        weights = (link[f"{name}_weight"] for name in matching.COMPARED_FIELDS)
+        assert link["match_weight"] == pytest.approx(sum(weights))
