@@ -10,6 +10,9 @@ from tarn.session import shuffle_tasks
 # The 8-byte digests of this many keys may be sent to every executor.
 MAX_BROADCAST_KEYS = 2_000_000
 
+# So may this many rows of a few fixed-width columns.
+MAX_BROADCAST_ROWS = 500_000
+
 TILE_ROWS = 1000
 
 
@@ -25,6 +28,15 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return rows.join(table.withColumnsRenamed(theirs), equal, how).drop(*theirs.values())
 
 
+def broadcast_if_small(table: DataFrame, bound: DataFrame | None = None) -> DataFrame:
+    """Count a stored table of narrow rows, and mark it for broadcast only if it has few.
+
+    If `table` only condenses a stored table, give that as the `bound` to count.
+    """
+    n_rows = (table if bound is None else bound).count()
+    return F.broadcast(table) if n_rows <= MAX_BROADCAST_ROWS else table
+
+
 def tiled_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], tile_rows: int = TILE_ROWS
 ) -> DataFrame:
