@@ -9,7 +9,8 @@ Token ids are held as one binary value per text, as little-endian unsigned 32-bi
 """
 
 import base64
-from collections.abc import Callable, Iterator, Sequence
+import re
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import accumulate, chain, islice, pairwise, takewhile
 from math import inf
 from pathlib import Path
@@ -25,6 +26,21 @@ from tarn.llm.tasks import annotate, per_worker, ranges
 # The usual split of text for byte-level BPE: contractions, words, numbers, marks and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The code points of the letters and numbers that Unicode added after version 16. The regex module
+# knows them and tiktoken does not, so a text is split as if they were symbols, to get the same ids.
+_NEWER_CODE_POINTS = """
+    558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D
+    107BB-107BF 10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F
+    12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA
+    18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24
+    1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED
+    1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+_NEWER_RANGES = re.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _NEWER_CODE_POINTS)
+
+# The wide range in front only lets a search pass over Latin text quickly.
+_NEWER = re.compile(f"[{_NEWER_RANGES[0]}-{_NEWER_RANGES[-1]}](?<=[{_NEWER_RANGES}])")
+
 _MAX_REMEMBERED = 400_000
 _MAX_REMEMBERED_LENGTH = 48
 _AT_ONCE = 1 << 18
@@ -134,19 +150,22 @@ class Encoder:
         ids = self._table.ids()
         return pack(f"<{len(ids)}I", *ids)
 
-    def _encode_pieces(self, pieces: Iterator[str] | list[str]) -> bytes:
+    def _encode_pieces(self, pieces: Iterable[str]) -> bytes:
         return b"".join(map(self._encoded.__getitem__, pieces))
 
+    def _split(self, text: str) -> Iterator[str]:
+        masked = _NEWER.sub("\N{REPLACEMENT CHARACTER}", text)
+        if masked == text and len(text) <= _AT_ONCE:
+            return iter(self._pattern.findall(text))
+        return (text[match.start() : match.end()] for match in self._pattern.finditer(masked))
+
     def encode(self, text: str) -> bytes:
-        if len(text) <= _AT_ONCE:
-            return self._encode_pieces(self._pattern.findall(text))
-        pieces = (match[0] for match in self._pattern.finditer(text))
+        pieces = self._split(text)
         return b"".join(iter(lambda: self._encode_pieces(islice(pieces, _AT_ONCE)), b""))
 
     def reencode(self, packed: bytes, text: str) -> bytes:
         """Encode `text`, taking the unchanged pieces at both its ends from an earlier version."""
-        old = self._pattern.findall(self._decoder.decode(packed).decode())
-        new = self._pattern.findall(text)
+        old, new = list(self._split(self._decoder.decode(packed).decode())), list(self._split(text))
         head = _equal_items(old, new)
         tail = _equal_items(old[head:][::-1], new[head:][::-1])
         offsets = [0, *accumulate(len(piece.encode()) for piece in old)]
