@@ -20,6 +20,9 @@ from tarn.operators.joins import lookup
 
 MIN_COSINE = 0.93
 
+# Short vectors are padded, since in few dimensions sign flips give too few different rotations.
+_MIN_AXES = 32
+
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
     """The orthonormal Walsh-Hadamard transform of each column, whose length is a power of two."""
@@ -47,8 +50,7 @@ class CrossPolytope:
 
     def keys(self, vectors: np.ndarray) -> np.ndarray:
         """[vector, table, probe]: the buckets of each unit vector, its home first."""
-        # Padding gives even the shortest vectors an axis for every probe.
-        size = 1 << (max(vectors.shape[1], self.probes) - 1).bit_length()
+        size = 1 << (max(vectors.shape[1], self.probes, _MIN_AXES) - 1).bit_length()
         columns = np.zeros((size, len(vectors)), np.float32)
         columns[: vectors.shape[1]] = vectors.T
         shape = (self.tables, self.hashes, 3, size, 1)
