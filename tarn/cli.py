@@ -34,9 +34,12 @@ from tarn.plans import (
 from tarn.session import start_session
 from tarn.sources.hours import stored_hours
 from tarn.sources.lake import Lake
+from tarn.sources.rewrite import recovered
 from tarn.sources.store import ObjectStore
 from tarn.streaming.runner import Pace
-from tarn.users import GENERAL_SATELLITE, PERSONAL_SATELLITE, RAW, SILVER, USER_FEED
+from tarn.users import GENERAL_SATELLITE, HUB, PERSONAL_SATELLITE, RAW, SATELLITE, SILVER, USER_FEED
+
+log = logging.getLogger(__name__)
 
 # A command returns the exit status of the process, or None for success.
 Command = Callable[[Lake, Namespace], int | None]
@@ -249,9 +252,22 @@ def _expired_raw(lake: Lake, args: Namespace) -> None:
 
 
 @_command("erase-users", _option("domain", help="the part of an email address after the @"))
-def _erase(lake: Lake, args: Namespace) -> None:
-    """Erase the users of an email domain from raw, silver and the vault."""
-    erasure.erase_email_domain(lake, args.domain)
+def _erase(lake: Lake, args: Namespace) -> int:
+    """Erase an email domain's users. While old files remain, print them and exit with 1."""
+    try:
+        erasure.erase_email_domain(lake, args.domain)
+    except erasure.ErasureIncomplete as incomplete:
+        log.error("the erasure is complete only once the printed paths are removed")
+        print(*incomplete.copies, sep="\n")
+        return 1
+    return 0
+
+
+@_command("finish-rewrites")
+def _finish_rewrites(lake: Lake, _: Namespace) -> None:
+    """Complete the switch of files in which a compaction, repair or erasure was stopped."""
+    for spec in (RAW, SILVER, HUB, SATELLITE):
+        recovered(lake, spec)
 
 
 @_command("copy-silver", _option("source", metavar="URI", help="the root of another lake"))

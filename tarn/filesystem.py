@@ -2,26 +2,67 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from copy import copy
+from datetime import UTC, datetime
+from typing import NamedTuple, TypeVar
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
+Subject = TypeVar("Subject")
+Answer = TypeVar("Answer")
+
+_REQUESTS_AT_ONCE = 16
+
+
+def ask_each(request: Callable[[Subject], Answer], subjects: Iterable[Subject]) -> list[Answer]:
+    """Requests to a store mostly wait, so several are made at once."""
+    with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as pool:
+        return list(pool.map(request, subjects))
+
+
+def is_hidden(name: str) -> bool:
+    return name.startswith(("_", "."))
+
+
+class Entry(NamedTuple):
+    """A file or folder as a listing shows it."""
+
+    uri: str
+    name: str
+    is_folder: bool
+    size: int
+    modified: datetime
+
 
 class Location:
     """A fully qualified file or folder, which need not exist."""
 
     def __init__(self, spark: SparkSession, uri: str):
         self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
         path = self._path_class(uri)
         self.filesystem = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self.uri: str = self.filesystem.makeQualified(path).toString().rstrip("/")
 
     def __truediv__(self, name: str) -> Location:
         child = copy(self)
-        child.uri = f"{self.uri}/{name}"
+        child.uri = f"{self.uri}/{name}".rstrip("/")
         return child
 
+    @property
+    def parent(self) -> Location:
+        folder = copy(self)
+        folder.uri = self.uri.rpartition("/")[0]
+        return folder
+
+    @property
+    def name(self) -> str:
+        return self.uri.rpartition("/")[2]
+
     @property
     def hadoop_path(self) -> JavaObject:
         return self._path_class(self.uri)
@@ -55,10 +96,53 @@ class Location:
         while entries.hasNext():
             entry = entries.next()
             name = entry.getPath().getName()
-            if not name.startswith(("_", ".")) and entry.isFile() and entry.getLen() > 0:
+            if not is_hidden(name) and entry.isFile() and entry.getLen() > 0:
                 return name
         return None
 
+    def walk(self, enter: Callable[[str], bool] = lambda name: True) -> Iterator[Entry]:
+        """The files below this folder, and the folders that it does not `enter`, as they are listed."""
+        if not self.exists():
+            return
+        filesystem = self.filesystem
+        with_checksums = getattr(self._jvm, "org.apache.hadoop.fs.ChecksumFileSystem")
+        if with_checksums._java_lang_class.isInstance(filesystem):
+            filesystem = filesystem.getRawFileSystem()
+
+        def below(folder: Location) -> Iterator[Entry]:
+            statuses = filesystem.listStatusIterator(folder.hadoop_path)
+            while statuses.hasNext():
+                status = statuses.next()
+                child, is_folder = folder / status.getPath().getName(), status.isDirectory()
+                if is_folder and enter(child.name):
+                    yield from below(child)
+                else:
+                    modified = datetime.fromtimestamp(status.getModificationTime() / 1000, UTC)
+                    yield Entry(child.uri, child.name, is_folder, status.getLen(), modified)
+
+        yield from below(self)
+
+    def holds_bytes(self) -> bool:
+        """Whether this is or contains a file with any content other than a checksum."""
+        return any(entry.size and not entry.name.endswith(".crc") for entry in self.walk())
+
+    def move_to(self, target: Location) -> bool:
+        """Move this file, unless `target` exists already. Nothing is ever overwritten."""
+        if target.exists():
+            return False
+        self.filesystem.mkdirs(target.parent.hadoop_path)
+        if not self.filesystem.rename(self.hadoop_path, target.hadoop_path):
+            raise OSError(f"{self.uri} could not be moved to {target.uri}")
+        return True
+
+    def read_text(self) -> str:
+        with closing(self.filesystem.open(self.hadoop_path)) as stream:
+            return bytes(stream.readAllBytes()).decode()
+
+    def write_text(self, text: str) -> None:
+        with closing(self.filesystem.create(self.hadoop_path)) as stream:
+            stream.write(text.encode())
+
     def mark(self, name: str) -> None:
         """Create an empty marker file in this folder."""
         self.filesystem.create((self / name).hadoop_path, False).close()

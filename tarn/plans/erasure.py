@@ -1,8 +1,8 @@
 """Erasing users from raw, silver and the vault.
 
 Other tables that hold personal data, such as the quarantine, the history or the user dimension,
-are not touched and have to be rebuilt afterwards. Pause the writer of raw for the run: a file that
-lands in an hour while it is rewritten would be lost.
+are not touched and have to be rebuilt afterwards. A raw file that lands during the run is kept
+whole, and is left to the next run.
 """
 
 import logging
@@ -23,7 +23,7 @@ from tarn.plans.vault import insert_unseen
 from tarn.session import side_by_side
 from tarn.sources.hours import write_batches
 from tarn.sources.lake import Lake
-from tarn.sources.rewrite import Rewrite, recovered
+from tarn.sources.rewrite import recovered, rewrite, spare_copies
 from tarn.users import HUB, RAW, SATELLITE, SILVER, USER_FEED
 from tarn.workspace import checkpoint
 
@@ -41,6 +41,14 @@ class Erasure(NamedTuple):
     n_after: int
 
 
+class ErasureIncomplete(Exception):
+    """The tables are clean, but `copies` of their files, which may hold erased rows, still exist."""
+
+    def __init__(self, erased: list[Erasure], copies: list[str]):
+        super().__init__(f"erased rows may remain until these are removed: {', '.join(copies)}")
+        self.erased, self.copies = erased, copies
+
+
 @dataclass(frozen=True)
 class _Target:
     """A table with personal data: whose a row is, and whether it has an address to be erased."""
@@ -62,6 +70,9 @@ def erase_email_domain(lake: Lake, domain: str) -> list[Erasure]:
     A row without a user is erased if it has such an address itself. The users' hash keys are stored
     before anything is erased: otherwise a run that stopped half way could have erased the only
     rows that tell the next run who they are.
+
+    The library deletes no file that it did not make. So as long as replaced files or leftovers of
+    stopped writes exist, this raises `ErasureIncomplete` and names them for the owner of the lake.
     """
     if not domain.strip():
         raise ValueError("name the domain whose users are to be erased")
@@ -79,7 +90,13 @@ def erase_email_domain(lake: Lake, domain: str) -> list[Erasure]:
     ]
     tallies = side_by_side(lake.spark, lambda target: _tally(lake, target), targets)
     owners = _record_owners(lake, tallies, domain)
-    return side_by_side(lake.spark, lambda pair: _erase(lake, *pair, owners), zip(targets, tallies))
+    work = zip(targets, tallies)
+    erased = side_by_side(lake.spark, lambda pair: _erase(lake, *pair, owners), work)
+    specs = [target.spec for target in targets]
+    copies = [uri for spec in specs for uri in lake.table(spec).leftovers() + spare_copies(lake, spec)]
+    if copies:
+        raise ErasureIncomplete(erased, copies)
+    return erased
 
 
 def _tally(lake: Lake, target: _Target) -> DataFrame:
@@ -112,24 +129,18 @@ def _erase(lake: Lake, target: _Target, tally: DataFrame, owners: DataFrame) ->
     sizes = _judged(tally, owners).groupBy(*spec.partition_by).agg(*counts).collect()
     shrinking = [size for size in sizes if size.n_erased]
 
-    def without_erased(stored: DataFrame) -> Rewrite:
+    def drop_erased(hours: Sequence[Hour]) -> None:
+        stored = table.read_every_column(hours)
         kept = _judged(target.marked(stored), owners).where("NOT _erased")
-        return Rewrite(lake, spec, kept.drop("_erased"))
+        rewrite(lake, spec, stored, kept.drop("_erased"))
 
     if spec.partition_by:
-        n_kept = {Hour(*hour): n_before - n_erased for *hour, n_before, n_erased in shrinking}
-
-        def rewrite(hours: list[Hour]) -> None:
-            emptied = [hour for hour in hours if n_kept[hour] == 0]
-            without_erased(table.read_every_column(hours)).replace_partitions(emptied)
-
-        side_by_side(lake.spark, rewrite, write_batches(table, sorted(n_kept)))
+        hours = sorted(Hour(*hour) for *hour, _, _ in shrinking)
+        side_by_side(lake.spark, drop_erased, write_batches(table, hours))
     elif shrinking:
-        without_erased(table.read_every_column()).replace_table()
+        drop_erased(())
 
     n_before = sum(size.n_before for size in sizes)
     n_erased = sum(size.n_erased for size in sizes)
     log.info("erased %d of %d row(s) from %s", n_erased, n_before, spec.name)
-    for uri in table.leftovers():
-        log.warning("%s is left from a stopped write and may hold erased rows; remove it", uri)
     return Erasure(spec.name, n_before, n_erased, table.read_or_empty().count())

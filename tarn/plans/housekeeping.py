@@ -19,7 +19,7 @@ from tarn.session import side_by_side
 from tarn.sources.hours import stored_hours, write_batches
 from tarn.sources.lake import Lake
 from tarn.sources.listing import list_files
-from tarn.sources.rewrite import Arrangement, Rewrite, recovered
+from tarn.sources.rewrite import recovered, rewrite
 from tarn.users import HUB, RAW, SATELLITE, SILVER
 from tarn.workspace import checkpoint
 
@@ -55,8 +55,8 @@ def compact_hours(
 ) -> list[Hour]:
     """Rewrite the hours that have more files than their size calls for, and return them.
 
-    A file that lands in an hour while it is rewritten would be lost. On a live lake, give a time
-    `before` which the hours are closed.
+    A file that lands in an hour meanwhile stays as it is. Give a time `before` which the hours are
+    closed, so as not to rewrite those that are still filling.
     """
     table = recovered(lake, spec)
     hours = stored_hours(table)
@@ -69,28 +69,24 @@ def compact_hours(
         scattered = hour_storage(lake, *folders).where(F.col("n_files") > n_wanted)
         wanted = {Hour(*hour): n for *hour, n in scattered.select(*HOUR, n_wanted).collect()}
         if wanted:
-            rewrite = Rewrite(lake, spec, table.read_every_column(wanted))
-            rewrite.replace_partitions(arrange=_one_task_per_file(wanted))
+            stored = table.read_every_column(wanted)
+            rewrite(lake, spec, stored, _one_task_per_file(stored, wanted), arranged=True)
         log.info("compacted %d hour(s): %s", len(wanted), describe(sorted(wanted)))
         return sorted(wanted)
 
     return list(chain(*side_by_side(lake.spark, compact, write_batches(table, hours))))
 
 
-def _one_task_per_file(n_files: Mapping[Hour, int]) -> Arrangement:
+def _one_task_per_file(rows: DataFrame, n_files: Mapping[Hour, int]) -> DataFrame:
     """Deal the rows of each hour out evenly to as many tasks as the hour shall have files."""
     firsts = accumulate(n_files.values(), initial=0)
     plan = [(*hour, n, first) for (hour, n), first in zip(n_files.items(), firsts)]
-
-    def arrange(rows: DataFrame) -> DataFrame:
-        tasks = small_table(rows.sparkSession, plan, {**HOUR_TYPES, "_n": "int", "_first": "int"})
-        # A row's place in its file spreads even identical rows, and is the same on a retry.
-        placed = rows.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-        planned = placed.join(F.broadcast(tasks), list(HOUR))  # at most MAX_WRITE_HOURS rows
-        task = (F.col("_first") + F.pmod("_place", "_n")).cast("int")
-        return planned.repartitionById(sum(n_files.values()), task).select(*rows.columns)
-
-    return arrange
+    tasks = small_table(rows.sparkSession, plan, {**HOUR_TYPES, "_n": "int", "_first": "int"})
+    # A row's place in its file spreads even identical rows, and is the same on a retry.
+    placed = rows.withColumn("_place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    planned = placed.join(F.broadcast(tasks), list(HOUR))  # at most MAX_WRITE_HOURS rows
+    task = (F.col("_first") + F.pmod("_place", "_n")).cast("int")
+    return planned.repartitionById(sum(n_files.values()), task).select(*rows.columns)
 
 
 def compact_vault(lake: Lake, target_bytes: int = TARGET_FILE_BYTES) -> list[str]:
@@ -109,9 +105,9 @@ def _compact_sorted(lake: Lake, spec: TableSpec, order: list[str], target_bytes:
     wanted = ceil(n_bytes / target_bytes)
     if n_files <= wanted:
         return False
-    Rewrite(lake, spec, table.read_every_column()).replace_table(
-        lambda rows: rows.repartitionByRange(wanted, *order).sortWithinPartitions(*order)
-    )
+    stored = table.read_every_column()
+    in_order = stored.repartitionByRange(wanted, *order).sortWithinPartitions(*order)
+    rewrite(lake, spec, stored, in_order, arranged=True)
     log.info("compacted %s from %d file(s) to %d", spec.name, n_files, wanted)
     return True
 

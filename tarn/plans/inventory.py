@@ -13,7 +13,7 @@ from tarn.operators.counting import count_by, total
 from tarn.operators.joins import lookup
 from tarn.operators.partitions import oldest_first, partition_of, pending
 from tarn.sources.lake import Lake
-from tarn.sources.listing import list_files, rows_per_file
+from tarn.sources.listing import list_files_with_rows
 from tarn.users import USER_FEED
 
 SMALL_FILE_BYTES = 1024 * 1024
@@ -89,9 +89,8 @@ def folder_sizes(listing: DataFrame, small_bytes: int = SMALL_FILE_BYTES) -> Dat
 
 def folder_contents(lake: Lake, prefix: str) -> DataFrame:
     """The rows, files and bytes of each folder of Parquet files below `prefix`, as stored now."""
-    files = list_files(lake, prefix)
-    sized = files.join(rows_per_file(lake, prefix), "path", "left")
-    return sized.groupBy(folder_of(F.col("path")).alias("folder")).agg(
+    files = list_files_with_rows(lake, prefix)
+    return files.groupBy(folder_of(F.col("path")).alias("folder")).agg(
         total("n_rows").alias("n_rows"),
         F.count("*").alias("n_files"),
         total("size_bytes").alias("n_bytes"),

@@ -13,7 +13,7 @@ from tarn.operators.dedup import least_per_key
 from tarn.operators.joins import lookup, new_rows
 from tarn.plans.vault import hub_rows, insert_unseen
 from tarn.sources.lake import Lake
-from tarn.sources.rewrite import Rewrite, recovered
+from tarn.sources.rewrite import prepared, recovered
 from tarn.users import ATTRIBUTES, HUB, PROFILE_SATELLITE, RECORD_SOURCE, SATELLITE, SILVER
 from tarn.workspace import checkpoint
 
@@ -122,18 +122,18 @@ def split_satellite(lake: Lake, parts: Sequence[Satellite]) -> list[int]:
 def repair_vault(lake: Lake) -> DataFrame:
     """Keep the earliest row of each key and version, and restore lost hub rows; return those.
 
-    Both repaired tables are saved in full before either stored one is replaced.
+    Both repaired tables are written in full before either stored one is replaced.
     """
     hub, satellite = (recovered(lake, spec).read_every_column() for spec in (HUB, SATELLITE))
     restored = checkpoint(_lost_hub_rows(hub, satellite, lake.read(SILVER)))
     keys = least_per_key(hub, ["user_hk"], ["load_dts"])
     versions = least_per_key(satellite, PROFILE_SATELLITE.key, ["load_dts"])
-    rewrites = [
-        Rewrite(lake, HUB, keys.unionByName(restored, allowMissingColumns=True)),
-        Rewrite(lake, SATELLITE, versions),
-    ]
-    for rewrite in rewrites:
-        rewrite.replace_table()
+    with (
+        prepared(lake, HUB, hub, keys.unionByName(restored, allowMissingColumns=True)) as new_hub,
+        prepared(lake, SATELLITE, satellite, versions) as new_satellite,
+    ):
+        new_hub.switch()
+        new_satellite.switch()
     return restored
 
 

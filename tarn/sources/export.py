@@ -46,5 +46,9 @@ class WorkingCopy(Lake):
             spark, lambda spec: self.table(spec).overwrite(exported(spark, export, spec)), copy
         )
 
+    def release(self, uri: str) -> None:
+        """Remove the folder: this run made the whole copy."""
+        self.workspace.remove(uri)
+
     def source(self, spec: TableSpec) -> Source:
         return self._linked.get(spec.name) or self.table(spec)

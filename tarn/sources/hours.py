@@ -6,25 +6,19 @@ hours, so lists of hours are small enough to be ordinary Python values.
 
 import re
 from collections import defaultdict
-from collections.abc import Callable, Sequence
-from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from collections.abc import Sequence
 
-from tarn.filesystem import Location
+from tarn.filesystem import Location, ask_each
 from tarn.functions.paths import HOUR_FOLDERS
 from tarn.model import Hour
-from tarn.sources.table import STAGING_PREFIX, Partition, Table
-
-Answer = TypeVar("Answer")
+from tarn.sources.table import STAGING_PREFIX, Table
 
 # One write takes at most a week of hours, and no more bytes than this unless it is a single hour.
 MAX_WRITE_HOURS = 168
 MAX_WRITE_BYTES = 32 * 1024**3
 
 _HOUR_GLOB = "year=*/month=*/day=*/hour=*"
-_RESTORED = "_RESTORED"
 _MAX_INT = 2**31 - 1
-_REQUESTS_AT_ONCE = 16
 
 
 def stored_hours(table: Table) -> list[Hour]:
@@ -43,14 +37,6 @@ def hour_stamps(table: Table) -> dict[Hour, str]:
     return {hour: f"{name}:{size}" for (hour, name), size in zip(names.items(), sizes)}
 
 
-def mark_restored(table: Table, hours: Sequence[Partition]) -> None:
-    """Let some hours count as complete again, whatever a stopped write still has staged."""
-    for hour in table.existing(hours):
-        folder = table.location / table.spec.partition_folder(hour)
-        if not (folder / _RESTORED).exists():
-            folder.mark(_RESTORED)
-
-
 def write_batches(
     table: Table, hours: Sequence[Hour], max_bytes: int = MAX_WRITE_BYTES
 ) -> list[list[Hour]]:
@@ -72,7 +58,7 @@ def write_batches(
 
 def _sizes(table: Table, hours: Sequence[Hour]) -> list[int]:
     root = table.location
-    return _ask_each(Location.size, [root / table.spec.partition_folder(hour) for hour in hours])
+    return ask_each(Location.size, [root / table.spec.partition_folder(hour) for hour in hours])
 
 
 def _first_data_files(table: Table) -> dict[Hour, str]:
@@ -84,7 +70,8 @@ def _first_data_files(table: Table) -> dict[Hour, str]:
     root = table.location
     unfinished = _unfinished_writes(root)
     hours = {folder: hour for folder in root.glob(_HOUR_GLOB) if (hour := _hour_of(folder))}
-    names = _ask_each(Location.any_data_file, [root / folder for folder in hours])
+    names = ask_each(Location.any_data_file, [root / folder for folder in hours])
+    table.require_settled()
     return {
         hours[folder]: name
         for folder, name in zip(hours, names)
@@ -92,12 +79,6 @@ def _first_data_files(table: Table) -> dict[Hour, str]:
     }
 
 
-def _ask_each(request: Callable[[Location], Answer], folders: list[Location]) -> list[Answer]:
-    """Requests to a store mostly wait, so several are made at once."""
-    with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as pool:
-        return list(pool.map(request, folders))
-
-
 def _hour_of(folder: str) -> Hour | None:
     found = re.fullmatch(HOUR_FOLDERS, f"{folder}/")
     if found is None:
@@ -111,6 +92,6 @@ def _unfinished_writes(root: Location) -> dict[str, list[str]]:
     writes = defaultdict(list)
     for path in root.glob(f"{STAGING_PREFIX}*/{_HOUR_GLOB}"):
         staging, _, folder = path.partition("/")
-        if (root / path).any_data_file() and not (root / folder / _RESTORED).exists():
+        if (root / path).any_data_file():
             writes[folder].append(staging.removeprefix(STAGING_PREFIX))
     return writes

@@ -1,5 +1,6 @@
 """A lake: Parquet tables below one root URI."""
 
+import logging
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from tarn.sources.store import ObjectStore
 from tarn.sources.table import Source, Table
 from tarn.sources.versioned import VersionedTable
 
+log = logging.getLogger(__name__)
+
 
 class Lake:
     """The tables below `root`, which is a path or any URI that Hadoop can reach."""
@@ -22,7 +25,8 @@ class Lake:
         self.root = root.rstrip("/")
 
     def table(self, spec: TableSpec) -> Table:
-        return Table(self.spark, spec, f"{self.root}/{spec.folder}")
+        rewrites = f"{self.root}/_rewrites/{spec.name}"
+        return Table(self.spark, spec, f"{self.root}/{spec.folder}", rewrites)
 
     def source(self, spec: TableSpec) -> Source:
         """A table that a job reads as a whole and does not change."""
@@ -34,6 +38,10 @@ class Lake:
     def read(self, spec: TableSpec) -> DataFrame:
         return self.source(spec).read()
 
+    def release(self, uri: str) -> None:
+        """Tell the owner of the lake that no job needs a folder any more."""
+        log.warning("%s holds replaced files and can be removed", uri)
+
     def publish(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Create or wholly replace a table, and return it as stored."""
         table = self.table(spec)

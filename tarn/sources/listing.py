@@ -1,23 +1,36 @@
-"""The files of a lake as a table."""
+"""The files of a lake as a table.
+
+Spark holds the status of every file that it reads in one process. So a lake is listed a bounded
+group of folders at a time, and each group is appended to a stored table before the next is listed.
+"""
+
+import re
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched, chain, islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tarn.filesystem import Location
+from tarn.filesystem import Entry, Location, is_hidden
 from tarn.functions.paths import is_data_file
 from tarn.model import TableSpec
 from tarn.operators.counting import count_by
-from tarn.operators.shaping import no_rows, with_costly_column
+from tarn.operators.shaping import no_rows, small_table, with_costly_column
 from tarn.sources.lake import Lake
 from tarn.sources.table import STRICT_READS
+from tarn.workspace import Workspace
 
-# A listing, whether made by `list_files` or delivered as an inventory by the store.
+# A listing, whether made here or delivered as an inventory by the store.
 LISTING = TableSpec.at(
     "inventory/lake_objects",
     {"path": "string", "size_bytes": "bigint", "last_modified": "timestamp"},
 )
 
+# A group has at most this many hour folders, and this many files outside them.
+MAX_GROUP_FOLDERS = 168
+MAX_GROUP_FILES = 20_000
+
 
 def list_files(lake: Lake, *prefixes: str) -> DataFrame:
     """The data files at any depth below some folders, with paths relative to the lake root.
@@ -25,32 +38,77 @@ def list_files(lake: Lake, *prefixes: str) -> DataFrame:
     No file is opened. Empty and hidden files, which is what a failed write leaves behind, are not
     listed, and a folder that does not exist gives no rows.
     """
+    return _group_by_group(lake, _data_groups(lake, prefixes), lambda uris: _files(lake, uris))
+
+
+def list_files_with_rows(lake: Lake, prefix: str) -> DataFrame:
+    """`list_files` for a folder of Parquet files, with the `n_rows` of each. No column is read."""
+
+    def counted(uris: list[str]) -> DataFrame:
+        reader = lake.spark.read.schema(StructType())
+        rows = reader.options(recursiveFileLookup=True, **STRICT_READS).parquet(*uris)
+        counts = count_by(rows, ["_metadata.file_path"], "n_rows")
+        counts = with_costly_column(counts, "path", _below_root(lake, "file_path"))
+        return _files(lake, uris).join(counts.drop("file_path"), "path", "left")
+
+    return _group_by_group(lake, _data_groups(lake, [prefix]), counted)
+
+
+def list_objects(lake: Lake) -> DataFrame:
+    """Every object of the lake, empty and hidden ones too, which Spark's own listing leaves out."""
     root = Location(lake.spark, lake.root)
-    folders = [folder.uri for prefix in prefixes if (folder := root / prefix).exists()]
-    if not folders:
-        return no_rows(lake.spark, LISTING.columns)
-    files = lake.spark.read.format("binaryFile").load(folders, recursiveFileLookup=True)
-    return files.select(
-        _below_root(lake, "_metadata.file_path").alias("path"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("last_modified"),
-    ).where(is_data_file(F.col("path"), F.col("size_bytes")))
+
+    def table_of(entries: Iterable[Entry]) -> DataFrame:
+        rows = ((each.uri[len(root.uri) + 1 :], each.size, each.modified) for each in entries)
+        return small_table(lake.spark, rows, LISTING.columns)
+
+    return _group_by_group(lake, batched(root.walk(), MAX_GROUP_FILES), table_of)
 
 
 def lake_listing(lake: Lake) -> DataFrame:
-    """The inventory that the store has delivered into the lake, or else a listing made now."""
+    """Every object: from the store's inventory if the lake has one, which is far quicker."""
     inventory = lake.source(LISTING)
-    return inventory.read() if inventory.exists() else list_files(lake, "")
+    return inventory.read() if inventory.exists() else list_objects(lake)
+
+
+def _data_groups(lake: Lake, prefixes: Iterable[str]) -> Iterator[list[str]]:
+    """The hour folders below some folders, and the data files outside them, as Spark paths."""
+
+    def enter(name: str) -> bool:
+        return not is_hidden(name) and not name.startswith("hour=")
+
+    root = Location(lake.spark, lake.root)
+    folders, files = [], []
+    for entry in chain.from_iterable((root / prefix).walk(enter) for prefix in prefixes):
+        if not is_hidden(entry.name) and (entry.is_folder or entry.size):
+            (folders if entry.is_folder else files).append(re.sub(r"[][{}*?\\]", r"\\\g<0>", entry.uri))
+        if len(folders) == MAX_GROUP_FOLDERS or len(files) == MAX_GROUP_FILES:
+            yield folders + files
+            folders, files = [], []
+    if folders or files:
+        yield folders + files
+
 
+def _group_by_group(lake: Lake, groups: Iterator, table_of: Callable[..., DataFrame]) -> DataFrame:
+    first, *second = list(islice(groups, 2)) or [[]]
+    if not second:
+        return table_of(first)
+    workspace = Workspace(lake.spark, "listing")
+    workspace.discard_on_exit()
+    for group in chain([first], second, groups):
+        table_of(group).write.mode("append").parquet(workspace.location.uri)
+    return lake.spark.read.parquet(workspace.location.uri)
 
-def rows_per_file(lake: Lake, prefix: str) -> DataFrame:
-    """(path, n_rows) for the Parquet files with rows below a folder. No column is read."""
-    folder = Location(lake.spark, f"{lake.root}/{prefix}")
-    if not folder.exists():
-        return no_rows(lake.spark, {"path": "string", "n_rows": "bigint"})
-    reader = lake.spark.read.schema(StructType()).options(recursiveFileLookup=True, **STRICT_READS)
-    counts = count_by(reader.parquet(folder.uri), ["_metadata.file_path"], "n_rows")
-    return with_costly_column(counts, "path", _below_root(lake, "file_path")).drop("file_path")
+
+def _files(lake: Lake, uris: list[str]) -> DataFrame:
+    if not uris:
+        return no_rows(lake.spark, LISTING.columns)
+    files = lake.spark.read.format("binaryFile").load(uris, recursiveFileLookup=True)
+    return files.select(
+        _below_root(lake, "_metadata.file_path").alias("path"),
+        F.col("length").alias("size_bytes"),
+        F.col("modificationTime").alias("last_modified"),
+    ).where(is_data_file(F.col("path"), F.col("size_bytes")))
 
 
 def _below_root(lake: Lake, file_uri: str) -> Column:

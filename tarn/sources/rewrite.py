@@ -1,96 +1,106 @@
-"""Rewriting a table in place from its own rows, so that a stop at any point loses none.
+"""Replacing some files of a table by new ones made from their rows, so that no row is lost.
 
-An overwrite gives up the old files a moment before the new ones are in place. For rows that
-exist nowhere else, a rewrite therefore saves a safety copy first. Every job that writes such a
-table begins with `recovered`, which puts back whatever a rewrite that stopped has taken from it.
+The new files are written beside the table. Only when they are complete are they moved in, and
+exactly the files that were read are moved out, so a file that lands meanwhile stays where it is.
+During that switch the table refuses to be read. If the job stops in it, `recovered` completes it.
+
+Replaced files are not deleted. They are kept below `_replaced/` for the owner of the lake.
 """
 
+import json
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Iterator
+from contextlib import contextmanager
+from dataclasses import replace
+from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame
 
-from tarn.filesystem import Location
+from tarn.filesystem import Location, ask_each
 from tarn.model import TableSpec
-from tarn.operators.shaping import conform
-from tarn.sources.hours import mark_restored
 from tarn.sources.lake import Lake
-from tarn.sources.table import STRICT_READS, Partition, Table
-from tarn.workspace import SAVED_ROWS, Workspace
+from tarn.sources.table import SWITCH_BEGUN, SWITCH_ENDED, Table
+from tarn.workspace import Workspace
 
 log = logging.getLogger(__name__)
 
-# Decides which task, and so which file, gets which rows.
-Arrangement = Callable[[DataFrame], DataFrame]
-
-_FOLDER = "_rewrites"
-_BEGUN = "_BEGUN"
-_SETTLED = "_SETTLED"
+_NEW_FILES = "new"
+_OLD_NAMES = "_old_files.json"
 
 
 class Rewrite:
-    """The rows that a table, or some of its partitions, shall hold. Creating it saves them."""
-
-    def __init__(self, lake: Lake, spec: TableSpec, rows: DataFrame):
-        self._table = lake.table(spec).with_columns_of(rows)
-        self._workspace = Workspace(lake.spark, "run", _rewrites_of(lake, spec).uri)
-        try:
-            self._rows = self._workspace.save(conform(rows, self._table.spec.columns))
-        except Exception:
-            self._workspace.discard()
-            raise
-
-    def replace_table(self, arrange: Arrangement | None = None) -> None:
-        """Let the saved rows be all of the table."""
-        rows = arrange(self._rows) if arrange else self._rows
-        self._workspace.location.mark(_BEGUN)
-        self._table.overwrite(rows)
-        self._finish()
-
-    def replace_partitions(
-        self, emptied: Iterable[Partition] = (), arrange: Arrangement | None = None
-    ) -> None:
-        """Replace the partitions of the saved rows, and the `emptied` ones, which keep no row."""
-        rows = arrange(self._rows) if arrange else self._rows
-        self._workspace.location.mark(_BEGUN)
-        self._table.overwrite_partitions(rows, arranged=arrange is not None)
-        self._table.overwrite_with_nothing(emptied)
-        self._finish()
-
-    def _finish(self) -> None:
-        self._workspace.location.mark(_SETTLED)
-        self._workspace.discard()
+    """New files that are complete and wait beside their table."""
+
+    def __init__(self, lake: Lake, spec: TableSpec, run: Location):
+        self._lake, self._spec, self._run = lake, spec, run
+
+    def switch(self) -> None:
+        """Move the new files in and the old ones out. Doing it again moves what is left."""
+        table, new = self._lake.table(self._spec).location, self._run / _NEW_FILES
+        replaced = _replaced(self._lake, self._spec) / self._run.name
+        new_names = new.glob("*/" * len(self._spec.partition_by) + "part-*")
+        old_names = json.loads((self._run / _OLD_NAMES).read_text())
+        if not (self._run / SWITCH_BEGUN).exists():
+            self._run.mark(SWITCH_BEGUN)
+        ask_each(lambda name: (new / name).move_to(table / name), new_names)
+        ask_each(lambda name: _set_aside(table / name, replaced / name), old_names)
+        self._run.mark(SWITCH_ENDED)
+        self._lake.release(replaced.uri)
+
+
+def _set_aside(file: Location, place: Location) -> None:
+    # An object store moves by copying, so after a stop the file can be in both places.
+    while file.exists() and not file.move_to(place):
+        place = place.parent / f"{place.name}.again"
+
+
+@contextmanager
+def prepared(
+    lake: Lake, spec: TableSpec, stored: DataFrame, rows: DataFrame, arranged: bool = False
+) -> Iterator[Rewrite]:
+    """Write `rows` as the files that shall replace those from which `stored` was read.
+
+    With `arranged`, the caller has already decided which task writes which rows.
+    """
+    table = lake.table(spec).with_columns_of(rows)
+    workspace = Workspace(lake.spark, "run", table.rewrites)
+    run = workspace.location
+    try:
+        start = len(table.location.path) + 1
+        old_names = [unquote(urlsplit(uri).path)[start:] for uri in stored.inputFiles()]
+        (run / _OLD_NAMES).write_text(json.dumps(old_names))
+        replace(table, uri=(run / _NEW_FILES).uri).overwrite(rows, arranged)
+        yield Rewrite(lake, spec, run)
+    finally:
+        if run.name not in table.unfinished_switches():
+            workspace.discard()
+
+
+def rewrite(
+    lake: Lake, spec: TableSpec, stored: DataFrame, rows: DataFrame, arranged: bool = False
+) -> None:
+    """Replace the files from which `stored` was read by files of `rows`."""
+    with prepared(lake, spec, stored, rows, arranged) as new_files:
+        new_files.switch()
 
 
 def recovered(lake: Lake, spec: TableSpec) -> Table:
-    """A table, after the rows that an interrupted rewrite took from it are put back.
-
-    It only appends, so files that have landed since the interruption are safe. The safety copy
-    belongs to the run that stopped, and is left for the owner of the lake to remove.
-    """
-    table, rewrites = lake.table(spec), _rewrites_of(lake, spec)
-    for name in rewrites.glob("*"):
-        run = rewrites / name
-        if (run / _BEGUN).exists() and not (run / _SETTLED).exists():
-            saved = lake.spark.read.options(**STRICT_READS).parquet((run / SAVED_ROWS).uri)
-            n_rows = _put_back(table.with_columns_of(saved), saved)
-            run.mark(_SETTLED)
-            log.warning("put %d row(s) back into %s after a stopped rewrite", n_rows, spec.name)
-        log.warning("%s holds rows of %s and is no longer needed; remove it", run.uri, spec.name)
+    """A table, after any switch that was stopped is completed. Its writers begin with this."""
+    table = lake.table(spec)
+    for name in table.unfinished_switches():
+        Rewrite(lake, spec, Location(lake.spark, table.rewrites) / name).switch()
+        log.warning("completed a rewrite of %s that had been stopped", spec.name)
     return table
 
 
-def _put_back(table: Table, saved: DataFrame) -> int:
-    def append_missing(present: DataFrame) -> int:
-        return table.append(saved.exceptAll(present.select(*saved.columns)))
-
-    if not table.spec.partition_by:
-        return append_missing(table.read_or_empty())
-    hours = table.partitions_of(saved)
-    n_rows = append_missing(table.read_partitions(hours))
-    mark_restored(table, hours)
-    return n_rows
+def spare_copies(lake: Lake, spec: TableSpec) -> list[str]:
+    """The folders outside a table in which its rewrites have left old or unused new files."""
+    unused = Location(lake.spark, lake.table(spec).rewrites)
+    replaced = _replaced(lake, spec)
+    folders = [unused / name for name in unused.glob(f"*/{_NEW_FILES}")]
+    folders += [replaced / name for name in replaced.glob("*")]
+    return [folder.uri for folder in folders if folder.holds_bytes()]
 
 
-def _rewrites_of(lake: Lake, spec: TableSpec) -> Location:
-    return Location(lake.spark, f"{lake.root}/{_FOLDER}/{spec.name}")
+def _replaced(lake: Lake, spec: TableSpec) -> Location:
+    return Location(lake.spark, f"{lake.root}/_replaced/{spec.name}")

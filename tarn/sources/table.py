@@ -21,6 +21,13 @@ STRICT_READS = {"ignoreCorruptFiles": "false", "ignoreMissingFiles": "false"}
 # Spark prepares new partitions in a folder that has this name followed by the id of the write.
 STAGING_PREFIX = ".spark-staging-"
 
+# A rewrite puts these markers into its folder before and after it switches a table's files.
+SWITCH_BEGUN, SWITCH_ENDED = "_SWITCH_BEGUN", "_SWITCH_ENDED"
+
+
+class UnfinishedRewrite(Exception):
+    """A table holds a mix of old and new files, and reading it would give wrong rows."""
+
 
 @dataclass(frozen=True)
 class Source:
@@ -43,7 +50,7 @@ class Source:
 
     def read(self) -> DataFrame:
         """All rows. A missing table is an error."""
-        return self._in_order(self._reader().parquet(self.uri))
+        return self._in_order(self._scan(self._reader(), self.uri))
 
     def read_or_empty(self) -> DataFrame:
         """All rows, or none if the table is missing. Every other fault is still an error."""
@@ -58,13 +65,39 @@ class Source:
     def _reader(self) -> DataFrameReader:
         return self.spark.read.schema(self.spec.ddl).options(**STRICT_READS)
 
+    def _scan(self, reader: DataFrameReader, *uris: str) -> DataFrame:
+        return reader.parquet(*uris)
+
     def _in_order(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"`{name}`" for name in self.spec.columns))
 
 
 @dataclass(frozen=True)
 class Table(Source):
-    """A table of the lake. Plain Parquet has no locks, so only one job may write it at a time."""
+    """A table of the lake. Plain Parquet has no locks, so only one job may write it at a time.
+
+    `rewrites` is the folder in which rewrites of the table prepare their files.
+    """
+
+    rewrites: str
+
+    def unfinished_switches(self) -> list[str]:
+        """The rewrites that have begun to switch this table's files and have not ended."""
+        markers = Location(self.spark, self.rewrites).glob("*/_SWITCH_*")
+        runs = {marker.partition("/")[0] for marker in markers}
+        return sorted(run for run in runs if f"{run}/{SWITCH_ENDED}" not in markers)
+
+    def require_settled(self) -> None:
+        """Fail if a listing of the table that was just made cannot be trusted."""
+        if self.unfinished_switches():
+            raise UnfinishedRewrite(
+                f"{self.spec.name} is being rewritten; if that job has stopped, run finish-rewrites"
+            )
+
+    def _scan(self, reader: DataFrameReader, *uris: str) -> DataFrame:
+        rows = reader.parquet(*uris)
+        self.require_settled()
+        return rows
 
     def partition_uri(self, partition: Partition) -> str:
         return f"{self.uri}/{self.spec.partition_folder(partition)}"
@@ -79,9 +112,11 @@ class Table(Source):
         return [each for each in partitions if (root / self.spec.partition_folder(each)).exists()]
 
     def leftovers(self) -> list[str]:
-        """The hidden folders of writes that were stopped, which no reader sees."""
-        names = self.location.glob(f"{{_temporary,{STAGING_PREFIX}*}}")
-        return [f"{self.uri}/{name}" for name in names]
+        """The hidden files and folders with content, as of stopped writes, which no reader sees."""
+        root = self.location
+        depths = range(len(self.spec.partition_by) + 1)
+        hidden = [root / name for depth in depths for name in root.glob("*=*/" * depth + "[._]*")]
+        return [each.uri for each in hidden if each.holds_bytes()]
 
     def read_partitions(self, partitions: Iterable[Partition]) -> DataFrame:
         """The rows of those of `partitions` that the table has. No other folder is listed."""
@@ -92,7 +127,7 @@ class Table(Source):
         folders = [self.partition_uri(partition) for partition in dict.fromkeys(partitions)]
         if not folders:
             return no_rows(self.spark, self.spec.columns)
-        return self._in_order(self._reader().option("basePath", self.uri).parquet(*folders))
+        return self._in_order(self._scan(self._reader().option("basePath", self.uri), *folders))
 
     def read_every_column(self, partitions: Iterable[Partition] = ()) -> DataFrame:
         """The table, or some partitions, with the undeclared columns of its files as well.
@@ -101,7 +136,7 @@ class Table(Source):
         """
         folders = [self.partition_uri(partition) for partition in partitions] or [self.uri]
         reader = self.spark.read.options(mergeSchema=True, basePath=self.uri, **STRICT_READS)
-        rows = reader.parquet(*folders)
+        rows = self._scan(reader, *folders)
         absent = self.spec.columns.keys() - set(rows.columns)
         filled = rows.withColumns(dict.fromkeys(absent, F.lit(None)))
         return conform(filled, self.with_columns_of(rows).spec.columns)
@@ -132,9 +167,9 @@ class Table(Source):
         self._writer(counted).options(**attempt).mode("append").parquet(self.uri)
         return written.get["n_rows"]
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Create the table or replace all of it."""
-        self._replace(self._arranged(rows), "static")
+    def overwrite(self, rows: DataFrame, arranged: bool = False) -> None:
+        """Create the table or replace all of it. `arranged` is as in `overwrite_partitions`."""
+        self._replace(rows if arranged else self._arranged(rows), "static")
 
     def overwrite_partitions(self, rows: DataFrame, arranged: bool = False) -> None:
         """Replace the partitions in which `rows` belong and touch no other.

@@ -1,6 +1,6 @@
 """Stopping a job at a chosen point, as a lost machine would."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from itertools import count
 from unittest.mock import patch
@@ -20,3 +20,16 @@ def stopped_at(owner: object, name: str, call: int = 1) -> Iterator[None]:
 
     with patch.object(owner, name, stop_or_go), pytest.raises(Exception, match="stopped by"):
         yield
+
+
+@contextmanager
+def just_before(owner: object, name: str, event: Callable[[], None]) -> Iterator[None]:
+    """Let `event` happen whenever the block is about to call `owner.name`."""
+    original = getattr(owner, name)
+
+    def after_event(*args, **kwargs):
+        event()
+        return original(*args, **kwargs)
+
+    with patch.object(owner, name, after_event):
+        yield

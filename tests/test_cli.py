@@ -2,6 +2,7 @@
 
 import shutil
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -11,7 +12,18 @@ from tarn.cli import main
 from tarn.session import side_by_side
 from tarn.users import HUB, MART, RAW, SILVER
 from tests.support.compare import bag
-from tests.support.rows import FIRST_RUN, NINE, TEN, damage, files, folder, land, payload, raw_row
+from tests.support.rows import (
+    ELEVEN,
+    FIRST_RUN,
+    NINE,
+    TEN,
+    damage,
+    files,
+    folder,
+    land,
+    payload,
+    raw_row,
+)
 
 MESSAGES = [raw_row(1), raw_row(2, payload("u-2", extra={"phone": "0"}, first_name="Bo"), TEN)]
 
@@ -70,6 +82,30 @@ def test_expired_hours_are_printed_and_not_deleted(built, capsys):
     assert built.read(RAW).count() == 2
 
 
+def test_an_erasure_fails_until_the_files_that_it_names_are_removed(lake, capsys):
+    land(lake, RAW, MESSAGES)
+    assert tarn(lake, "erase-users example.com") == 1
+    (replaced,) = capsys.readouterr().out.splitlines()
+    assert replaced.startswith(f"file:{lake.root}/_replaced/") and lake.read(RAW).isEmpty()
+    shutil.rmtree(Path(lake.root, "_replaced"))
+    assert tarn(lake, "finish-rewrites") == tarn(lake, "erase-users example.com") == 0
+
+
+def test_reports_on_files_see_every_object_without_an_inventory(lake):
+    land(lake, RAW, [*MESSAGES, raw_row(3, landed=ELEVEN)])
+    tarn(lake, "refine-hour --year 2026 --month 9 --day 30 --hour 9")
+    folder(lake, SILVER, TEN).mkdir()
+    (folder(lake, SILVER, TEN) / "_SUCCESS").touch()
+
+    sizes = [Path(path).stat().st_size for path in files(lake.root)]
+    whole = REPORTS["folder-sizes"](lake).where("folder = ''")
+    assert bag(whole, "n_objects", "n_bytes") == {(len(sizes), sum(sizes)): 1}
+    unfinished = REPORTS["unfinished-partitions"](lake)
+    assert bag(unfinished, "hour", "reason") == {(10, "leftovers_only"): 1}
+    assert bag(REPORTS["discover-partitions"](lake), "hour") == {9: 2, 10: 2, 11: 1}
+    assert bag(REPORTS["pending-partitions"](lake), "hour") == {11: 1}
+
+
 def test_a_report_can_be_filtered_and_sorted(built, capsys):
     tarn(built, "report preview-silver --order-by uuid --rows 1")
     assert "u-1" in capsys.readouterr().out
@@ -94,7 +130,7 @@ def test_every_other_command_writes_to_the_lake(spark, built, tmp_path):
         ["load-hub", "load-satellite", "compact-raw-hours 2026-10-01"],
         ["mart-incremental-merge", "mart-incremental-merge 2026-09-30T09"],
         ["load-location-link", "split-satellite", "repair-vault", "replay-vault-by-day"],
-        ["erase-users example.com", f"copy-silver {built.root}"],
+        [f"copy-silver {built.root}"],
         ["stream refine --max-files 5"],
     ]
 

@@ -5,9 +5,10 @@ from collections import Counter
 import pytest
 
 from tarn import Lake
-from tarn.plans import chain, erasure, housekeeping, inventory
+from tarn.plans import chain, housekeeping, inventory
 from tarn.users import HUB, MART, RAW
 from tests.support.compare import bag
+from tests.support.owner import erase_completely
 from tests.support.rows import NINE, land, payload, raw_row
 
 
@@ -22,13 +23,13 @@ def mounted(spark, tmp_path):
     return Lake(spark, "viewfs://bucket/lake")
 
 
-def test_jobs_list_write_and_rewrite_through_any_uri(mounted):
+def test_jobs_list_write_and_rewrite_through_any_uri(mounted, tmp_path):
     folders = bag(inventory.folder_contents(mounted, RAW.folder), "folder", "n_rows", "n_files")
     assert folders == {("raw/topic1/year=2026/month=09/day=30/hour=09/", 2, 2): 1}
     assert housekeeping.compact_hours(mounted) == [NINE]
     assert chain.run_increment(mounted) == ([NINE], 2, 2)
 
-    erasure.erase_email_domain(mounted, "qa.example")
+    erase_completely(mounted, "qa.example", tmp_path)
     assert chain.run_increment(mounted) == ([NINE], 0, 0)
     assert bag(mounted.read(HUB), "user_bk") == Counter(["u-1"])
     assert bag(mounted.read(MART)) == {("Norway", "female", 1): 1}

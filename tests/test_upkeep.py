@@ -7,13 +7,15 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from tarn.filesystem import Location
 from tarn.plans import erasure, housekeeping
 from tarn.sources.hours import stored_hours
-from tarn.sources.rewrite import Rewrite
-from tarn.sources.table import Table
+from tarn.sources.rewrite import Rewrite, recovered
+from tarn.sources.table import UnfinishedRewrite
 from tarn.users import HUB, RAW, SATELLITE, SILVER
 from tests.support.compare import bag
-from tests.support.faults import stopped_at
+from tests.support.faults import just_before, stopped_at
+from tests.support.owner import erase_completely
 from tests.support.rows import (
     EIGHT,
     ELEVEN,
@@ -72,15 +74,35 @@ def test_compaction_keeps_columns_that_only_some_files_have(spark, lake):
     assert bag(rows, "kafka_offset", "trace") == Counter([(1, None), (2, "t")])
 
 
-@pytest.mark.parametrize("moment", ["before the swap", "during the swap", "after the swap"])
-def test_a_compaction_that_was_stopped_loses_and_doubles_nothing(scattered, moment):
+def test_compaction_keeps_the_files_that_it_replaces(scattered):
+    before = {path.name: path.read_bytes() for path in folder(scattered, RAW).rglob("*.parquet")}
+    housekeeping.compact_hours(scattered)
+    kept = Path(scattered.root, "_replaced").rglob("*.parquet")
+    assert {path.name: path.read_bytes() for path in kept} == before
+
+
+def test_a_file_that_lands_during_a_compaction_survives(scattered):
+    before = bag(scattered.read(RAW), "kafka_offset")
+    with just_before(Rewrite, "switch", lambda: land(scattered, RAW, [raw_row(99)])):
+        housekeeping.compact_hours(scattered)
+    assert bag(scattered.read(RAW), "kafka_offset") == before + Counter([99])
+
+
+@pytest.mark.parametrize(
+    "step, call", [("mark", 1), ("move_to", 1), ("move_to", 2), ("move_to", 6), ("mark", 2)]
+)
+def test_a_compaction_that_was_stopped_loses_and_doubles_nothing(scattered, step, call):
     lake = scattered
     before = bag(lake.read(RAW), "hour", "kafka_offset", "payload")
-    step = (Rewrite, "_finish") if moment == "after the swap" else (Table, "overwrite_partitions")
-    with stopped_at(*step):
+    with stopped_at(Location, step, call):
         housekeeping.compact_hours(lake)
-    if moment == "during the swap":
-        shutil.rmtree(folder(lake, RAW, NINE))
+    if (step, call) == ("mark", 1):
+        assert bag(lake.read(RAW), "hour", "kafka_offset", "payload") == before
+    else:
+        raw = lake.table(RAW)
+        for read in (raw.read, lambda: raw.read_partitions([NINE]), lambda: stored_hours(raw)):
+            with pytest.raises(UnfinishedRewrite):
+                read()
     land(lake, RAW, [raw_row(99, "landed since")])
 
     housekeeping.compact_hours(lake)
@@ -89,19 +111,17 @@ def test_a_compaction_that_was_stopped_loses_and_doubles_nothing(scattered, mome
     assert [len(data_files(lake, RAW, hour)) for hour in (NINE, TEN)] == [1, 1]
 
 
-def test_an_hour_that_a_stopped_compaction_half_moved_counts_as_stored_once_restored(lake):
+def test_a_switch_that_was_stopped_with_files_in_two_places_is_completed(lake):
     land(lake, RAW, [raw_row(1)])
     land(lake, RAW, [raw_row(2)])
-    with stopped_at(Table, "overwrite_partitions"):
+    with stopped_at(Location, "move_to"):
         housekeeping.compact_hours(lake)
-    # As in an object store, where a move copies every file and then deletes the originals.
-    staged = folder(lake, RAW) / ".spark-staging-w1" / RAW.partition_folder(NINE)
-    for number, path in enumerate(data_files(lake, RAW, NINE)):
-        path.rename(path.with_name(f"part-{number}-w1.parquet"))
-    shutil.copytree(folder(lake, RAW, NINE), staged)
-    assert stored_hours(lake.table(RAW)) == []
-
-    assert housekeeping.compact_hours(lake) == [NINE]
+    # As in an object store, where a move copies the file and then deletes the original.
+    (run,) = Path(lake.root, "_rewrites", RAW.name).iterdir()
+    shutil.copytree(folder(lake, RAW), Path(lake.root, "_replaced", RAW.name, run.name))
+    shutil.copytree(run / "new", folder(lake, RAW), dirs_exist_ok=True)
+
+    assert stored_hours(recovered(lake, RAW)) == [NINE]
     assert bag(lake.read(RAW), "kafka_offset") == Counter([1, 2])
 
 
@@ -151,22 +171,35 @@ def assert_erased(lake):
 
 def test_erasure_leaves_no_trace_in_any_file_and_rewrites_only_what_it_must(personal):
     lake, untouched = personal, files(folder(personal, RAW, EIGHT))
-    counts = [tuple(figures) for _, *figures in erasure.erase_email_domain(lake, "qa.example")]
+    counts = [tuple(figures) for _, *figures in erase_completely(lake, "qa.example")]
     assert counts == [(8, 3, 5), (3, 2, 1), (3, 1, 2), (2, 2, 0)]
     assert_erased(lake)
     assert files(folder(lake, RAW, EIGHT)) == untouched
     for path in Path(lake.root).rglob("*.parquet"):
         content = str(pq.ParquetFile(path).read().to_pylist())
         assert "gone" not in content and "@QA" not in content
-    assert [each.n_removed for each in erasure.erase_email_domain(lake, "qa.example")] == [0] * 4
 
 
-def test_erasure_names_the_leftovers_that_it_cannot_vouch_for(personal, caplog):
-    leftovers = folder(personal, RAW) / ".spark-staging-1", folder(personal, SILVER) / "_temporary"
+def test_erasure_is_incomplete_while_leftovers_may_hold_erased_rows(personal):
+    (rows,) = data_files(personal, RAW, TEN)
+    staging, unused = folder(personal, RAW) / ".spark-staging-1", f"_rewrites/{RAW.name}/run-1/new"
+    leftovers = [staging, folder(personal, SILVER, TEN) / "_temporary", Path(personal.root, unused)]
     for path in leftovers:
-        path.mkdir()
-    erasure.erase_email_domain(personal, "nobody.example")
-    assert all(str(path) in caplog.text and path.exists() for path in leftovers)
+        shutil.copytree(rows.parent, path)
+    leftovers.append(Path(shutil.copy(rows, rows.with_name(".in-progress"))))
+    (folder(personal, HUB) / "_temporary").mkdir()
+
+    with pytest.raises(erasure.ErasureIncomplete) as incomplete:
+        erasure.erase_email_domain(personal, "nobody.example")
+    assert sorted(incomplete.value.copies) == sorted(f"file:{path}" for path in leftovers)
+    assert all(path.exists() for path in leftovers)
+
+
+def test_a_file_that_lands_during_an_erasure_survives(lake):
+    land(lake, RAW, [raw_row(1, payload("gone", email="a@qa.example")), raw_row(2)])
+    with just_before(Rewrite, "switch", lambda: land(lake, RAW, [raw_row(99)])):
+        erase_completely(lake, "qa.example")
+    assert bag(lake.read(RAW), "kafka_offset") == Counter([2, 99])
 
 
 def test_a_stopped_erasure_still_knows_its_users_without_their_emails(personal, monkeypatch):
@@ -181,5 +214,5 @@ def test_a_stopped_erasure_still_knows_its_users_without_their_emails(personal,
         patch.setattr(erasure, "_erase", erase_only_raw)
         erasure.erase_email_domain(personal, "qa.example")
     assert personal.read(RAW).count() == 5
-    erasure.erase_email_domain(personal, "qa.example")
+    erase_completely(personal, "qa.example")
     assert_erased(personal)

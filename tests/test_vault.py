@@ -5,7 +5,9 @@ from collections import Counter
 import pytest
 
 from tarn import Hour, Lake
+from tarn.filesystem import Location
 from tarn.plans import vault, vault_upkeep, vault_views
+from tarn.sources.table import Table, UnfinishedRewrite
 from tarn.users import (
     GENERAL_SATELLITE,
     HUB,
@@ -15,7 +17,6 @@ from tarn.users import (
     SATELLITE,
     SILVER,
 )
-from tarn.workspace import Workspace
 from tests.support.compare import bag, records
 from tests.support.exports import odd_tables
 from tests.support.faults import stopped_at
@@ -142,11 +143,23 @@ def test_a_repair_keeps_the_earliest_rows_and_restores_lost_keys(faulty_vault):
 
 def test_a_repair_keeps_both_old_tables_until_both_new_ones_are_complete(faulty_vault):
     before = files(f"{faulty_vault.root}/dv")
-    with stopped_at(Workspace, "save", call=2):
+    with stopped_at(Table, "overwrite", call=2):
         vault_upkeep.repair_vault(faulty_vault)
     assert files(f"{faulty_vault.root}/dv") == before
 
 
+@pytest.mark.parametrize("step, call", [("move_to", 1), ("move_to", 2), ("mark", 2), ("mark", 4)])
+def test_a_stopped_repair_shows_old_rows_new_rows_or_an_error(faulty_vault, step, call):
+    with stopped_at(Location, step, call):
+        vault_upkeep.repair_vault(faulty_vault)
+    switching, other, n_rows = (HUB, SATELLITE, 5) if call <= 2 else (SATELLITE, HUB, 3)
+    with pytest.raises(UnfinishedRewrite):
+        faulty_vault.read(switching)
+    assert faulty_vault.read(other).count() == n_rows
+    vault_upkeep.repair_vault(faulty_vault)
+    assert [faulty_vault.read(spec).count() for spec in (HUB, SATELLITE)] == [3, 3]
+
+
 def test_migrations_leave_the_old_satellite_untouched(spark, lake):
     rows = [satellite_row("u-1"), satellite_row("u-1", FIRST_RUN, hashdiff="in local time")]
     land(lake, SATELLITE, [*rows, satellite_row("u-1", SECOND_RUN, city="Bergen")])
