@@ -10,7 +10,7 @@ Token ids are held as one binary value per text, as little-endian unsigned 32-bi
 
 import base64
 import re
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator
 from itertools import accumulate, chain, islice, pairwise, takewhile
 from math import inf
 from pathlib import Path
@@ -21,7 +21,7 @@ import numpy as np
 import regex
 from pyspark.sql import DataFrame
 
-from tarn.llm.tasks import annotate, per_worker, ranges
+from tarn.llm.tasks import Memo, annotate, per_worker, ranges
 
 # The usual split of text for byte-level BPE: contractions, words, numbers, marks and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -42,7 +42,6 @@ _NEWER_RANGES = re.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _NEWE
 _NEWER = re.compile(f"[{_NEWER_RANGES[0]}-{_NEWER_RANGES[-1]}](?<=[{_NEWER_RANGES}])")
 
 _MAX_REMEMBERED = 400_000
-_MAX_REMEMBERED_LENGTH = 48
 _AT_ONCE = 1 << 18
 
 
@@ -55,28 +54,13 @@ def load_ranks(path: str) -> dict[bytes, int]:
     return ranks
 
 
-class _Memo(dict):
-    """The results of a function for short arguments, in bounded memory."""
-
-    def __init__(self, function: Callable):
-        self._function = function
-
-    def __missing__(self, key: Sequence):
-        value = self._function(key)
-        if len(self) >= _MAX_REMEMBERED:
-            self.clear()
-        if len(key) <= _MAX_REMEMBERED_LENGTH:
-            self[key] = value
-        return value
-
-
 class Vocabulary:
     """Tells which tokens end where in a text, and which two may follow each other."""
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
         self.longest = max(map(len, ranks))
-        self.may_follow = _Memo(self._is_own_encoding)
+        self.may_follow = Memo(self._is_own_encoding, _MAX_REMEMBERED)
         self._automaton = ahocorasick.Automaton()
         for token in ranks:
             self._automaton.add_word(token.decode("latin-1"), token)
@@ -139,7 +123,7 @@ class Encoder:
         self._ranks = ranks
         self._pattern = regex.compile(pattern)
         self._table = PrefixTable(Vocabulary(ranks))
-        self._encoded = _Memo(self._encode_piece)
+        self._encoded = Memo(self._encode_piece, _MAX_REMEMBERED)
         self._decoder = Decoder(ranks)
 
     def _encode_piece(self, piece: str) -> bytes:

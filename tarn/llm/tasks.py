@@ -1,8 +1,8 @@
 """Running numpy over Spark partitions in bounded memory, and cutting long jobs into steps."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sized
 from contextlib import contextmanager
-from itertools import pairwise
+from itertools import islice, pairwise
 from typing import Any, TypeVar
 
 import numpy as np
@@ -76,6 +76,26 @@ def per_worker(spark: SparkSession, data: Any, build: Callable[..., Built]) -> C
     return built
 
 
+class Memo(dict):
+    """The results of a function for at most `capacity` short arguments."""
+
+    MAX_ARGUMENT_LENGTH = 48
+
+    def __init__(self, function: Callable, capacity: int):
+        self._function, self._capacity = function, capacity
+
+    def __missing__(self, argument: Sized):
+        result = self._function(argument)
+        if len(self) >= self._capacity:
+            # Common arguments come early, so the older half is the one worth keeping.
+            older = dict(islice(self.items(), self._capacity // 2))
+            self.clear()
+            self.update(older)
+        if len(argument) <= self.MAX_ARGUMENT_LENGTH:
+            self[argument] = result
+        return result
+
+
 def whole_groups(batches: Batches, key: str) -> Batches:
     """Cut batches that are sorted by `key` anew, so that no group of bounded size spans two."""
     held: list[pa.RecordBatch] = []
