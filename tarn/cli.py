@@ -37,7 +37,7 @@ from tarn.sources.lake import Lake
 from tarn.sources.rewrite import recovered
 from tarn.sources.store import ObjectStore
 from tarn.streaming.runner import Pace
-from tarn.users import GENERAL_SATELLITE, HUB, PERSONAL_SATELLITE, RAW, SATELLITE, SILVER, USER_FEED
+from tarn.users import GENERAL_SATELLITE, HUB, PERSONAL_SATELLITE, RAW, SATELLITE, SILVER
 
 log = logging.getLogger(__name__)
 
@@ -91,10 +91,10 @@ def _option(flag: str, **settings: Any) -> Option:
 _FIELDS = _option(
     "--fields",
     nargs="+",
-    default=(),
+    required=True,
     type=Field.parse,
     metavar="COLUMN=JSON.PATH",
-    help="payload members that silver keeps beyond the usual nine",
+    help="payload members that silver shall keep from now on",
 )
 _AN_HOUR = {"type": Hour.parse, "metavar": "YYYY-MM-DDTHH"}
 _RAW_HOURS = _option("--hours", nargs="+", help="by default all of raw", **_AN_HOUR)
@@ -107,30 +107,29 @@ _PRESENTATION = (
 )
 
 
-@_command("refine-hour", *(_option(f"--{part}", type=int, required=True) for part in HOUR), _FIELDS)
+@_command("refine-hour", *(_option(f"--{part}", type=int, required=True) for part in HOUR))
 def _refine_hour(lake: Lake, args: Namespace) -> None:
     """Build or rebuild one silver hour."""
-    feed = USER_FEED.widened(args.fields)
-    refine.refine_hour(lake, args.year, args.month, args.day, args.hour, args.at, feed)
+    refine.refine_hour(lake, args.year, args.month, args.day, args.hour, args.at)
 
 
-@_command("catch-up", _option("--max-hours", type=int, help="take only the oldest"), _FIELDS)
+@_command("catch-up", _option("--max-hours", type=int, help="take only the oldest"))
 def _catch_up(lake: Lake, args: Namespace) -> None:
     """Refine every hour that raw has and silver lacks."""
-    catch_up.catch_up(lake, args.at, args.max_hours, USER_FEED.widened(args.fields))
+    catch_up.catch_up(lake, args.at, args.max_hours)
 
 
-@_command("catch-up-per-hour", _FIELDS)
+@_command("catch-up-per-hour")
 def _catch_up_per_hour(lake: Lake, args: Namespace) -> int:
     """Catch up past damaged hours, and exit with 1 if there were any."""
-    outcomes = catch_up.catch_up_per_hour(lake, args.at, USER_FEED.widened(args.fields))
+    outcomes = catch_up.catch_up_per_hour(lake, args.at)
     return 0 if outcomes.where("outcome = 'failed'").isEmpty() else 1
 
 
-@_command("refresh-late-hours", _FIELDS)
+@_command("refresh-late-hours")
 def _refresh_late_hours(lake: Lake, args: Namespace) -> None:
     """Rebuild the silver hours that lack a message of their raw folder."""
-    catch_up.refresh_late_hours(lake, args.at, USER_FEED.widened(args.fields))
+    catch_up.refresh_late_hours(lake, args.at)
 
 
 @_command("backfill-new-fields", _FIELDS)
@@ -181,16 +180,16 @@ def _update_mart(lake: Lake, args: Namespace) -> None:
     marts.update_mart(lake, args.hours)
 
 
-@_command("run-full-chain", _FIELDS)
+@_command("run-full-chain")
 def _run(lake: Lake, args: Namespace) -> None:
     """Catch up, then load the vault and rebuild the mart from all of silver."""
-    chain.run_chain(lake, args.at, USER_FEED.widened(args.fields))
+    chain.run_chain(lake, args.at)
 
 
-@_command("run-incremental-chain", _FIELDS)
+@_command("run-incremental-chain")
 def _run_increment(lake: Lake, args: Namespace) -> None:
     """Catch up, then take only new and changed silver hours into the vault and the mart."""
-    chain.run_increment(lake, args.at, USER_FEED.widened(args.fields))
+    chain.run_increment(lake, args.at)
 
 
 @_command("merge-profile-history", _RAW_HOURS)

@@ -21,6 +21,15 @@ _JSON_TYPES = {
     "VOID": "null",
 }
 
+# How Spark's parser spells what may have been, or may contain, a number that was written otherwise.
+_MAY_BE_RESPELT = r"""\A(?:[\[{]|"?-?Infinity|0\z|-?\d+\.\d+(?:E-?\d+)?\z)"""
+
+# All up to the next number outside strings, and that number.
+_NEXT_NUMBER = r"""\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)"""
+
+# A code point that Unicode reserves for internal use.
+_MARK = "\ufdd0"
+
 
 def payload_schema(paths: Iterable[str]) -> StructType:
     """The nested schema that has a text leaf at each dotted path."""
@@ -36,6 +45,18 @@ def payload_schema(paths: Iterable[str]) -> StructType:
     return schema
 
 
+def as_written(value: Column, text: Column | str, path: str) -> Column:
+    """The parsed `value` of the member at `path`, with its numbers spelt as they are in `text`.
+
+    Spark's parser would turn 1.10 into 1.1. Only where that may have happened is the member read
+    again, from a text in which every number is a marked string.
+    """
+    marked = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_MARK}$2{_MARK}"')
+    member = F.get_json_object(marked, f"$.{path}")
+    unmarked = F.regexp_replace(member, rf'"?{_MARK}([\d.eE+-]+){_MARK}"?', "$1")
+    return F.coalesce(F.when(value.rlike(_MAY_BE_RESPELT), unmarked), value)
+
+
 def json_type(value: Column) -> Column:
     """What a variant holds: 'object', 'array', 'string', 'number', 'boolean' or 'null'."""
     kind = F.substring_index(F.coalesce(F.schema_of_variant(value), F.lit("VOID")), "<", 1)

@@ -133,7 +133,8 @@ class Feed:
     record_source: str
 
     def widened(self, fields: Sequence[Field]) -> Feed:
-        """The same feed with more payload fields in silver."""
+        """The same feed with more payload fields in silver. One that it has changes nothing."""
+        fields = [field for field in fields if field not in self.fields]
         taken = sorted(field.name for field in fields if field.name in self.silver.columns)
         if taken:
             raise ValueError(f"{self.silver.name} already has the columns {taken}")

@@ -3,10 +3,11 @@
 from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, StructType
 
-from tarn.functions.payload import is_json_object, json_type, payload_schema
+from tarn.functions.payload import as_written, is_json_object, json_type, payload_schema
 from tarn.operators.shaping import with_costly_column
 from tarn.workspace import checkpoint
 
@@ -20,11 +21,18 @@ def parse_json(rows: DataFrame, text: str, paths: Iterable[str], into: str) -> D
     syntax errors, and flags the two alike. Only the flagged rows are parsed a second time to tell
     them apart.
     """
-    schema = payload_schema(paths).add(_DOUBTFUL, "string")
+
+    def member(path: list[str], kind: DataType) -> Column:
+        if not isinstance(kind, StructType):
+            return as_written(F.col(".".join([into, *path])), text, ".".join(path))
+        return F.struct(*(member([*path, f.name], f.dataType).alias(f.name) for f in kind))
+
+    declared = payload_schema(paths)
+    schema = StructType(list(declared)).add(_DOUBTFUL, "string")
     options = {"columnNameOfCorruptRecord": _DOUBTFUL, "allowNonNumericNumbers": "false"}
     attempts = with_costly_column(rows, into, F.from_json(text, schema, options))
     sound = F.isnull(f"{into}.{_DOUBTFUL}") | is_json_object(text)
-    return attempts.withColumn(into, F.when(sound, F.col(into).dropFields(_DOUBTFUL)))
+    return attempts.withColumn(into, F.when(sound, member([], declared)))
 
 
 def json_members(objects: DataFrame, column: str) -> DataFrame:

@@ -5,24 +5,20 @@ stopped and simply run again.
 """
 
 import logging
-from collections import ChainMap
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarn.functions.clock import run_time
 from tarn.model import HOUR, HOUR_TYPES, LANDED_MESSAGE, Feed, Field, Hour, describe
 from tarn.operators.joins import new_rows
 from tarn.operators.partitions import hours_in
 from tarn.operators.shaping import small_table
-from tarn.plans.refine import refine_hours, refine_together
-from tarn.session import side_by_side
-from tarn.sources.hours import stored_hours, write_batches
+from tarn.plans.quarantine import handled_messages
+from tarn.plans.refine import refine_each, refine_hours
+from tarn.sources.hours import stored_hours
 from tarn.sources.lake import Lake
 from tarn.sources.rewrite import recovered
 from tarn.users import USER_FEED
@@ -60,25 +56,25 @@ def find_backlog(lake: Lake, feed: Feed = USER_FEED) -> Backlog:
 def catch_up(
     lake: Lake, at: datetime | None = None, max_hours: int | None = None, feed: Feed = USER_FEED
 ) -> list[Hour]:
-    """Refine the pending hours, or only the oldest `max_hours`, and return them."""
+    """Refine the pending hours, or only the oldest `max_hours`, and return them.
+
+    Every sound hour is stored. If others failed, `HoursFailed` then names them.
+    """
+    recovered(lake, feed.silver)
     hours = find_backlog(lake, feed).pending[:max_hours]
     refine_hours(lake, hours, at, feed)
     return hours
 
 
 def catch_up_per_hour(lake: Lake, at: datetime | None = None, feed: Feed = USER_FEED) -> DataFrame:
-    """Catch up so that each hour succeeds or fails on its own, and a damaged one holds back none.
+    """Catch up, and report the hours that fail instead of raising an error.
 
     Returns each pending hour with its `task_no`, its `outcome` ('done' or 'failed') and the `cause`
     of a failure. A failed hour writes nothing and stays pending.
     """
-    at = run_time(at)
     recovered(lake, feed.silver)
     pending = find_backlog(lake, feed).pending
-    batches = write_batches(lake.table(feed.raw), pending)
-    causes = ChainMap(
-        *side_by_side(lake.spark, lambda hours: _refine_or_isolate(lake, hours, at, feed), batches)
-    )
+    causes = refine_each(lake, pending, at, feed)
     outcomes = (
         (*hour, task_no, "failed" if hour in causes else "done", causes.get(hour))
         for task_no, hour in enumerate(pending, start=1)
@@ -86,39 +82,18 @@ def catch_up_per_hour(lake: Lake, at: datetime | None = None, feed: Feed = USER_
     return small_table(lake.spark, outcomes, OUTCOME_COLUMNS)
 
 
-def _refine_or_isolate(
-    lake: Lake, hours: Sequence[Hour], at: datetime, feed: Feed
-) -> dict[Hour, str]:
-    """Refine all that can be refined of `hours`, and return why each of the others cannot.
-
-    Small hours share a write for as long as that works. A write that fails is split in two: the
-    hour that the error names and the rest, or else two halves. So an hour only ever counts as
-    failed after it was tried alone.
-    """
-    try:
-        refine_together(lake, hours, at, feed)
-        return {}
-    except (PySparkException, Py4JJavaError) as error:
-        cause = _cause(error)
-    if len(hours) == 1:
-        log.error("hour %s failed and stays pending: %s", hours[0], cause)
-        return {hours[0]: cause}
-    named = [hour for hour in hours if feed.raw.partition_folder(hour) in cause]
-    suspects = named[:1] or hours[: len(hours) // 2]
-    others = [hour for hour in hours if hour not in suspects]
-    return _refine_or_isolate(lake, suspects, at, feed) | _refine_or_isolate(lake, others, at, feed)
-
-
 def refresh_late_hours(
     lake: Lake, at: datetime | None = None, feed: Feed = USER_FEED
 ) -> list[Hour]:
     """Rebuild the silver hours that lack a message of their raw folder, and return them.
 
-    Only the Kafka coordinates of the hours that both tables have are compared.
+    Only the Kafka coordinates of the hours that both tables have are compared. A message in the
+    quarantine is not late.
     """
+    recovered(lake, feed.silver)
     refined = find_backlog(lake, feed).refined
-    raw, silver = (lake.table(spec).read_folders(refined) for spec in (feed.raw, feed.silver))
-    stale = hours_in(new_rows(raw.select(*LANDED_MESSAGE).distinct(), silver, LANDED_MESSAGE))
+    landed = lake.table(feed.raw).read_folders(refined).select(*LANDED_MESSAGE).distinct()
+    stale = hours_in(new_rows(landed, handled_messages(lake, refined, feed), LANDED_MESSAGE))
     _report("stale", stale)
     refine_hours(lake, stale, at, feed)
     return stale
@@ -129,10 +104,11 @@ def backfill_fields(
 ) -> Feed:
     """Rebuild every hour that raw still has with more payload fields, and return the wider feed.
 
-    Older silver hours are not rewritten: read through the wider feed, they show null in the new
-    columns. Pass that feed to later jobs as well.
+    The fields are recorded in the lake first, so all later jobs keep them, and a backfill that was
+    stopped can be run again. Older silver hours are not rewritten and show null in the new columns.
     """
-    wider = feed.widened(fields)
+    wider = lake.feed(feed).widened(fields)
+    lake.add_fields(feed.silver, [field for field in fields if field not in feed.fields])
     refine_hours(lake, stored_hours(lake.table(feed.raw)), at, wider)
     return wider
 
@@ -148,8 +124,3 @@ def silver_hours(silver: DataFrame) -> DataFrame:
 
 def _report(kind: str, hours: Sequence[Hour]) -> None:
     log.info("%d %s hour(s): %s", len(hours), kind, describe(hours))
-
-
-def _cause(error: Exception) -> str:
-    text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
-    return text.strip().partition("\n")[0]

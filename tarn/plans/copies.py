@@ -26,12 +26,16 @@ def copy_table(source: Lake, target: Lake, spec: TableSpec = SILVER) -> DataFram
     if source.source(spec).location.uri == target.table(spec).location.uri:
         raise ValueError(f"{spec.name} cannot be copied onto itself")
     recovered(target, spec)
-    return target.publish(spec, source.read(spec))
+    target.add_fields(spec, source.added_fields(spec))
+    rows = source.read(spec)
+    lacking = target.table(spec).spec.columns.keys() - set(rows.columns)
+    return target.publish(spec, rows.withColumns(dict.fromkeys(lacking, F.lit(None))))
 
 
 def dedup_across_hours(lake: Lake) -> DataFrame:
     """Publish silver with each message only in the first hour in which it landed, and return it."""
     firsts = least_per_key(lake.read(SILVER), MESSAGE, HOUR, n_hours=F.count("*"))
+    lake.add_fields(SILVER_ONCE, lake.added_fields(SILVER))
     return lake.publish(SILVER_ONCE, firsts)
 
 
@@ -39,6 +43,7 @@ def refile_by_event_hour(lake: Lake) -> DataFrame:
     """Publish silver partitioned by the hour of sending, or of landing where that is unknown."""
     number = F.coalesce(hour_number("kafka_timestamp"), landing_hour_number())
     refiled = lake.read(SILVER).withColumns(dict(zip(EVENT_HOUR, hour_parts(number))))
+    lake.add_fields(SILVER_BY_EVENT_HOUR, lake.added_fields(SILVER))
     return lake.publish(SILVER_BY_EVENT_HOUR, refiled)
 
 

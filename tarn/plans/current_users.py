@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tarn.functions.clock import landing_hour_number, sending_order
 from tarn.model import DAY, KAFKA_TYPES, MESSAGE, TableSpec
 from tarn.operators.dedup import greatest_per_key
-from tarn.plans.refine import parse_messages
+from tarn.plans.messages import parse_messages
 from tarn.sources.lake import Lake
 from tarn.users import PROFILE_TYPES, SILVER
 

@@ -18,7 +18,7 @@ from tarn.functions.hashing import hash_key
 from tarn.functions.text import folded
 from tarn.model import Hour, TableSpec
 from tarn.operators.counting import count_by, total
-from tarn.plans.refine import with_document
+from tarn.plans.messages import with_document
 from tarn.plans.vault import insert_unseen
 from tarn.session import side_by_side
 from tarn.sources.hours import write_batches

@@ -11,7 +11,7 @@ from tarn.operators.dedup import dedup
 from tarn.operators.documents import json_members
 from tarn.operators.gaps import missing_ranges
 from tarn.operators.shaping import with_costly_column
-from tarn.plans.refine import parse_messages
+from tarn.plans.messages import parse_messages
 from tarn.users import USER_FEED
 
 

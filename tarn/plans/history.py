@@ -15,7 +15,7 @@ from tarn.operators.joins import distinct_new_rows, lookup
 from tarn.operators.partitions import hours_in
 from tarn.operators.shaping import no_rows, small_table
 from tarn.operators.timeline import Timeline, next_row, previous, rows_after, rows_before
-from tarn.plans.refine import parse_messages
+from tarn.plans.messages import parse_messages
 from tarn.plans.vault import located, with_link_keys
 from tarn.sources.lake import Lake
 from tarn.users import ATTRIBUTES, LOCATION_LINK, PROFILE_TYPES, SILVER

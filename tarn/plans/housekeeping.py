@@ -15,12 +15,13 @@ from tarn.operators.counting import total
 from tarn.operators.partitions import hours_in, partition_of
 from tarn.operators.shaping import small_table
 from tarn.plans.feed_health import reconcile
+from tarn.plans.quarantine import handled_messages
 from tarn.session import side_by_side
 from tarn.sources.hours import stored_hours, write_batches
 from tarn.sources.lake import Lake
 from tarn.sources.listing import list_files
 from tarn.sources.rewrite import recovered, rewrite
-from tarn.users import HUB, RAW, SATELLITE, SILVER
+from tarn.users import HUB, RAW, SATELLITE
 from tarn.workspace import checkpoint
 
 log = logging.getLogger(__name__)
@@ -132,11 +133,12 @@ def expire_raw_hours(lake: Lake, cutoff: datetime, remove: Callable[[str], None]
     """Pass the folder of each expired raw hour to `remove`, and return the `retention_plan`.
 
     The library does not delete what it did not create, so the owner of the lake says how a folder
-    goes away: by deleting it, archiving it, or noting it for a lifecycle rule of the store.
+    goes away: by deleting it, archiving it, or noting it for a lifecycle rule of the store. A
+    quarantined message blocks nothing, since the quarantine has its payload.
     """
     raw = recovered(lake, RAW)
-    silver = lake.source(SILVER).read_partitions(stored_hours(raw))
-    plan = checkpoint(retention_plan(raw.read_or_empty(), silver, cutoff))
+    handled = handled_messages(lake, stored_hours(raw))
+    plan = checkpoint(retention_plan(raw.read_or_empty(), handled, cutoff))
     expired = hours_in(plan.where("outcome = 'expired'"))
     for hour in expired:
         remove(raw.partition_uri(hour))

@@ -1,7 +1,8 @@
 """Refining with validation: faulty messages go to a quarantine table instead of silver."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from functools import reduce
 from operator import or_
@@ -11,17 +12,26 @@ from pyspark.sql import functions as F
 
 from tarn.functions.clock import run_time
 from tarn.functions.text import is_filled
-from tarn.model import HOUR, HOUR_TYPES, KAFKA_TYPES, LANDED_MESSAGE, Hour, TableSpec, describe
+from tarn.model import (
+    HOUR,
+    HOUR_TYPES,
+    KAFKA_TYPES,
+    LANDED_MESSAGE,
+    Feed,
+    Hour,
+    TableSpec,
+    describe,
+)
 from tarn.operators.dedup import dedup
 from tarn.operators.partitions import hours_in
 from tarn.operators.shaping import with_audit, with_costly_column
-from tarn.plans.refine import parse_messages, with_document, with_fields
+from tarn.plans.messages import parse_messages, with_document, with_fields
 from tarn.session import side_by_side
 from tarn.sources.hours import stored_hours, write_batches
 from tarn.sources.lake import Lake
 from tarn.sources.rewrite import recovered
 from tarn.sources.table import Table
-from tarn.users import PROFILE_FIELDS, PROFILE_TYPES, RAW, RECORD_SOURCE, SILVER
+from tarn.users import PROFILE_TYPES, RAW, SILVER, USER_FEED
 from tarn.workspace import scratch_copy
 
 log = logging.getLogger(__name__)
@@ -45,10 +55,10 @@ QUARANTINE = TableSpec.at(
 )
 
 
-def with_verdict(raw: DataFrame) -> DataFrame:
+def with_verdict(raw: DataFrame, feed: Feed = USER_FEED) -> DataFrame:
     """Parsed raw rows with the first fault that each has as its `verdict`, or 'ok'."""
-    dates = [field for field in PROFILE_FIELDS if field.is_timestamp]
-    parsed = with_fields(with_document(raw).withColumn("_sent", F.col("document")))
+    dates = [field for field in feed.fields if field.is_timestamp]
+    parsed = with_fields(with_document(raw, feed).withColumn("_sent", F.col("document")), feed)
     unreadable = (F.isnotnull(f"_sent.{date.path}") & F.isnull(date.name) for date in dates)
     verdict = (
         F.when(F.isnull("payload") | ~F.col("payload").rlike(r"[^ \t\r\n]"), "empty")
@@ -60,29 +70,55 @@ def with_verdict(raw: DataFrame) -> DataFrame:
     return parsed.withColumn("verdict", verdict).drop("_sent")
 
 
+def has_quarantine(lake: Lake, feed: Feed = USER_FEED) -> bool:
+    """Whether the lake has a quarantine for a feed. Every job that refines it then validates."""
+    return feed.silver.folder == SILVER.folder and lake.table(QUARANTINE).exists()
+
+
+def handled_messages(lake: Lake, hours: Sequence[Hour], feed: Feed = USER_FEED) -> DataFrame:
+    """The landed messages of some hours that are in silver or in its quarantine."""
+    specs = [feed.silver, QUARANTINE] if has_quarantine(lake, feed) else [feed.silver]
+    parts = (lake.source(spec).read_partitions(hours).select(*LANDED_MESSAGE) for spec in specs)
+    return reduce(DataFrame.union, parts)
+
+
+@contextmanager
+def validated(
+    raw: DataFrame, at: datetime | None, feed: Feed
+) -> Iterator[list[tuple[TableSpec, DataFrame]]]:
+    """The quarantine and silver, each with its share of the distinct messages of `raw`.
+
+    A rejected message keeps its payload for inspection; the others drop theirs before the shuffle.
+    """
+    accepted = F.col("verdict") == OK
+    judged = with_verdict(raw, feed).drop("kafka_key")
+    slim = judged.withColumn("payload", F.when(~accepted, F.col("payload")))
+    with scratch_copy(dedup(slim, LANDED_MESSAGE)) as distinct:
+        messages = with_audit(distinct, "ingest_dts", at, feed.record_source)
+        yield [(QUARANTINE, messages.where(~accepted)), (feed.silver, messages.where(accepted))]
+
+
+def validate_together(lake: Lake, hours: Sequence[Hour], at: datetime, feed: Feed) -> None:
+    """Rebuild some hours in silver and in the quarantine, from one pass over their raw files."""
+    with validated(lake.table(feed.raw).read_folders(hours), at, feed) as shares:
+        for spec, messages in shares:
+            _replace_hours(lake.table(spec), messages, hours)
+    log.info("validated %d hour(s): %s", len(hours), describe(hours))
+
+
 def refine_with_quarantine(
     lake: Lake, at: datetime | None = None, hours: Sequence[Hour] | None = None
 ) -> None:
-    """Rebuild `hours`, by default all of raw, in silver and in the quarantine.
+    """Give the lake a quarantine, and rebuild `hours`, by default all of raw, with validation.
 
-    Each message ends in exactly one of the two. A rejected one keeps its payload for inspection;
-    the payloads of the others are dropped before the shuffle.
+    Each message ends in exactly one of silver and the quarantine.
     """
-    at = run_time(at)
-    raw, silver = lake.table(RAW), recovered(lake, SILVER)
-    accepted = F.col("verdict") == OK
-
-    def validate(batch: Sequence[Hour]) -> None:
-        judged = with_verdict(raw.read_folders(batch))
-        slim = judged.withColumn("payload", F.when(~accepted, F.col("payload"))).drop("kafka_key")
-        with scratch_copy(dedup(slim, LANDED_MESSAGE)) as distinct:
-            messages = with_audit(distinct, "ingest_dts", at, RECORD_SOURCE)
-            _replace_hours(lake.table(QUARANTINE), messages.where(~accepted), batch)
-            _replace_hours(silver, messages.where(accepted), batch)
-        log.info("validated %d hour(s): %s", len(batch), describe(batch))
-
-    hours = stored_hours(raw) if hours is None else hours
-    side_by_side(lake.spark, validate, write_batches(raw, hours))
+    at, feed, raw = run_time(at), lake.feed(USER_FEED), lake.table(RAW)
+    recovered(lake, SILVER)
+    if not has_quarantine(lake):
+        lake.table(QUARANTINE).location.mark("_SUCCESS")
+    batches = write_batches(raw, stored_hours(raw) if hours is None else hours)
+    side_by_side(lake.spark, lambda batch: validate_together(lake, batch, at, feed), batches)
 
 
 def _replace_hours(table: Table, rows: DataFrame, hours: Sequence[Hour]) -> None:

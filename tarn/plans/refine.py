@@ -1,20 +1,23 @@
 """Raw to silver: parse the landed JSON messages and keep each one once per landing hour."""
 
 import logging
-from collections.abc import Sequence
+from collections import ChainMap
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarn.functions.clock import run_time
-from tarn.functions.payload import parse_timestamp
-from tarn.model import HOUR, KAFKA_TYPES, LANDED_MESSAGE, Feed, Hour, describe
+from tarn.model import HOUR, KAFKA_TYPES, LANDED_MESSAGE, MESSAGE, Feed, Hour, describe
 from tarn.operators.dedup import dedup
-from tarn.operators.documents import parse_json
-from tarn.operators.shaping import conform, flatten, with_audit
-from tarn.session import side_by_side
-from tarn.sources.hours import write_batches
+from tarn.operators.shaping import conform, with_audit
+from tarn.plans.messages import parse_messages
+from tarn.plans.quarantine import has_quarantine, validate_together
+from tarn.session import side_by_side, task_bytes
+from tarn.sources.hours import doubtful_hours, hour_sizes, write_batches
 from tarn.sources.lake import Lake
 from tarn.sources.rewrite import recovered
 from tarn.users import USER_FEED
@@ -22,52 +25,94 @@ from tarn.users import USER_FEED
 log = logging.getLogger(__name__)
 
 
-def with_document(raw: DataFrame, feed: Feed = USER_FEED) -> DataFrame:
-    """Add the declared members of the payload as the struct `document`; null if unreadable."""
-    return parse_json(raw, "payload", [field.path for field in feed.fields], into="document")
+class HoursFailed(Exception):
+    """Some hours could not be refined, for the given `causes`. All other hours were stored."""
 
-
-def with_fields(documents: DataFrame, feed: Feed = USER_FEED) -> DataFrame:
-    """Replace `document` by the feed's typed columns."""
-    texts = flatten(documents, "document", {field.name: field.path for field in feed.fields})
-    times = [field.name for field in feed.fields if field.is_timestamp]
-    return texts.withColumns({name: parse_timestamp(F.col(name)) for name in times})
-
-
-def parse_messages(raw: DataFrame, feed: Feed = USER_FEED) -> DataFrame:
-    """Every raw row with the feed's columns added. An unreadable payload leaves them all null."""
-    return with_fields(with_document(raw, feed), feed)
+    def __init__(self, causes: Mapping[Hour, str]):
+        listed = "".join(f"\n{hour}: {cause}" for hour, cause in sorted(causes.items()))
+        super().__init__(f"{len(causes)} hour(s) could not be refined:{listed}")
+        self.causes = causes
 
 
 def refine_messages(
-    raw: DataFrame, at: datetime | None = None, feed: Feed = USER_FEED
+    raw: DataFrame,
+    at: datetime | None = None,
+    feed: Feed = USER_FEED,
+    n_parts: Mapping[Hour, int] | None = None,
 ) -> DataFrame:
     """Silver rows for raw rows.
 
     The landing hour is part of the key, so the result does not depend on which hours are refined
-    together. Parsing comes first so that payloads are never shuffled.
+    together. Parsing comes first so that payloads are never shuffled. With `n_parts`, the one
+    shuffle also deals each hour to that many tasks, from which it can be written as it is.
     """
     kept = [*HOUR, *KAFKA_TYPES, *(field.name for field in feed.fields)]
-    messages = dedup(parse_messages(raw, feed).select(kept), LANDED_MESSAGE)
-    return conform(with_audit(messages, "ingest_dts", at, feed.record_source), feed.silver.columns)
+    parsed, keys = parse_messages(raw, feed).select(kept), LANDED_MESSAGE
+    if n_parts:
+        entries = ", ".join(f"xxhash64{tuple(hour)}, {n}" for hour, n in n_parts.items())
+        part = F.pmod(F.xxhash64(*MESSAGE), F.expr(f"map({entries})")[F.xxhash64(*HOUR)])
+        parsed = parsed.withColumn("_part", part).repartition(*HOUR, "_part")
+        keys = (*HOUR, "_part", *MESSAGE)
+    messages = with_audit(dedup(parsed, keys), "ingest_dts", at, feed.record_source)
+    return conform(messages, feed.silver.columns)
+
+
+def refine_each(
+    lake: Lake, hours: Sequence[Hour], at: datetime | None = None, feed: Feed = USER_FEED
+) -> Mapping[Hour, str]:
+    """Build or rebuild every sound hour of `hours`, and return why each of the others failed.
+
+    Small hours share a write, but that never decides their outcome: an hour whose folder or file
+    footers raise a doubt is tried alone, and so in the end is one that fails a shared write.
+    """
+    at, feed, raw = run_time(at), lake.feed(feed), lake.table(feed.raw)
+    recovered(lake, feed.silver)
+
+    def refine_batch(batch: list[Hour]) -> Mapping[Hour, str]:
+        alone = doubtful_hours(raw, batch) if len(batch) > 1 else []
+        groups = filter(None, [[hour for hour in batch if hour not in alone], *zip(alone)])
+        return ChainMap(*side_by_side(lake.spark, refine_or_split, groups))
+
+    def refine_or_split(group: Sequence[Hour]) -> dict[Hour, str]:
+        try:
+            _refine_together(lake, group, at, feed)
+            return {}
+        except (PySparkException, Py4JJavaError) as error:
+            cause = _cause(error)
+        if len(group) == 1:
+            log.error("hour %s failed and is left as it was: %s", group[0], cause)
+            return {group[0]: cause}
+        named = [hour for hour in group if feed.raw.partition_folder(hour) in cause]
+        suspects = named[:1] or group[: len(group) // 2]
+        return refine_or_split(suspects) | refine_or_split([h for h in group if h not in suspects])
+
+    return ChainMap(*side_by_side(lake.spark, refine_batch, write_batches(raw, hours)))
 
 
-def refine_together(lake: Lake, hours: Sequence[Hour], at: datetime, feed: Feed) -> None:
-    """Build or rebuild some silver hours in one write, which a bad raw file fails as a whole."""
-    messages = refine_messages(lake.table(feed.raw).read_folders(hours), at, feed)
-    # Deduplication has spread a single hour evenly; another shuffle would gain nothing.
-    lake.table(feed.silver).overwrite_partitions(messages, arranged=len(hours) == 1)
+def _refine_together(lake: Lake, hours: Sequence[Hour], at: datetime, feed: Feed) -> None:
+    raw = lake.table(feed.raw)
+    if has_quarantine(lake, feed):
+        validate_together(lake, hours, at, feed)
+        return
+    # A single hour may spread over all tasks.
+    sizes, part_bytes = hour_sizes(raw, hours) if len(hours) > 1 else [], task_bytes(lake.spark)
+    n_parts = {hour: size // part_bytes + 1 for hour, size in zip(hours, sizes)}
+    messages = refine_messages(raw.read_folders(hours), at, feed, n_parts)
+    lake.table(feed.silver).overwrite_partitions(messages, arranged=True)
     log.info("refined %d hour(s): %s", len(hours), describe(hours))
 
 
+def _cause(error: Exception) -> str:
+    text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
+    return text.strip().partition("\n")[0]
+
+
 def refine_hours(
     lake: Lake, hours: Sequence[Hour], at: datetime | None = None, feed: Feed = USER_FEED
 ) -> None:
-    """Build or rebuild some silver hours, reading and replacing only their own folders."""
-    at = run_time(at)
-    recovered(lake, feed.silver)
-    batches = write_batches(lake.table(feed.raw), hours)
-    side_by_side(lake.spark, lambda batch: refine_together(lake, batch, at, feed), batches)
+    """Like `refine_each`, but raising `HoursFailed` in the end if any hour failed."""
+    if causes := refine_each(lake, hours, at, feed):
+        raise HoursFailed(causes)
 
 
 def refine_hour(

@@ -10,7 +10,7 @@ from tarn.operators import counting, shaping
 from tarn.operators.dedup import dedup
 from tarn.operators.joins import new_rows
 from tarn.operators.partitions import oldest_first, partition_of
-from tarn.plans import refine, vault
+from tarn.plans import messages, refine, vault
 from tarn.queries.arguments import COUNTRY, LOAD_TIME
 from tarn.sources.export import WorkingCopy, exported
 from tarn.sources.hours import stored_hours
@@ -62,7 +62,7 @@ def sink_overwrite_partitions(spark: SparkSession, export: str) -> DataFrame:
 def sink_append(spark: SparkSession, export: str) -> DataFrame:
     """The hub after the unseen user keys of raw are appended to it."""
     lake = WorkingCopy(spark, export, copy=[HUB])
-    vault.load_hub(lake, refine.parse_messages(exported(spark, export, RAW)), LOAD_TIME)
+    vault.load_hub(lake, messages.parse_messages(exported(spark, export, RAW)), LOAD_TIME)
     return lake.read(HUB)
 
 
@@ -75,14 +75,14 @@ def sink_overwrite(spark: SparkSession, export: str) -> DataFrame:
 
 def parse_json(spark: SparkSession, export: str) -> DataFrame:
     """For every raw row, whether its payload is a JSON object and the user key that it names."""
-    documents = refine.with_document(exported(spark, export, RAW))
+    documents = messages.with_document(exported(spark, export, RAW))
     is_object = F.isnotnull("document").alias("is_object")
     return documents.select(*LANDED_MESSAGE, is_object, "document.login.uuid")
 
 
 def flatten_payload(spark: SparkSession, export: str) -> DataFrame:
     """The nine declared members of every raw payload as text columns."""
-    documents = refine.with_document(exported(spark, export, RAW))
+    documents = messages.with_document(exported(spark, export, RAW))
     leaves = {field.name: field.path for field in PROFILE_FIELDS}
     return shaping.flatten(documents, "document", leaves).select(*LANDED_MESSAGE, *leaves)
 

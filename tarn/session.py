@@ -40,6 +40,12 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_bytes(spark: SparkSession) -> int:
+    """The size that the session aims at for the input of a task after a shuffle."""
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes(size)
+
+
 def side_by_side(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:

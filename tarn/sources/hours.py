@@ -5,13 +5,15 @@ hours, so lists of hours are small enough to be ordinary Python values.
 """
 
 import re
-from collections import defaultdict
-from collections.abc import Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Sequence
+
+from pyspark.sql.types import StructType
 
 from tarn.filesystem import Location, ask_each
 from tarn.functions.paths import HOUR_FOLDERS
 from tarn.model import Hour
-from tarn.sources.table import STAGING_PREFIX, Table
+from tarn.sources.table import STAGING_PREFIX, STRICT_READS, Table
 
 # One write takes at most a week of hours, and no more bytes than this unless it is a single hour.
 MAX_WRITE_HOURS = 168
@@ -33,7 +35,7 @@ def stored_hours(table: Table) -> list[Hour]:
 def hour_stamps(table: Table) -> dict[Hour, str]:
     """For each of the `stored_hours`, a text that changes when it is rewritten or appended to."""
     names = _first_data_files(table)
-    sizes = _sizes(table, list(names))
+    sizes = hour_sizes(table, list(names))
     return {hour: f"{name}:{size}" for (hour, name), size in zip(names.items(), sizes)}
 
 
@@ -47,7 +49,7 @@ def write_batches(
     """
     batches: list[list[Hour]] = []
     room = 0
-    for hour, size in zip(hours, _sizes(table, hours)):
+    for hour, size in zip(hours, hour_sizes(table, hours)):
         if not batches or size > room or len(batches[-1]) == MAX_WRITE_HOURS:
             batches.append([])
             room = max_bytes
@@ -56,11 +58,32 @@ def write_batches(
     return batches
 
 
-def _sizes(table: Table, hours: Sequence[Hour]) -> list[int]:
+def hour_sizes(table: Table, hours: Sequence[Hour]) -> list[int]:
+    """The bytes in the folder of each hour."""
     root = table.location
     return ask_each(Location.size, [root / table.spec.partition_folder(hour) for hour in hours])
 
 
+def doubtful_hours(table: Table, hours: Sequence[Hour]) -> list[Hour]:
+    """Those of a batch of hours that lack their folder or have a file that shows no row.
+
+    Such a file is damaged or merely empty. Only footers are read, by the executors.
+    """
+    present = table.existing(hours)
+    if not present:
+        return list(hours)
+    lenient = dict.fromkeys([*STRICT_READS, "recursiveFileLookup"], True)
+    reader = table.spark.read.schema(StructType()).options(**lenient)
+    rows = reader.parquet(*map(table.partition_uri, present))
+    readable = rows.where("_metadata.row_index = 0").select("_metadata.file_path").collect()
+
+    def per_hour(uris: Iterable[str]) -> Counter:
+        return Counter(Hour(*map(int, re.findall(HOUR_FOLDERS, uri)[-1])) for uri in uris)
+
+    unreadable = per_hour(rows.inputFiles()) - per_hour(row.file_path for row in readable)
+    return [hour for hour in hours if hour in unreadable or hour not in present]
+
+
 def _first_data_files(table: Table) -> dict[Hour, str]:
     """The name of one data file of each hour that is complete.
 

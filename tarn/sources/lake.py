@@ -1,11 +1,16 @@
 """A lake: Parquet tables below one root URI."""
 
+import json
 import logging
+from collections.abc import Sequence
+from dataclasses import asdict
 from urllib.parse import urlsplit
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tarn.model import TableSpec
+from tarn.filesystem import Location
+from tarn.model import Feed, Field, TableSpec
 from tarn.sources.store import ObjectStore
 from tarn.sources.table import Source, Table
 from tarn.sources.versioned import VersionedTable
@@ -25,9 +30,34 @@ class Lake:
         self.root = root.rstrip("/")
 
     def table(self, spec: TableSpec) -> Table:
+        """A table with the columns of `spec` and those that were added to it in this lake."""
+        spec = spec.with_columns({field.name: field.type for field in self.added_fields(spec)})
         rewrites = f"{self.root}/_rewrites/{spec.name}"
         return Table(self.spark, spec, f"{self.root}/{spec.folder}", rewrites)
 
+    def feed(self, feed: Feed) -> Feed:
+        """A feed with the fields that were added to its silver table in this lake."""
+        return feed.widened(self.added_fields(feed.silver))
+
+    def added_fields(self, spec: TableSpec) -> list[Field]:
+        """The payload fields that `add_fields` has recorded for a table, in order."""
+        folder = self._schema_folder(spec)
+        steps = (json.loads((folder / name).read_text()) for name in sorted(folder.glob("*.json")))
+        return [Field(**field) for step in steps for field in step]
+
+    def add_fields(self, spec: TableSpec, fields: Sequence[Field]) -> None:
+        """Record more fields of a table, so that every later reader and writer keeps them."""
+        known, folder = self.added_fields(spec), self._schema_folder(spec)
+        if new := [field for field in fields if field not in known]:
+            if clashes := {field.name for field in new} & {field.name for field in known}:
+                raise ValueError(f"{spec.name} fills {sorted(clashes)} from other members")
+            draft = folder / f".{uuid4().hex}"
+            draft.write_text(json.dumps(list(map(asdict, new))))
+            draft.move_to(folder / f"{len(known):05d}.json")
+
+    def _schema_folder(self, spec: TableSpec) -> Location:
+        return Location(self.spark, f"{self.root}/_schemas/{spec.name}")
+
     def source(self, spec: TableSpec) -> Source:
         """A table that a job reads as a whole and does not change."""
         return self.table(spec)

@@ -16,7 +16,7 @@ from tarn.model import HOUR, HOUR_TYPES, LANDED_MESSAGE, MESSAGE_TYPES, Hour, Ma
 from tarn.operators.dedup import dedup
 from tarn.operators.partitions import hours_in
 from tarn.plans.marts import merge_hours
-from tarn.plans.refine import parse_messages
+from tarn.plans.messages import parse_messages
 from tarn.session import together
 from tarn.sources.lake import Lake
 from tarn.streaming.runner import AVAILABLE_NOW, Pace, append_unseen, start

@@ -8,7 +8,9 @@ from tarn.model import HOUR, HOUR_TYPES, MESSAGE, Feed, Hour, TableSpec
 from tarn.operators.dedup import dedup
 from tarn.operators.joins import new_rows
 from tarn.operators.partitions import hours_in
-from tarn.plans.refine import parse_messages, refine_messages
+from tarn.plans.messages import parse_messages
+from tarn.plans.quarantine import has_quarantine, validated
+from tarn.plans.refine import refine_messages
 from tarn.plans.vault import load_batch
 from tarn.sources.lake import Lake
 from tarn.sources.rewrite import recovered
@@ -33,10 +35,16 @@ def stream_to_silver(
     lake: Lake, pace: Pace = AVAILABLE_NOW, feed: Feed = USER_FEED
 ) -> StreamingQuery:
     """Refine raw files as they land, however late that is for their hour."""
-    silver = recovered(lake, feed.silver)
+    recovered(lake, feed.silver)
 
     def refine(batch: DataFrame, _: int) -> None:
-        append_unseen(silver, refine_messages(batch, feed=feed), hours_in(batch))
+        current, hours = lake.feed(feed), hours_in(batch)
+        if not has_quarantine(lake, current):
+            append_unseen(lake.table(current.silver), refine_messages(batch, feed=current), hours)
+            return
+        with validated(batch, None, current) as shares:
+            for spec, messages in shares:
+                append_unseen(lake.table(spec), messages, hours)
 
     landed = lake.table(feed.raw).read_stream(pace.max_files)
     return start(lake, feed.silver.name, landed, refine, pace)

@@ -7,7 +7,7 @@ from random import Random
 import pytest
 
 from tarn.operators.shaping import flatten
-from tarn.plans import feed_health, quarantine, refine
+from tarn.plans import feed_health, messages, quarantine
 from tarn.users import PROFILE_FIELDS, RAW, USER_FEED
 from tests.support.compare import bag, records
 from tests.support.rows import frame, raw_row
@@ -91,7 +91,7 @@ def raw(spark, texts):
 @pytest.mark.parametrize("names", [PATHS, ["uuid", "email"]], ids=["all", "some"])
 def test_each_declared_member_is_its_text_or_its_json(raw, names):
     paths = {name: PATHS[name] for name in names}
-    documents = refine.with_document(raw, USER_FEED.narrowed(names))
+    documents = messages.with_document(raw, USER_FEED.narrowed(names))
     for row in records(flatten(documents, "document", paths)):
         document = document_of(row["payload"])
         for name, path in paths.items():
@@ -101,6 +101,17 @@ def test_each_declared_member_is_its_text_or_its_json(raw, names):
             assert found == expected, (name, row["payload"])
 
 
+def test_a_number_keeps_its_spelling(spark):
+    numbers = ["1.10", "1e3", "10000000.5", "1e400", "-1E+400", "-0", "1.2345678901234567890123"]
+    expected = {number: number for number in numbers}
+    expected |= {'[1.50, {"a": 2e0}, "3.0 \\" 4.0"]': '[1.50,{"a":2e0},"3.0 \\" 4.0"]'}
+    expected |= {'"1.50"': "1.50", '"[1.50]"': "[1.50]"}
+    filler = json.dumps('1.0 "' * 30_000)
+    texts = [f'{{"x": {filler}, "y": 5.0, "name": {{"first": {value}}}}}' for value in expected]
+    parsed = messages.parse_messages(frame(spark, RAW, [raw_row(*row) for row in enumerate(texts)]))
+    assert bag(parsed, "kafka_offset", "first_name") == Counter(enumerate(expected.values()))
+
+
 def test_exactly_the_payloads_that_are_no_object_are_empty_or_malformed(raw):
     for text, verdict in bag(quarantine.with_verdict(raw), "payload", "verdict"):
         assert (verdict in ("empty", "malformed")) == (document_of(text) is None), text

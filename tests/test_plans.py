@@ -1,16 +1,18 @@
 """What must hold of the physical plans for the jobs to work on a large lake."""
 
 import re
+from unittest.mock import patch
 
 import pytest
 
 from tarn.model import TableSpec
 from tarn.operators.joins import MAX_BROADCAST_KEYS, distinct_new_rows, lookup
-from tarn.plans import refine, vault
+from tarn.plans import messages, refine, vault
 from tarn.queries import health, marts, steps
 from tarn.sources.export import exported
+from tarn.sources.table import Table
 from tarn.users import HUB, PROFILE_SATELLITE, RAW, SATELLITE, SILVER
-from tests.support.rows import folder
+from tests.support.rows import NINE, TEN, folder, land, raw_row
 from tests.support.spark import plan, settings
 
 
@@ -61,10 +63,24 @@ def test_refining_parses_once_and_drops_copies_before_its_only_shuffle(spark, ex
     assert n_shuffles(refined) == 1
     assert text.index("Exchange") < text.index("partial_first")
     assert "payload" not in text[: text.index("partial_first")]
-    filtered = refine.parse_messages(exported(spark, export, RAW)).where("uuid IS NOT NULL")
+    filtered = messages.parse_messages(exported(spark, export, RAW)).where("uuid IS NOT NULL")
     assert plan(filtered).count("from_json") == 1
 
 
+def test_many_hours_are_written_from_one_shuffle_and_a_hot_one_spans_files(spark, lake):
+    land(lake, RAW, [raw_row(offset % 30_000) for offset in range(31_000)] + [raw_row(1, landed=TEN)])
+    with (
+        settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k"}),
+        settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}),
+        patch.object(Table, "_writer", autospec=True, side_effect=Table._writer) as writer,
+    ):
+        refine.refine_hours(lake, [NINE, TEN])
+    (write,) = writer.call_args_list
+    assert n_shuffles(write.args[1]) == 1
+    n_files = [len(list(folder(lake, SILVER, hour).glob("*.parquet"))) for hour in (NINE, TEN)]
+    assert n_files[0] > 1 == n_files[1] and lake.read(SILVER).count() == 30_001
+
+
 def test_a_satellite_load_is_one_shuffle_and_reads_only_the_stored_keys(spark, export):
     versions = vault.versions_of(exported(spark, export, SILVER))
     unseen = distinct_new_rows(versions, exported(spark, export, SATELLITE), PROFILE_SATELLITE.key)

@@ -3,13 +3,15 @@
 import logging
 from collections import Counter
 from dataclasses import replace
+from unittest.mock import patch
 
 import pytest
 
-from tarn import Lake
+from tarn import Hour, Lake
 from tarn.model import HOUR, Feed, Field, TableSpec
-from tarn.plans import catch_up, quarantine, refine
+from tarn.plans import catch_up, copies, housekeeping, messages, quarantine, refine
 from tarn.sources.hours import stored_hours
+from tarn.streaming import ingest
 from tarn.users import PROFILE_TYPES, RAW, RECORD_SOURCE, SILVER
 from tests.support.compare import bag, records
 from tests.support.exports import odd_tables
@@ -54,7 +56,7 @@ def test_parsing_keeps_what_a_payload_has_and_nothing_of_a_broken_one(spark):
         "": {},
         None: {},
     }
-    parsed = refine.parse_messages(frame(spark, RAW, [raw_row(1, text) for text in expected]))
+    parsed = messages.parse_messages(frame(spark, RAW, [raw_row(1, text) for text in expected]))
     found = {
         row["payload"]: {name: row[name] for name in PROFILE_TYPES if row[name] is not None}
         for row in records(parsed)
@@ -138,6 +140,32 @@ def test_per_hour_a_damaged_file_holds_back_only_its_own_hour(lake):
     assert bag(again, "hour", "task_no", "outcome") == Counter([(8, 1, "done"), (10, 2, "failed")])
 
 
+@pytest.mark.parametrize("per_write", [1, 3, 100])
+def test_every_sound_hour_is_stored_and_the_others_are_named(lake, monkeypatch, per_write):
+    monkeypatch.setattr("tarn.sources.hours.MAX_WRITE_HOURS", per_write)
+    hours = [Hour(2026, 9, 30, hour) for hour in range(7)]
+    land(lake, RAW, [raw_row(1, landed=hour) for hour in hours])
+    unpadded, *damaged = failing = hours[1::2]
+    folder(lake, RAW, unpadded).rename(folder(lake, RAW, unpadded).with_name("hour=1"))
+    for hour in damaged:
+        damage(lake, RAW, hour)
+
+    with patch.object(refine, "_refine_together", wraps=refine._refine_together) as attempts:
+        with pytest.raises(refine.HoursFailed) as failed:
+            catch_up.catch_up(lake)
+    assert sorted(failed.value.causes) == failing
+    assert stored_hours(lake.table(SILVER)) == hours[::2]
+    assert sorted(hour for call in attempts.call_args_list for hour in call.args[1]) == hours
+
+
+def test_damage_that_no_footer_shows_also_fails_only_its_own_hour(lake):
+    land(lake, RAW, [raw_row(1, landed=hour) for hour in (EIGHT, NINE, TEN)])
+    (path,) = folder(lake, RAW, NINE).iterdir()
+    path.write_bytes(b"PAR1" + bytes(100) + path.read_bytes()[104:])
+    outcomes = bag(catch_up.catch_up_per_hour(lake), "hour", "outcome")
+    assert outcomes == Counter([(8, "done"), (9, "failed"), (10, "done")])
+
+
 @pytest.mark.parametrize("n_moved", [0, 1])
 def test_an_hour_whose_write_was_stopped_is_done_again(spark, lake, n_moved):
     land(lake, RAW, [raw_row(offset, landed=hour) for hour in (NINE, TEN) for offset in (1, 2)])
@@ -176,6 +204,33 @@ def test_a_backfill_leaves_older_hours_readable_without_rewriting_them(lake):
     assert stored(lake) == Counter([(8, 1), (9, 2)])
 
 
+def test_backfilled_columns_survive_every_job_that_writes_or_copies_silver(spark, lake, tmp_path):
+    def phones(table):
+        return bag(spark.read.parquet(table.uri, mergeSchema=True), "phone")
+
+    with_phone = payload(extra={"phone": "0"})
+    land(lake, RAW, [raw_row(1, with_phone)])
+    for _ in range(2):
+        catch_up.backfill_fields(lake, [Field("phone", "phone")])
+    with pytest.raises(ValueError, match="phone"):
+        catch_up.backfill_fields(lake, [Field("phone", "cell")])
+
+    refine.refine_hour(lake, *NINE)
+    land(lake, RAW, [raw_row(2, with_phone, TEN)])
+    catch_up.catch_up(lake)
+    land(lake, RAW, [raw_row(3, with_phone, TEN)])
+    ingest.stream_to_silver(lake).awaitTermination()
+    assert phones(lake.table(SILVER)) == {"0": 3}
+
+    quarantine.refine_with_quarantine(lake)
+    other = Lake(spark, str(tmp_path / "other"))
+    copies.copy_table(lake, other)
+    copies.dedup_across_hours(other)
+    copies.refile_by_event_hour(other)
+    for spec in (SILVER, copies.SILVER_ONCE, copies.SILVER_BY_EVENT_HOUR):
+        assert phones(other.table(spec)) == bag(other.read(spec), "phone") == {"0": 3}
+
+
 def test_another_topic_is_refined_by_describing_its_feed(lake):
     fields = (Field("sku", "item.sku"), Field("placed", "placed", is_timestamp=True))
     lineage = {name: kind for name, kind in SILVER.columns.items() if name not in PROFILE_TYPES}
@@ -214,3 +269,18 @@ def test_validating_an_hour_again_leaves_no_message_in_both_tables(lake):
     quarantine.refine_with_quarantine(lake, hours=[NINE])
     assert stored(lake) == {}
     assert bag(lake.read(quarantine.QUARANTINE), *HOUR) == {NINE: 1}
+
+
+def test_once_there_is_a_quarantine_every_job_respects_it(lake):
+    land(lake, RAW, [raw_row(1), raw_row(2, "{}")])
+    quarantine.refine_with_quarantine(lake)
+    assert catch_up.refresh_late_hours(lake) == []
+
+    land(lake, RAW, [raw_row(3), raw_row(4, None), raw_row(5, landed=TEN), raw_row(6, "", TEN)])
+    assert (catch_up.refresh_late_hours(lake), catch_up.catch_up(lake)) == ([NINE], [TEN])
+    land(lake, RAW, [raw_row(7), raw_row(8, "[]")])
+    ingest.stream_to_silver(lake).awaitTermination()
+    assert bag(lake.read(SILVER), "kafka_offset") == Counter([1, 3, 5, 7])
+    assert bag(lake.read(quarantine.QUARANTINE), "kafka_offset") == Counter([2, 4, 6, 8])
+    plan = housekeeping.expire_raw_hours(lake, utc(*ELEVEN), remove=lambda uri: None)
+    assert bag(plan, "outcome") == {"expired": 2}
