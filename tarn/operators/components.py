@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarn.operators.joins import lookup
-from tarn.workspace import checkpoint
+from tarn.workspace import Workspace, checkpoint
 
 
 def star_edges(rows: DataFrame, node: str, token: str) -> DataFrame:
@@ -26,12 +26,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     A component is named after one of its nodes.
     """
-    renamings = []
-    edges = _simplified(edges)
-    while not edges.isEmpty():
+    renamings, spent = [], None
+    while True:
+        workspace = Workspace(edges.sparkSession, "edges")
+        workspace.discard_on_exit()
+        edges = workspace.save(_simplified(edges))
+        if spent is not None:
+            spent.discard()
+        if edges.isEmpty():
+            break
         renaming = checkpoint(_best_within_two_steps(edges))
         renamings.append(renaming)
-        edges = _simplified(_renamed(_renamed(edges, "a", renaming), "b", renaming))
+        edges, spent = _renamed(_renamed(edges, "a", renaming), "b", renaming), workspace
 
     components = edges.toDF("node", "name")
     for renaming in reversed(renamings):
@@ -41,7 +47,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _simplified(edges: DataFrame) -> DataFrame:
     ends = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return checkpoint(ends.where(F.col("a") != F.col("b")).distinct())
+    return ends.where(F.col("a") != F.col("b")).distinct()
 
 
 def _best_within_two_steps(edges: DataFrame) -> DataFrame:
