@@ -6,7 +6,6 @@ The names are those of `tarn.queries`, where the same code runs on an export.
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
 
 from tarn.functions.clock import run_time
 from tarn.model import TableSpec
@@ -108,7 +107,7 @@ PUBLICATIONS: dict[str, OfLake] = {
     "refile-by-event-hour": copies.refile_by_event_hour,
 }
 
-STREAMS: dict[str, Callable[[Lake, Pace], StreamingQuery]] = {
+STREAMS: dict[str, Callable[[Lake, Pace], None]] = {
     "refine": ingest.stream_to_silver,
     "load-vault": ingest.stream_to_vault,
     "dedup-messages": ingest.stream_first_deliveries,

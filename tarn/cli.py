@@ -28,6 +28,7 @@ from tarn.plans import (
     marts,
     quarantine,
     refine,
+    rollback,
     vault,
     vault_upkeep,
 )
@@ -226,6 +227,17 @@ def _repair_vault(lake: Lake, _: Namespace) -> None:
     vault_upkeep.repair_vault(lake)
 
 
+@_command(
+    "rollback-vault",
+    _option("since", type=datetime.fromisoformat, help="a time in UTC"),
+    *_PRESENTATION,
+)
+def _rollback_vault(lake: Lake, args: Namespace) -> None:
+    """Archive and remove the vault rows loaded since a time, and tell which silver cannot restore."""
+    rollback.rollback_vault(lake, args.since)
+    _present(rollback.undone_rows(lake, args.since), args)
+
+
 @_command("split-satellite")
 def _split_satellite(lake: Lake, _: Namespace) -> None:
     """Fill one satellite with the personal attributes and one with the others."""
@@ -296,12 +308,20 @@ def _publish(lake: Lake, args: Namespace) -> None:
 @_command(
     "stream",
     _option("name", choices=STREAMS),
-    _option("--every", metavar="INTERVAL", help="keep running, with a batch every '1 minute', say"),
+    _option("--every", type=float, metavar="SECONDS", help="keep running, and pause this long"),
     _option("--max-files", type=int, help="the most files in one batch"),
+    _option("--period", choices=HOUR, default=Pace.period, help="what is listed and retired as one"),
+    _option(
+        "--sweep-every",
+        type=int,
+        default=Pace.sweep_every,
+        metavar="TRIGGERS",
+        help="how often retired periods are searched for late files; 0 for never",
+    ),
 )
 def _stream(lake: Lake, args: Namespace) -> None:
     """Follow the files that land, resuming from where the stream last stopped."""
-    STREAMS[args.name](lake, Pace(args.every, args.max_files)).awaitTermination()
+    STREAMS[args.name](lake, Pace(args.every, args.max_files, args.period, args.sweep_every))
 
 
 def _raw(lake: Lake, hours: Sequence[Hour] | None) -> DataFrame:

@@ -217,4 +217,4 @@ class Mart:
     @property
     def hourly_table(self) -> TableSpec:
         """The same counts for each landing hour, from which the mart can be updated."""
-        return TableSpec.at(f"{self.folder}_hourly", {**HOUR_TYPES, **self.table.columns})
+        return TableSpec.at(f"{self.folder}_hourly", {**HOUR_TYPES, **self.table.columns}, key=HOUR)

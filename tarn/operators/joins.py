@@ -1,17 +1,23 @@
 """Joins for keys that may be null or hot."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import ExitStack, contextmanager
+from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarn.operators.bloom import bloom_filter, with_membership
 from tarn.session import shuffle_tasks
+from tarn.workspace import scratch_copy
 
 # The 8-byte digests of this many keys may be sent to every executor.
 MAX_BROADCAST_KEYS = 2_000_000
 
-# So may this many rows of a few fixed-width columns.
+# So may this many rows of a few fixed-width columns, or the Bloom filter of this many keys.
 MAX_BROADCAST_ROWS = 500_000
+MAX_FILTER_KEYS = 16_000_000
 
 TILE_ROWS = 1000
 
@@ -74,25 +80,41 @@ def new_rows(
     return candidates.join(known, list(keys), "left_anti").select(*candidates.columns)
 
 
-def distinct_new_rows(
-    candidates: DataFrame,
-    stored: DataFrame,
-    keys: Sequence[str],
-    max_candidates: int | None = None,
-) -> DataFrame:
+@contextmanager
+def rows_near(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
+    """The `stored` rows whose key is in a saved `batch`, and at most a thousandth of the others.
+
+    The rest is dropped where it is read, so no large table is shuffled for the sake of a batch. The
+    batch is counted: a small one is broadcast as digests and a larger one as a Bloom filter. If
+    even that is too large, it is cut into filters of bounded size with a scan for each.
+    """
+    n_rows, digest = batch.count(), F.xxhash64(*keys)
+    digests = batch.select(digest.alias("_digest"))
+    if n_rows <= MAX_BROADCAST_KEYS:
+        yield stored.join(F.broadcast(digests), digest == F.col("_digest"), "left_semi")
+        return
+
+    n_filters = ceil(n_rows / MAX_FILTER_KEYS)
+
+    def passing(number: int) -> DataFrame:
+        in_turn = F.pmod("_digest", F.lit(n_filters)) == number
+        blocks = F.broadcast(bloom_filter(digests.where(in_turn), "_digest"))
+        probes = stored.withColumn("_digest", digest).where(in_turn)
+        answers = with_membership(probes, "_digest", blocks, "_maybe")
+        return answers.where("_maybe").select(*stored.columns)
+
+    with ExitStack() as copies:
+        parts = (copies.enter_context(scratch_copy(passing(n))) for n in range(n_filters))
+        yield reduce(DataFrame.union, parts)
+
+
+def distinct_new_rows(candidates: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The least candidate of each key that is not stored; null matches null.
 
     One aggregation does both the deduplication and the anti join: a stored key enters as a row
     that is less than any candidate.
-
-    `max_candidates` is an upper bound that the caller has counted. If it is small enough, stored
-    keys that no candidate can have are dropped where they are read, and are never shuffled.
     """
     known = stored.select(*keys, F.lit(False).alias("_is_new"))
-    if max_candidates is not None and max_candidates <= MAX_BROADCAST_KEYS:
-        digests = F.broadcast(candidates.select(F.xxhash64(*keys).alias("_digest")))
-        known = known.join(digests, F.xxhash64(*keys) == F.col("_digest"), "left_semi")
-
     others = [name for name in candidates.columns if name not in keys]
     offered = candidates.withColumn("_is_new", F.lit(True))
     both = offered.unionByName(known, allowMissingColumns=True)

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from tarn.functions.clock import landing_hour_number, sending_order
 from tarn.model import DAY, KAFKA_TYPES, MESSAGE, TableSpec
 from tarn.operators.dedup import greatest_per_key
+from tarn.operators.joins import new_rows
 from tarn.plans.messages import parse_messages
 from tarn.sources.lake import Lake
 from tarn.users import PROFILE_TYPES, SILVER
+from tarn.workspace import scratch_copy
 
 CURRENT_USERS = TableSpec.at(
     "silver/current_users",
@@ -20,8 +22,12 @@ CURRENT_USERS = TableSpec.at(
         "outcome": "string",
         "landing_hour_number": "bigint",
     },
+    key=("uuid",),
 )
 
+# What tells one candidate row of a user from another.
+_IDENTITY = ("uuid", *MESSAGE, "landing_hour_number", "outcome")
+
 
 def latest_rows(silver: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each `uuid` with some columns of the last message that the user sent."""
@@ -40,10 +46,13 @@ def upsert_current_users(lake: Lake, raw: DataFrame) -> DataFrame:
 
     The `outcome` becomes 'inserted' for a user that silver did not have, and 'updated' for one
     whose silver row is beaten. The best row wins wherever it came from, so batches can be merged
-    in any order and more than once.
+    in any order and more than once. Only the batch's users are compared, and only winners written.
     """
     table = lake.versioned(CURRENT_USERS)
-    table.publish(_best_rows(table.read().union(_candidates(parse_messages(raw), "inserted"))))
+    offered = _best_rows(_candidates(parse_messages(raw), "inserted"))
+    with scratch_copy(offered) as batch, table.rows_for(batch) as before:
+        best = _best_rows(before.union(batch))
+        table.upsert(new_rows(best, before, _IDENTITY))
     return table.read()
 
 
@@ -67,4 +76,5 @@ def _best_rows(candidates: DataFrame) -> DataFrame:
         candidates, ["uuid"], order, known_to_silver=F.bool_or(F.col("outcome") != "inserted")
     )
     beaten = F.col("known_to_silver") & ~is_silvers
-    return best.withColumn("outcome", F.when(beaten, "updated").otherwise(F.col("outcome")))
+    outcome = F.when(beaten, "updated").otherwise(F.col("outcome"))
+    return best.withColumn("outcome", outcome).select(*CURRENT_USERS.columns)

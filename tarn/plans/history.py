@@ -10,8 +10,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarn.functions.clock import sending_order
-from tarn.model import HOUR_TYPES, KAFKA_TYPES, LANDED_MESSAGE, TableSpec
-from tarn.operators.joins import distinct_new_rows, lookup
+from tarn.model import HOUR, HOUR_TYPES, KAFKA_TYPES, LANDED_MESSAGE, TableSpec
+from tarn.operators.joins import distinct_new_rows, lookup, rows_near
 from tarn.operators.partitions import hours_in
 from tarn.operators.shaping import no_rows, small_table
 from tarn.operators.timeline import Timeline, next_row, previous, rows_after, rows_before
@@ -19,13 +19,14 @@ from tarn.plans.messages import parse_messages
 from tarn.plans.vault import located, with_link_keys
 from tarn.sources.lake import Lake
 from tarn.users import ATTRIBUTES, LOCATION_LINK, PROFILE_TYPES, SILVER
-from tarn.workspace import checkpoint, scratch_copy
+from tarn.workspace import scratch_copy
 
 _VALIDITY = {"valid_from": "timestamp", "valid_to": "timestamp", "is_current": "boolean"}
 
 HISTORY = TableSpec.at(
     "history/profile_versions",
     {"uuid": "string", "version_no": "bigint", **ATTRIBUTES, **_VALIDITY},
+    key=("uuid",),
 )
 
 # The messages that were merged into the history and that silver does not have yet.
@@ -82,7 +83,8 @@ def merge_into_history(lake: Lake, raw: DataFrame) -> DataFrame:
     """Merge new and late raw messages into the stored history, and return it.
 
     A late message can split a version at a point that only the messages around it can tell. So
-    the users of the batch get their history anew from their messages; all others keep theirs.
+    the users of the batch get their history anew from their messages; all others keep theirs,
+    which is not written again. Of the silver hours without these users only `uuid` is read.
     """
     history = lake.versioned(HISTORY)
     if history.version() is None:
@@ -90,11 +92,15 @@ def merge_into_history(lake: Lake, raw: DataFrame) -> DataFrame:
 
     columns = list(MERGED_MESSAGES.columns)
     with scratch_copy(parse_messages(raw).where(F.isnotnull("uuid")).select(columns)) as batch:
-        known = lake.read(SILVER).select(columns).union(_beyond_silver(lake, batch))
-        users = checkpoint(batch.select("uuid").distinct())
-    untouched = lookup(history.read(), users, ["uuid"], "left_anti")
-    with scratch_copy(lookup(known, users, ["uuid"], "left_semi")) as messages:
-        history.publish(untouched.union(profile_history(messages).select(*HISTORY.columns)))
+        merged, silver = _beyond_silver(lake, batch), lake.source(SILVER)
+        with scratch_copy(batch.select("uuid").distinct()) as users:
+            with rows_near(silver.read().select("uuid", *HOUR), users, ["uuid"]) as sightings:
+                known = silver.read_partitions(hours_in(sightings)).select(columns).union(merged)
+            with (
+                rows_near(known, users, ["uuid"]) as near,
+                scratch_copy(lookup(near, users, ["uuid"], "left_semi")) as messages,
+            ):
+                history.upsert(profile_history(messages))
     return history.read()
 
 

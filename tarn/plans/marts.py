@@ -47,9 +47,11 @@ def merge_hours(lake: Lake, mart: Mart, rows: DataFrame, hours: Sequence[Hour])
     adding a difference, needs no earlier state of that hour and can safely be done twice.
     """
     hourly = lake.versioned(mart.hourly_table)
-    others = hourly.read().join(small_table(lake.spark, hours, HOUR_TYPES), list(HOUR), "left_anti")
-    hourly.publish(others.unionByName(count_by(rows, [*HOUR, *mart.dimensions], mart.measure)))
-    totals = hourly.read().groupBy(*mart.dimensions).agg(F.sum(mart.measure).alias(mart.measure))
+    counts = count_by(rows, [*HOUR, *mart.dimensions], mart.measure)
+    # A row without a count replaces the counts of an hour that has no rows any more.
+    hourly.upsert(counts.unionByName(small_table(lake.spark, hours, HOUR_TYPES), True))
+    counted = hourly.read().dropna(subset=mart.measure)
+    totals = counted.groupBy(*mart.dimensions).agg(F.sum(mart.measure).alias(mart.measure))
     return lake.publish(mart.table, totals)
 
 

@@ -6,6 +6,7 @@ again. A null key is a key like any other; if it matched nothing, every run woul
 
 import logging
 from collections.abc import Sequence
+from contextlib import nullcontext
 from datetime import datetime
 from typing import NamedTuple
 
@@ -17,7 +18,7 @@ from tarn.functions.hashing import combined_key, hash_key, hashdiff
 from tarn.model import Hub, Link, Satellite, TableSpec
 from tarn.operators.counting import count_by
 from tarn.operators.dedup import dedup
-from tarn.operators.joins import distinct_new_rows, new_rows
+from tarn.operators.joins import distinct_new_rows, new_rows, rows_near
 from tarn.operators.shaping import project, with_audit
 from tarn.sources.lake import Lake
 from tarn.sources.rewrite import recovered
@@ -79,17 +80,18 @@ def insert_unseen(
     spec: TableSpec,
     candidates: DataFrame,
     keys: Sequence[str],
-    max_rows: int | None = None,
+    is_batch: bool = False,
 ) -> int:
     """Append one of the candidates for each key that a table lacks, and return their number.
 
     Of several with one key, the least in the table's column order is taken. A missing table means
-    a first load; any other fault stops the job and overwrites nothing. `max_rows` is a counted
-    bound on the candidates, if there is one, and only affects speed.
+    a first load; any other fault stops the job and overwrites nothing. `is_batch` says that the
+    candidates are few beside the table and cheap to read again; the table is then not shuffled.
     """
     table = recovered(lake, spec)
-    rows = candidates.select(*spec.columns)
-    n_inserted = table.append(distinct_new_rows(rows, table.read_or_empty(), keys, max_rows))
+    rows, stored = candidates.select(*spec.columns), table.read_or_empty().select(*keys)
+    with rows_near(stored, rows, keys) if is_batch else nullcontext(stored) as known:
+        n_inserted = table.append(distinct_new_rows(rows, known, keys))
     log.info("added %d row(s) to %s", n_inserted, spec.name)
     return n_inserted
 
@@ -99,11 +101,11 @@ def load_hub(
     silver: DataFrame,
     at: datetime | None = None,
     hub: Hub = USER_HUB,
-    max_rows: int | None = None,
+    is_batch: bool = False,
 ) -> int:
     """Append the business keys that the hub has not seen, and return their number."""
     keys = with_audit(hub_rows(silver, hub), "load_dts", at, hub.record_source)
-    return insert_unseen(lake, hub.table, keys, [hub.hash_key], max_rows)
+    return insert_unseen(lake, hub.table, keys, [hub.hash_key], is_batch)
 
 
 def load_satellite(
@@ -111,7 +113,7 @@ def load_satellite(
     silver: DataFrame,
     at: datetime | None = None,
     satellite: Satellite = PROFILE_SATELLITE,
-    max_rows: int | None = None,
+    is_batch: bool = False,
 ) -> int:
     """Append the versions that the satellite has never held, and return their number.
 
@@ -119,7 +121,7 @@ def load_satellite(
     `tarn.plans.history`.
     """
     versions = with_audit(versions_of(silver, satellite), "load_dts", at)
-    return insert_unseen(lake, satellite.table, versions, satellite.key, max_rows)
+    return insert_unseen(lake, satellite.table, versions, satellite.key, is_batch)
 
 
 def load_link(lake: Lake, silver: DataFrame, link: Link, at: datetime | None = None) -> int:
@@ -150,14 +152,12 @@ def load_vault(lake: Lake, at: datetime | None = None, show: int = 3) -> list[Lo
 def load_batch(lake: Lake, messages: DataFrame, at: datetime | None = None) -> tuple[int, int]:
     """Load hub and satellite from new messages alone, and return the rows added to each.
 
-    The messages are computed once and counted. If they are few, the vault is scanned for their
-    keys and none of it is shuffled.
+    The messages are computed once. The vault is scanned for their keys and is not shuffled.
     """
     at = run_time(at)
     with scratch_copy(messages.select("uuid", *ATTRIBUTES).distinct()) as profiles:
-        n_profiles = profiles.count()
-        n_keys = load_hub(lake, profiles, at, max_rows=n_profiles)
-        return n_keys, load_satellite(lake, profiles, at, max_rows=n_profiles)
+        n_keys = load_hub(lake, profiles, at, is_batch=True)
+        return n_keys, load_satellite(lake, profiles, at, is_batch=True)
 
 
 def located(silver: DataFrame) -> DataFrame:

@@ -4,7 +4,6 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tarn.model import TableSpec
 from tarn.operators.joins import new_rows
@@ -12,6 +11,7 @@ from tarn.sources.export import WorkingCopy, exported
 from tarn.sources.lake import Lake
 from tarn.streaming import counts, ingest, users
 from tarn.streaming.replay import replay
+from tarn.streaming.runner import Pace
 from tarn.users import HUB, MART, RAW, SATELLITE, SILVER
 
 
@@ -65,7 +65,7 @@ def stream_event_hour_counts(spark: SparkSession, export: str) -> DataFrame:
 def stream_user_state(spark: SparkSession, export: str) -> DataFrame:
     """Each user's sightings and latest contact details, from the stream of silver files."""
     lake = _replayed(spark, export, SILVER, users.stream_user_state)
-    return lake.versioned(users.USER_STATE).read()
+    return lake.versioned(users.USER_STATE).read().drop("last_sent")
 
 
 def stream_profile_changes(spark: SparkSession, export: str) -> DataFrame:
@@ -81,7 +81,7 @@ def _replayed(
     spark: SparkSession,
     export: str,
     source: TableSpec,
-    stream: Callable[[Lake], StreamingQuery],
+    stream: Callable[[Lake, Pace], None],
     copy: Sequence[TableSpec] = (),
 ) -> Lake:
     lake = WorkingCopy(spark, export, copy)

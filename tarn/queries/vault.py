@@ -7,8 +7,8 @@ from tarn.functions.clock import landing_day
 from tarn.operators.counting import count_by
 from tarn.operators.joins import lookup
 from tarn.operators.shaping import small_table
-from tarn.plans import housekeeping, vault, vault_upkeep, vault_views
-from tarn.queries.arguments import FIRST_LINK_LOAD_BEFORE, LOAD_TIME, RERUN_TIME
+from tarn.plans import housekeeping, rollback, vault, vault_upkeep, vault_views
+from tarn.queries.arguments import FIRST_LINK_LOAD_BEFORE, LOAD_TIME, RERUN_TIME, ROLLBACK_SINCE
 from tarn.sources.export import WorkingCopy, exported
 from tarn.users import (
     GENERAL_SATELLITE,
@@ -142,6 +142,16 @@ def compact_vault(spark: SparkSession, export: str) -> DataFrame:
     return lake.read(SATELLITE)
 
 
+def rollback_vault(spark: SparkSession, export: str) -> DataFrame:
+    """The rows that undoing the latest loads takes from the vault, and which a reload would restore.
+
+    They are kept outside the vault, since silver no longer has the sources of all of them.
+    """
+    lake = WorkingCopy(spark, export, copy=[HUB, SATELLITE], link=[SILVER])
+    rollback.rollback_vault(lake, ROLLBACK_SINCE)
+    return rollback.undone_rows(lake, ROLLBACK_SINCE)
+
+
 def rehash_satellite(spark: SparkSession, export: str) -> DataFrame:
     """The satellite after its migration to an unambiguous hashdiff."""
     return vault_upkeep.rehash_satellite(WorkingCopy(spark, export, link=[SATELLITE]))

@@ -195,3 +195,18 @@ SELECT *, (sum(new_users) OVER so_far)::BIGINT AS total_users,
     (sum(new_versions) OVER so_far)::BIGINT AS total_versions
 FROM days WINDOW so_far AS (ORDER BY load_date)
 """
+
+ROLLED_BACK_ROWS = f"""{WITH_TABLES},
+stored AS (
+    SELECT *, load_dts >= TIMESTAMP '2026-09-25' AS undone FROM (
+        SELECT 'sat_user_profile' AS table_name, user_hk, hashdiff, load_dts FROM satellite
+        UNION ALL SELECT 'hub_user', user_hk, NULL, load_dts FROM hub)),
+loadable AS (SELECT user_hk, hashdiff FROM hashed UNION SELECT user_hk, NULL FROM hashed)
+SELECT table_name, user_hk, hashdiff, load_dts, CASE
+    WHEN NOT bool_and(undone) OVER (PARTITION BY user_hk, hashdiff) THEN 'still_stored'
+    WHEN EXISTS (
+        FROM loadable l WHERE l.user_hk IS NOT DISTINCT FROM s.user_hk
+        AND l.hashdiff IS NOT DISTINCT FROM s.hashdiff) THEN 'reloadable'
+    ELSE 'not_in_silver' END AS outcome
+FROM stored s QUALIFY undone
+"""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import secrets
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
@@ -141,16 +142,23 @@ class Table(Source):
         filled = rows.withColumns(dict.fromkeys(absent, F.lit(None)))
         return conform(filled, self.with_columns_of(rows).spec.columns)
 
-    def read_stream(self, max_files: int | None = None) -> DataFrame:
-        """The table as a stream of its files, at most `max_files` to a batch, oldest first."""
+    def data_files(self, folder: str) -> list[str]:
+        """The sorted URIs of the files that a reader finds below one folder of the table."""
+        reader = self._reader().option("recursiveFileLookup", True)
+        return sorted(self._scan(reader, f"{self.uri}/{folder}").inputFiles())
+
+    def read_stream(self, folder: str, max_files: int | None = None) -> DataFrame:
+        """The files below a folder such as year=2026/month=09, at most `max_files` to a batch."""
         # By default Spark would pass over a file that is dated a week before the newest one.
         reader = self.spark.readStream.options(maxFileAge="36500d", **STRICT_READS)
         if max_files is not None:
             reader = reader.option("maxFilesPerTrigger", max_files)
+        fixed = {name: F.lit(int(value)) for name, value in re.findall("([^/=]+)=([^/]*)", folder)}
         # A batch has the partition columns last, also if the stream began on an empty folder.
         names = sorted(self.spec.columns, key=lambda name: name in self.spec.partition_by)
-        scanned = replace(self.spec, columns={name: self.spec.columns[name] for name in names})
-        return self._in_order(reader.schema(scanned.ddl).parquet(self.uri))
+        scanned = {name: self.spec.columns[name] for name in names if name not in fixed}
+        reader = reader.schema(replace(self.spec, columns=scanned).ddl)
+        return self._in_order(reader.parquet(f"{self.uri}/{folder}").withColumns(fixed))
 
     def with_columns_of(self, rows: DataFrame) -> Table:
         """This table, declaring the further columns of `rows` too, so that writes keep them."""

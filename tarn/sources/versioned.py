@@ -1,11 +1,13 @@
 """A table that changes in numbered versions and stays readable while it does."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tarn.operators.dedup import greatest_per_key
+from tarn.operators.joins import lookup, rows_near
 from tarn.operators.shaping import no_rows
 from tarn.sources.table import Table
 
@@ -34,6 +36,9 @@ class VersionedTable:
         """The number of the current version, or None before the first."""
         return max(self._current()[1], default=None)
 
+    def next_version(self) -> int:
+        return self._following(self._current()[1], None)
+
     def read(self) -> DataFrame:
         """The current version; no rows before the first."""
         slot, versions = self._current()
@@ -41,7 +46,19 @@ class VersionedTable:
             return no_rows(self._table.spark, self._table.spec.columns)
         if len(versions) == 1:
             return self._base(slot).read()
-        return self._newest(self._all_versions(slot, versions))
+        return self._newest(self._all_versions(slot, versions), versions[0])
+
+    @contextmanager
+    def rows_for(self, batch: DataFrame) -> Iterator[DataFrame]:
+        """The current rows of the keys in a saved `batch`, and maybe of a few other keys.
+
+        The table is scanned for them and not shuffled.
+        """
+        slot, versions = self._current()
+        has_upserts = len(versions) > 1
+        stored = self._all_versions(slot, versions) if has_upserts else self.read()
+        with rows_near(stored, batch, self._table.spec.key) as near:
+            yield self._newest(near, versions[0]) if has_upserts else near
 
     def publish(self, rows: DataFrame, version: int | None = None) -> None:
         """Make `rows` all of the table, under the next number or under a given higher one."""
@@ -52,7 +69,7 @@ class VersionedTable:
         (self._location / free).mark(f"{_MARKER}{number}")
 
     def upsert(self, changed: DataFrame, version: int | None = None) -> None:
-        """Add or replace the rows of some keys; `changed` has one row for each.
+        """Let the rows of `changed` be all that the table holds for their keys.
 
         Usually only these rows are written, beside the table, and readers prefer them. So the cost
         of a small batch does not grow with the table.
@@ -65,7 +82,8 @@ class VersionedTable:
         if slot is None:
             self.publish(changed, number)
         elif len(versions) > MAX_UPSERTS or self._is_mostly_upserts(slot):
-            self.publish(self._newest(self._all_versions(slot, versions).union(numbered)), number)
+            rows = self._all_versions(slot, versions).union(numbered)
+            self.publish(self._newest(rows, versions[0]), number)
         else:
             folder = self._upserts(slot).partition_uri([number])
             replace(self._table, uri=folder).overwrite(changed)
@@ -92,9 +110,11 @@ class VersionedTable:
         base = self._base(slot).read().withColumn(_VERSION, F.lit(versions[0]))
         return base.union(self._upserts(slot).read_folders((number,) for number in versions[1:]))
 
-    def _newest(self, rows: DataFrame) -> DataFrame:
-        spec = self._table.spec
-        return greatest_per_key(rows, spec.key, [_VERSION]).select(*spec.columns)
+    def _newest(self, rows: DataFrame, base_version: int) -> DataFrame:
+        spec, version = self._table.spec, F.col(_VERSION)
+        upserted = rows.where(version > base_version).groupBy(*spec.key)
+        dated = lookup(rows, upserted.agg(F.max(version).alias("_newest")), spec.key, "left")
+        return dated.where(version == F.coalesce("_newest", version)).select(*spec.columns)
 
     def _base(self, slot: str) -> Table:
         return replace(self._table, uri=f"{self._table.uri}/{slot}")

@@ -9,7 +9,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tarn.functions.clock import hour_number, hour_start, landing_delay
 from tarn.model import HOUR, HOUR_TYPES, LANDED_MESSAGE, MESSAGE_TYPES, Hour, Mart, TableSpec
@@ -19,7 +18,7 @@ from tarn.plans.marts import merge_hours
 from tarn.plans.messages import parse_messages
 from tarn.session import together
 from tarn.sources.lake import Lake
-from tarn.streaming.runner import AVAILABLE_NOW, Pace, append_unseen, start
+from tarn.streaming.runner import AVAILABLE_NOW, Pace, append_unseen, follow
 from tarn.users import RAW, USER_FEED, USER_MART
 
 EVENT_HOUR_COUNTS = Mart(
@@ -28,20 +27,16 @@ EVENT_HOUR_COUNTS = Mart(
 SET_ASIDE = TableSpec.at("quarantine/mistimed_messages", {**RAW.columns, "reason": "string"}, HOUR)
 
 
-def stream_to_mart(
-    lake: Lake, pace: Pace = AVAILABLE_NOW, mart: Mart = USER_MART
-) -> StreamingQuery:
+def stream_to_mart(lake: Lake, pace: Pace = AVAILABLE_NOW, mart: Mart = USER_MART) -> None:
     """Publish the mart of all raw messages so far after every batch."""
 
-    def count(batch: DataFrame, _: int) -> None:
+    def count(batch: DataFrame) -> None:
         _count(lake, mart, batch, hours_in(batch))
 
-    return start(lake, mart.table.name, lake.table(RAW).read_stream(pace.max_files), count, pace)
+    follow(lake, mart.table.name, RAW, count, pace)
 
 
-def stream_event_hours(
-    lake: Lake, pace: Pace = AVAILABLE_NOW, max_delay: int = 2
-) -> StreamingQuery:
+def stream_event_hours(lake: Lake, pace: Pace = AVAILABLE_NOW, max_delay: int = 2) -> None:
     """Count messages by country and hour of sending, if they land within `max_delay` hours of it.
 
     All others are set aside with a reason. Each message is judged by its own landing hour: under
@@ -55,8 +50,8 @@ def stream_event_hours(
     )
     labels = {"window_start": hour_start(hour_number("kafka_timestamp")), "reason": reason}
 
-    def count(batch: DataFrame, _: int) -> None:
-        hours = hours_in(batch)
+    def count(batch: DataFrame) -> None:
+        batch, hours = batch.withColumns(labels), hours_in(batch)
         mistimed = dedup(batch.where(F.isnotnull("reason")), LANDED_MESSAGE)
         together(
             lake.spark,
@@ -64,8 +59,7 @@ def stream_event_hours(
             lambda: _count(lake, EVENT_HOUR_COUNTS, batch.where(F.isnull("reason")), hours),
         )
 
-    judged = lake.table(RAW).read_stream(pace.max_files).withColumns(labels)
-    return start(lake, EVENT_HOUR_COUNTS.table.name, judged, count, pace)
+    follow(lake, EVENT_HOUR_COUNTS.table.name, RAW, count, pace)
 
 
 def _count(lake: Lake, mart: Mart, raw: DataFrame, hours: Sequence[Hour]) -> None:

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tarn.model import HOUR, HOUR_TYPES, MESSAGE, Feed, Hour, TableSpec
 from tarn.operators.dedup import dedup
@@ -14,7 +13,7 @@ from tarn.plans.refine import refine_messages
 from tarn.plans.vault import load_batch
 from tarn.sources.lake import Lake
 from tarn.sources.rewrite import recovered
-from tarn.streaming.runner import AVAILABLE_NOW, Pace, append_unseen, start
+from tarn.streaming.runner import AVAILABLE_NOW, Pace, append_unseen, follow
 from tarn.users import RAW, USER_FEED
 
 FIRST_DELIVERIES = TableSpec.at("deliveries/first", RAW.columns, HOUR)
@@ -31,13 +30,11 @@ OFFSET_RANGES = TableSpec.at(
 )
 
 
-def stream_to_silver(
-    lake: Lake, pace: Pace = AVAILABLE_NOW, feed: Feed = USER_FEED
-) -> StreamingQuery:
+def stream_to_silver(lake: Lake, pace: Pace = AVAILABLE_NOW, feed: Feed = USER_FEED) -> None:
     """Refine raw files as they land, however late that is for their hour."""
     recovered(lake, feed.silver)
 
-    def refine(batch: DataFrame, _: int) -> None:
+    def refine(batch: DataFrame) -> None:
         current, hours = lake.feed(feed), hours_in(batch)
         if not has_quarantine(lake, current):
             append_unseen(lake.table(current.silver), refine_messages(batch, feed=current), hours)
@@ -46,21 +43,19 @@ def stream_to_silver(
             for spec, messages in shares:
                 append_unseen(lake.table(spec), messages, hours)
 
-    landed = lake.table(feed.raw).read_stream(pace.max_files)
-    return start(lake, feed.silver.name, landed, refine, pace)
+    follow(lake, feed.silver.name, feed.raw, refine, pace)
 
 
-def stream_to_vault(lake: Lake, pace: Pace = AVAILABLE_NOW) -> StreamingQuery:
+def stream_to_vault(lake: Lake, pace: Pace = AVAILABLE_NOW) -> None:
     """Load the hub and then the satellite from every batch of raw files."""
 
-    def load(batch: DataFrame, _: int) -> None:
+    def load(batch: DataFrame) -> None:
         load_batch(lake, parse_messages(batch))
 
-    payloads = lake.table(RAW).read_stream(pace.max_files).select("payload")
-    return start(lake, "vault", payloads, load, pace)
+    follow(lake, "vault", RAW, load, pace)
 
 
-def stream_first_deliveries(lake: Lake, pace: Pace = AVAILABLE_NOW) -> StreamingQuery:
+def stream_first_deliveries(lake: Lake, pace: Pace = AVAILABLE_NOW) -> None:
     """Pass on each raw message once, as first delivered, however much later its copies land.
 
     A small index holds the range of offsets in each stored hour. So a batch is compared with the
@@ -68,12 +63,11 @@ def stream_first_deliveries(lake: Lake, pace: Pace = AVAILABLE_NOW) -> Streaming
     """
     output = lake.table(FIRST_DELIVERIES)
 
-    def pass_on(batch: DataFrame, _: int) -> None:
+    def pass_on(batch: DataFrame) -> None:
         stored = output.read_partitions(_index_offsets(lake, batch))
         output.append(new_rows(dedup(batch, MESSAGE, order_by=HOUR), stored, MESSAGE))
 
-    landed = lake.table(RAW).read_stream(pace.max_files)
-    return start(lake, "first_deliveries", landed, pass_on, pace)
+    follow(lake, "first_deliveries", RAW, pass_on, pace)
 
 
 def _index_offsets(lake: Lake, batch: DataFrame) -> list[Hour]:

@@ -6,29 +6,30 @@ from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tarn.model import HOUR, Hour, TableSpec
 from tarn.operators.partitions import hours_in
 from tarn.sources.lake import Lake
+from tarn.streaming.runner import Pace
 
 
 def replay(
     lake: Lake,
     spec: TableSpec,
     rows: DataFrame,
-    stream: Callable[[Lake], StreamingQuery],
-    n_waves: int = 3,
+    stream: Callable[[Lake, Pace], None],
+    n_waves: int = 2,
 ) -> None:
     """Land all `rows` in a table in waves of whole hours, oldest first.
 
-    After each wave, `stream` is started, resumes from its saved progress and stops again.
+    After each wave, `stream` is started, resumes from its saved progress and stops again. It takes
+    each month of a wave as one batch.
     """
     hours = hours_in(rows)
     for wave in batched(hours, max(1, ceil(len(hours) / n_waves))):
         in_wave = F.struct(*HOUR).between(_literal(wave[0]), _literal(wave[-1]))
         lake.table(spec).append(rows.where(in_wave))
-        stream(lake).awaitTermination()
+        stream(lake, Pace(period="month"))
 
 
 def _literal(hour: Hour) -> Column:

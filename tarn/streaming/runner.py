@@ -1,53 +1,107 @@
-"""What the streaming jobs share: how they are started, and how they add a message only once.
+"""What the streaming jobs share: following a table period by period, and taking a message once.
 
-After a failure Spark runs the unfinished batch again, so every batch function in this package
-must leave the same tables whether it runs once, twice or one and a half times.
+Spark's file stream lists its whole folder at every trigger and remembers every file. So each landing
+period has a stream and saved progress of its own, and only one of them is running at a time.
+
+After a failure the unfinished batch runs again before any other, so every batch function in this
+package must leave the same tables whether it runs once, twice or one and a half times.
 """
 
+import re
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from hashlib import sha256
+from itertools import count
+from threading import Event
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
 
-from tarn.model import LANDED_MESSAGE, Hour
-from tarn.operators.joins import new_rows
+from tarn.filesystem import Location
+from tarn.model import HOUR, HOUR_TYPES, LANDED_MESSAGE, MESSAGE_TYPES, Hour, TableSpec
+from tarn.operators.joins import distinct_new_rows, new_rows
+from tarn.operators.partitions import hours_in
 from tarn.sources.lake import Lake
 from tarn.sources.table import Table
+from tarn.workspace import scratch_copy
+
+OnBatch = Callable[[DataFrame], None]
+
+# So many of the newest periods are listed at every trigger. Older ones retire once they are read.
+OPEN_PERIODS = 2
+
+_RETIRED, _READ, _LAST_BEGUN = "_RETIRED", "_READ_", "_LAST_BEGUN"
 
 
 @dataclass(frozen=True)
 class Pace:
     """How a stream takes its files.
 
-    With an `interval` such as "1 minute" it keeps running. Without one it takes the files that
-    have landed so far and stops. `max_files` limits the size of a batch.
+    With an `interval` in seconds it runs until `stop` is set. Without one it takes the files that
+    have landed so far and returns. `max_files` limits the size of a batch, and `period` is the
+    folder level that gets a stream of its own. Retired periods are swept for late files at the
+    start and then at every `sweep_every`-th trigger, or never if that is 0.
     """
 
-    interval: str | None = None
+    interval: float | None = None
     max_files: int | None = None
+    period: str = "day"
+    sweep_every: int = 60
+    stop: Event = field(default_factory=Event)
 
 
 AVAILABLE_NOW = Pace()
 
 
-def start(
-    lake: Lake,
-    name: str,
-    stream: DataFrame,
-    on_batch: Callable[[DataFrame, int], None],
-    pace: Pace,
-    output_mode: str = "append",
-) -> StreamingQuery:
-    """Start a stream, or resume it from the progress that it saved in the lake under its name."""
-    trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(on_batch)
-        .outputMode(output_mode)
-        .option("checkpointLocation", f"{lake.root}/_streams/{name}")
-        .trigger(**trigger)
-        .start()
-    )
+def follow(lake: Lake, name: str, source: TableSpec, on_batch: OnBatch, pace: Pace) -> None:
+    """Pass every file of a table to `on_batch` once, resuming from the progress saved as `name`."""
+    periods = _Periods(lake.table(source), Location(lake.spark, f"{lake.root}/_streams/{name}"), pace)
+    periods.resume(on_batch)
+    for trigger in count():
+        periods.take_new_files(on_batch, pace.sweep_every > 0 and trigger % pace.sweep_every == 0)
+        if pace.interval is None or pace.stop.wait(pace.interval):
+            return
+
+
+class _Periods:
+    """The period folders of a table, each with a folder of the same name for its progress."""
+
+    def __init__(self, table: Table, progress: Location, pace: Pace):
+        self._table, self._progress, self._max_files = table, progress, pace.max_files
+        self._pattern = "/".join(f"{name}=*" for name in HOUR[: HOUR.index(pace.period) + 1])
+
+    def resume(self, on_batch: OnBatch) -> None:
+        """Complete the period in which an earlier run may have stopped."""
+        note = self._progress / _LAST_BEGUN
+        if note.exists() and (period := note.read_text()) in self._oldest_first():
+            self._drain(period, on_batch)
+
+    def take_new_files(self, on_batch: OnBatch, sweep: bool) -> None:
+        periods = self._oldest_first()
+        markers = set(self._progress.glob(f"{self._pattern}/{_RETIRED}"))
+        for period in periods:
+            is_retired = f"{period}/{_RETIRED}" in markers
+            if sweep or not is_retired:
+                self._drain(period, on_batch)
+            if not is_retired and period not in periods[-OPEN_PERIODS:]:
+                (self._progress / period).mark(_RETIRED)
+
+    def _oldest_first(self) -> list[str]:
+        folders = self._table.location.glob(self._pattern)
+        return sorted(folders, key=lambda folder: list(map(int, re.findall("[0-9]+", folder))))
+
+    def _drain(self, period: str, on_batch: OnBatch) -> None:
+        """Run a period's stream to its end, unless it has already read exactly the files there."""
+        progress = self._progress / period
+        read = _READ + sha256("\n".join(self._table.data_files(period)).encode()).hexdigest()
+        if (progress / read).exists():
+            return
+        (self._progress / _LAST_BEGUN).write_text(period)
+        writer = self._table.read_stream(period, self._max_files).writeStream
+        writer = writer.foreachBatch(lambda batch, _: on_batch(batch)).trigger(availableNow=True)
+        writer.start(checkpointLocation=progress.uri).awaitTermination()
+        progress.mark(read)
+        (self._progress / _LAST_BEGUN).write_text("")
 
 
 def append_unseen(table: Table, messages: DataFrame, hours: Sequence[Hour]) -> int:
@@ -58,3 +112,23 @@ def append_unseen(table: Table, messages: DataFrame, hours: Sequence[Hour]) -> i
     """
     stored = table.read_partitions(hours)
     return table.append(new_rows(messages, stored, LANDED_MESSAGE))
+
+
+def update_state(
+    lake: Lake, spec: TableSpec, batch: DataFrame, update: Callable[..., None]
+) -> None:
+    """Let the landed messages of a batch that no earlier batch had change a keyed table.
+
+    `update` gets those messages, the stored rows of their keys and a function that stores the
+    changed rows. A ledger notes which version of the table took each message, so neither a repeated
+    batch nor the new files of a rebuilt hour count twice.
+    """
+    state = lake.versioned(spec)
+    columns = {**HOUR_TYPES, **MESSAGE_TYPES, "version": "bigint"}
+    ledger = lake.table(TableSpec.at(f"{spec.folder}_ledger", columns, HOUR))
+    version = state.next_version()
+    taken = ledger.read_partitions(hours_in(batch)).where(F.col("version") < version)
+    with scratch_copy(distinct_new_rows(batch, taken, LANDED_MESSAGE)) as messages:
+        if ledger.append(messages.withColumn("version", F.lit(version))):
+            with state.rows_for(messages) as before:
+                update(messages, before, lambda changed: state.upsert(changed, version))

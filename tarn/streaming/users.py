@@ -1,20 +1,20 @@
 """Streams from silver that follow each user.
 
-They take every new file for new rows. So silver hours must not be rebuilt while they follow it.
+Each landed message counts once, also if its hour is rebuilt into new files.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from tarn.functions.clock import landing_order, sending_order
 from tarn.model import HOUR, HOUR_TYPES, LANDED_MESSAGE, MESSAGE_TYPES, TableSpec
 from tarn.operators.dedup import greatest_per_key
-from tarn.operators.joins import lookup
 from tarn.operators.partitions import hours_in
 from tarn.operators.timeline import Timeline, previous
 from tarn.sources.lake import Lake
-from tarn.streaming.runner import AVAILABLE_NOW, Pace, append_unseen, start
+from tarn.streaming.runner import AVAILABLE_NOW, OnBatch, Pace, append_unseen, follow, update_state
 from tarn.users import ATTRIBUTES, SILVER
 from tarn.workspace import scratch_copy
 
@@ -28,6 +28,7 @@ USER_STATE = TableSpec.at(
         "first_seen": "timestamp",
         "last_seen": "timestamp",
         **dict.fromkeys(CONTACT, "string"),
+        "last_sent": "array<bigint>",
     },
     key=("uuid",),
 )
@@ -49,53 +50,55 @@ LAST_PROFILES = TableSpec.at(
 )
 
 
-def stream_user_state(lake: Lake, pace: Pace = AVAILABLE_NOW) -> StreamingQuery:
+def stream_user_state(lake: Lake, pace: Pace = AVAILABLE_NOW) -> None:
     """Keep each user's row count, first and last sighting and latest contact details in a table.
 
     The aggregates do not depend on the order of rows, so there is no watermark and none is late.
     """
-    state = (
-        lake.table(SILVER)
-        .read_stream(pace.max_files)
-        .where(F.isnotnull("uuid"))
-        .groupBy("uuid")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.min("kafka_timestamp").alias("first_seen"),
-            F.max("kafka_timestamp").alias("last_seen"),
-            F.max_by(F.struct(*CONTACT), F.struct(*sending_order())).alias("latest"),
-        )
-        .select("uuid", "n_rows", "first_seen", "last_seen", "latest.*")
-    )
 
-    def upsert(changed: DataFrame, _: int) -> None:
-        # A batch holds totals, not increments, so storing it a second time changes nothing.
-        lake.versioned(USER_STATE).upsert(changed)
+    def add(messages: DataFrame, before: DataFrame, store: OnBatch) -> None:
+        sightings = messages.withColumns(
+            {
+                "n_rows": F.lit(1),
+                **dict.fromkeys(("first_seen", "last_seen"), F.col("kafka_timestamp")),
+                "last_sent": F.array(*sending_order()),
+            }
+        )
+        totals = before.union(sightings.select(*USER_STATE.columns)).groupBy("uuid").agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+            F.max(F.struct("last_sent", *CONTACT)).alias("latest"),
+        )
+        store(totals.select("*", "latest.*"))
 
-    return start(lake, USER_STATE.name, state, upsert, pace, output_mode="update")
+    _follow_users(lake, USER_STATE, add, pace)
 
 
-def stream_profile_changes(lake: Lake, pace: Pace = AVAILABLE_NOW) -> StreamingQuery:
+def stream_profile_changes(lake: Lake, pace: Pace = AVAILABLE_NOW) -> None:
     """Append an event to a feed whenever a user is new or their profile differs from before.
 
-    Silver hours must arrive whole and oldest first. The users' last profiles are kept in a table
-    and not in per-key stream state, which would give all rows of a busy user to one task.
+    Silver hours should arrive whole and oldest first; a row that is added to an older hour counts
+    as its user's newest. The users' last profiles are kept in a table and not in per-key stream
+    state, which would give all rows of a busy user to one task.
     """
     if pace.max_files is not None:
         raise ValueError("a limit on the files of a batch would cut landing hours in two")
-    feed, profiles = lake.table(PROFILE_CHANGES), lake.versioned(LAST_PROFILES)
-
-    def emit(batch: DataFrame, batch_id: int) -> None:
-        # The profiles are stored last, so their version tells that a batch is complete.
-        if profiles.version() == batch_id:
-            return
-        known = lookup(profiles.read(), batch.select("uuid").distinct(), ["uuid"], "left_semi")
-        with scratch_copy(known) as before, scratch_copy(change_events(batch, before)) as events:
-            append_unseen(feed, events, hours_in(events))
-            latest = greatest_per_key(events, ["uuid"], landing_order(), keep=list(ATTRIBUTES))
-            profiles.upsert(latest, batch_id)
-
-    return start(lake, PROFILE_CHANGES.name, lake.table(SILVER).read_stream(), emit, pace)
+
+    def emit(messages: DataFrame, known: DataFrame, store: OnBatch) -> None:
+        with scratch_copy(known) as before, scratch_copy(change_events(messages, before)) as events:
+            append_unseen(lake.table(PROFILE_CHANGES), events, hours_in(events))
+            store(greatest_per_key(events, ["uuid"], landing_order(), keep=list(ATTRIBUTES)))
+
+    _follow_users(lake, LAST_PROFILES, emit, pace)
+
+
+def _follow_users(lake: Lake, state: TableSpec, update: Callable[..., None], pace: Pace) -> None:
+    def on_batch(batch: DataFrame) -> None:
+        messages = batch.select("uuid", *ATTRIBUTES, *LANDED_MESSAGE, "kafka_timestamp")
+        update_state(lake, state, messages.dropna(subset="uuid"), update)
+
+    follow(lake, state.name, SILVER, on_batch, pace)
 
 
 def change_events(silver: DataFrame, before: DataFrame, slice_rows: int | None = None) -> DataFrame:

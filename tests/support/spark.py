@@ -1,7 +1,9 @@
-"""The Spark session of the tests, and a look at its plans."""
+"""The Spark session of the tests, and a look at its plans and its event log."""
 
-from collections.abc import Iterator
+import json
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,3 +42,26 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 def plan(rows: DataFrame, mode: str = "simple") -> str:
     """What `explain` would print."""
     return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
+
+
+def events_of(spark: SparkSession, folder: str, job: Callable[[], object], kind: str) -> list[dict]:
+    """Run a job with Spark's event log going to a folder, and return the events of one kind."""
+    jvm, context = spark._jvm, spark.sparkContext._jsc.sc()
+    plain = context.getConf().set("spark.eventLog.compress", "false")
+    writer = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events",
+        jvm.scala.Option.empty(),
+        jvm.java.net.URI(Path(folder).as_uri()),
+        plain.set("spark.eventLog.rolling.enabled", "false"),
+    )
+    context.listenerBus().waitUntilEmpty()
+    writer.start()
+    context.addSparkListener(writer)
+    try:
+        job()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(writer)
+        writer.stop()
+    events = map(json.loads, Path(folder, "events").read_text().splitlines())
+    return [event for event in events if event["Event"] == kind]

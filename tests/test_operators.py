@@ -14,7 +14,7 @@ from tarn.operators import bloom, voting
 from tarn.operators.components import connected_components, star_edges
 from tarn.operators.counting import percentiles_of_counts, top_ranks
 from tarn.operators.dedup import dedup, greatest_per_key
-from tarn.operators.joins import distinct_new_rows, new_rows, tiled_join
+from tarn.operators.joins import distinct_new_rows, new_rows, rows_near, tiled_join
 from tarn.operators.near_texts import near_texts
 from tarn.operators.shaping import conform, small_table, with_partition
 from tarn.operators.timeline import Timeline, next_row, previous, rows_after, rows_before
@@ -56,12 +56,14 @@ def test_new_rows_are_those_whose_key_is_not_stored(spark, candidates, stored, n
 
 
 @some_examples
-@given(candidates=keyed_rows, stored=keyed_rows, bound=st.sampled_from([None, 100, 10**12]))
-def test_distinct_new_rows_do_not_depend_on_the_bound(spark, candidates, stored, bound):
+@given(candidates=keyed_rows, stored=keyed_rows)
+def test_distinct_new_rows_need_only_the_stored_rows_near_them(spark, candidates, stored):
     unseen = {key for key, _ in candidates} - {key for key, _ in stored}
     expected = [(key, min(value for its, value in candidates if its == key)) for key in unseen]
-    tables = (small_table(spark, rows, KEYED) for rows in (candidates, stored))
-    assert bag(distinct_new_rows(*tables, ["key"], bound)) == Counter(expected)
+    batch, table = (small_table(spark, rows, KEYED) for rows in (candidates, stored))
+    with rows_near(table, batch, ["key"]) as near:
+        for known in (table, near):
+            assert bag(distinct_new_rows(batch, known, ["key"])) == Counter(expected)
 
 
 def test_tiled_join_gives_every_pair_once_and_spreads_a_crowded_key(spark):

@@ -6,12 +6,14 @@ from unittest.mock import patch
 import pytest
 
 from tarn.model import TableSpec
-from tarn.operators.joins import MAX_BROADCAST_KEYS, distinct_new_rows, lookup
+from tarn.operators import joins
+from tarn.operators.joins import distinct_new_rows, lookup
 from tarn.plans import messages, refine, vault
 from tarn.queries import health, marts, steps
 from tarn.sources.export import exported
 from tarn.sources.table import Table
 from tarn.users import HUB, PROFILE_SATELLITE, RAW, SATELLITE, SILVER
+from tests.support.compare import bag
 from tests.support.rows import NINE, TEN, folder, land, raw_row
 from tests.support.spark import plan, settings
 
@@ -88,11 +90,17 @@ def test_a_satellite_load_is_one_shuffle_and_reads_only_the_stored_keys(spark, e
     assert {"user_hk", "hashdiff"} in columns_read(unseen)
 
 
-@pytest.mark.parametrize("bound", [None, MAX_BROADCAST_KEYS, MAX_BROADCAST_KEYS + 1])
-def test_keys_are_broadcast_only_if_they_were_counted_and_are_few(spark, export, bound):
-    hub = exported(spark, export, HUB)
-    text = plan(distinct_new_rows(hub, hub, ["user_hk"], bound))
-    assert ("Broadcast" in text) == (bound == MAX_BROADCAST_KEYS)
+@pytest.mark.parametrize("max_digests, max_filter_keys", [(1000, 1000), (10, 1000), (10, 200)])
+def test_a_batch_of_any_size_drops_other_keys_at_the_scan(
+    spark, monkeypatch, max_digests, max_filter_keys
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", max_digests)
+    monkeypatch.setattr(joins, "MAX_FILTER_KEYS", max_filter_keys)
+    stored = spark.range(50_000).selectExpr("nullif(id, 0) AS key")
+    batch = stored.where("key IS NULL OR key % 100 = 0")
+    with joins.rows_near(stored, batch, ["key"]) as near:
+        assert n_shuffles(near) == 0
+        assert bag(batch) <= bag(near) and near.count() < 600
 
 
 def test_a_join_with_a_missing_table_is_planned_away(spark, lake, export):

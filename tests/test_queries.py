@@ -54,6 +54,7 @@ STATEMENTS = {
     vault.rehash_satellite: vault_sql.REHASHED_SATELLITE,
     vault.split_satellite: vault_sql.SPLIT_SATELLITES,
     vault.repair_vault: vault_sql.REPAIRED_HUB,
+    vault.rollback_vault: vault_sql.ROLLED_BACK_ROWS,
     vault.compact_vault: vault_sql.LOADED_SATELLITE,
     vault.current_profiles: vault_sql.CURRENT_PROFILES,
     vault.point_in_time_table: vault_sql.POINT_IN_TIME,

@@ -219,7 +219,7 @@ def test_backfilled_columns_survive_every_job_that_writes_or_copies_silver(spark
     land(lake, RAW, [raw_row(2, with_phone, TEN)])
     catch_up.catch_up(lake)
     land(lake, RAW, [raw_row(3, with_phone, TEN)])
-    ingest.stream_to_silver(lake).awaitTermination()
+    ingest.stream_to_silver(lake)
     assert phones(lake.table(SILVER)) == {"0": 3}
 
     quarantine.refine_with_quarantine(lake)
@@ -279,7 +279,7 @@ def test_once_there_is_a_quarantine_every_job_respects_it(lake):
     land(lake, RAW, [raw_row(3), raw_row(4, None), raw_row(5, landed=TEN), raw_row(6, "", TEN)])
     assert (catch_up.refresh_late_hours(lake), catch_up.catch_up(lake)) == ([NINE], [TEN])
     land(lake, RAW, [raw_row(7), raw_row(8, "[]")])
-    ingest.stream_to_silver(lake).awaitTermination()
+    ingest.stream_to_silver(lake)
     assert bag(lake.read(SILVER), "kafka_offset") == Counter([1, 3, 5, 7])
     assert bag(lake.read(quarantine.QUARANTINE), "kafka_offset") == Counter([2, 4, 6, 8])
     plan = housekeeping.expire_raw_hours(lake, utc(*ELEVEN), remove=lambda uri: None)

@@ -3,17 +3,21 @@
 import os
 import time
 from collections import Counter
-from pathlib import Path
+from contextlib import contextmanager
+from itertools import count
 from random import Random
+from unittest.mock import patch
 
 import pytest
+from pyspark.sql.streaming import DataStreamWriter
 
-from tarn.plans import vault
+from tarn import Hour
+from tarn.plans import refine, vault
 from tarn.queries import streams_sql
 from tarn.sources.table import Table
 from tarn.sources.versioned import VersionedTable
 from tarn.streaming import counts, ingest, users
-from tarn.streaming.runner import Pace
+from tarn.streaming.runner import Pace, follow
 from tarn.users import HUB, MART, RAW, SATELLITE, SILVER
 from tests.support.compare import assert_same_rows, bag, run_sql
 from tests.support.exports import odd_tables
@@ -71,34 +75,74 @@ STREAMS = {
 }
 
 
-def forget_commit(lake, batch_id):
-    """Leave the saved progress as it is when a stream dies just after doing a batch's work."""
-    (commits,) = Path(lake.root).glob("_streams/*/commits")
-    (commits / str(batch_id)).unlink()
-    (commits / f".{batch_id}.crc").unlink(missing_ok=True)
+@contextmanager
+def lost_after_the_work_of_a_batch():
+    """Let a stream die when a batch has done all its work, before Spark can note that."""
+    register = DataStreamWriter.foreachBatch
+
+    def register_failing(writer, work):
+        def work_and_fail(*batch):
+            work(*batch)
+            raise RuntimeError("stopped by the test")
+
+        return register(writer, work_and_fail)
+
+    with patch.object(DataStreamWriter, "foreachBatch", register_failing):
+        with pytest.raises(Exception, match="stopped by"):
+            yield
 
 
 @pytest.mark.parametrize("stream", STREAMS, ids=lambda stream: stream.__name__)
 def test_a_batch_that_is_repeated_after_a_restart_counts_once(lake, exports, stream):
     source, batches, output, statement = STREAMS[stream]
-    for batch in batches(odd_tables()[source.name]):
-        land(lake, source, batch)
-        stream(lake).awaitTermination()
-    forget_commit(lake, 1)
-    repeated = stream(lake)
-    repeated.awaitTermination()
-    assert repeated.recentProgress[0].batchId == 1
+    first, second = batches(odd_tables()[source.name])
+    land(lake, source, first)
+    stream(lake, Pace(period="month"))
+    land(lake, source, second)
+    with lost_after_the_work_of_a_batch():
+        stream(lake, Pace(period="month"))
+    stream(lake, Pace(period="month"))
 
     stored = lake.versioned(output).read() if output.key else lake.read(output)
-    assert_same_rows(stored.drop("ingest_dts").toArrow(), run_sql(exports["odd"], statement))
+    stored = stored.drop("ingest_dts", "last_sent")
+    assert_same_rows(stored.toArrow(), run_sql(exports["odd"], statement))
+
+
+def test_a_trigger_lists_no_retired_day_and_a_sweep_takes_its_late_file_once(lake):
+    days, offsets = [Hour(2026, 9, day, 9) for day in (8, 9, 10, 11)], []
+
+    def run(pace):
+        with patch.object(Table, "data_files", autospec=True, side_effect=Table.data_files) as lists:
+            follow(lake, "test", RAW, lambda batch: offsets.append(bag(batch, "kafka_offset")), pace)
+        return [call.args[1][-2:] for call in lists.call_args_list]
+
+    land(lake, RAW, [raw_row(hour.day, landed=hour) for hour in days])
+    assert run(Pace(sweep_every=0)) == ["08", "09", "10", "11"]
+    land(lake, RAW, [raw_row(80, landed=days[0]), raw_row(100, landed=days[2])])
+    assert run(Pace(sweep_every=0)) == ["10", "11"]
+    assert run(Pace()) == run(Pace()) == ["08", "09", "10", "11"]
+    assert offsets == [{offset: 1} for offset in (8, 9, 10, 11, 100, 80)]
+
+
+def test_a_rebuilt_hour_and_a_stopped_batch_count_each_message_once(lake):
+    land(lake, RAW, [raw_row(1), raw_row(2)])
+    refine.refine_hour(lake, *NINE)
+    users.stream_user_state(lake)
+    land(lake, RAW, [raw_row(3, payload(city="Bodø"))])
+    refine.refine_hour(lake, *NINE)
+    with stopped_at(VersionedTable, "upsert"):
+        users.stream_user_state(lake)
+    land(lake, SILVER, [silver_row(0, landed=Hour(2026, 9, 1, 0))])
+    users.stream_user_state(lake)
+    assert bag(lake.versioned(users.USER_STATE).read(), "n_rows", "city") == {(4, "Bodø"): 1}
 
 
 def test_a_vault_batch_that_stopped_after_the_hub_doubles_no_row(lake):
     land(lake, RAW, [raw_row(1), raw_row(2, None)])
     with stopped_at(vault, "load_satellite"):
-        ingest.stream_to_vault(lake).awaitTermination()
+        ingest.stream_to_vault(lake)
     land(lake, RAW, [raw_row(3, payload(city="Bodø")), raw_row(4, None)])
-    ingest.stream_to_vault(lake).awaitTermination()
+    ingest.stream_to_vault(lake)
     assert bag(lake.read(HUB), "user_bk") == Counter(["u-1", None])
     assert bag(lake.read(SATELLITE), "city") == Counter(["Oslo", "Bodø", None])
 
@@ -106,9 +150,9 @@ def test_a_vault_batch_that_stopped_after_the_hub_doubles_no_row(lake):
 def test_changes_that_were_emitted_just_before_a_stop_are_not_emitted_again(lake):
     land(lake, SILVER, [silver_row(1), silver_row(2, city="Bodø", gender=None)])
     with stopped_at(VersionedTable, "upsert"):
-        users.stream_profile_changes(lake).awaitTermination()
+        users.stream_profile_changes(lake)
     land(lake, SILVER, [silver_row(3, landed=TEN, city="Bodø", gender=None)])
-    users.stream_profile_changes(lake).awaitTermination()
+    users.stream_profile_changes(lake)
     events = bag(lake.read(users.PROFILE_CHANGES), "kafka_offset", "change_kind", "changed_columns")
     assert events == Counter([(1, "new", ""), (2, "changed", "gender,city")])
 
@@ -116,12 +160,12 @@ def test_changes_that_were_emitted_just_before_a_stop_are_not_emitted_again(lake
 def test_first_deliveries_are_sought_only_in_hours_with_the_same_offsets(lake):
     land(lake, RAW, [raw_row(1, landed=EIGHT), raw_row(50), raw_row(60)])
     with stopped_at(Table, "append"):
-        ingest.stream_first_deliveries(lake).awaitTermination()
-    ingest.stream_first_deliveries(lake).awaitTermination()
+        ingest.stream_first_deliveries(lake)
+    ingest.stream_first_deliveries(lake)
 
     damaged = damage(lake, ingest.FIRST_DELIVERIES, EIGHT)
     land(lake, RAW, [raw_row(offset, "later", TEN) for offset in (55, 60, 70)])
-    ingest.stream_first_deliveries(lake).awaitTermination()
+    ingest.stream_first_deliveries(lake)
     damaged.unlink()
     passed_on = bag(lake.read(ingest.FIRST_DELIVERIES), "kafka_offset", "hour")
     assert passed_on == Counter([(1, 8), (50, 9), (60, 9), (55, 10), (70, 10)])
@@ -131,7 +175,7 @@ def test_a_wrong_clock_sets_aside_only_its_own_messages(lake):
     times = [utc(2099, 1, 1), None, utc(2026, 9, 30, 6, 59, 59), utc(2026, 9, 30, 7)]
     for offset, sent in enumerate(times):
         land(lake, RAW, [raw_row(offset, kafka_timestamp=sent)])
-    counts.stream_event_hours(lake, Pace(max_files=2)).awaitTermination()
+    counts.stream_event_hours(lake, Pace(max_files=2))
     assert bag(lake.read(counts.EVENT_HOUR_COUNTS.table)) == {(times[-1], "Norway", 1): 1}
     reasons = Counter(enumerate(["landed_before_sent", "no_timestamp", "too_late"]))
     assert bag(lake.read(counts.SET_ASIDE), "kafka_offset", "reason") == reasons
@@ -139,14 +183,17 @@ def test_a_wrong_clock_sets_aside_only_its_own_messages(lake):
 
 def test_a_running_stream_takes_a_file_however_old_its_date(lake):
     land(lake, RAW, [raw_row(1, landed=TEN)])
-    ingest.stream_to_silver(lake).awaitTermination()
+    ingest.stream_to_silver(lake)
     land(lake, RAW, [raw_row(2)])
     a_year_ago = time.time() - 365 * 86400
     os.utime(next(folder(lake, RAW, NINE).iterdir()), (a_year_ago, a_year_ago))
 
-    stream = ingest.stream_to_silver(lake, Pace(interval="100 milliseconds"))
-    try:
-        stream.processAllAvailable()
-    finally:
-        stream.stop()
-    assert bag(lake.read(SILVER), "kafka_offset") == Counter([1, 2])
+    pace, triggers = Pace(interval=0.01), count(1)
+
+    def between_triggers(_):
+        land(lake, RAW, [raw_row(3, landed=TEN)])
+        return next(triggers) == 2
+
+    with patch.object(pace.stop, "wait", between_triggers):
+        ingest.stream_to_silver(lake, pace)
+    assert bag(lake.read(SILVER), "kafka_offset") == Counter([1, 2, 3])

@@ -6,7 +6,7 @@ import pytest
 
 from tarn import Hour, Lake
 from tarn.filesystem import Location
-from tarn.plans import vault, vault_upkeep, vault_views
+from tarn.plans import rollback, vault, vault_upkeep, vault_views
 from tarn.sources.table import Table, UnfinishedRewrite
 from tarn.users import (
     GENERAL_SATELLITE,
@@ -160,6 +160,27 @@ def test_a_stopped_repair_shows_old_rows_new_rows_or_an_error(faulty_vault, step
     assert [faulty_vault.read(spec).count() for spec in (HUB, SATELLITE)] == [3, 3]
 
 
+@pytest.mark.parametrize("step", [(Table, "overwrite"), (Location, "move_to")])
+def test_a_stopped_rollback_archives_each_undone_row_once(faulty_vault, step):
+    lake = faulty_vault
+    land(lake, HUB, [hub_row("forgotten", SECOND_RUN)] * 2)
+    before = [bag(lake.read(spec)) for spec in (HUB, SATELLITE)]
+    with stopped_at(*step):
+        rollback.rollback_vault(lake, FIRST_RUN)
+    for _ in range(2):
+        rollback.rollback_vault(lake, FIRST_RUN)
+
+    for spec, rows in zip((HUB, SATELLITE), before):
+        assert bag(lake.read(spec), "load_dts") == {EARLIER_RUN: 2}
+        assert bag(lake.read(spec)) + bag(lake.read(rollback.archive_of(spec, FIRST_RUN))) == rows
+    assert bag(rollback.undone_rows(lake, FIRST_RUN), "table_name", "outcome") == {
+        (HUB.name, "still_stored"): 2,
+        (HUB.name, "not_in_silver"): 2,
+        (SATELLITE.name, "still_stored"): 2,
+        (SATELLITE.name, "reloadable"): 1,
+    }
+
+
 def test_migrations_leave_the_old_satellite_untouched(spark, lake):
     rows = [satellite_row("u-1"), satellite_row("u-1", FIRST_RUN, hashdiff="in local time")]
     land(lake, SATELLITE, [*rows, satellite_row("u-1", SECOND_RUN, city="Bergen")])
