@@ -43,10 +43,11 @@ class Workspace:
         self.location = Location(spark, f"{parent or shared_folder(spark)}/{label}-{uuid4().hex}")
         self.location.filesystem.mkdirs(self.location.hadoop_path)
 
-    def save(self, rows: DataFrame) -> DataFrame:
+    def save(self, rows: DataFrame, compression: str | None = None) -> DataFrame:
         """Write rows into the workspace, and return them as read from there."""
         folder = (self.location / SAVED_ROWS).uri
-        rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(folder)
+        writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+        writer.parquet(folder, compression=compression)
         return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
     def remove(self, uri: str) -> None:
