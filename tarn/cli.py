@@ -233,7 +233,7 @@ def _repair_vault(lake: Lake, _: Namespace) -> None:
     *_PRESENTATION,
 )
 def _rollback_vault(lake: Lake, args: Namespace) -> None:
-    """Archive and remove the vault rows loaded since a time, and tell which silver cannot restore."""
+    """Move the vault rows loaded since a time to an archive, and tell which silver can restore."""
     rollback.rollback_vault(lake, args.since)
     _present(rollback.undone_rows(lake, args.since), args)
 
@@ -310,7 +310,7 @@ def _publish(lake: Lake, args: Namespace) -> None:
     _option("name", choices=STREAMS),
     _option("--every", type=float, metavar="SECONDS", help="keep running, and pause this long"),
     _option("--max-files", type=int, help="the most files in one batch"),
-    _option("--period", choices=HOUR, default=Pace.period, help="what is listed and retired as one"),
+    _option("--period", choices=HOUR, default=Pace.period, help="the folders that retire as one"),
     _option(
         "--sweep-every",
         type=int,

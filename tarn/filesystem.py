@@ -101,7 +101,7 @@ class Location:
         return None
 
     def walk(self, enter: Callable[[str], bool] = lambda name: True) -> Iterator[Entry]:
-        """The files below this folder, and the folders that it does not `enter`, as they are listed."""
+        """The files below this folder and the folders that it does not `enter`, one at a time."""
         if not self.exists():
             return
         filesystem = self.filesystem

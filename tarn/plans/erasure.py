@@ -42,7 +42,7 @@ class Erasure(NamedTuple):
 
 
 class ErasureIncomplete(Exception):
-    """The tables are clean, but `copies` of their files, which may hold erased rows, still exist."""
+    """The tables are clean, but `copies` of their files that may hold erased rows still exist."""
 
     def __init__(self, erased: list[Erasure], copies: list[str]):
         super().__init__(f"erased rows may remain until these are removed: {', '.join(copies)}")
@@ -92,8 +92,9 @@ def erase_email_domain(lake: Lake, domain: str) -> list[Erasure]:
     owners = _record_owners(lake, tallies, domain)
     work = zip(targets, tallies)
     erased = side_by_side(lake.spark, lambda pair: _erase(lake, *pair, owners), work)
-    specs = [target.spec for target in targets]
-    copies = [uri for spec in specs for uri in lake.table(spec).leftovers() + spare_copies(lake, spec)]
+    copies = []
+    for target in targets:
+        copies += lake.table(target.spec).leftovers() + spare_copies(lake, target.spec)
     if copies:
         raise ErasureIncomplete(erased, copies)
     return erased

@@ -143,7 +143,7 @@ def compact_vault(spark: SparkSession, export: str) -> DataFrame:
 
 
 def rollback_vault(spark: SparkSession, export: str) -> DataFrame:
-    """The rows that undoing the latest loads takes from the vault, and which a reload would restore.
+    """The rows that undoing the latest loads takes from the vault, and which silver can restore.
 
     They are kept outside the vault, since silver no longer has the sources of all of them.
     """

@@ -81,7 +81,8 @@ def _data_groups(lake: Lake, prefixes: Iterable[str]) -> Iterator[list[str]]:
     folders, files = [], []
     for entry in chain.from_iterable((root / prefix).walk(enter) for prefix in prefixes):
         if not is_hidden(entry.name) and (entry.is_folder or entry.size):
-            (folders if entry.is_folder else files).append(re.sub(r"[][{}*?\\]", r"\\\g<0>", entry.uri))
+            without_wildcards = re.sub(r"[][{}*?\\]", r"\\\g<0>", entry.uri)
+            (folders if entry.is_folder else files).append(without_wildcards)
         if len(folders) == MAX_GROUP_FOLDERS or len(files) == MAX_GROUP_FILES:
             yield folders + files
             folders, files = [], []

@@ -1,7 +1,8 @@
 """What the streaming jobs share: following a table period by period, and taking a message once.
 
-Spark's file stream lists its whole folder at every trigger and remembers every file. So each landing
-period has a stream and saved progress of its own, and only one of them is running at a time.
+Spark's file stream lists its whole folder at every trigger and remembers every file. So each
+landing period has a stream and saved progress of its own, and only one of them is running at a
+time.
 
 After a failure the unfinished batch runs again before any other, so every batch function in this
 package must leave the same tables whether it runs once, twice or one and a half times.
@@ -55,7 +56,8 @@ AVAILABLE_NOW = Pace()
 
 def follow(lake: Lake, name: str, source: TableSpec, on_batch: OnBatch, pace: Pace) -> None:
     """Pass every file of a table to `on_batch` once, resuming from the progress saved as `name`."""
-    periods = _Periods(lake.table(source), Location(lake.spark, f"{lake.root}/_streams/{name}"), pace)
+    progress = Location(lake.spark, f"{lake.root}/_streams/{name}")
+    periods = _Periods(lake.table(source), progress, pace)
     periods.resume(on_batch)
     for trigger in count():
         periods.take_new_files(on_batch, pace.sweep_every > 0 and trigger % pace.sweep_every == 0)

@@ -64,4 +64,4 @@ def events_of(spark: SparkSession, folder: str, job: Callable[[], object], kind:
         context.removeSparkListener(writer)
         writer.stop()
     events = map(json.loads, Path(folder, "events").read_text().splitlines())
-    return [event for event in events if event["Event"] == kind]
+    return [event for event in events if event["Event"] == f"SparkListener{kind}"]

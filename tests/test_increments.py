@@ -27,9 +27,10 @@ JOBS = {
 
 def rows_moved(spark, folder, job):
     """The rows that the tasks of a job wrote to files or to a shuffle."""
-    metrics = [event["Task Metrics"] for event in events_of(spark, folder, job, "SparkListenerTaskEnd")]
-    written = sum(each["Output Metrics"]["Records Written"] for each in metrics)
-    return written + sum(each["Shuffle Write Metrics"]["Shuffle Records Written"] for each in metrics)
+    tasks = [event["Task Metrics"] for event in events_of(spark, folder, job, "TaskEnd")]
+    written = sum(task["Output Metrics"]["Records Written"] for task in tasks)
+    shuffled = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+    return written + shuffled
 
 
 @pytest.mark.parametrize("max_digests", [1000, 5], ids=["small batch", "large batch"])

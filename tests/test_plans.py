@@ -70,7 +70,7 @@ def test_refining_parses_once_and_drops_copies_before_its_only_shuffle(spark, ex
 
 
 def test_many_hours_are_written_from_one_shuffle_and_a_hot_one_spans_files(spark, lake):
-    land(lake, RAW, [raw_row(offset % 30_000) for offset in range(31_000)] + [raw_row(1, landed=TEN)])
+    land(lake, RAW, [raw_row(n % 30_000) for n in range(31_000)] + [raw_row(1, landed=TEN)])
     with (
         settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k"}),
         settings(spark, {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k"}),

@@ -87,8 +87,8 @@ def test_a_user_returns_at_most_once_a_day(run):
 
 
 def test_exactly_twice_or_a_quarter_of_the_baseline_is_no_alert(run):
-    sizes = [8, 16, 3, 0, 14, 2]
-    rows = [raw_row(n, None, Hour(2026, 9, 30, h)) for h, size in enumerate(sizes) for n in range(size)]
+    sizes = enumerate([8, 16, 3, 0, 14, 2])
+    rows = [raw_row(n, None, Hour(2026, 9, 30, h)) for h, size in sizes for n in range(size)]
     also_in_silver = [silver_row(0, landed=Hour(2026, 9, 30, 0))]
     assert_rows(
         run(health.hourly_volume_alerts, raw=rows + rows[:3], silver=also_in_silver),
@@ -111,8 +111,9 @@ def test_copies_are_told_apart_by_their_hour(run):
 def test_delays_count_whole_hours_and_each_message_once(run):
     times = [None, september(30, 10), september(30, 9, 59), september(30, 8, 59), september(29, 9)]
     rows = [raw_row(n, kafka_timestamp=time) for n, time in enumerate(times)]
+    rows += [rows[4], raw_row(9, None, TEN, kafka_timestamp=None)]
     assert_rows(
-        run(health.landing_delays, raw=[*rows, rows[4], raw_row(9, None, TEN, kafka_timestamp=None)]),
+        run(health.landing_delays, raw=rows),
         "hour n_messages n_unknown n_early n_late p50_delay p99_delay max_delay",
         (9, 5, 1, 1, 2, 0, 24, 24),
         (10, 1, 1, 0, 0, None, None, None),
@@ -209,8 +210,8 @@ def test_a_golden_record_takes_each_value_from_the_latest_row_that_has_it(run):
 
 
 def test_skipped_nulls_and_separators_make_hashdiffs_collide(run):
-    places = [("a", "X", None), ("a", None, "X"), ("a", None, "X"), ("a", "", "X"), ("b", "X", None)]
-    places += [(None, "X|Y", "Z"), (None, "X", "Y|Z")]
+    places = [("a", "X", None), ("a", None, "X"), ("a", None, "X"), ("a", "", "X")]
+    places += [("b", "X", None), (None, "X|Y", "Z"), (None, "X", "Y|Z")]
     rows = [silver_row(n, uuid, country=a, city=b) for n, (uuid, a, b) in enumerate(places)]
     assert_rows(
         run(vault.hashdiff_collisions, silver=rows),
@@ -221,7 +222,8 @@ def test_skipped_nulls_and_separators_make_hashdiffs_collide(run):
 
 
 def test_the_cube_tells_null_groups_from_subtotals(run):
-    rows = [silver_row(1), silver_row(2), silver_row(3, country=None), silver_row(4, None, gender=None)]
+    rows = [silver_row(1), silver_row(2), silver_row(3, country=None)]
+    rows.append(silver_row(4, None, gender=None))
     assert_rows(
         run(marts.mart_distinct_users_cube, silver=rows),
         "grain country gender users_count distinct_users",
@@ -282,7 +284,8 @@ def test_content_differs_only_for_messages_that_both_tables_have(run):
 
 
 def test_profiles_are_unwrapped_from_results_and_from_bare_arrays(run):
-    texts = [f'{{"results": [{payload("a")}, {{}}, {payload("b")}]}}', f"[{payload('c')}]", payload()]
+    texts = [f'{{"results": [{payload("a")}, {{}}, {payload("b")}]}}']
+    texts += [f"[{payload('c')}]", payload()]
     assert_rows(
         run(silver.unwrapped_profiles, raw=[raw_row(*row) for row in enumerate(texts)] * 2),
         "kafka_offset item_no uuid dob_date",

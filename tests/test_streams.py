@@ -111,10 +111,13 @@ def test_a_batch_that_is_repeated_after_a_restart_counts_once(lake, exports, str
 def test_a_trigger_lists_no_retired_day_and_a_sweep_takes_its_late_file_once(lake):
     days, offsets = [Hour(2026, 9, day, 9) for day in (8, 9, 10, 11)], []
 
+    def take(batch):
+        offsets.append(bag(batch, "kafka_offset"))
+
     def run(pace):
-        with patch.object(Table, "data_files", autospec=True, side_effect=Table.data_files) as lists:
-            follow(lake, "test", RAW, lambda batch: offsets.append(bag(batch, "kafka_offset")), pace)
-        return [call.args[1][-2:] for call in lists.call_args_list]
+        with patch.object(Table, "data_files", autospec=True, side_effect=Table.data_files) as spy:
+            follow(lake, "test", RAW, take, pace)
+        return [call.args[1][-2:] for call in spy.call_args_list]
 
     land(lake, RAW, [raw_row(hour.day, landed=hour) for hour in days])
     assert run(Pace(sweep_every=0)) == ["08", "09", "10", "11"]
