@@ -1,9 +1,9 @@
 """Benchmark decontamination by greedy string tiling.
 
-Documents are joined to benchmark items on *seeds*, their shared runs of `min_match` words. Where the
-seeds could cover enough of an item, the two are tiled: the longest runs of words that they share are
-marked, again and again, no word twice. Tiles may stand in any order, so a passage is caught even if
-its sentences were shuffled or other text was put between them.
+Documents are joined to benchmark items on *seeds*, their shared runs of `min_match` words. Where
+the seeds could cover enough of an item, the two are tiled: the longest runs of words that they
+share are marked, again and again, no word twice. Tiles may stand in any order, so a passage is
+caught even if its sentences were shuffled or other text was put between them.
 
 Words are runs of letters and digits, compared in lower case by their 64-bit hashes.
 """
@@ -25,7 +25,7 @@ from tarn.operators.joins import broadcast_if_small
 MIN_MATCH = 4
 MIN_COVERAGE = 0.5
 
-# The benchmark is broadcast in blocks of about this much text, and the corpus is read once for each.
+# The benchmark is broadcast in blocks of about this much text, with a scan of the corpus for each.
 BLOCK_BYTES = 16 << 20
 
 _FILTER_BITS = 24

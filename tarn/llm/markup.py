@@ -75,7 +75,7 @@ class Element:
 
 
 class Token(NamedTuple):
-    """A start or end tag of `element`, or a block of `text` with `size` characters outside links."""
+    """A tag of `element`, or a block of its `text` that has `size` characters outside links."""
 
     id: int
     element: Element
@@ -177,8 +177,8 @@ class Page:
     def _end_text(self) -> None:
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
-                size = max(len(text) - self._n_linked, 0)
-                self.tokens.append(Token(_hash(text, self._current.role), self._current, text, size))
+                element, size = self._current, max(len(text) - self._n_linked, 0)
+                self.tokens.append(Token(_hash(text, element.role), element, text, size))
             self._parts, self._n_linked = [], 0
 
     def _weigh(self) -> None:

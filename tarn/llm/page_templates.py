@@ -1,10 +1,11 @@
 """Extracting the main text of web pages by deducing each host's template.
 
-The *occurrence vector* of a token says how often it is on each page of a host. Tokens that a template
-prints together have equal vectors and form an *equivalence class*. A frequent class is valid on a
-page if its tokens keep their order there and its occurrences nest with those of the other classes.
-The valid classes are the template, and the text between their tokens fills its *slots*. The article
-is the content of the slots in the innermost template element that holds most of the host's slot text.
+The *occurrence vector* of a token says how often it is on each page of a host. Tokens that a
+template prints together have equal vectors and form an *equivalence class*. A frequent class is
+valid on a page if its tokens keep their order there and its occurrences nest with those of the
+other classes. The valid classes are the template, and the text between their tokens fills its
+*slots*. The article is the content of the slots in the innermost template element that holds most
+of the host's slot text.
 
 Adverts, menus and comments may change from page to page as the article does, so slots that the
 markup itself marks as such furniture are left out as well.

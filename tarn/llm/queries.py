@@ -122,10 +122,8 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     sharding.write_shards(read_table(spark, folder, "documents"), output, SHARD_BYTES)
     docs, directory = sharding.read_shards(spark, output)
     shards = directory.select("shard", "depth", "prefix", F.col("n_bytes").alias("shard_bytes"))
-    sizes = docs.select("doc_id", F.octet_length(text_or_empty()).cast("long"), "shard")
-    return sizes.toDF("doc_id", "n_bytes", "shard").join(broadcast_if_small(shards), "shard").select(
-        "doc_id", "n_bytes", *shards.columns
-    )
+    n_bytes = F.octet_length(text_or_empty()).cast("long").alias("n_bytes")
+    return docs.join(broadcast_if_small(shards), "shard").select("doc_id", n_bytes, *shards.columns)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

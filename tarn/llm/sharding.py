@@ -4,8 +4,9 @@ A shard holds the documents whose hashes start with the same bits, and the *dire
 prefixes to shards. A bucket is split on its next bit only if it is over the byte limit. So a shard
 is found from a doc_id alone, and when the corpus grows, only the shards that overflow change.
 
-Buckets are not split one Spark job at a time: a pass sums the sizes of all prefixes that are several
-bits deeper than needed on average, and only buckets that are still too large get another pass.
+Buckets are not split one Spark job at a time: a pass sums the sizes of all prefixes that are
+several bits deeper than needed on average, and only buckets that are still too large get another
+pass.
 """
 
 from functools import reduce

@@ -75,7 +75,7 @@ def anchor_visits(prints: DataFrame, max_distance: int) -> DataFrame:
     length = (1 << checks) - 1
 
     def syndrome_bit(check: int) -> Column:
-        mask = sum(1 << (position - 1) for position in range(1, length + 1) if position >> check & 1)
+        mask = sum(1 << (at - 1) for at in range(1, length + 1) if at >> check & 1)
         return F.bit_count(F.col("word").bitwiseAND(mask)) % 2 * (1 << check)
 
     parts = prints.select("id", F.explode(F.lit(list(range(n_parts)))).alias("part"))

@@ -11,6 +11,9 @@ import numpy as np
 # Words that are convolved at once, which bounds the memory for a long text.
 _PIECE = 1 << 13
 
+# How long Adam remembers gradients and their squares.
+_MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.99
+
 
 @dataclass(frozen=True)
 class Design:
@@ -63,7 +66,8 @@ class TextCNN:
             at = responses.argmax(axis=1)
             peaks = responses[np.arange(n_filters), at]
             places, best = np.where(peaks > best, start + at, places), np.maximum(peaks, best)
-        return np.maximum(best + self.weights["offsets"], 0), rows[places[:, None] + np.arange(span)]
+        features = np.maximum(best + self.weights["offsets"], 0)
+        return features, rows[places[:, None] + np.arange(span)]
 
     def probability(self, features: np.ndarray) -> np.ndarray:
         logits = features @ self.weights["output"] + self.weights["bias"][0]
@@ -101,10 +105,11 @@ def _evidence(texts: list[np.ndarray], labels: np.ndarray, design: Design) -> tu
     their share among all. It stays near 0 for a rare word that is in a few positives by chance.
     """
     distinct = [np.unique(text) for text in texts]
-    buckets, n = np.unique(np.concatenate(distinct), return_counts=True)
+    sightings = np.concatenate(distinct)
+    buckets, n = np.unique(sightings, return_counts=True)
     common = np.sort(np.argsort(-n, kind="stable")[: design.max_embeddings])
     common = common[n[common] >= design.min_documents]
-    positive = np.sort(np.concatenate([words[: len(words) * y] for words, y in zip(distinct, labels)]))
+    positive = np.sort(sightings[np.repeat(labels == 1, list(map(len, distinct)))])
     base = len(positive) / max(n.sum(), 1)
     buckets, n = buckets[common], n[common]
     hits = np.searchsorted(positive, buckets, "right") - np.searchsorted(positive, buckets)
@@ -152,7 +157,8 @@ def train(texts: list[np.ndarray], labels: np.ndarray, design: Design = Design()
     rng = np.random.default_rng(design.seed)
     size = min(design.batch_size, len(rows))
     n_steps = max(design.min_steps, design.epochs * len(rows) // size)
-    order = np.concatenate([rng.permutation(len(rows)) for _ in range(n_steps * size // len(rows) + 1)])
+    n_epochs = n_steps * size // len(rows) + 1
+    order = np.concatenate([rng.permutation(len(rows)) for _ in range(n_epochs)])
     mean, square = dict.fromkeys(weights, 0.0), dict.fromkeys(weights, 0.0)
 
     for step in range(1, n_steps + 1):
@@ -161,9 +167,10 @@ def train(texts: list[np.ndarray], labels: np.ndarray, design: Design = Design()
         moves = (design.embedding_rate * gradients.pop("embeddings")).astype(np.float32)
         np.subtract.at(weights["embeddings"], windows, moves)
         weights["embeddings"][0] = 0
-        rate = design.learning_rate * (1 - step / n_steps) * (1 - 0.99**step) ** 0.5 / (1 - 0.9**step)
+        unbiasing = (1 - _SQUARE_DECAY**step) ** 0.5 / (1 - _MEAN_DECAY**step)
+        rate = design.learning_rate * (1 - step / n_steps) * unbiasing
         for name, gradient in gradients.items():
-            mean[name] = 0.9 * mean[name] + 0.1 * gradient
-            square[name] = 0.99 * square[name] + 0.01 * gradient**2
+            mean[name] = _MEAN_DECAY * mean[name] + (1 - _MEAN_DECAY) * gradient
+            square[name] = _SQUARE_DECAY * square[name] + (1 - _SQUARE_DECAY) * gradient**2
             weights[name] -= rate * mean[name] / (np.sqrt(square[name]) + 1e-6)
     return network

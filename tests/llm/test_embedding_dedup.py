@@ -48,8 +48,8 @@ def test_links_and_components_match_brute_force(spark, tile_rows):
     for _ in range(6):
         chain.append(at_cosine(rng, chain[-1], 0.96))
     crowd = at_cosine(rng, centres[[20] * 90], 0.99)
-    just_below = at_cosine(rng, centres[30:], 0.9299)
-    vectors = np.vstack([centres, *chain, crowd, crowd[:20], 3 * centres[:5], just_below, crowd[:9]])
+    below = at_cosine(rng, centres[30:], 0.9299)
+    vectors = np.vstack([centres, *chain, crowd, crowd[:20], 3 * centres[:5], below, crowd[:9]])
     labels = np.arange(len(vectors)) >= len(vectors) - 9
     ids = rng.permutation(len(vectors)).tolist()
 

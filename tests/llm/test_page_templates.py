@@ -58,7 +58,8 @@ def test_the_template_finds_the_article_in_unlabelled_markup(spark):
         first, *rest = (f"<p>{block}</p>" for block in blocks)
         offer = "<div class=e>Half price today</div>" * (n % 3 == 0)
         parts = {"teaser": prose(rng, 12), "title": title, "first": first, "rest": "".join(rest)}
-        rows.append((n, f"https://News.example:8/{n}", UNLABELLED.format(n=n, offer=offer, **parts)))
+        page = UNLABELLED.format(n=n, offer=offer, **parts)
+        rows.append((n, f"https://News.example:8/{n}", page))
         expected[n] = "\n".join([title, *blocks])
     assert {row.page_id: row.text for row in extracted(spark, rows)} == expected
 

@@ -33,16 +33,16 @@ def plain_fingerprint(text):
 
 def plain_groups(prints, distance=3):
     pairs = combinations(prints, 2)
-    near = [(a, b) for a, b in pairs if ((prints[a] ^ prints[b]) & ALL_BITS).bit_count() <= distance]
+    near = [(a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= distance]
     return least_in_component(prints, near)
 
 
-@pytest.mark.parametrize("text", [*ODD_TEXTS, "a b c d", "ho " * 70_000], ids=lambda t: ascii(t)[:20])
+@pytest.mark.parametrize("text", [*ODD_TEXTS, "a b c d", "ho " * 70_000], ids="{!a:.20}".format)
 def test_fingerprints_follow_their_definition(text):
     assert simhash.fingerprint((text or "").encode()) == plain_fingerprint(text)
 
 
-@pytest.mark.parametrize("distance, tile_rows", [(0, 1000), (1, 1000), (3, 1000), (3, 4), (6, 1000)])
+@pytest.mark.parametrize("distance, tile_rows", [(0, 999), (1, 999), (3, 999), (3, 4), (6, 999)])
 def test_anchors_miss_no_near_pair(spark, distance, tile_rows):
     rng = random.Random(distance)
 

@@ -2,7 +2,7 @@
 
 import hashlib
 import random
-from itertools import groupby
+from itertools import groupby, pairwise
 
 import numpy as np
 import pytest
@@ -43,10 +43,10 @@ def test_suffixes_are_sorted_within_their_groups(sizes, length, seed):
     bounds = np.cumsum([0, *sizes])
     symbols = np.random.default_rng(seed).integers(0, 2, (bounds[-1], length)).astype(np.uint16)
     order, common = sort_suffixes(symbols, bounds)
-    for start, stop in zip(bounds, bounds[1:]):
+    for start, stop in pairwise(bounds):
         expected = sorted(range(start, stop), key=lambda row: symbols[row].tolist())
         assert order[start:stop].tolist() == expected
-        shared = [np.cumprod(symbols[a] == symbols[b]).sum() for a, b in zip(expected, expected[1:])]
+        shared = [np.cumprod(symbols[a] == symbols[b]).sum() for a, b in pairwise(expected)]
         assert common[start:stop].tolist() == [-1, *shared]
 
 

@@ -80,7 +80,8 @@ def test_without_labels_nothing_is_rejected(spark, texts):
 
 
 def test_each_language_gets_the_threshold_that_parts_its_classes(spark):
-    cases = [("en", 0.1, 0.9, 30), ("de", 0.1, 0.42, 30), (None, 0.81, 1.0, 30), ("fr", 0.0, 0.2, 3)]
+    cases = [("en", 0.1, 0.9, 30), ("de", 0.1, 0.42, 30), (None, 0.81, 1.0, 30)]
+    cases.append(("fr", 0.0, 0.2, 3))
     rows = [(lang, pair[y], y) for lang, *pair, n in cases for y in (0, 1) for _ in range(n)]
     numbered = [(i, *row) for i, row in enumerate(rows)]
     table = spark.createDataFrame(numbered, "doc_id long, lang string, score double, toxic int")
