@@ -31,7 +31,7 @@ def parse_json(rows: DataFrame, text: str, paths: Iterable[str], into: str) -> D
     schema = StructType(list(declared)).add(_DOUBTFUL, "string")
     options = {"columnNameOfCorruptRecord": _DOUBTFUL, "allowNonNumericNumbers": "false"}
     attempts = with_costly_column(rows, into, F.from_json(text, schema, options))
-    sound = F.isnull(f"{into}.{_DOUBTFUL}") | is_json_object(text)
+    sound = F.isnotnull(into) & (F.isnull(f"{into}.{_DOUBTFUL}") | is_json_object(text))
     return attempts.withColumn(into, F.when(sound, member([], declared)))
 
 
