@@ -10,7 +10,7 @@ Words are runs of letters and digits, compared in lower case by their 64-bit has
 
 from collections import defaultdict, deque
 from collections.abc import Iterator
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tarn.llm.corpus import KEY, join_by_key, keyed, text_or_empty
 from tarn.llm.hashing import RollingHash, WordHasher
-from tarn.llm.tasks import Batches, map_batches, per_worker, ranges, settle
+from tarn.llm.tasks import Batches, map_batches, per_worker, ranges, run_bounds, settle
 from tarn.operators.joins import broadcast_if_small
 
 MIN_MATCH = 4
@@ -28,6 +28,8 @@ MIN_COVERAGE = 0.5
 # The benchmark is broadcast in blocks of about this much text, with a scan of the corpus for each.
 BLOCK_BYTES = 16 << 20
 
+_ITEM_OVERHEAD_BYTES = 32
+_MAX_SEED_REPEATS = 16
 _FILTER_BITS = 24
 _MATCHES = """doc_id long, text_hash int, item_id long, coverage double,
     tiles array<struct<item_start: long, doc_start: long, length: long>>"""
@@ -107,57 +109,73 @@ def greedy_tiles(item_words: np.ndarray, doc_words: np.ndarray, min_match: int)
 
 
 class _SeedIndex:
-    """The seeds of a block of benchmark items, sorted by hash."""
+    """The seeds of a block of benchmark items, sorted by hash.
 
-    def __init__(self, items: list[tuple], min_match: int):
-        self._min_match = min_match
+    A phrase that many items share would join each document that has it to all of them. So an item
+    is indexed without such seeds if they alone cannot cover enough of it, and gets credit for them.
+    """
+
+    def __init__(self, items: list[tuple], min_match: int, min_coverage: float):
+        self._min_match, self._min_coverage = min_match, min_coverage
         self._hasher, self._rolling = WordHasher(), RollingHash()
         self._ids = [item_id for item_id, _ in items]
         self._words = [self._hasher(text) for _, text in items]
-        self._lengths = np.array([len(words) for words in self._words])
-        self._owner = np.repeat(np.arange(len(items), dtype=np.int32), self._lengths)
+        lengths = np.array([len(words) for words in self._words])
+        self._owner = np.repeat(np.arange(len(items), dtype=np.int32), lengths)
+        self._lengths = np.maximum(lengths, 1)
 
-        firsts = np.cumsum(self._lengths) - self._lengths
-        places = ranges(firsts, np.maximum(self._lengths - min_match + 1, 0))
+        places = ranges(np.cumsum(lengths) - lengths, np.maximum(lengths - min_match + 1, 0))
         seeds = np.concatenate([self._rolling.windows(words, min_match) for words in self._words])
         order = np.argsort(seeds)
-        self._seeds, self._places = seeds[order], places[order]
+        seeds, places = seeds[order], places[order]
+
+        repeats = np.diff(run_bounds(seeds))
+        is_common = np.repeat(repeats > _MAX_SEED_REPEATS, repeats)
+        common_words = np.bincount(self._owners_of_words(places[is_common]), minlength=len(items))
+        self._credit = np.where(common_words / self._lengths < min_coverage, common_words, 0)
+        indexed = ~is_common | (self._credit[self._owner[places]] == 0)
+        self._seeds, self._places = seeds[indexed], places[indexed]
         self._filter = np.zeros(1 << _FILTER_BITS, bool)
-        self._filter[seeds >> (64 - _FILTER_BITS)] = True
+        self._filter[self._seeds >> (64 - _FILTER_BITS)] = True
+
+    def _owners_of_words(self, places: np.ndarray) -> np.ndarray:
+        """The item of each word that the seeds at `places` cover."""
+        return self._owner[np.unique(places[:, None] + np.arange(self._min_match))]
 
-    def _candidates(self, words: np.ndarray, min_coverage: float) -> list[int]:
-        """The items of which shared seeds cover enough. Tiles never cover more than seeds do."""
+    def _candidates(self, words: np.ndarray) -> list[int]:
+        """The items of which shared seeds may cover enough. Tiles never cover more than seeds."""
         seeds = self._rolling.windows(words, self._min_match)
         seeds = np.unique(seeds[self._filter[seeds >> (64 - _FILTER_BITS)]])
         low = np.searchsorted(self._seeds, seeds, "left")
         counts = np.searchsorted(self._seeds, seeds, "right") - low
         if not counts.any():
             return []
-        places = self._places[ranges(low, counts)]
-        covered = np.unique(places[:, None] + np.arange(self._min_match))
-        items, n_words = np.unique(self._owner[covered], return_counts=True)
-        return items[n_words / self._lengths[items] >= min_coverage].tolist()
+        owners = self._owners_of_words(self._places[ranges(low, counts)])
+        items, n_words = np.unique(owners, return_counts=True)
+        at_most = (n_words + self._credit[items]) / self._lengths[items]
+        return items[at_most >= self._min_coverage].tolist()
 
-    def matches(self, text: str, min_coverage: float) -> Iterator[tuple]:
+    def matches(self, text: str) -> Iterator[tuple]:
         words = self._hasher(text)
-        for item in self._candidates(words, min_coverage):
+        for item in self._candidates(words):
             tiles = greedy_tiles(self._words[item], words, self._min_match)
             coverage = sum(tile.length for tile in tiles) / len(self._words[item])
-            if coverage >= min_coverage:
+            if coverage >= self._min_coverage:
                 yield self._ids[item], coverage, tiles
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[tuple]]:
-    """The distinct items, a bounded block at a time; always at least one block."""
+    """The distinct items, a bounded block at a time."""
     items = benchmark.select(F.col("item_id").cast("long"), text_or_empty()).distinct()
-    block, size = [(None, "")], 0
+    block, size = [], 0
     for item_id, text in items.toLocalIterator():
+        block.append((item_id, text))
+        size += len(text.encode()) + _ITEM_OVERHEAD_BYTES
         if size >= block_bytes:
             yield block
             block, size = [], 0
-        block.append((item_id, text))
-        size += len(text.encode()) + 8
-    yield block
+    if block:
+        yield block
 
 
 def find_matches(
@@ -180,21 +198,23 @@ def find_matches(
         raise ValueError("a match needs a word, and the coverage must be above 0 and at most 1")
 
     def matches_of(block: list[tuple]) -> DataFrame:
-        index = per_worker(docs.sparkSession, block, lambda items: _SeedIndex(items, min_match))
+        build = partial(_SeedIndex, min_match=min_match, min_coverage=min_coverage)
+        index = per_worker(docs.sparkSession, block, build)
 
         def task(batches: Batches) -> Iterator[Iterator]:
             for batch in batches:
                 found = [
                     (doc_id, text_hash, *match)
                     for doc_id, text_hash, text in zip(*batch.to_pydict().values())
-                    for match in index().matches(text, min_coverage)
+                    for match in index().matches(text)
                 ]
                 if found:
                     yield zip(*found)
 
         return settle(map_batches(keyed(docs), task, _MATCHES))
 
-    return reduce(DataFrame.union, map(matches_of, _blocks(benchmark, block_bytes)))
+    nothing = docs.sparkSession.createDataFrame([], _MATCHES).limit(0)
+    return reduce(DataFrame.union, map(matches_of, _blocks(benchmark, block_bytes)), nothing)
 
 
 def flag_contaminated(docs: DataFrame, matches: DataFrame) -> DataFrame:

@@ -70,6 +70,16 @@ def test_reordered_and_partial_passages_are_caught_and_clean_rows_stay(spark, bl
     assert sorted((row[:2] for row in kept.collect()), key=str) == sorted(clean, key=str)
 
 
+def test_a_prompt_that_all_items_share_counts_but_flags_nothing_by_itself(spark):
+    prompt = "choose the best answer to the following question"
+    own = [[f"q{item}w{i}" for i in range(16)] for item in range(50)]
+    items = [(item, f"{prompt} {' '.join(words)}") for item, words in enumerate(own)]
+    benchmark = spark.createDataFrame([*items, (99, f"{prompt} why")], ITEMS)
+    docs = documents(spark, [(1, prompt), (2, f"{' '.join(own[7][5:9])}. {prompt}")])
+    matches = decontamination.find_matches(docs, benchmark).select("doc_id", "item_id", "coverage")
+    assert sorted(matches.collect()) == [(1, 99, 8 / 9), (2, 7, 0.5), (2, 99, 8 / 9)]
+
+
 @pytest.mark.parametrize("rows, items", [([], [(1, "a b c d")]), ([(1, "a b c d")], [])])
 def test_an_empty_table_matches_nothing(spark, rows, items):
     benchmark = spark.createDataFrame(items, ITEMS)
