@@ -1,4 +1,8 @@
-"""Polynomial hashes of spans, windows and words, computed for a whole array at once."""
+"""Words, and polynomial hashes of words, spans and windows, computed for a whole array at once."""
+
+import re
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 
@@ -10,6 +14,20 @@ _MIXERS = (np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB))
 
 _SPACE, _LETTER, _MARK = 0, 1, 2
 
+_WORD_END = re.compile(rb"\s|\Z")
+
+
+def split_words(text: bytes, piece_bytes: int = 1 << 16) -> Iterator[bytes]:
+    """Like `text.split()`, but holding the words of only one piece of a long text at a time."""
+
+    def pieces(start: int = 0) -> Iterator[list[bytes]]:
+        while start < len(text):
+            stop = _WORD_END.search(text, start + piece_bytes).end()
+            yield text[start:stop].split()
+            start = stop
+
+    return chain.from_iterable(pieces())
+
 
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 output bits, one to one."""

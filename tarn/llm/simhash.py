@@ -11,7 +11,7 @@ anchors for each, and 32 copies of a fingerprint.
 """
 
 from collections.abc import Iterator
-from itertools import islice, repeat
+from itertools import islice, repeat, tee
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -20,6 +20,7 @@ from xxhash import xxh64_intdigest
 
 from tarn.llm.buckets import TILE_ROWS, by_tile, least_linked, least_reachable, tiles
 from tarn.llm.corpus import KEY, as_bytes, join_by_key
+from tarn.llm.hashing import split_words
 from tarn.llm.tasks import Batches, map_batches, runs, settle, whole_groups
 from tarn.operators.joins import broadcast_if_small, lookup
 
@@ -36,9 +37,9 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
     ASCII white space parts the words, and only A-Z are lower-cased. A text with too few words is
     one shingle, and one without words has the fingerprint 0.
     """
-    words = text.lower().split()
-    width = min(shingle_words, len(words))
-    shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip in range(width))))
+    width = len(text.split(None, shingle_words - 1))
+    copies = enumerate(tee(split_words(text.lower()), width))
+    shingles = map(b" ".join, zip(*(islice(words, skip, None) for skip, words in copies)))
     hashes = map(xxh64_intdigest, shingles, repeat(HASH_SEED))
     votes, total = np.zeros(64, np.int64), 0
     while len(some := np.fromiter(islice(hashes, _SHINGLES_AT_ONCE), ">u8")):
