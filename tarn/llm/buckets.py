@@ -1,7 +1,7 @@
 """Comparing the members of hash buckets, however crowded, and grouping what they link.
 
-Every item is at home in some buckets and visits others. In a bucket, each member is compared with
-those at home there. Pairs exist only inside a task, which reports a spanning forest of them.
+An item is a *host* in the buckets where it is at home, and a *guest* in those that it searches.
+Guests are compared with hosts. Pairs exist only inside a task, which reports a spanning forest.
 """
 
 import numpy as np
@@ -17,34 +17,35 @@ TILE_ROWS = 1024
 
 
 def tiles(members: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
-    """Deal (id, bucket, at_home, ...) into tiles of about `tile_rows` hosts by `tile_rows` guests.
+    """Deal (id, bucket, is_host, is_guest, ...) into tiles of about `tile_rows` of either kind.
 
-    Hosts are the members at home, and guests are all members. Each guest meets each host of its
-    bucket in exactly one tile. Rows get `tile`, `is_host` and `is_guest` for `bucket` and
-    `at_home`. A bucket in which no two members would meet gives no tile.
+    Each guest meets each host of its bucket in exactly one `tile`, which takes the place of
+    `bucket`. A bucket in which no two members would meet gives no tile.
     """
     sizes = members.groupBy("bucket").agg(
-        F.count_if("at_home").alias("n_hosts"), F.count("*").alias("n_guests")
+        F.count_if("is_host").alias("n_hosts"),
+        F.count_if("is_guest").alias("n_guests"),
+        F.count("*").alias("n_members"),
     )
-    grids = sizes.where("n_hosts > 0 AND n_guests > 1").select(
+    grids = sizes.where("n_hosts > 0 AND n_guests > 0 AND n_members > 1").select(
         "bucket",
         F.ceil(F.col("n_hosts") / tile_rows).alias("n_rows"),
         F.ceil(F.col("n_guests") / tile_rows).alias("n_columns"),
     )
     placed = lookup(members, broadcast_if_small(settle(grids)), ["bucket"])
 
-    # A guest goes down its column of the bucket's grid, and a host also along its row.
+    # A guest goes down its column of the bucket's grid, and a host along its row.
     n_rows, n_columns = F.col("n_rows"), F.col("n_columns")
     row, column = F.pmod(F.xxhash64("id"), n_rows), F.pmod(F.xxhash64("id"), n_columns)
     down = F.sequence(column, n_rows * n_columns - 1, n_columns)
     along = F.sequence(row * n_columns, (row + 1) * n_columns - 1)
-    cells = F.when(F.col("at_home"), F.array_union(down, along)).otherwise(down)
-    cell = F.col("cell")
+    is_host, is_guest, cell = F.col("is_host"), F.col("is_guest"), F.col("cell")
+    cells = F.when(~is_host, down).when(~is_guest, along).otherwise(F.array_union(down, along))
     return placed.withColumn("cell", F.explode(cells)).select(
         F.xxhash64("bucket", cell).alias("tile"),
-        (F.col("at_home") & (F.floor(cell / n_columns) == row)).alias("is_host"),
-        (cell % n_columns == column).alias("is_guest"),
-        *(name for name in members.columns if name not in ("bucket", "at_home")),
+        (is_host & (F.floor(cell / n_columns) == row)).alias("is_host"),
+        (is_guest & (cell % n_columns == column)).alias("is_guest"),
+        *(name for name in members.columns if name not in ("bucket", "is_host", "is_guest")),
     )
 
 

@@ -4,25 +4,31 @@ A vector is rotated at random, by three rounds of sign flips and fast Hadamard t
 hashed to the signed axis that it then lies closest to. Several such hashes make the key of a table.
 A vector is at home in the bucket of its own key and probes those of the next likeliest keys. Every
 pair that meets in a bucket is verified by its exact cosine, so no link is false.
+
+A crowd of near copies is not compared pair by pair. Those within half the linking angle of its
+centre form a *clique*, in which all link by the triangle inequality, and meet only outsiders.
 """
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from operator import add, mul
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarn.llm.buckets import TILE_ROWS, by_tile, least_linked, least_reachable, tiles
 from tarn.llm.tasks import Batches, map_batches, runs, settle, whole_groups
-from tarn.operators.joins import lookup
+from tarn.operators.joins import broadcast_if_small, lookup
 
 MIN_COSINE = 0.93
 
 # Short vectors are padded, since in few dimensions sign flips give too few different rotations.
 _MIN_AXES = 32
 
+_ROUNDING_MARGIN = 1e-9
+
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
     """The orthonormal Walsh-Hadamard transform of each column, whose length is a power of two."""
@@ -99,7 +105,14 @@ def near_duplicates(
     points = distinct.agg(F.count("*").alias("copies"), F.min("vec_id").alias("first"))
     points = settle(_with_keys(points, family))
 
-    found = settle(_verified_links(points, min_cosine, family, tile_rows))
+    cliques = _cliques(points, min_cosine, family, tile_rows)
+    if cliques is not None:
+        points = settle(points.drop("clique").join(cliques.select("id", "clique"), "id", "left"))
+    met = tiles(_roles(_memberships(points, family), cliques is not None), tile_rows)
+    found = settle(_verified_links(met.join(points.drop("first"), "id"), min_cosine, family))
+    if cliques is not None:
+        found = found.union(cliques.select("id", "n_links", "clique"))
+
     edges = found.select(F.col("id").alias("a"), F.col("leader").alias("b"))
     outcomes = (
         points.select("id", "copies", "first")
@@ -139,33 +152,89 @@ def _unit_rows(vectors: pa.ListArray) -> np.ndarray:
 
 
 def _with_keys(points: DataFrame, family: CrossPolytope) -> DataFrame:
+    """Scale each `vector` to length 1, and add its `keys` and an empty `clique`."""
+
     def task(batches: Batches) -> Iterator[list]:
         for batch in batches:
             lengths = batch["vector"].value_lengths().to_numpy()
             for length in np.unique(lengths):
                 some = batch.filter(lengths == length)
-                keys = family.keys(_unit_rows(some["vector"]))
-                yield [*some.columns, list(keys.reshape(len(some), -1))]
-
-    return map_batches(points, task, f"{points.schema.toDDL()}, keys array<long>")
+                unit = _unit_rows(some["vector"])
+                keys = family.keys(unit).reshape(len(some), -1)
+                yield [*some.drop_columns("vector").columns, list(unit), list(keys)]
 
+    schema = f"{points.drop('vector').schema.toDDL()}, vector array<double>, keys array<long>"
+    return map_batches(points, task, schema).withColumn("clique", F.lit(None).cast("binary"))
 
-def _verified_links(
-    points: DataFrame, min_cosine: float, family: CrossPolytope, tile_rows: int
-) -> DataFrame:
-    """(id, n_links, leader) from each tile in which a point is first found to link with others.
 
-    Only ids go to the buckets. A vector follows to those in which it has company.
-    """
-    probes = points.select("id", "space", F.posexplode("keys").alias("slot", "key"))
+def _memberships(points: DataFrame, family: CrossPolytope) -> DataFrame:
+    """(id, clique, table, bucket, at_home). A vector follows only to where it has company."""
+    probes = points.select("id", "clique", "space", F.posexplode("keys").alias("slot", "key"))
     table = F.floor(F.col("slot") / family.probes)
-    members = probes.select(
+    return probes.select(
         "id",
+        "clique",
         table.alias("table"),
         F.xxhash64("space", table, "key").alias("bucket"),
         (F.col("slot") % family.probes == 0).alias("at_home"),
     )
-    met = tiles(members, tile_rows).join(points.drop("first"), "id")
+
+
+def _cliques(
+    points: DataFrame, min_cosine: float, family: CrossPolytope, tile_rows: int
+) -> DataFrame | None:
+    """(id, clique, n_links) for the points in the core of a crowd; None if no bucket is crowded.
+
+    A point joins the crowd of the least id that is at home in one of its crowded buckets. Near
+    copies nearly all meet the least of them somewhere, and so end up in one crowd.
+    """
+    members = _memberships(points, family)
+    homes = members.where("at_home").groupBy("bucket")
+    sizes = homes.agg(F.count("*").alias("n"), F.min("id").alias("crowd"))
+    crowded = settle(sizes.where(F.col("n") > tile_rows).drop("n"))
+    if crowded.isEmpty():
+        return None
+    offers = lookup(members, broadcast_if_small(crowded), ["bucket"])
+    joined = offers.groupBy("id").agg(F.min("crowd").alias("crowd"))
+    drawn = settle(joined.join(points.select("id", "space", "copies", "vector"), "id"))
+
+    crowd = ["crowd", "space"]
+    sums = drawn.select(*crowd, F.posexplode("vector")).groupBy(*crowd, "pos")
+    centres = sums.agg(F.sum("col").alias("total")).groupBy(*crowd).agg(
+        F.array_sort(F.collect_list(F.struct("pos", "total")))["total"].alias("centre"),
+        F.sqrt(F.sum(F.col("total") ** 2)).alias("length"),
+    )
+    product = F.aggregate(F.zip_with("vector", "centre", mul), F.lit(0.0), add)
+    half_angle_cosine = ((1 + min_cosine) / 2) ** 0.5 + _ROUNDING_MARGIN
+    is_central = product > half_angle_cosine * F.col("length")
+    core = settle(lookup(drawn, centres, crowd).where(is_central).select("id", "copies", *crowd))
+
+    totals = core.groupBy(*crowd).agg(F.min("id").alias("clique"), F.sum("copies").alias("size"))
+    n_links = (F.col("size") - F.col("copies")).alias("n_links")
+    return settle(lookup(core, totals, crowd).select("id", "clique", n_links))
+
+
+def _roles(members: DataFrame, has_cliques: bool) -> DataFrame:
+    """(id, table, bucket, is_host, is_guest), such that no two of a bucket's main clique meet.
+
+    Its members stay hosts of the bucket, but visit a twin of it where only outsiders are hosts.
+    """
+    at_home, inside = F.col("at_home"), F.coalesce(F.col("clique") == F.col("main"), F.lit(False))
+
+    def roles(rows: DataFrame, bucket: Column, is_host: Column, is_guest: Column) -> DataFrame:
+        columns = {"bucket": bucket, "is_host": is_host, "is_guest": is_guest}
+        return rows.where(is_host | is_guest).withColumns(columns).select("id", "table", *columns)
+
+    if not has_cliques:
+        return roles(members, F.col("bucket"), at_home, F.lit(True))
+    mains = members.dropna(subset="clique").groupBy("bucket").agg(F.mode("clique").alias("main"))
+    marked = lookup(members, broadcast_if_small(settle(mains)), ["bucket"], "left")
+    twins = roles(marked.dropna(subset="main"), F.xxhash64("bucket"), at_home & ~inside, inside)
+    return roles(marked, F.col("bucket"), at_home, ~inside).union(twins)
+
+
+def _verified_links(met: DataFrame, min_cosine: float, family: CrossPolytope) -> DataFrame:
+    """(id, n_links, leader) from each tile in which a point is first found to link with others."""
 
     def task(batches: Batches) -> Iterator[tuple]:
         for batch in whole_groups(batches, "tile"):
@@ -184,15 +253,17 @@ def _links_in_tiles(
     keys = batch["keys"].flatten().to_numpy().reshape(len(batch), family.tables, family.probes)
     is_host, is_guest = np.asarray(batch["is_host"]), np.asarray(batch["is_guest"])
     copies, tables = batch["copies"].to_numpy(), batch["table"].to_numpy()
+    circles = batch["clique"].fill_null(batch["id"]).dictionary_encode().indices.to_numpy()
     # Tiles are named by hashes; should two names collide, their spaces and tables still part them.
     spaces = batch["space"].dictionary_encode().indices.to_numpy()
     names = np.rec.fromarrays([batch["tile"].to_numpy(), spaces, tables])
 
     n_links, leader = np.zeros(len(batch), np.int64), np.arange(len(batch))
     for start, stop in runs(names):
-        unit = _unit_rows(batch["vector"][start:stop])
+        unit = batch["vector"][start:stop].flatten().to_numpy().reshape(stop - start, -1)
         hosts, guests = np.flatnonzero(is_host[start:stop]), np.flatnonzero(is_guest[start:stop])
-        host, guest = np.nonzero(unit[hosts] @ unit[guests].T >= min_cosine)
+        are_strangers = circles[start + hosts, None] != circles[start + guests]
+        host, guest = np.nonzero(are_strangers & (unit[hosts] @ unit[guests].T >= min_cosine))
         host, guest = _first_meetings(keys[start:stop], tables[start], hosts[host], guests[guest])
         np.add.at(n_links[start:stop], host, copies[start + guest])
         np.add.at(n_links[start:stop], guest, copies[start + host])

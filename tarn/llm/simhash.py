@@ -62,7 +62,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
 
 
 def anchor_visits(prints: DataFrame, max_distance: int) -> DataFrame:
-    """(id, bucket, at_home): each fingerprint `id` at every anchor within 2 bits of a part of it.
+    """(id, bucket, is_host, is_guest): each fingerprint at all anchors within 2 bits of a part.
 
     A part's bits have the positions 1, 2, ..., and its syndrome is the XOR of the positions that
     are set. Anchors have the syndrome 0, so they are reached by flipping any position `i` together
@@ -89,7 +89,8 @@ def anchor_visits(prints: DataFrame, max_distance: int) -> DataFrame:
     )
     anchor = "word ^ shiftrightunsigned(shiftleft(1L, i) ^ shiftleft(1L, i ^ syndrome), 1)"
     bucket = F.expr(f"shiftleft(CAST(part AS LONG), {length}) | ({anchor})")
-    return flips.select("id", bucket.alias("bucket"), (F.col("i") == 0).alias("at_home"))
+    roles = (F.col("i") == 0).alias("is_host"), F.lit(True).alias("is_guest")
+    return flips.select("id", bucket.alias("bucket"), *roles)
 
 
 def spanning_links(prints: DataFrame, max_distance: int, tile_rows: int = TILE_ROWS) -> DataFrame:

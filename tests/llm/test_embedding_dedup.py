@@ -5,6 +5,7 @@ import pytest
 
 from tarn.llm.embedding_dedup import CrossPolytope, hadamard, near_duplicates
 from tests.llm.support import least_in_component, with_clashing_columns
+from tests.support.spark import events_of
 
 SCHEMA = "vec_id long, embedding array<double>, label int"
 
@@ -47,7 +48,7 @@ def test_links_and_components_match_brute_force(spark, tile_rows):
     chain = [centres[:10]]
     for _ in range(6):
         chain.append(at_cosine(rng, chain[-1], 0.96))
-    crowd = at_cosine(rng, centres[[20] * 90], 0.99)
+    crowd = np.vstack([at_cosine(rng, centres[[20] * 30], c) for c in (0.999, 0.99, 0.98, 0.955)])
     below = at_cosine(rng, centres[30:], 0.9299)
     vectors = np.vstack([centres, *chain, crowd, crowd[:20], 3 * centres[:5], below, crowd[:9]])
     labels = np.arange(len(vectors)) >= len(vectors) - 9
@@ -60,6 +61,25 @@ def test_links_and_components_match_brute_force(spark, tile_rows):
     assert sorted(near_duplicates(table, tile_rows=tile_rows).collect()) == sorted(expected)
 
 
+def test_the_rows_shuffled_for_a_crowd_of_near_copies_grow_with_its_size_only(spark, tmp_path):
+    rng = np.random.default_rng(3)
+    centre = unit(rng.normal(size=(1, 64)))
+
+    def shuffled(size):
+        vectors = at_cosine(rng, centre[[0] * size], 0.99).tolist()
+        table = spark.createDataFrame([(*row, 1) for row in enumerate(vectors)], SCHEMA)
+
+        def job():
+            outcomes = near_duplicates(table, tile_rows=16).select("n_links", "component_id")
+            assert outcomes.collect() == [(size - 1, 0)] * size
+
+        (tmp_path / str(size)).mkdir()
+        tasks = (e["Task Metrics"] for e in events_of(spark, tmp_path / str(size), job, "TaskEnd"))
+        return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+    assert shuffled(3000) < 5 * shuffled(600)
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [1.0, float("-inf")]]
     rows = [(i, vector, 1) for i, vector in enumerate(unusable * 2)]

@@ -59,8 +59,8 @@ def test_anchors_miss_no_near_pair(spark, distance, tile_rows):
 
 
 def test_a_crowded_bucket_is_dealt_into_small_tiles_where_all_meet_once(spark):
-    members = spark.range(300).selectExpr("id", "7L AS bucket", "id < 200 AS at_home")
-    dealt = tiles(members, 20)
+    roles = "id < 200 AS is_host", "id >= 50 AS is_guest"
+    dealt = tiles(spark.range(350).selectExpr("id", "7L AS bucket", *roles), 20)
     assert dealt.groupBy("tile").count().agg(F.max("count")).first()[0] < 80
     hosts = dealt.where("is_host").select("tile", F.col("id").alias("host"))
     met = hosts.join(dealt.where("is_guest"), "tile").select("host", "id")
