@@ -1,10 +1,10 @@
 """Token ids on disk, as compressed bit or byte planes.
 
-The ids of all documents form one stream in the order of doc_id. A *chunk* holds whole documents, and
-is cut into *blocks* of a fixed number of ids. A block is transposed into *planes*, one for each byte
-or bit of an id, and each plane is compressed with zstandard on its own: the high planes are nearly
-constant and almost vanish. A store is a folder with two tables, which Spark writes and commits, so
-that it works on any filesystem and survives the loss of an executor:
+The ids of all documents form one stream in the order of doc_id. A *chunk* holds whole documents,
+and is cut into *blocks* of a fixed number of ids. A block is transposed into *planes*, one for each
+byte or bit of an id, and each plane is compressed with zstandard on its own: the high planes are
+nearly constant and almost vanish. A store is a folder with two tables, which Spark writes and
+commits, so that it works on any filesystem and survives the loss of an executor:
 
 - `chunks` has a row for each chunk, with its planes and the ids and lengths of its documents.
   Parquet is only their container and compresses nothing.
@@ -14,7 +14,7 @@ that it works on any filesystem and survives the loss of an executor:
 
 import zlib
 from collections.abc import Iterable, Iterator
-from itertools import chain, islice
+from itertools import chain
 from pathlib import Path
 from struct import pack
 
@@ -23,11 +23,11 @@ import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tarn.llm.corpus import keyed
 from tarn.llm.ordering import with_offsets
 from tarn.llm.tasks import Batches, map_batches, per_worker, shuffles_freed
+from tarn.llm.text_encoder import TextEncoder
 from tarn.operators.joins import broadcast_if_small
 
 BLOCK_IDS = 1 << 16
@@ -41,10 +41,6 @@ _INDEX = """shard int, chunk int, start long, n_ids long, n_docs int, first_doc_
 # A reader holds a row group at a time.
 _ROW_GROUP = {"parquet.block.size": 8 << 20, "parquet.page.size.row.check.min": 1}
 
-_MAX_REMEMBERED = 800_000
-_MAX_REMEMBERED_LENGTH = 48
-_WORDS_AT_ONCE = 1 << 14
-
 
 def pack_block(ids: np.ndarray, plane_bits: int) -> list[bytes]:
     """The compressed planes of a block of 32-bit ids, the least significant first."""
@@ -64,47 +60,6 @@ def unpack_block(compressed: list[bytes], plane_bits: int, count: int) -> np.nda
     return np.ascontiguousarray(planes.T).view("<u4").ravel()
 
 
-class TextEncoder:
-    """Texts to packed ids, by a tokenizer of the `tokenizers` library, without special tokens.
-
-    `by_word` is for tokenizers that split at white space and drop it. Each distinct word is then
-    encoded once, which is several times faster.
-    """
-
-    def __init__(self, definition: str, by_word: bool):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._by_word = by_word
-        self._known: dict[bytes, bytes] = {}
-        probe = "One  two,\n3 four's\t"
-        if by_word and self(probe.encode()) != self._encode(probe):
-            raise ValueError("white space matters to this tokenizer, so it cannot go by word")
-
-    def _encode(self, text: str) -> bytes:
-        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return pack(f"<{len(ids)}I", *ids)
-
-    def _learn(self, word: bytes) -> bytes:
-        ids = self._encode(word.decode())
-        if len(self._known) >= _MAX_REMEMBERED:
-            # Common words come early, so the older half is the one worth keeping.
-            self._known = dict(islice(self._known.items(), _MAX_REMEMBERED // 2))
-        if len(word) <= _MAX_REMEMBERED_LENGTH:
-            self._known[word] = ids
-        return ids
-
-    def __call__(self, text: bytes) -> bytes:
-        if not self._by_word:
-            return self._encode(text.decode())
-        parts = []
-        while text:
-            words = text.split(None, _WORDS_AT_ONCE)
-            text = words.pop() if len(words) > _WORDS_AT_ONCE else b""
-            parts.append(b"".join([self._known.get(word) or self._learn(word) for word in words]))
-        return b"".join(parts)
-
-
 def _in_chunks(encoded: Iterable[tuple], chunk_ids: int) -> Iterator[list[tuple]]:
     chunk, n_ids = [], 0
     for doc_id, ids in encoded:

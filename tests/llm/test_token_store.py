@@ -13,7 +13,8 @@ from pyspark.errors import AnalysisException, PythonException
 from tokenizers import Tokenizer
 
 from tarn.llm import queries
-from tarn.llm.token_store import TextEncoder, TokenStore, pack_block, unpack_block
+from tarn.llm.text_encoder import TextEncoder
+from tarn.llm.token_store import TokenStore, pack_block, unpack_block
 from tests.llm.support import ODD_TEXTS, documents, prose, sample_table, with_clashing_columns
 from tests.support import spark as session
 from tests.support.exports import sample_export
@@ -52,6 +53,12 @@ def test_encoding_by_word_equals_encoding_the_whole_text(text):
     assert unpacked(BY_WORD(text.encode())) == ids_of(text)
 
 
+def test_every_pair_of_latin_characters_is_encoded_as_by_the_library():
+    latin = list(map(chr, range(0x21, 0x100)))
+    text = " ".join(f"{first}{second}, x{first}{second}" for first in latin for second in latin)
+    assert unpacked(BY_WORD(text.encode())) == ids_of(text)
+
+
 def test_a_tokenizer_that_keeps_white_space_is_not_run_by_word():
     with pytest.raises(ValueError, match="white space"):
         TextEncoder(Path(BYTES).read_text(), by_word=True)
