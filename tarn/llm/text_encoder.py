@@ -1,11 +1,13 @@
 """Encoding much text with the `tokenizers` library, without encoding a word twice."""
 
 import re
+from itertools import islice
 from string import ascii_letters
 from struct import pack
 
 from tokenizers import Tokenizer
 
+from tarn.llm.hashing import split_words
 from tarn.llm.tasks import Memo
 
 _MAX_REMEMBERED = 800_000
@@ -46,12 +48,10 @@ class TextEncoder:
     def __call__(self, text: bytes) -> bytes:
         if self._known is None:
             return self._encode(text.decode())
-        parts = []
-        while text:
-            words = text.split(None, _WORDS_AT_ONCE)
-            text = words.pop() if len(words) > _WORDS_AT_ONCE else b""
-            parts.append(b"".join(map(self._known.__getitem__, words)))
-        return b"".join(parts)
+        ids, known = bytearray(), map(self._known.__getitem__, split_words(text))
+        while some := list(islice(known, _WORDS_AT_ONCE)):
+            ids += b"".join(some)
+        return bytes(ids)
 
     def _encode(self, text: str) -> bytes:
         return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)

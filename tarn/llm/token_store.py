@@ -144,16 +144,16 @@ class TokenStore:
         index = placed.withColumn("start", F.col("offset") + F.col("start_in_shard"))
         index.drop("offset", "start_in_shard").hint("rebalance").write.parquet(self._index)
 
-    def _read_chunks(self) -> DataFrame:
-        return self._spark.read.schema(_CHUNKS).parquet(self._chunks)
+    def _read_chunks(self, files: Iterable[str] = ("",)) -> DataFrame:
+        return self._spark.read.schema(_CHUNKS).parquet(*(f"{self._chunks}/{f}" for f in files))
 
     def index(self) -> DataFrame:
         return self._spark.read.schema(_INDEX).parquet(self._index)
 
-    def _placed_chunks(self, index: DataFrame) -> DataFrame:
-        """The chunks of the shards in `index`, each with its `start` in the stream."""
-        shards = index.where("chunk = 0").select("shard", "start")
-        placed = self._read_chunks().join(broadcast_if_small(shards), "shard")
+    def _placed(self, chunks: DataFrame) -> DataFrame:
+        """Add the `start` of each chunk in the stream."""
+        shards = self.index().where("chunk = 0").select("shard", "start")
+        placed = chunks.join(broadcast_if_small(shards), "shard")
         return placed.withColumn("start", F.col("start") + F.col("start_in_shard"))
 
     def documents(self) -> DataFrame:
@@ -171,23 +171,17 @@ class TokenStore:
                 packed = [part.tobytes() for part in np.split(ids, starts[1:])]
                 yield chunk["doc_ids"], chunk["start"] + starts, packed
 
-        chunks = self._placed_chunks(self.index())
+        chunks = self._placed(self._read_chunks())
         return map_batches(chunks, task, "doc_id long, start long, token_ids binary")
 
     def read_range(self, start: int, stop: int) -> DataFrame:
         """(start, token_ids): the ids [start, stop) of the stream, in one row for each chunk.
 
-        The index tells which chunks hold them, and the scan skips the row groups of all others.
+        Only the files that the index names for them are opened; a shard has one.
         """
         ends = F.col("start") + F.col("n_ids")
         overlaps = F.greatest("start", F.lit(start)) < F.least(ends, F.lit(stop))
-        place = F.struct("shard", "chunk")
-        first, last = self.index().where(overlaps).agg(F.min(place), F.max(place)).first()
-        wanted = F.lit(False)
-        if first:
-            shard, chunk = F.col("shard"), F.col("chunk")
-            wanted = (shard > first.shard) | (shard == first.shard) & (chunk >= first.chunk)
-            wanted &= (shard < last.shard) | (shard == last.shard) & (chunk <= last.chunk)
+        files = self.index().where(overlaps).select("file").distinct().collect()
 
         def task(batches: Batches) -> Iterator[tuple]:
             for chunk in chain.from_iterable(batch.to_pylist() for batch in batches):
@@ -195,5 +189,5 @@ class TokenStore:
                 high = min(stop - chunk["start"], chunk["n_ids"])
                 yield [chunk["start"] + low], [_ids_of_chunk(chunk, low, high).tobytes()]
 
-        chunks = self._placed_chunks(self.index()).where(wanted)
+        chunks = self._placed(self._read_chunks(row.file for row in files)).where(overlaps)
         return map_batches(chunks, task, "start long, token_ids binary")
