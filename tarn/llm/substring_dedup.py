@@ -16,6 +16,7 @@ earlier in the corpus, and every byte of a window that is not fresh is removed.
 """
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 from functools import reduce
 
 import numpy as np
@@ -30,7 +31,9 @@ from tarn.llm.tasks import Batches, annotate, map_batches, ranges, run_bounds, s
 from tarn.operators.joins import broadcast_if_small, lookup
 
 MIN_LENGTH = 100
-MAX_GROUP = 20_000
+MAX_GROUP = 2000
+
+_SEGMENTS_AT_ONCE = 20_000
 
 # A run of windows is one long: its first window, then this many bits for their number.
 _COUNT_BITS = 16
@@ -113,7 +116,7 @@ def _other_segments(texts: DataFrame, lone: DataFrame, min_length: int) -> DataF
                     stops = (starts + counts + min_length - 1)[own].tolist()
                     pieces += [text[a:b] for a, b in zip(starts[own].tolist(), stops)]
                     found.append((anchors[own], leads[own], np.full(len(stops), row), starts[own]))
-                    if len(pieces) >= MAX_GROUP:
+                    if len(pieces) >= _SEGMENTS_AT_ONCE:
                         yield _segment_columns(batch, found, pieces)
                         found, pieces = [], []
             if pieces:
@@ -133,16 +136,18 @@ def _first_copies(segments: DataFrame) -> DataFrame:
     return distinct.select("anchor", "piece", "lead", "first.*").drop("unnamed")
 
 
-def _in_bounded_groups(segments: DataFrame, min_length: int, max_group: int) -> DataFrame:
+def _in_bounded_groups(
+    segments: DataFrame, min_length: int, max_group: int, until: ExitStack
+) -> DataFrame:
     """Distinct segments, under anchors of which none has more than `max_group`.
 
     Zones shrink to a single place, where the anchor is the whole window and its group one segment.
     """
     settled, zone = [], min_length
     while True:
-        segments = settle(_first_copies(segments))
+        segments = settle(_first_copies(segments), until)
         sizes = segments.groupBy("anchor").count()
-        crowded = settle(sizes.where(F.col("count") > max_group).select("anchor"))
+        crowded = settle(sizes.where(F.col("count") > max_group).select("anchor"), until)
         if zone == 1 or crowded.isEmpty():
             return reduce(DataFrame.unionByName, settled, segments)
         crowded = broadcast_if_small(crowded)
@@ -240,8 +245,10 @@ def _with_fresh_runs(docs: DataFrame, column: str, min_length: int, max_group: i
         raise ValueError(f"the length must be between 1 and {_PIECE} bytes")
     texts = as_bytes(docs)
     lone = settle(_per_document(_runs_of_lone_anchors(texts, min_length)))
-    segments = _in_bounded_groups(_other_segments(texts, lone, min_length), min_length, max_group)
-    first = settle(_per_document(_runs_of_first_windows(segments, min_length)))
+    with ExitStack() as sorted_out:
+        segments = _other_segments(texts, lone, min_length)
+        grouped = _in_bounded_groups(segments, min_length, max_group, sorted_out)
+        first = settle(_per_document(_runs_of_first_windows(grouped, min_length)))
     fresh = lone.union(first).groupBy(*KEY).agg(F.flatten(F.collect_list("runs")).alias(column))
     return join_by_key(docs, fresh, "left")
 

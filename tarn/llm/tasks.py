@@ -1,7 +1,7 @@
 """Running numpy over Spark partitions in bounded memory, and cutting long jobs into steps."""
 
 from collections.abc import Callable, Iterable, Iterator, Sized
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from itertools import islice, pairwise
 from typing import Any, TypeVar
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tarn.workspace import checkpoint
+from tarn.workspace import Workspace
 
 Built = TypeVar("Built")
 Batches = Iterator[pa.RecordBatch]
@@ -136,7 +136,15 @@ def shuffles_freed(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(_FREE_SHUFFLES, before)
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """Checkpoint a step and free its shuffles, so a job needs the disk of its largest step only."""
+def settle(rows: DataFrame, until: ExitStack | None = None) -> DataFrame:
+    """Write a step's rows to the shared folder, where no lost executor takes them, and read them.
+
+    The step's shuffles are freed, so a job needs the disk of its largest step only. The rows stay
+    until the stack `until` is closed, or else until the application ends.
+    """
+    workspace = Workspace(rows.sparkSession, "step")
+    workspace.discard_on_exit()
+    if until is not None:
+        until.callback(workspace.discard)
     with shuffles_freed(rows.sparkSession):
-        return checkpoint(rows)
+        return workspace.save(rows, "zstd")
