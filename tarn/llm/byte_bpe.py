@@ -124,7 +124,7 @@ class Encoder:
         self._pattern = regex.compile(pattern)
         self._table = PrefixTable(Vocabulary(ranks))
         self._encoded = Memo(self._encode_piece, _MAX_REMEMBERED)
-        self._decoder = Decoder(ranks)
+        self.decoder = Decoder(ranks)
 
     def _encode_piece(self, piece: str) -> bytes:
         data = piece.encode()
@@ -149,12 +149,12 @@ class Encoder:
 
     def reencode(self, packed: bytes, text: str) -> bytes:
         """Encode `text`, taking the unchanged pieces at both its ends from an earlier version."""
-        old, new = list(self._split(self._decoder.decode(packed).decode())), list(self._split(text))
+        old, new = list(self._split(self.decoder.decode(packed).decode())), list(self._split(text))
         head = _equal_items(old, new)
         tail = _equal_items(old[head:][::-1], new[head:][::-1])
         offsets = [0, *accumulate(len(piece.encode()) for piece in old)]
         cuts = [offsets[head], offsets[len(old) - tail]]
-        start, stop = 4 * np.searchsorted(self._decoder.ends(packed), cuts, "right")
+        start, stop = 4 * np.searchsorted(self.decoder.ends(packed), cuts, "right")
         return packed[:start] + self._encode_pieces(new[head : len(new) - tail]) + packed[stop:]
 
 
@@ -200,6 +200,17 @@ def encode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTER
     return annotate(docs, ["text"], task, "token_ids binary")
 
 
+def round_trip(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
+    """`encode` and then `decode`, in one pass so that a task needs only one Python worker."""
+    encoder = per_worker(docs.sparkSession, ranks, lambda ranks: Encoder(ranks, pattern))
+
+    def task(texts: list) -> Iterator[tuple]:
+        encoded = (encoder().encode(text or "") for text in texts)
+        return ((ids, encoder().decoder.decode(ids)) for ids in encoded)
+
+    return annotate(docs, ["text"], task, "token_ids binary, decoded binary")
+
+
 def reencode(docs: DataFrame, ranks: dict[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Bring `token_ids` up to date after `text` was edited or appended to, as `encode` would.
 

@@ -67,8 +67,7 @@ def embedding_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and give digests of its ids and of the decoded bytes."""
     ranks = byte_bpe.load_ranks(tokenizer_file(RANKS_FILE, tokenizer_dir))
-    encoded = byte_bpe.encode(_texts(spark, folder), ranks).drop("text")
-    return byte_bpe.decode(encoded, ranks).select(
+    return byte_bpe.round_trip(_texts(spark, folder), ranks).select(
         "doc_id",
         F.expr("length(token_ids) DIV 4").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"),
