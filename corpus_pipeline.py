@@ -45,10 +45,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """(doc_id, n_tokens, token_ids) by byte-level BPE. Ids that decode to another text fail."""
     ranks = byte_bpe.load_ranks(tokenizer_file(RANKS_FILE))
-    encoded = byte_bpe.encode(docs.select("doc_id", "text"), ranks)
     is_exact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     failure = F.raise_error(F.format_string("document %s does not decode to its text", "doc_id"))
-    return byte_bpe.decode(encoded, ranks).select(
+    return byte_bpe.round_trip(docs.select("doc_id", "text"), ranks).select(
         "doc_id",
         F.expr("length(token_ids) DIV 4").alias("n_tokens"),
         F.when(is_exact, F.col("token_ids")).otherwise(failure).alias("token_ids"),
