@@ -136,16 +136,14 @@ class _SeedIndex:
         indexed = ~is_common | (self._credit[self._owner[places]] == 0)
         self._seeds, self._places = seeds[indexed], places[indexed]
         self._filter = np.zeros(1 << _FILTER_BITS, bool)
-        self._filter[self._seeds >> (64 - _FILTER_BITS)] = True
+        self._filter[seeds >> (64 - _FILTER_BITS)] = True
 
     def _owners_of_words(self, places: np.ndarray) -> np.ndarray:
         """The item of each word that the seeds at `places` cover."""
         return self._owner[np.unique(places[:, None] + np.arange(self._min_match))]
 
-    def _candidates(self, words: np.ndarray) -> list[int]:
+    def _candidates(self, seeds: np.ndarray) -> list[int]:
         """The items of which shared seeds may cover enough. Tiles never cover more than seeds."""
-        seeds = self._rolling.windows(words, self._min_match)
-        seeds = np.unique(seeds[self._filter[seeds >> (64 - _FILTER_BITS)]])
         low = np.searchsorted(self._seeds, seeds, "left")
         counts = np.searchsorted(self._seeds, seeds, "right") - low
         if not counts.any():
@@ -155,10 +153,21 @@ class _SeedIndex:
         at_most = (n_words + self._credit[items]) / self._lengths[items]
         return items[at_most >= self._min_coverage].tolist()
 
+    def _tiles(self, item: int, words: np.ndarray, shared: np.ndarray) -> list[Tile]:
+        """Tile only the words of the seeds that start at `shared`, with a blank for each gap."""
+        covered = np.unique(shared[:, None] + np.arange(self._min_match))
+        places = np.union1d(covered, covered + 1)
+        excerpt = np.where(np.isin(places, covered), words.take(places, mode="clip"), 0)
+        tiles = greedy_tiles(self._words[item], excerpt, self._min_match)
+        return [tile._replace(doc_start=int(places[tile.doc_start])) for tile in tiles]
+
     def matches(self, text: str) -> Iterator[tuple]:
         words = self._hasher(text)
-        for item in self._candidates(words):
-            tiles = greedy_tiles(self._words[item], words, self._min_match)
+        seeds = self._rolling.windows(words, self._min_match)
+        starts = np.flatnonzero(self._filter[seeds >> (64 - _FILTER_BITS)])
+        for item in self._candidates(np.unique(seeds[starts])):
+            own_seeds = self._rolling.windows(self._words[item], self._min_match)
+            tiles = self._tiles(item, words, starts[np.isin(seeds[starts], own_seeds)])
             coverage = sum(tile.length for tile in tiles) / len(self._words[item])
             if coverage >= self._min_coverage:
                 yield self._ids[item], coverage, tiles

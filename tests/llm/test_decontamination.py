@@ -70,6 +70,17 @@ def test_reordered_and_partial_passages_are_caught_and_clean_rows_stay(spark, bl
     assert sorted((row[:2] for row in kept.collect()), key=str) == sorted(clean, key=str)
 
 
+def test_seeds_lose_no_match_and_change_no_tile(spark):
+    rng = random.Random(2)
+    items, docs = ([rng.choices("abc", k=size) for _ in range(30)] for size in (16, 24))
+    tiled = [(d, i, plain_tiles(items[i], docs[d], 3)) for d in range(30) for i in range(30)]
+    expected = [row for row in tiled if sum(length for *_, length in row[2]) >= 12]
+    benchmark = spark.createDataFrame(enumerate(map(" ".join, items)), ITEMS)
+    texts = documents(spark, enumerate(map(" ".join, docs)))
+    matches = decontamination.find_matches(texts, benchmark, min_match=3, min_coverage=0.75)
+    assert expected and sorted(matches.select("doc_id", "item_id", "tiles").collect()) == expected
+
+
 def test_a_prompt_that_all_items_share_counts_but_flags_nothing_by_itself(spark):
     prompt = "choose the best answer to the following question"
     own = [[f"q{item}w{i}" for i in range(16)] for item in range(50)]
