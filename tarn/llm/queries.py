@@ -10,6 +10,7 @@ from math import ceil
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tarn.filesystem import Location
 from tarn.llm import (
     byte_bpe,
     decontamination,
@@ -31,11 +32,22 @@ WORD_TOKENIZER_FILE = "word_bpe_49k.json"
 END_ID = 1
 SHARD_BYTES = 16 << 20
 
+_SMALL_TASK_BYTES = 16 << 20
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def read_spread(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A table whose rows are costly to process. One small file is dealt out to all cores."""
+    table, n_cores = read_table(spark, folder, name), spark.sparkContext.defaultParallelism
+    stored = Location(spark, f"{folder}/{name}.parquet")
+    if stored.glob("*") or stored.size() > n_cores * _SMALL_TASK_BYTES:
+        return table
+    return table.repartition(n_cores)
+
+
 def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
@@ -50,7 +62,7 @@ def training_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _texts(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "documents").select("doc_id", "text")
+    return read_spread(spark, folder, "documents").select("doc_id", "text")
 
 
 def _output_folder(spark: SparkSession, label: str) -> str:
@@ -90,7 +102,7 @@ def stored_tokens(spark: SparkSession, folder: str, tokenizer_dir: str | None =
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity, judged at the default threshold and at that of its language."""
-    docs = read_table(spark, folder, "documents")
+    docs = read_spread(spark, folder, "documents")
     return toxicity.classify(docs, training_labels(spark, folder)).select(
         "doc_id",
         is_held_out().alias("held_out"),
@@ -122,12 +134,13 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     docs, directory = sharding.read_shards(spark, output)
     shards = directory.select("shard", "depth", "prefix", F.col("n_bytes").alias("shard_bytes"))
     n_bytes = F.octet_length(text_or_empty()).cast("long").alias("n_bytes")
-    return docs.join(broadcast_if_small(shards), "shard").select("doc_id", n_bytes, *shards.columns)
+    placed = docs.select("doc_id", n_bytes, "shard").join(broadcast_if_small(shards), "shard")
+    return placed.select("doc_id", "n_bytes", *shards.columns)
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page, by the template that the pages of its host share."""
-    pages = read_table(spark, folder, "pages")
+    pages = read_spread(spark, folder, "pages")
     texts = page_templates.extract_text(pages, page_templates.deduce_templates(pages))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 

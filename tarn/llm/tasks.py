@@ -37,14 +37,17 @@ def annotate(
     places = {name.lower(): len(rows.columns) + i for i, name in enumerate(new.names)}
     picks = [places.get(field.name.lower(), i) for i, field in enumerate(fields)]
     picks = list(dict.fromkeys(picks))
+    sources = [[column.lower() for column in rows.columns].index(name) for name in inputs]
 
     def task(batches: Batches) -> Iterator[list]:
         for batch in filter(len, batches):
-            results = function(*(batch[name].to_pylist() for name in inputs))
+            results = function(*(batch.column(i).to_pylist() for i in sources))
             columns = [*batch.columns, *zip(*results)]
             yield [columns[i] for i in picks]
 
-    return _map_in_arrow(rows, task, StructType([fields[i] for i in picks]))
+    # Columns go by position, since Spark would take a dot in a name for the path to a field.
+    numbered = rows.toDF(*(f"column_{i}" for i in range(len(rows.columns))))
+    return _map_in_arrow(numbered, task, StructType([fields[i] for i in picks]))
 
 
 def _map_in_arrow(rows: DataFrame, task: Callable, schema: StructType) -> DataFrame:

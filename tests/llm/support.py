@@ -8,9 +8,9 @@ from tests.support.exports import sample_export
 
 SYLLABLES = "ba ke lo mi nu ra so ti vu wé zß ñu".split()
 
-# Names that the operators use for their own columns.
+# Names that the operators use for their own columns, and one that looks like a nested field.
 CLASHING = """text_hash id bucket tile score kept runs anchor fingerprint count rank _key _runs
-    _slot _found _length coverage n_bytes toxic draw start""".split()
+    _slot _found _length coverage n_bytes draw start depth prefix shard_bytes meta.url""".split()
 
 ODD_TEXTS = [
     None,
@@ -35,7 +35,7 @@ def documents(spark: SparkSession, rows) -> DataFrame:
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
-    return rows.selectExpr("*", *(f"'own {name}' AS {name}" for name in CLASHING))
+    return rows.selectExpr("*", *(f"'own {name}' AS `{name}`" for name in CLASHING))
 
 
 def sample_table(spark: SparkSession, name: str, scale: str = "sf0.01") -> DataFrame:
