@@ -5,12 +5,14 @@ the last return the columns of `docs`. Null ids and texts and repeated rows are
 operator states, other columns pass through, and no documents give no rows.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarn.llm import byte_bpe, decontamination, simhash, substring_dedup, toxicity
 from tarn.llm.corpus import unused_name
-from tarn.llm.queries import RANKS_FILE, read_table, tokenizer_file, training_labels
+from tarn.llm.queries import RANKS_FILE, read_spread, read_table, tokenizer_file, training_labels
 from tarn.llm.tasks import settle
 
 
@@ -64,8 +66,14 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to `documents`, writing each result as Parquet to the shared folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    """Apply all stages to `documents`, writing each result as Parquet to the shared folder.
+
+    A stage's table is freed once the next one is stored. The last stays until the application ends.
+    """
+    docs, previous = read_spread(spark, sf_dir, "documents"), ExitStack()
     for _, stage in STAGES:
-        docs = settle(stage(spark, docs, sf_dir))
+        current = ExitStack()
+        docs = settle(stage(spark, docs, sf_dir), until=current)
+        previous.close()
+        previous = current
     return docs
