@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from tarn.llm.corpus import text_or_empty, unused_name
 from tarn.llm.tasks import settle, shuffles_freed
 from tarn.operators.joins import broadcast_if_small, lookup
-from tarn.session import shuffle_tasks
 
 HASH_BITS = 62
 
@@ -118,11 +117,15 @@ def write_shards(docs: DataFrame, folder: str, max_bytes: int) -> None:
     Every row is written with all its columns. Tables that exist are an error and are left alone.
     """
     directory = build_directory(docs, max_bytes)
-    placed = assign_shards(docs, directory).repartition(shuffle_tasks(docs.sparkSession), "shard")
+    n_shards = directory.count()
+    # Bytes are spread evenly over the hashes, so tasks that share out the prefixes are even too.
+    place = F.col("shard") / F.pow(2, F.length(F.bin("shard")) - 1) - 1
+    task = F.floor(place * n_shards).cast("int")
+    placed = assign_shards(docs, directory).repartitionById(max(n_shards, 1), task)
     writer = placed.sortWithinPartitions("shard", "doc_id").write.option("compression", "zstd")
     with shuffles_freed(docs.sparkSession):
         # Without shards there are no folders, and a plain empty table keeps the schema.
-        writer.parquet(f"{folder}/documents", partitionBy=None if directory.isEmpty() else "shard")
+        writer.parquet(f"{folder}/documents", partitionBy="shard" if n_shards else None)
     directory.hint("rebalance").write.parquet(f"{folder}/directory")
 
 
