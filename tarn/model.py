@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime
@@ -135,9 +136,9 @@ class Feed:
     def widened(self, fields: Sequence[Field]) -> Feed:
         """The same feed with more payload fields in silver. One that it has changes nothing."""
         fields = [field for field in fields if field not in self.fields]
-        taken = sorted(field.name for field in fields if field.name in self.silver.columns)
-        if taken:
-            raise ValueError(f"{self.silver.name} already has the columns {taken}")
+        names = [*{**self.raw.columns, **self.silver.columns}, *(field.name for field in fields)]
+        if taken := [name for name, n in Counter(map(str.lower, names)).items() if n > 1]:
+            raise ValueError(f"the feed of {self.silver.name} already has the columns {taken}")
         silver = self.silver.with_columns({field.name: field.type for field in fields})
         return replace(self, silver=silver, fields=(*self.fields, *fields))
 

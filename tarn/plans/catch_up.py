@@ -12,6 +12,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarn.functions.payload import payload_schema
 from tarn.model import HOUR, HOUR_TYPES, LANDED_MESSAGE, Feed, Field, Hour, describe
 from tarn.operators.joins import new_rows
 from tarn.operators.partitions import hours_in
@@ -108,6 +109,7 @@ def backfill_fields(
     stopped can be run again. Older silver hours are not rewritten and show null in the new columns.
     """
     wider = lake.feed(feed).widened(fields)
+    payload_schema(field.path for field in wider.fields)  # refuses paths that contradict each other
     lake.add_fields(feed.silver, [field for field in fields if field not in feed.fields])
     refine_hours(lake, stored_hours(lake.table(feed.raw)), at, wider)
     return wider

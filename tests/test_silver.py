@@ -212,8 +212,9 @@ def test_backfilled_columns_survive_every_job_that_writes_or_copies_silver(spark
     land(lake, RAW, [raw_row(1, with_phone)])
     for _ in range(2):
         catch_up.backfill_fields(lake, [Field("phone", "phone")])
-    with pytest.raises(ValueError, match="phone"):
-        catch_up.backfill_fields(lake, [Field("phone", "cell")])
+    for faulty in (Field("phone", "cell"), Field("Email", "cell"), Field("whole_name", "name")):
+        with pytest.raises(ValueError):
+            catch_up.backfill_fields(lake, [faulty])
 
     refine.refine_hour(lake, *NINE)
     land(lake, RAW, [raw_row(2, with_phone, TEN)])
