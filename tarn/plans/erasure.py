@@ -1,13 +1,13 @@
-"""Erasing users from raw, silver and the vault.
+"""Erasing users from raw, silver and the vault, and from the quarantine and rollback archives.
 
-Other tables that hold personal data, such as the quarantine, the history or the user dimension,
-are not touched and have to be rebuilt afterwards. A raw file that lands during the run is kept
-whole, and is left to the next run.
+Tables that are derived from those, such as the history or the user dimension, are not touched and
+have to be rebuilt afterwards. A raw file that lands during the run is kept whole, and is left to
+the next run.
 """
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 from typing import NamedTuple
 
@@ -19,6 +19,8 @@ from tarn.functions.text import folded
 from tarn.model import Hour, TableSpec
 from tarn.operators.counting import count_by, total
 from tarn.plans.messages import with_document
+from tarn.plans.quarantine import QUARANTINE, has_quarantine
+from tarn.plans.rollback import archives_of
 from tarn.plans.vault import insert_unseen
 from tarn.session import side_by_side
 from tarn.sources.hours import write_batches
@@ -82,12 +84,15 @@ def erase_email_domain(lake: Lake, domain: str) -> list[Erasure]:
         return F.coalesce(folded(email).endswith(suffix), F.lit(False))
 
     parse = partial(with_document, feed=USER_FEED.narrowed(["uuid", "email"]))
-    targets = [
-        _Target(RAW, hash_key("document.login.uuid"), at_domain("document.email"), parse),
-        _Target(SILVER, hash_key("uuid"), at_domain("email")),
+    raw = _Target(RAW, hash_key("document.login.uuid"), at_domain("document.email"), parse)
+    vault = [
         _Target(HUB, F.col("user_hk"), F.lit(False)),
         _Target(SATELLITE, F.col("user_hk"), at_domain("email")),
     ]
+    targets = [raw, _Target(SILVER, hash_key("uuid"), at_domain("email")), *vault]
+    targets += [replace(each, spec=spec) for each in vault for spec in archives_of(lake, each.spec)]
+    if has_quarantine(lake):
+        targets.append(replace(raw, spec=QUARANTINE))
     tallies = side_by_side(lake.spark, lambda target: _tally(lake, target), targets)
     owners = _record_owners(lake, tallies, domain)
     work = zip(targets, tallies)

@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tarn.filesystem import Location
 from tarn.functions.clock import instant, run_time
 from tarn.model import TableSpec
 from tarn.operators.joins import lookup
@@ -20,7 +21,13 @@ log = logging.getLogger(__name__)
 def archive_of(spec: TableSpec, since: datetime) -> TableSpec:
     """The table outside the vault that keeps the rows which a rollback took from `spec`."""
     label = f"{run_time(since).astimezone(UTC):%Y%m%dT%H%M%S.%f}"
-    return TableSpec.at(f"rollbacks/{label}/undone_{spec.name}", spec.columns)
+    return TableSpec.at(f"rollbacks/{spec.name}_since_{label}", spec.columns)
+
+
+def archives_of(lake: Lake, spec: TableSpec) -> list[TableSpec]:
+    """The archives of all rollbacks so far."""
+    folders = Location(lake.spark, lake.root).glob(f"rollbacks/{spec.name}_since_*")
+    return [TableSpec.at(folder, spec.columns) for folder in folders]
 
 
 def rollback_vault(lake: Lake, since: datetime) -> None:

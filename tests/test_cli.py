@@ -130,7 +130,7 @@ def test_every_other_command_writes_to_the_lake(spark, built, tmp_path):
         ["load-hub", "load-satellite", "compact-raw-hours 2026-10-01"],
         ["mart-incremental-merge", "mart-incremental-merge 2026-09-30T09"],
         ["load-location-link", "split-satellite", "repair-vault", "replay-vault-by-day"],
-        [f"copy-silver {built.root}"],
+        ["rollback-vault 2026-10-01", f"copy-silver {built.root}"],
         ["stream refine --max-files 5"],
     ]
 

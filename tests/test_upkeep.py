@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tarn.filesystem import Location
-from tarn.plans import erasure, housekeeping
+from tarn.plans import erasure, housekeeping, quarantine, rollback
 from tarn.sources.hours import stored_hours
 from tarn.sources.rewrite import Rewrite, recovered
 from tarn.sources.table import UnfinishedRewrite
@@ -169,15 +169,29 @@ def assert_erased(lake):
     assert lake.read(SATELLITE).isEmpty()
 
 
+def assert_no_trace(lake):
+    for path in Path(lake.root).rglob("*.parquet"):
+        content = str(pq.ParquetFile(path).read().to_pylist())
+        assert "gone" not in content and "@QA" not in content
+
+
 def test_erasure_leaves_no_trace_in_any_file_and_rewrites_only_what_it_must(personal):
     lake, untouched = personal, files(folder(personal, RAW, EIGHT))
     counts = [tuple(figures) for _, *figures in erase_completely(lake, "qa.example")]
     assert counts == [(8, 3, 5), (3, 2, 1), (3, 1, 2), (2, 2, 0)]
     assert_erased(lake)
     assert files(folder(lake, RAW, EIGHT)) == untouched
-    for path in Path(lake.root).rglob("*.parquet"):
-        content = str(pq.ParquetFile(path).read().to_pylist())
-        assert "gone" not in content and "@QA" not in content
+    assert_no_trace(lake)
+
+
+def test_erasure_reaches_the_quarantine_and_the_archives_of_rollbacks(personal):
+    land(personal, RAW, [raw_row(9, payload("gone", dob_date="soon"))])
+    quarantine.refine_with_quarantine(personal)
+    rollback.rollback_vault(personal, utc(2020, 1, 1))
+    erase_completely(personal, "qa.example")
+    assert_no_trace(personal)
+    assert bag(personal.read(quarantine.QUARANTINE), "kafka_offset") == Counter([2, 3, 5])
+    assert rollback.undone_rows(personal, utc(2020, 1, 1)).count() == 2
 
 
 def test_erasure_is_incomplete_while_leftovers_may_hold_erased_rows(personal):
