@@ -12,17 +12,14 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 # Results do not depend on these settings. Adaptive execution sizes the written files and splits
-# the hot partitions of joins. RocksDB keeps the state of a stream off the heap. Recording a Python
-# call site for every column expression would take longer than planning the query.
+# the hot partitions of joins. Recording a Python call site for every column expression would take
+# longer than planning the query.
 SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 
