@@ -13,10 +13,8 @@ from tarn.operators.components import connected_components
 from tarn.operators.joins import broadcast_if_small, lookup
 from tarn.session import shuffle_tasks
 
-TILE_ROWS = 1024
 
-
-def tiles(members: DataFrame, tile_rows: int = TILE_ROWS) -> DataFrame:
+def tiles(members: DataFrame, tile_rows: int) -> DataFrame:
     """Deal (id, bucket, is_host, is_guest, ...) into tiles of about `tile_rows` of either kind.
 
     Each guest meets each host of its bucket in exactly one `tile`, which takes the place of

@@ -18,12 +18,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tarn.llm.buckets import TILE_ROWS, by_tile, least_linked, least_reachable, tiles
+from tarn.llm.buckets import by_tile, least_linked, least_reachable, tiles
 from tarn.llm.tasks import Batches, map_batches, runs, settle, whole_groups
 from tarn.operators.joins import broadcast_if_small, lookup
 
 MIN_COSINE = 0.93
 
+# The hosts and the guests of one tile. A bucket with more hosts is crowded.
+TILE_ROWS = 256
+
 # Short vectors are padded, since in few dimensions sign flips give too few different rotations.
 _MIN_AXES = 32
 

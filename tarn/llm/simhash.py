@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tarn.llm.buckets import TILE_ROWS, by_tile, least_linked, least_reachable, tiles
+from tarn.llm.buckets import by_tile, least_linked, least_reachable, tiles
 from tarn.llm.corpus import KEY, as_bytes, join_by_key
 from tarn.llm.hashing import split_words
 from tarn.llm.tasks import Batches, map_batches, runs, settle, whole_groups
@@ -27,6 +27,7 @@ from tarn.operators.joins import broadcast_if_small, lookup
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 HASH_SEED = 42
+TILE_ROWS = 1024
 
 _SHINGLES_AT_ONCE = 1 << 15
 
