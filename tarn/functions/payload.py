@@ -1,7 +1,9 @@
 """The schema of a JSON payload and the dates in it. Bad input gives null, never an error."""
 
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from operator import getitem
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,8 +23,8 @@ _JSON_TYPES = {
     "VOID": "null",
 }
 
-# How Spark's parser spells what may have been, or may contain, a number that was written otherwise.
-_MAY_BE_RESPELT = r"""\A(?:[\[{]|"?-?Infinity|0\z|-?\d+\.\d+(?:E-?\d+)?\z)"""
+# A line that is, or may contain, a number which Spark's parser has spelt in its own way.
+_MAY_BE_RESPELT = r"""\n(?:[\[{]|"?-?Infinity|0\n|-?\d++\.\d++(?:E-?\d++)?\n)"""
 
 # All up to the next number outside strings, and that number.
 _NEXT_NUMBER = r"""\G((?:"(?:[^"\\]++|\\.)*+"|[^"\d-]++)*+)(-?\d[\d.eE+-]*+)"""
@@ -45,16 +47,20 @@ def payload_schema(paths: Iterable[str]) -> StructType:
     return schema
 
 
-def as_written(value: Column, text: Column | str, path: str) -> Column:
-    """The parsed `value` of the member at `path`, with its numbers spelt as they are in `text`.
+def as_written(document: Column, text: Column | str, paths: Sequence[str]) -> Column:
+    """The struct that was parsed from `text`, with the numbers at `paths` spelt as they were sent.
 
-    Spark's parser would turn 1.10 into 1.1. Only where that may have happened is the member read
-    again, from a text in which every number is a marked string.
+    Spark's parser turns 1.10 into 1.1. Only where that may have happened is the text parsed again,
+    with every number made a marked string. One expression for all members keeps the generated code
+    small enough to be compiled.
     """
-    marked = F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_MARK}$2{_MARK}"')
-    member = F.get_json_object(marked, f"$.{path}")
-    unmarked = F.regexp_replace(member, rf'"?{_MARK}([\d.eE+-]+){_MARK}"?', "$1")
-    return F.coalesce(F.when(value.rlike(_MAY_BE_RESPELT), unmarked), value)
+    leaves = (reduce(getitem, path.split("."), document) for path in paths)
+    is_doubtful = F.concat_ws("\n", F.lit(""), *leaves, F.lit("")).rlike(_MAY_BE_RESPELT)
+    schema = payload_schema(paths)
+    marked = F.from_json(F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_MARK}$2{_MARK}"'), schema)
+    mark = rf'(?:\\")?{_MARK}([\d.eE+-]+){_MARK}(?:\\")?'
+    exact = F.from_json(F.regexp_replace(F.to_json(marked), mark, "$1"), schema)
+    return F.when(is_doubtful, exact).otherwise(document)
 
 
 def json_type(value: Column) -> Column:

@@ -1,11 +1,10 @@
 """Taking JSON documents apart, with a declared schema or without one."""
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
 
 from tarn.functions.payload import as_written, is_json_object, json_type, payload_schema
 from tarn.operators.shaping import with_costly_column
@@ -14,25 +13,19 @@ from tarn.workspace import checkpoint
 _DOUBTFUL = "_doubtful_text"
 
 
-def parse_json(rows: DataFrame, text: str, paths: Iterable[str], into: str) -> DataFrame:
+def parse_json(rows: DataFrame, text: str, paths: Sequence[str], into: str) -> DataFrame:
     """Add the struct `into` with the members at `paths`; null unless `text` is a JSON object.
 
     Spark's parser keeps what it has read so far both for a member of the wrong type and for some
     syntax errors, and flags the two alike. Only the flagged rows are parsed a second time to tell
     them apart.
     """
-
-    def member(path: list[str], kind: DataType) -> Column:
-        if not isinstance(kind, StructType):
-            return as_written(F.col(".".join([into, *path])), text, ".".join(path))
-        return F.struct(*(member([*path, f.name], f.dataType).alias(f.name) for f in kind))
-
-    declared = payload_schema(paths)
-    schema = StructType(list(declared)).add(_DOUBTFUL, "string")
+    schema = payload_schema(paths).add(_DOUBTFUL, "string")
     options = {"columnNameOfCorruptRecord": _DOUBTFUL, "allowNonNumericNumbers": "false"}
     attempts = with_costly_column(rows, into, F.from_json(text, schema, options))
-    sound = F.isnotnull(into) & (F.isnull(f"{into}.{_DOUBTFUL}") | is_json_object(text))
-    return attempts.withColumn(into, F.when(sound, member([], declared)))
+    sound = F.isnull(f"{into}.{_DOUBTFUL}") | is_json_object(text)
+    documents = attempts.withColumn(into, F.when(sound, F.col(into).dropFields(_DOUBTFUL)))
+    return with_costly_column(documents, into, as_written(F.col(into), text, paths))
 
 
 def json_members(objects: DataFrame, column: str) -> DataFrame:

@@ -66,7 +66,9 @@ def test_refining_parses_once_and_drops_copies_before_its_only_shuffle(spark, ex
     assert text.index("Exchange") < text.index("partial_first")
     assert "payload" not in text[: text.index("partial_first")]
     filtered = messages.parse_messages(exported(spark, export, RAW)).where("uuid IS NOT NULL")
-    assert plan(filtered).count("from_json") == 1
+    above, for_respelt, for_all = plan(filtered).split("Generate")
+    assert (above.count("from_json"), for_all.count("from_json")) == (0, 1)
+    assert for_respelt.index("WHEN RLIKE") < for_respelt.index("from_json")
 
 
 def test_many_hours_are_written_from_one_shuffle_and_a_hot_one_spans_files(spark, lake):
