@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tarn.functions.clock import landing_hour_number, sending_order
 from tarn.model import DAY, KAFKA_TYPES, MESSAGE, TableSpec
 from tarn.operators.dedup import greatest_per_key
-from tarn.operators.joins import new_rows
 from tarn.plans.messages import parse_messages
 from tarn.sources.lake import Lake
 from tarn.users import PROFILE_TYPES, SILVER
@@ -25,9 +24,6 @@ CURRENT_USERS = TableSpec.at(
     key=("uuid",),
 )
 
-# What tells one candidate row of a user from another.
-_IDENTITY = ("uuid", *MESSAGE, "landing_hour_number", "outcome")
-
 
 def latest_rows(silver: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Each `uuid` with some columns of the last message that the user sent."""
@@ -51,8 +47,9 @@ def upsert_current_users(lake: Lake, raw: DataFrame) -> DataFrame:
     table = lake.versioned(CURRENT_USERS)
     offered = _best_rows(_candidates(parse_messages(raw), "inserted"))
     with scratch_copy(offered) as batch, table.rows_for(batch) as before:
-        best = _best_rows(before.union(batch))
-        table.upsert(new_rows(best, before, _IDENTITY))
+        stored = before.withColumn("is_stored", F.lit(True))
+        best = _best_rows(stored.unionByName(batch, allowMissingColumns=True), "is_stored")
+        table.upsert(best.where(F.isnull("is_stored")))
     return table.read()
 
 
@@ -68,13 +65,13 @@ def _candidates(messages: DataFrame, outcome: str) -> DataFrame:
     return messages.dropna(subset="uuid").withColumns(labels).select(*CURRENT_USERS.columns)
 
 
-def _best_rows(candidates: DataFrame) -> DataFrame:
+def _best_rows(candidates: DataFrame, *ties: str) -> DataFrame:
     """The newest row of each user; of two copies of a message, silver's, then the first to land."""
     is_silvers = F.col("outcome") == "kept"
-    order = ["kafka_timestamp", *MESSAGE, is_silvers, -F.col("landing_hour_number")]
+    order = ["kafka_timestamp", *MESSAGE, is_silvers, -F.col("landing_hour_number"), *ties]
     best = greatest_per_key(
         candidates, ["uuid"], order, known_to_silver=F.bool_or(F.col("outcome") != "inserted")
     )
     beaten = F.col("known_to_silver") & ~is_silvers
     outcome = F.when(beaten, "updated").otherwise(F.col("outcome"))
-    return best.withColumn("outcome", outcome).select(*CURRENT_USERS.columns)
+    return best.withColumn("outcome", outcome).select(*candidates.columns)

@@ -78,15 +78,15 @@ class VersionedTable:
             raise ValueError(f"{self._table.spec.name} has no key")
         slot, versions = self._current()
         number = self._following(versions, version)
-        numbered = changed.select(*self._table.spec.columns, F.lit(number).alias(_VERSION))
         if slot is None:
             self.publish(changed, number)
-        elif len(versions) > MAX_UPSERTS or self._is_mostly_upserts(slot):
-            rows = self._all_versions(slot, versions).union(numbered)
+            return
+        is_due = len(versions) > MAX_UPSERTS or self._is_mostly_upserts(slot)
+        replace(self._table, uri=self._upserts(slot).partition_uri([number])).overwrite(changed)
+        if is_due:
+            rows = self._all_versions(slot, [*versions, number])
             self.publish(self._newest(rows, versions[0]), number)
         else:
-            folder = self._upserts(slot).partition_uri([number])
-            replace(self._table, uri=folder).overwrite(changed)
             (self._location / slot).mark(f"{_MARKER}{number}")
 
     def _current(self) -> tuple[str | None, list[int]]:
