@@ -1,7 +1,7 @@
 """Words, and polynomial hashes of words, spans and windows, computed for a whole array at once."""
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import chain
 
 import numpy as np
@@ -85,8 +85,13 @@ class WordHasher:
         self._rolling = RollingHash()
 
     def __call__(self, text: str | None) -> np.ndarray:
+        return self.with_stems(text, ()).ravel()
+
+    def with_stems(self, text: str | None, stem_lengths: Sequence[int]) -> np.ndarray:
+        """[word, part]: the hash of each word, and then of its first `stem_lengths` characters."""
         text = (text or "").lower()
-        hashes, at, size = [np.empty(0, np.uint64)], 0, self.PIECE
+        lengths = np.array([len(text), *stem_lengths])[:, None]
+        hashes, at, size = [np.empty((len(lengths), 0), np.uint64)], 0, self.PIECE
         while at < len(text):
             codes = np.frombuffer(text[at : at + size].encode("utf-32-le"), "<u4")
             kinds = self._kind.take(codes)
@@ -95,6 +100,8 @@ class WordHasher:
             is_last = at + size >= len(text)
             bounds = np.concatenate([[0], edges, [len(codes)]] if is_last else [[0], edges])
             words = np.flatnonzero(kinds[bounds[:-1]])
-            hashes.append(self._rolling.spans(codes, bounds[words], bounds[words + 1]))
+            starts, stops = bounds[words], bounds[words + 1]
+            hashes.append(self._rolling.spans(codes, starts, np.minimum(starts + lengths, stops)))
             at, size = at + int(bounds[-1]), self.PIECE if bounds[-1] else 2 * size
-        return mix(np.concatenate(hashes))
+        parts = np.arange(len(lengths), dtype=np.uint64)[:, None]
+        return mix(np.concatenate(hashes, axis=1) + parts).T

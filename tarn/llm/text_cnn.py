@@ -1,13 +1,19 @@
 """A small convolutional network over hashed words, in numpy.
 
 Words are looked up in an embedding table, filters of several widths slide over them, each filter
-keeps its greatest response anywhere in the text, and a logistic layer weighs those.
+keeps its few greatest responses anywhere in the text, and a logistic layer weighs those. With the
+greatest alone, one doubtful word in a long text would weigh as much as many.
+
+A word's vector is the sum of its own embedding and those of its stems, its first few characters. So
+what is learnt of one form of a word carries over to forms that no labelled text has.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 
+from tarn.llm.hashing import WordHasher
+
 # Words that are convolved at once, which bounds the memory for a long text.
 _PIECE = 1 << 13
 
@@ -19,12 +25,14 @@ _MEAN_DECAY, _SQUARE_DECAY = 0.9, 0.99
 class Design:
     """The size of the network and the course of its training."""
 
+    stem_lengths: tuple[int, ...] = (4, 6)
     bucket_bits: int = 24
     max_embeddings: int = 200_000
     min_documents: int = 2
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters: int = 8
+    peaks: int = 3
     epochs: int = 3
     min_steps: int = 150
     batch_size: int = 32
@@ -32,8 +40,14 @@ class Design:
     embedding_rate: float = 0.05
     seed: int = 0
 
-    def buckets(self, word_hashes: np.ndarray) -> np.ndarray:
-        return (word_hashes >> (64 - self.bucket_bits)).astype(np.int32)
+    @property
+    def parts(self) -> int:
+        return 1 + len(self.stem_lengths)
+
+    def buckets(self, hasher: WordHasher, text: str | None) -> np.ndarray:
+        """[word, part]: the buckets of each word of a text and of its stems."""
+        hashes = hasher.with_stems(text, self.stem_lengths)
+        return (hashes >> (64 - self.bucket_bits)).astype(np.int32)
 
 
 class TextCNN:
@@ -50,45 +64,53 @@ class TextCNN:
 
     def rows(self, buckets: np.ndarray) -> np.ndarray:
         """The embedding rows of a text, padded so that even an empty text has one window."""
-        padding = np.zeros(max(self.design.widths), np.int32)
+        padding = np.zeros((max(self.design.widths), buckets.shape[1]), np.int32)
         return np.concatenate([self._row_of_bucket[buckets], padding])
 
+    def _embed(self, rows: np.ndarray) -> np.ndarray:
+        """The vector of each word: the sum of those of its parts, which lie on the last axis."""
+        table = self.weights["embeddings"]
+        return sum(table.take(rows[..., part], axis=0) for part in range(rows.shape[-1]))
+
     def pool(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The greatest response of each filter after ReLU, and the window in which it arose."""
+        """[peak, filter]: the greatest responses after ReLU, and the windows where they arose."""
         kernels = self.weights["kernels"]
         n_filters, span, _ = kernels.shape
-        best, places = np.full(n_filters, -np.inf, np.float32), np.zeros(n_filters, np.int64)
+        filters, peaks, places = np.arange(n_filters), [], []
         for start in range(0, len(rows) - span + 1, _PIECE):
-            count = min(_PIECE, len(rows) - span + 1 - start)
-            windows = np.stack([rows[start + i : start + i + count] for i in range(span)], axis=1)
-            inputs = self.weights["embeddings"].take(windows, axis=0).reshape(count, -1)
+            vectors = self._embed(rows[start : start + _PIECE + span - 1])
+            inputs = np.hstack([vectors[i : len(vectors) - span + 1 + i] for i in range(span)])
             responses = kernels.reshape(n_filters, -1) @ inputs.T
-            at = responses.argmax(axis=1)
-            peaks = responses[np.arange(n_filters), at]
-            places, best = np.where(peaks > best, start + at, places), np.maximum(peaks, best)
-        features = np.maximum(best + self.weights["offsets"], 0)
-        return features, rows[places[:, None] + np.arange(span)]
+            for _ in range(self.design.peaks):
+                at = responses.argmax(axis=1)
+                peaks.append(responses[filters, at])
+                places.append(start + at)
+                responses[filters, at] = -np.inf
+        peaks, places = np.array(peaks), np.array(places)
+        best = np.argsort(-peaks, axis=0, kind="stable")[: self.design.peaks], filters
+        features = np.maximum(peaks[best] + self.weights["offsets"], 0)
+        return features, rows[places[best][:, :, None] + np.arange(span)]
 
     def probability(self, features: np.ndarray) -> np.ndarray:
-        logits = features @ self.weights["output"] + self.weights["bias"][0]
+        logits = (features * self.weights["output"]).sum(axis=(-2, -1)) + self.weights["bias"][0]
         return 0.5 + 0.5 * np.tanh(0.5 * logits.astype(np.float64))
 
-    def score(self, word_hashes: np.ndarray) -> float:
-        features, _ = self.pool(self.rows(self.design.buckets(word_hashes)))
+    def score(self, buckets: np.ndarray) -> float:
+        features, _ = self.pool(self.rows(buckets))
         return float(self.probability(features))
 
     def gradients(self, texts: list[np.ndarray], labels: np.ndarray) -> tuple[dict, np.ndarray]:
         """The gradients of the mean log loss. That of the embeddings is for the returned rows."""
         features, windows = map(np.array, zip(*map(self.pool, texts)))
         by_logit = (self.probability(features) - labels) / len(texts)
-        by_response = by_logit[:, None] * self.weights["output"] * (features > 0)
-        inputs = self.weights["embeddings"][windows]
+        by_response = by_logit[:, None, None] * self.weights["output"] * (features > 0)
+        by_kernel = np.einsum("tpf,tpfwd->fwd", by_response, self._embed(windows))
         return {
-            "output": by_logit @ features,
+            "output": np.einsum("t,tpf->pf", by_logit, features),
             "bias": by_logit.sum(keepdims=True),
-            "offsets": by_response.sum(axis=0),
-            "kernels": np.einsum("tf,tfwd->fwd", by_response, inputs) * _reach(self.design),
-            "embeddings": by_response[:, :, None, None] * self.weights["kernels"],
+            "offsets": by_response.sum(axis=(0, 1)),
+            "kernels": by_kernel * _reach(self.design),
+            "embeddings": by_response[..., None, None, None] * self.weights["kernels"][:, :, None],
         }, windows
 
 
@@ -104,15 +126,16 @@ def _evidence(texts: list[np.ndarray], labels: np.ndarray, design: Design) -> tu
     That is the lower Wilson bound of the share of positives among the texts with the bucket, beyond
     their share among all. It stays near 0 for a rare word that is in a few positives by chance.
     """
-    distinct = [np.unique(text) for text in texts]
-    sightings = np.concatenate(distinct)
-    buckets, n = np.unique(sightings, return_counts=True)
-    common = np.sort(np.argsort(-n, kind="stable")[: design.max_embeddings])
-    common = common[n[common] >= design.min_documents]
-    positive = np.sort(sightings[np.repeat(labels == 1, list(map(len, distinct)))])
-    base = len(positive) / max(n.sum(), 1)
-    buckets, n = buckets[common], n[common]
-    hits = np.searchsorted(positive, buckets, "right") - np.searchsorted(positive, buckets)
+    counts = np.zeros((2, 1 << design.bucket_bits), np.min_scalar_type(len(texts)))
+    in_all, in_positive = counts
+    for text, label in zip(texts, labels):
+        # An index that is repeated in a text is added to only once.
+        in_all[text] += 1
+        in_positive[text] += int(label)
+    common = np.flatnonzero(in_all >= design.min_documents)
+    buckets = np.sort(common[np.argsort(in_all[common], kind="stable")[-design.max_embeddings :]])
+    n, hits = counts[:, buckets].astype(np.float64)
+    base = in_positive.sum() / max(in_all.sum(), 1)
     z = 3
     bound = (hits + z * z / 2 - z * np.sqrt(hits * (n - hits) / n + z * z / 4)) / (n + z * z)
     return buckets, np.maximum(bound - base, 0) / max(1 - base, 1e-9)
@@ -128,12 +151,12 @@ def _initial_weights(texts: list[np.ndarray], labels: np.ndarray, design: Design
     known, evidence = _evidence(texts, labels, design)
     embeddings = np.zeros((len(known) + 1, design.dimensions))
     embeddings[1:] = rng.normal(0, 0.01, (len(known), design.dimensions))
-    embeddings[1:, 0] = evidence
+    embeddings[1:, 0] = evidence / design.parts**0.5
     reach = _reach(design)
     kernels = rng.normal(0, 0.1, (*reach.shape[:2], design.dimensions))
     kernels[:: design.filters, :, 0] = 1
-    output = rng.normal(0, 0.1, len(kernels))
-    output[:: design.filters] = 2
+    output = rng.normal(0, 0.1, (design.peaks, len(kernels)))
+    output[:, :: design.filters] = 2 / design.peaks
     trained = {
         "embeddings": embeddings,
         "kernels": kernels * reach,
@@ -144,28 +167,34 @@ def _initial_weights(texts: list[np.ndarray], labels: np.ndarray, design: Design
     return {"known": known} | {name: array.astype(np.float32) for name, array in trained.items()}
 
 
+def _subtract_rows(table: np.ndarray, rows: np.ndarray, moves: np.ndarray) -> None:
+    """`np.subtract.at` by flat places, which is many times faster than by rows."""
+    places = rows[..., None] * table.shape[1] + np.arange(table.shape[1])
+    np.subtract.at(table.reshape(-1), places.ravel(), np.broadcast_to(moves, places.shape).ravel())
+
+
 def train(texts: list[np.ndarray], labels: np.ndarray, design: Design = Design()) -> TextCNN:
-    """Fit a network to texts, given as word buckets, with labels of 0 and 1.
+    """Fit a network to texts, given as their `buckets`, with labels of 0 and 1.
 
     Embeddings learn by plain gradient steps, which move a word only as far as the texts that have
     it demand, and all other weights by Adam. With no texts, every score is low.
     """
     if not texts:
-        texts, labels = [np.empty(0, np.int32)], np.zeros(1, np.int64)
+        texts, labels = [np.empty((0, design.parts), np.int32)], np.zeros(1, np.int64)
     network = TextCNN(design, _initial_weights(texts, labels, design))
-    weights, rows = network.weights, [network.rows(text) for text in texts]
-    rng = np.random.default_rng(design.seed)
-    size = min(design.batch_size, len(rows))
-    n_steps = max(design.min_steps, design.epochs * len(rows) // size)
-    n_epochs = n_steps * size // len(rows) + 1
-    order = np.concatenate([rng.permutation(len(rows)) for _ in range(n_epochs)])
+    weights, rng = network.weights, np.random.default_rng(design.seed)
+    size = min(design.batch_size, len(texts))
+    n_steps = max(design.min_steps, design.epochs * len(texts) // size)
+    n_epochs = n_steps * size // len(texts) + 1
+    order = np.concatenate([rng.permutation(len(texts)) for _ in range(n_epochs)])
     mean, square = dict.fromkeys(weights, 0.0), dict.fromkeys(weights, 0.0)
 
     for step in range(1, n_steps + 1):
         batch = order[(step - 1) * size : step * size]
-        gradients, windows = network.gradients([rows[i] for i in batch], labels[batch])
+        rows = [network.rows(texts[i]) for i in batch]
+        gradients, windows = network.gradients(rows, labels[batch])
         moves = (design.embedding_rate * gradients.pop("embeddings")).astype(np.float32)
-        np.subtract.at(weights["embeddings"], windows, moves)
+        _subtract_rows(weights["embeddings"], windows, moves)
         weights["embeddings"][0] = 0
         unbiasing = (1 - _SQUARE_DECAY**step) ** 0.5 / (1 - _MEAN_DECAY**step)
         rate = design.learning_rate * (1 - step / n_steps) * unbiasing

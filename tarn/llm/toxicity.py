@@ -58,7 +58,7 @@ def fit(
 
     def task(batches: Batches) -> Iterator[tuple]:
         for batch in batches:
-            words = [design.buckets(hasher()(text)).tobytes() for text in batch["text"].to_pylist()]
+            words = [design.buckets(hasher(), text).tobytes() for text in batch["text"].to_pylist()]
             yield batch["draw"], batch["text_hash"], batch["toxic"], words
 
     hashed = settle(map_batches(sample, task, "draw long, text_hash int, toxic int, words binary"))
@@ -66,10 +66,11 @@ def fit(
     for row in hashed.orderBy("draw", "text_hash").toLocalIterator():
         if len(texts) == max_documents:
             break
-        if n_words + len(row.words) // 4 <= max_words:
-            texts.append(np.frombuffer(row.words, np.int32))
+        words = np.frombuffer(row.words, np.int32).reshape(-1, design.parts)
+        if n_words + len(words) <= max_words:
+            texts.append(words)
             classes.append(row.toxic)
-            n_words += len(texts[-1])
+            n_words += len(words)
 
     network = train(texts, np.array(classes), design)
     if 0 < sum(classes) < len(classes):
@@ -92,7 +93,8 @@ def score(docs: DataFrame, network: TextCNN) -> DataFrame:
     def task(batches: Batches) -> Iterator[tuple]:
         hasher, scorer = model()
         for batch in batches:
-            scores = [scorer.score(hasher(text)) for text in batch["text"].to_pylist()]
+            texts = batch["text"].to_pylist()
+            scores = [scorer.score(design.buckets(hasher, text)) for text in texts]
             yield batch["doc_id"], batch["text_hash"], batch["lang"], scores
 
     rows = keyed(docs, F.col("lang").cast("string").alias("lang"))

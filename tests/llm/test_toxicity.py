@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tarn.llm import queries, toxicity
+from tarn.llm.hashing import WordHasher
 from tarn.llm.text_cnn import Design, TextCNN, train
 from tests.llm.support import ODD_TEXTS, documents, prose, with_clashing_columns
 from tests.support.exports import sample_export
@@ -24,7 +25,7 @@ def in_english(docs):
 def test_gradients_match_finite_differences():
     rng = np.random.default_rng(0)
     design = Design(bucket_bits=6, min_steps=1, epochs=0)
-    texts, labels = [rng.integers(0, 64, 30) for _ in range(8)], np.arange(8) % 2
+    texts, labels = [rng.integers(0, 64, (30, design.parts)) for _ in range(8)], np.arange(8) % 2
     weights = train(texts, labels, design).weights
     weights |= {name: array.astype(float) for name, array in weights.items() if name != "known"}
     weights["embeddings"][1:] = rng.normal(0, 0.3, weights["embeddings"][1:].shape)
@@ -48,15 +49,54 @@ def test_gradients_match_finite_differences():
 def test_wide_filters_learn_a_phrase_whose_words_are_harmless_apart():
     rng = np.random.default_rng(1)
     labels = np.arange(1200) % 2
-    texts = [rng.integers(3, 200, 40) for _ in labels]
+    texts = [rng.integers(3, 200, (40, 1)) for _ in labels]
     for text, label in zip(texts, labels):
         place = rng.integers(0, 20)
         text[place], text[place + (1 if label else 9)] = 1, 2
-    network = train(texts[:1000], labels[:1000], Design(bucket_bits=8))
-    scores = [network.probability(network.pool(network.rows(text))[0]) for text in texts[1000:]]
+    network = train(texts[:1000], labels[:1000], Design(stem_lengths=(), bucket_bits=8))
+    scores = [network.score(text) for text in texts[1000:]]
     assert np.mean((np.array(scores) > 0.5) == labels[1000:]) > 0.95
 
 
+def scorer_for(texts, labels):
+    design, hasher = Design(), WordHasher()
+    network = train([design.buckets(hasher, text) for text in texts], np.array(labels), design)
+    return lambda text: network.score(design.buckets(hasher, text))
+
+
+def test_a_form_of_an_insult_that_no_labelled_text_has_is_known_by_its_stem():
+    rng = random.Random(3)
+    labels = [int(i % 4 == 0) for i in range(200)]
+    insults = [INSULT + rng.choice(["", "s", "ish"]) if label else "" for label in labels]
+    score = scorer_for([f"{prose(rng, 20)} {word} {prose(rng, 9)}" for word in insults], labels)
+    assert score(f"{prose(rng, 20)} {INSULT}iest {prose(rng, 9)}") > toxicity.DEFAULT_THRESHOLD
+    assert score(prose(rng, 30)) < 0.1
+
+
+def test_a_word_that_is_harmless_once_is_told_from_its_repeated_use():
+    rng = random.Random(4)
+
+    def using_it(times):
+        return f" {INSULT} ".join(prose(rng, 40 // (times + 1)) for _ in range(times + 1))
+
+    uses = [0, 0, 1, 3] * 100
+    score = scorer_for(map(using_it, uses), [int(times == 3) for times in uses])
+    assert score(using_it(1)) < 0.3 and score(using_it(3)) > toxicity.DEFAULT_THRESHOLD
+
+
+def test_pooling_a_long_text_in_pieces_finds_the_peaks_of_the_whole():
+    rng = np.random.default_rng(5)
+    design = Design(bucket_bits=12, min_steps=1, epochs=0)
+    text = rng.integers(0, 1 << 12, (20_000, design.parts))
+    network = train([text, text], np.arange(2), design)
+    weights, rows = network.weights, network.rows(text)
+    vectors = weights["embeddings"][rows].sum(axis=1)
+    windows = np.lib.stride_tricks.sliding_window_view(vectors, max(design.widths), axis=0)
+    responses = np.einsum("ndw,fwd->nf", windows, weights["kernels"]) + weights["offsets"]
+    expected = np.sort(np.maximum(responses, 0), axis=0)[::-1][: design.peaks]
+    assert np.allclose(network.pool(rows)[0], expected, atol=1e-6)
+
+
 def test_an_insult_is_found_at_the_end_of_a_long_text_and_odd_rows_stay(spark):
     rng = random.Random(2)
     rows = [(i, f"{prose(rng, 20)} {INSULT * (i % 4 == 0)} {prose(rng, 9)}") for i in range(200)]
@@ -96,5 +136,5 @@ def test_the_query_is_accurate_on_held_out_documents(spark):
     scores = queries.toxicity_scores(spark, folder).where("held_out")
     rows = scores.join(queries.read_table(spark, folder, "labels"), "doc_id").collect()
     caught = sum(row.predicted * row.toxic for row in rows)
-    assert caught / sum(row.toxic for row in rows) > 0.8
+    assert caught / sum(row.toxic for row in rows) > 0.9
     assert caught / sum(row.predicted for row in rows) > 0.9
