@@ -32,16 +32,38 @@ _MIN_AXES = 32
 
 _ROUNDING_MARGIN = 1e-9
 
+# A pass of the Hadamard transform combines this many entries at once.
+_RADIX = 8
+
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
     """The orthonormal Walsh-Hadamard transform of each column, whose length is a power of two."""
     size, count = columns.shape
-    half = 1
-    while half < size:
-        pairs = columns.reshape(-1, 2, half * count)
-        columns = np.stack([pairs[:, 0] + pairs[:, 1], pairs[:, 0] - pairs[:, 1]], axis=1)
-        half *= 2
-    return columns.reshape(size, count) * size**-0.5
+    done = 1
+    while done < size:
+        places = np.arange(min(_RADIX, size // done))
+        butterfly = (-1.0) ** np.bitwise_count(places[:, None] & places) / len(places) ** 0.5
+        columns = butterfly.astype(columns.dtype) @ columns.reshape(-1, len(places), done * count)
+        done *= len(places)
+    return columns.reshape(size, count)
+
+
+def _rotated(columns: np.ndarray, rotation: np.ndarray) -> np.ndarray:
+    """[vector, axis]: the columns after a Hadamard transform for each round of sign flips."""
+    for signs in rotation:
+        columns = hadamard(columns * signs)
+    return np.ascontiguousarray(columns.T)
+
+
+def _least_first(costs: np.ndarray, count: int) -> np.ndarray:
+    """The places of each row's `count` least costs, which are 32-bit floats of at least 0.
+
+    Such floats sort as their bits do. With its place in the lowest bits of each, a plain sort does
+    the work of a much slower `argsort`.
+    """
+    mask = (1 << (costs.shape[1] - 1).bit_length()) - 1
+    tagged = costs.view(np.int32) & ~mask | np.arange(costs.shape[1], dtype=np.int32)
+    return np.sort(tagged, axis=1)[:, :count] & mask
 
 
 @dataclass(frozen=True)
@@ -71,16 +93,15 @@ class CrossPolytope:
         count = columns.shape[1]
         keys, costs = np.zeros((count, 1), np.int64), np.zeros((count, 1), np.float32)
         for rotation in table:
-            rotated = columns
-            for signs in rotation:
-                rotated = hadamard(rotated * signs)
-            axes = np.argsort(-np.abs(rotated.T), axis=1, kind="stable")[:, : self.probes]
-            values = np.take_along_axis(rotated.T, axes, axis=1)
+            rotated = _rotated(columns, rotation)
+            closeness = np.abs(rotated)
+            axes = _least_first(closeness.max(axis=1, keepdims=True) - closeness, self.probes)
+            values = np.take_along_axis(rotated, axes, axis=1)
             codes = 2 * axes + (values < 0)
             behind = (np.abs(values[:, :1]) - np.abs(values)) ** 2
             keys = (keys[:, :, None] * (2 * len(columns) + 1) + codes[:, None]).reshape(count, -1)
             costs = (costs[:, :, None] + behind[:, None]).reshape(count, -1)
-            best = np.argsort(costs, axis=1, kind="stable")[:, : self.probes]
+            best = _least_first(costs, self.probes)
             keys, costs = np.take_along_axis(keys, best, 1), np.take_along_axis(costs, best, 1)
         return keys
 
