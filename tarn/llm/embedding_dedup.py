@@ -3,7 +3,10 @@
 A vector is rotated at random, by three rounds of sign flips and fast Hadamard transforms, and is
 hashed to the signed axis that it then lies closest to. Several such hashes make the key of a table.
 A vector is at home in the bucket of its own key and probes those of the next likeliest keys. Every
-pair that meets in a bucket is verified by its exact cosine, so no link is false.
+link is verified by its exact cosine, so none is false.
+
+In a large table a vector has company in all its buckets, nearly always by chance. So only its
+*sketch* goes there, its signs on 256 random axes, and the vector follows where a like one is met.
 
 A crowd of near copies is not compared pair by pair. Those within half the linking angle of its
 centre form a *clique*, in which all link by the triangle inequality, and meet only outsiders.
@@ -11,6 +14,7 @@ centre form a *clique*, in which all link by the triangle inequality, and meet o
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from math import acos, ceil, pi
 from operator import add, mul
 
 import numpy as np
@@ -19,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarn.llm.buckets import by_tile, least_linked, least_reachable, tiles
-from tarn.llm.tasks import Batches, map_batches, runs, settle, whole_groups
+from tarn.llm.tasks import Batches, map_batches, ranges, runs, settle, whole_groups
 from tarn.operators.joins import broadcast_if_small, lookup
 
 MIN_COSINE = 0.93
@@ -35,6 +39,11 @@ _ROUNDING_MARGIN = 1e-9
 # A pass of the Hadamard transform combines this many entries at once.
 _RADIX = 8
 
+_SKETCH_BITS = 256
+
+# Hosts whose sketches are compared with those of their guests at once.
+_HOSTS_AT_ONCE = 512
+
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
     """The orthonormal Walsh-Hadamard transform of each column, whose length is a power of two."""
@@ -88,6 +97,11 @@ class CrossPolytope:
         signs = np.random.default_rng(self.seed).choice(np.float32([-1, 1]), shape)
         return np.stack([self._probes(columns, table) for table in signs], axis=1)
 
+    def sketches(self, vectors: np.ndarray) -> np.ndarray:
+        """[vector, byte]: the signs of each vector on Gaussian axes, which err independently."""
+        axes = np.random.default_rng(self.seed).normal(size=(vectors.shape[1], _SKETCH_BITS))
+        return np.packbits(vectors @ axes < 0, axis=1)
+
     def _probes(self, columns: np.ndarray, table: np.ndarray) -> np.ndarray:
         """The cheapest keys, where an axis costs the square of its distance behind the best."""
         count = columns.shape[1]
@@ -106,6 +120,16 @@ class CrossPolytope:
         return keys
 
 
+def sketch_tolerance(min_cosine: float) -> int:
+    """The bits in which the sketches of linked vectors differ at most, but for one pair in 10^9.
+
+    A random axis parts two vectors with the probability of their angle over pi. The margin is six
+    standard deviations, and a few bits more for the longer tail at small angles.
+    """
+    share = acos(min_cosine) / pi
+    return ceil(_SKETCH_BITS * share + 6 * (_SKETCH_BITS * share * (1 - share)) ** 0.5) + 5
+
+
 def near_duplicates(
     vectors: DataFrame,
     min_cosine: float = MIN_COSINE,
@@ -131,9 +155,12 @@ def near_duplicates(
 
     cliques = _cliques(points, min_cosine, family, tile_rows)
     if cliques is not None:
-        points = settle(points.drop("clique").join(cliques.select("id", "clique"), "id", "left"))
+        inside = broadcast_if_small(cliques.select("id", "clique"))
+        points = settle(points.drop("clique").join(inside, "id", "left"))
     met = tiles(_roles(_memberships(points, family), cliques is not None), tile_rows)
-    found = settle(_verified_links(met.join(points.drop("first"), "id"), min_cosine, family))
+    hopeful = broadcast_if_small(settle(_in_similar_company(met, sketch_tolerance(min_cosine))))
+    candidates = points.drop("first", "sketch").join(hopeful, "id")
+    found = settle(_verified_links(candidates, min_cosine, family))
     if cliques is not None:
         found = found.union(cliques.select("id", "n_links", "clique"))
 
@@ -176,7 +203,7 @@ def _unit_rows(vectors: pa.ListArray) -> np.ndarray:
 
 
 def _with_keys(points: DataFrame, family: CrossPolytope) -> DataFrame:
-    """Scale each `vector` to length 1, and add its `keys` and an empty `clique`."""
+    """Scale each `vector` to length 1, and add its `keys`, its `sketch` and an empty `clique`."""
 
     def task(batches: Batches) -> Iterator[list]:
         for batch in batches:
@@ -185,19 +212,21 @@ def _with_keys(points: DataFrame, family: CrossPolytope) -> DataFrame:
                 some = batch.filter(lengths == length)
                 unit = _unit_rows(some["vector"])
                 keys = family.keys(unit).reshape(len(some), -1)
-                yield [*some.drop_columns("vector").columns, list(unit), list(keys)]
+                sketches = list(map(bytes, family.sketches(unit)))
+                yield [*some.drop_columns("vector").columns, list(unit), list(keys), sketches]
 
-    schema = f"{points.drop('vector').schema.toDDL()}, vector array<double>, keys array<long>"
+    added = "vector array<double>, keys array<long>, sketch binary"
+    schema = f"{points.drop('vector').schema.toDDL()}, {added}"
     return map_batches(points, task, schema).withColumn("clique", F.lit(None).cast("binary"))
 
 
 def _memberships(points: DataFrame, family: CrossPolytope) -> DataFrame:
-    """(id, clique, table, bucket, at_home). A vector follows only to where it has company."""
-    probes = points.select("id", "clique", "space", F.posexplode("keys").alias("slot", "key"))
+    """(id, clique, sketch, table, bucket, at_home) for every bucket of every point."""
+    own = ["id", "clique", "sketch"]
+    probes = points.select(*own, "space", F.posexplode("keys").alias("slot", "key"))
     table = F.floor(F.col("slot") / family.probes)
     return probes.select(
-        "id",
-        "clique",
+        *own,
         table.alias("table"),
         F.xxhash64("space", table, "key").alias("bucket"),
         (F.col("slot") % family.probes == 0).alias("at_home"),
@@ -239,7 +268,7 @@ def _cliques(
 
 
 def _roles(members: DataFrame, has_cliques: bool) -> DataFrame:
-    """(id, table, bucket, is_host, is_guest), such that no two of a bucket's main clique meet.
+    """(id, sketch, table, bucket, is_host, is_guest), where no two of a bucket's main clique meet.
 
     Its members stay hosts of the bucket, but visit a twin of it where only outsiders are hosts.
     """
@@ -247,7 +276,8 @@ def _roles(members: DataFrame, has_cliques: bool) -> DataFrame:
 
     def roles(rows: DataFrame, bucket: Column, is_host: Column, is_guest: Column) -> DataFrame:
         columns = {"bucket": bucket, "is_host": is_host, "is_guest": is_guest}
-        return rows.where(is_host | is_guest).withColumns(columns).select("id", "table", *columns)
+        present = rows.where(is_host | is_guest).withColumns(columns)
+        return present.select("id", "sketch", "table", *columns)
 
     if not has_cliques:
         return roles(members, F.col("bucket"), at_home, F.lit(True))
@@ -257,6 +287,35 @@ def _roles(members: DataFrame, has_cliques: bool) -> DataFrame:
     return roles(marked, F.col("bucket"), at_home, ~inside).union(twins)
 
 
+def _in_similar_company(met: DataFrame, tolerance: int) -> DataFrame:
+    """The rows of tiles that meet another whose sketch differs in at most `tolerance` bits."""
+
+    def task(batches: Batches) -> Iterator[list]:
+        for batch in whole_groups(batches, "tile"):
+            yield batch.drop_columns("sketch").filter(_meets_similar(batch, tolerance)).columns
+
+    columns = ["tile", "is_host", "is_guest", "id", "table", "sketch"]
+    schema = "tile long, is_host boolean, is_guest boolean, id binary, table long"
+    return map_batches(by_tile(met.select(columns)), task, schema)
+
+
+def _meets_similar(batch: pa.RecordBatch, tolerance: int) -> np.ndarray:
+    """For each row of whole tiles in order: does it meet a sketch like its own?"""
+    sketches = np.frombuffer(b"".join(batch["sketch"].to_pylist()), np.uint64)
+    words = np.ascontiguousarray(sketches.reshape(len(batch), -1).T)
+    tile = batch["tile"].to_numpy()
+    hosts, guests = np.flatnonzero(batch["is_host"]), np.flatnonzero(batch["is_guest"])
+    visited, has_similar = tile[guests], np.zeros(len(batch), bool)
+    for some in np.split(hosts, range(_HOSTS_AT_ONCE, len(hosts), _HOSTS_AT_ONCE)):
+        firsts = np.searchsorted(visited, tile[some], "left")
+        counts = np.searchsorted(visited, tile[some], "right") - firsts
+        host, guest = np.repeat(some, counts), guests[ranges(firsts, counts)]
+        apart = sum(np.bitwise_count(word[host] ^ word[guest]).astype(np.int16) for word in words)
+        similar = (apart <= tolerance) & (host != guest)
+        has_similar[host[similar]] = has_similar[guest[similar]] = True
+    return has_similar
+
+
 def _verified_links(met: DataFrame, min_cosine: float, family: CrossPolytope) -> DataFrame:
     """(id, n_links, leader) from each tile in which a point is first found to link with others."""
 

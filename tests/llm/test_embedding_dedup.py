@@ -1,9 +1,11 @@
 """Near-duplicate vectors, against the cosines of all pairs."""
 
+from math import acos, comb, pi
+
 import numpy as np
 import pytest
 
-from tarn.llm.embedding_dedup import CrossPolytope, hadamard, near_duplicates
+from tarn.llm.embedding_dedup import CrossPolytope, hadamard, near_duplicates, sketch_tolerance
 from tests.llm.support import least_in_component, with_clashing_columns
 from tests.support.spark import events_of
 
@@ -41,6 +43,44 @@ def test_pairs_at_the_threshold_meet_and_unrelated_ones_seldom_do(dimensions, le
     assert share_that_meets(0) <= 0.02
 
 
+@pytest.mark.parametrize("cosine", [-1, 0, 0.5, 0.8, 0.93, 0.99, 0.9999, 1])
+def test_the_tolerance_leaves_a_binomial_tail_of_one_in_a_billion(cosine):
+    share, beyond = acos(cosine) / pi, range(sketch_tolerance(cosine) + 1, 257)
+    assert sum(comb(256, n) * share**n * (1 - share) ** (256 - n) for n in beyond) < 1e-9
+
+
+@pytest.mark.parametrize("dimensions", [2, 3, 64, 300])
+@pytest.mark.parametrize("cosine", [0.93, 0.999, 1 - 1e-12])
+def test_sketches_rule_out_no_linked_pair_and_most_unrelated_ones(dimensions, cosine):
+    rng = np.random.default_rng(4)
+    vectors = np.vstack([unit(rng.normal(size=(5000, dimensions))), np.eye(dimensions)])
+    own = CrossPolytope().sketches(vectors)
+
+    def share_that_passes(other_cosine):
+        other = CrossPolytope().sketches(at_cosine(rng, vectors, other_cosine))
+        return np.mean(np.bitwise_count(own ^ other).sum(axis=1) <= sketch_tolerance(cosine))
+
+    assert share_that_passes(cosine) == 1
+    assert share_that_passes(0.4) < 0.01
+
+
+def test_vectors_do_not_travel_to_buckets_where_they_meet_only_by_chance(spark, tmp_path):
+    rng = np.random.default_rng(5)
+    vectors = unit(rng.normal(size=(2000, 128)))
+    vectors[-10:] = at_cosine(rng, vectors[:10], 0.94)
+    table = spark.createDataFrame([(*row, 1) for row in enumerate(vectors.tolist())], SCHEMA)
+    # With one hash to a key every bucket is in use, as in a very large table.
+    family = CrossPolytope(hashes=1)
+
+    def job():
+        dropped = near_duplicates(table, family=family).where("NOT kept").collect()
+        assert sorted(dropped) == [(1990 + i, 1, i, False) for i in range(10)]
+
+    tasks = (event["Task Metrics"] for event in events_of(spark, tmp_path, job, "TaskEnd"))
+    n_bytes = sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+    assert n_bytes < vectors.nbytes * family.tables * family.probes / 5
+
+
 @pytest.mark.parametrize("tile_rows", [1000, 16])
 def test_links_and_components_match_brute_force(spark, tile_rows):
     rng = np.random.default_rng(2)
