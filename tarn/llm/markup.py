@@ -57,12 +57,15 @@ _NOT_IN_ROLE = re.compile(r"""[\d"']+""")
 
 
 class Element:
-    """A block element. `size` counts the characters below it, outside links and furniture."""
+    """A block element. `size` counts the characters below it, outside links and furniture.
+
+    `own_size` counts those of them that are in no inner container.
+    """
 
     def __init__(self, name: str, role: int, parent: "Element | None", is_furniture: bool):
         self.name, self.role, self.parent, self.is_furniture = name, role, parent, is_furniture
         self.in_article = name == "article" or (parent is not None and parent.in_article)
-        self.size = self.start = self.stop = 0
+        self.size = self.own_size = self.start = self.stop = 0
 
     def lineage(self) -> Iterator["Element"]:
         element = self
@@ -191,5 +194,8 @@ class Page:
         for token in self.tokens:
             if token.size and not token.element.is_furniture:
                 token.element.size += token.size
+                token.element.own_size += token.size
         for element in reversed(self.elements[1:]):
             element.parent.size += element.size
+            if element.name not in CONTAINERS:
+                element.parent.own_size += element.own_size

@@ -5,7 +5,7 @@ template prints together have equal vectors and form an *equivalence class*. A f
 valid on a page if its tokens keep their order there and its occurrences nest with those of the
 other classes. The valid classes are the template, and the text between their tokens fills its
 *slots*. The article is the content of the slots in the innermost template element that holds most
-of the host's slot text.
+of the slot text of the pages that have it, so each layout of a host is judged by its own pages.
 
 Adverts, menus and comments may change from page to page as the article does, so slots that the
 markup itself marks as such furniture are left out as well.
@@ -14,7 +14,6 @@ markup itself marks as such furniture are left out as well.
 import json
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -23,11 +22,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarn.llm.markup import CONTAINERS, Element, Page
-from tarn.llm.tasks import Batches, map_batches, settle
-from tarn.operators.joins import lookup
+from tarn.llm.tasks import Batches, map_batches, per_worker, settle
+from tarn.operators.joins import broadcast_if_small, lookup
 
-# A class is frequent if it is on this share of its host's pages, and on at least two.
-MIN_SHARE = 0.1
+# A class is frequent if it is on this many distinct pages, however many others its host has.
+MIN_PAGES = 2
 
 # Text is taken for template only on the evidence of this many pages.
 MIN_TEXT_PAGES = 5
@@ -45,140 +44,193 @@ def _html() -> Column:
     return F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html")
 
 
+def _hosted(pages: DataFrame) -> DataFrame:
+    """The rows with their `host`, and a digest `page` that copies on one host share."""
+    rows = pages.select("page_id", "url", _html(), host_of(F.col("url")).alias("host"))
+    return rows.withColumn("page", F.xxhash64("host", "html"))
+
+
+def _distinct_pages(pages: DataFrame) -> DataFrame:
+    """(host, page, html) once for each page that has a host. Only copies need to be shuffled."""
+    rows = _hosted(pages).dropna(subset="host").select("host", "page", "html")
+    copied = broadcast_if_small(settle(rows.groupBy("page").count().where("count > 1")))
+    copies = rows.join(copied, "page", "left_semi").dropDuplicates(["page"])
+    return rows.join(copied, "page", "left_anti").unionByName(copies)
+
+
 def _occurrences(pages: DataFrame) -> DataFrame:
-    """A row for each distinct token of each page, with its count and its first position."""
+    """A row for each distinct token of each distinct page, with its count and first position."""
 
     def task(batches: Batches) -> Iterator[tuple]:
         for batch in filter(len, batches):
             found = []
             for row, html in enumerate(batch["html"].to_pylist()):
-                seen = {}
-                for position, (token, element, text, _) in enumerate(Page(html).tokens):
+                page, seen = Page(html), {}
+                for position, (token, element, text, _) in enumerate(page.tokens):
                     if token not in seen:
-                        seen[token] = [row, token, not text, position, element.size, 0]
+                        sizes = element.size, element.own_size, page.root.size
+                        seen[token] = [row, token, not text, position, *sizes, 0]
                     seen[token][-1] += 1
                 found += seen.values()
             rows, tokens, is_tag, *numbers = np.array(found, np.int64).T
             yield batch["host"].take(rows), batch["page"].take(rows), tokens, is_tag > 0, *numbers
 
-    rows = pages.select("host", F.xxhash64("page_id", "url", "html").alias("page"), "html")
-    schema = "host string, page long, token long, is_tag boolean, position long, size long, n long"
-    return map_batches(rows, task, schema)
+    schema = """host string, page long, token long, is_tag boolean, position long, size long,
+        own_size long, page_size long, n long"""
+    return map_batches(_distinct_pages(pages), task, schema)
 
 
-def deduce_templates(
-    pages: DataFrame, min_share: float = MIN_SHARE, min_text_pages: int = MIN_TEXT_PAGES
-) -> DataFrame:
-    """(host, template): the frequent equivalence classes of each host, as JSON, from all its pages.
+def deduce_templates(pages: DataFrame, *, min_text_pages: int = MIN_TEXT_PAGES) -> DataFrame:
+    """(host, token, member): each token of a frequent equivalence class, from all pages of a host.
 
     A vector is never built: a sum of hashes of its entries stands for it, which each task adds up
-    on its own. Only frequent tokens are gathered by host, and however many pages a host has, these
-    are at most 1 / `min_share` times the tokens of an average one.
+    on its own. Tokens are gathered only by class, and a class has no more of them than one page.
     """
-    hosted = pages.select("page_id", "url", _html(), host_of(F.col("url")).alias("host"))
-    hosted = hosted.dropna(subset="host")
-    tokens = (
-        _occurrences(hosted)
+    sizes = ("size", "own_size", "page_size")
+    frequent = (
+        _occurrences(pages)
         .groupBy("host", "token", "is_tag")
         .agg(
             F.count("*").alias("support"),
             F.sum("n").alias("total"),
             F.sum(F.hash("page", "n")).alias("vector"),
             F.sum("position").alias("position"),
-            F.sum("size").alias("size"),
+            F.array(*(F.expr(f"sum({size}) DIV count(*)") for size in sizes)).alias("means"),
         )
-        .where(F.col("support") >= F.when(F.col("is_tag"), 2).otherwise(min_text_pages))
+        .where(F.col("support") >= F.when(F.col("is_tag"), MIN_PAGES).otherwise(min_text_pages))
     )
-    frequent = lookup(tokens, hosted.groupBy("host").count(), ["host"]).where(
-        F.col("support") >= min_share * F.col("count")
-    )
-    member = F.struct("position", "token", F.expr("size DIV support").alias("size"))
+    in_order = F.array_sort(F.collect_list(F.struct("position", "token", "means")))
     classes = (
         frequent.groupBy("host", "support", "total", "vector")
-        .agg(F.array_sort(F.collect_list(member)).alias("members"), F.max("is_tag").alias("tagged"))
+        .agg(in_order.alias("tokens"), F.max("is_tag").alias("tagged"))
         .where("tagged")
     )
-    described = F.struct(
-        "support",
-        (F.col("total") == F.col("support")).alias("once"),
-        F.col("members.token").alias("tokens"),
-        F.col("members.size").alias("sizes"),
-    )
-    strongest_first = F.sort_array(F.collect_list(described), asc=False)
-    return settle(classes.groupBy("host").agg(F.to_json(strongest_first).alias("template")))
+
+    def described(each: Column, rank: Column) -> Column:
+        once = (F.col("total") == F.col("support")).cast("long")
+        place = F.array(F.col("tokens")[0]["token"], rank, F.size("tokens"), "support", once)
+        member = F.concat(place, each["means"])
+        return F.struct(each["token"].alias("token"), member.alias("member"))
+
+    return settle(classes.select("host", F.inline(F.transform("tokens", described))))
 
 
 class _Member(NamedTuple):
-    """A token's class, its place in that class, and the mean text size of its element."""
+    """A token's class, named by its first token, and its place in that class.
+
+    The sizes are those of its element and of the page, as means over the `support` pages with it.
+    """
 
     group: int
     rank: int
     group_size: int
-    once: bool
+    support: int
+    once: int
     mean_size: int
+    mean_own_size: int
+    mean_page_size: int
 
 
-def _members(template: str | None) -> dict[int, _Member]:
-    return {
-        token: _Member(number, rank, len(group["tokens"]), group["once"], size)
-        for number, group in enumerate(json.loads(template or "[]"))
-        for rank, (token, size) in enumerate(zip(group["tokens"], group["sizes"]))
-    }
+def _strength(member: _Member) -> tuple[int, int, int]:
+    return member.support, member.once, member.group
 
 
 def _invalid_class(sequence: list[_Member]) -> int | None:
     """A class that is out of order, or the weaker of two that do not nest, if there is one."""
-    expected, open_groups = defaultdict(int), []
-    for group, rank, group_size, _, _ in sequence:
+    expected, opened = defaultdict(int), []
+    for member in sequence:
+        group, rank, group_size = member[:3]
         if rank != expected[group]:
             return group
         expected[group] = (rank + 1) % group_size
         if rank == 0:
-            open_groups.append(group)
-        elif open_groups[-1] != group:
-            return max(group, open_groups[-1])
+            opened.append(member)
+        elif opened[-1].group != group:
+            return min(member, opened[-1], key=_strength).group
         if rank == group_size - 1:
-            open_groups.pop()
-    return open_groups[-1] if open_groups else None
+            opened.pop()
+    return opened[-1].group if opened else None
+
+
+def _layout_classes(page: Page, template: dict[int, _Member]) -> set[int]:
+    """The classes that print containers side by side, as a layout does and one block does not."""
+    first, layouts = {}, set()
+    for element in page.elements:
+        if element.name in CONTAINERS and (member := template.get(element.start)) and member.once:
+            if not first.setdefault(member.group, element).holds(element):
+                layouts.add(member.group)
+    return layouts
 
 
 def _fit_template(page: Page, members: dict[int, _Member]) -> dict[int, _Member]:
-    """The tokens of the classes that are valid on this page, by their position."""
+    """The tokens of the classes that are valid on this page, by their position.
+
+    A layout need only keep its order, since tags that it shares with others lie between its own.
+    """
     found = {at: members[token.id] for at, token in enumerate(page.tokens) if token.id in members}
+    interleaved = {}
     while (invalid := _invalid_class(list(found.values()))) is not None:
-        found = {at: member for at, member in found.items() if member.group != invalid}
-    return found
+        apart = {at: found.pop(at) for at in list(found) if found[at].group == invalid}
+        if _invalid_class(list(apart.values())) is None and _layout_classes(page, apart):
+            interleaved |= apart
+    return found | interleaved
 
 
-def _template_text(page: Page, template: dict[int, _Member]) -> set[int]:
-    """The positions of texts that are printed whenever some container around them is."""
+def _template_text(page: Page, template: dict[int, _Member], layouts: set[int]) -> set[int]:
+    """The positions of texts that are printed whenever a layout or a container around them is."""
 
     def is_printed_with(element: Element, group: int) -> bool:
         is_container = element.name in CONTAINERS or element is page.root
         return is_container and element.start in template and template[element.start].group == group
 
-    return {
-        at
-        for at, member in template.items()
-        if page.tokens[at].text and not page.tokens[at].element.is_furniture
-        if any(is_printed_with(outer, member.group) for outer in page.tokens[at].element.lineage())
-    }
-
-
-def _main_slot(page: Page, template: dict[int, _Member], fixed: set[int]) -> Element:
-    """The innermost element of the template that holds most of the host's slot text."""
+    texts = defaultdict(list)
+    for at, member in template.items():
+        token, group = page.tokens[at], member.group
+        if token.text and not token.element.is_furniture:
+            if group in layouts or any(is_printed_with(e, group) for e in token.element.lineage()):
+                texts[group].append(at)
+
+    fixed, fixed_size = set(), 0
+    for places in sorted(texts.values(), key=lambda at: _strength(template[at[0]]), reverse=True):
+        size = fixed_size + sum(page.tokens[at].size for at in places)
+        # Where most text never changes, the pages are copies of one article, not of a template.
+        if 2 * size <= template[places[0]].mean_page_size:
+            fixed.update(places)
+            fixed_size = size
+    return fixed
+
+
+def _main_slot(
+    page: Page, template: dict[int, _Member], layouts: set[int], fixed: set[int]
+) -> Element:
+    """The innermost element of the template that holds most of the slot text of its pages."""
     before = [0, *accumulate(token.size * (at in fixed) for at, token in enumerate(page.tokens))]
 
-    def slot_text(element: Element) -> int:
+    def holds_most(element: Element) -> bool:
         member = template.get(element.start)
-        fixed_size = before[element.stop] - before[element.start]
-        return member.mean_size - fixed_size if member and member.once else 0
+        if not (member and member.once):
+            return False
+        slot_text = member.mean_size - (before[element.stop] - before[element.start])
+        return 2 * slot_text > member.mean_page_size - before[-1] > 0
 
-    main, total = page.root, slot_text(page.root)
-    for element in page.elements:
-        if element.name in CONTAINERS and element.size and 2 * slot_text(element) > total > 0:
-            if main.holds(element):
+    def support(element: Element) -> int:
+        return template[element.start].support
+
+    def is_running_text(element: Element) -> bool:
+        member = template.get(element.start)
+        return bool(member and element.own_size) and 2 * member.mean_own_size > member.mean_size
+
+    main = page.root
+    candidates = [e for e in page.elements if e.name in CONTAINERS and e.size and holds_most(e)]
+    # A long block that only some pages have, in or beside their article, does not take its place.
+    for element in sorted(candidates, key=support, reverse=True):
+        is_layout = template[element.start].group in layouts
+        if main.holds(element):
+            is_insert = is_running_text(main) and support(element) < support(main)
+            if not is_insert or (is_layout and main is page.root):
                 main = element
+        elif is_layout and support(element) < support(main) and element.size > main.size:
+            main = element
     return main
 
 
@@ -195,20 +247,17 @@ def _with_landmarks(page: Page, main: Element, headline: Element | None) -> Elem
     return main
 
 
-def _extract(html: str, members: dict[int, _Member]) -> str:
-    page = Page(html)
+def _extract(page: Page, members: dict[int, _Member]) -> str:
     template = _fit_template(page, members)
-    fixed = _template_text(page, template)
-    # Where most text never changes, the pages are copies of one article and that is no template.
-    if 0 in template and 2 * sum(page.tokens[at].size for at in fixed) > template[0].mean_size:
-        fixed = set()
+    layouts = _layout_classes(page, template)
+    fixed = _template_text(page, template, layouts)
     slots = [
         token
         for at, token in enumerate(page.tokens)
         if token.text and at not in fixed and not token.element.is_furniture
     ]
     headline = next((t.element for t in slots if t.element.name == "h1" and t.size), None)
-    main = _with_landmarks(page, _main_slot(page, template, fixed), headline)
+    main = _with_landmarks(page, _main_slot(page, template, layouts, fixed), headline)
     return "\n".join(
         text
         for _, element, text, size in slots
@@ -218,27 +267,58 @@ def _extract(html: str, members: dict[int, _Member]) -> str:
     )
 
 
+def _extract_by_broadcast(pages: DataFrame, templates: DataFrame, schema: str) -> DataFrame:
+    """Let each task look up the tokens of its pages in a sorted copy of all templates."""
+    key = F.xxhash64("host").bitwiseXOR(F.col("token")).alias("key")
+    table = templates.select(key, "member").toArrow().sort_by("key")
+    numbers = table["member"].combine_chunks().flatten().to_numpy()
+    arrays = table["key"].to_numpy(), numbers.reshape(-1, len(_Member._fields))
+    shared = per_worker(pages.sparkSession, arrays, tuple)
+
+    def members_of(page: Page, host: int) -> dict[int, _Member]:
+        keys, members = shared()
+        tokens = np.array(list({token.id for token in page.tokens}), np.int64)
+        at = keys.searchsorted(tokens ^ host)
+        known = at < keys.searchsorted(tokens ^ host, "right")
+        return dict(zip(tokens[known].tolist(), map(_Member._make, members[at[known]].tolist())))
+
+    def task(batches: Batches) -> Iterator[tuple]:
+        for batch in batches:
+            given = zip(map(Page, batch["html"].to_pylist()), batch["host"].to_pylist())
+            texts = [_extract(page, members_of(page, host)) for page, host in given]
+            yield batch["page_id"], batch["url"], texts
+
+    rows = _hosted(pages).select("page_id", "url", "html", F.xxhash64("host").alias("host"))
+    return map_batches(rows, task, schema)
+
+
+def _extract_by_join(pages: DataFrame, templates: DataFrame, schema: str) -> DataFrame:
+    """Join to each page the template tokens that it has, and no others of its host."""
+    found = lookup(_occurrences(pages), templates, ["host", "token"])
+    by_page = found.groupBy("page").agg(F.collect_list(F.struct("token", "member")).alias("found"))
+
+    def task(batches: Batches) -> Iterator[tuple]:
+        for batch in batches:
+            texts = []
+            for html, tokens in zip(batch["html"].to_pylist(), batch["found"]):
+                members = {each["token"]: _Member(*each["member"]) for each in tokens.as_py() or []}
+                texts.append(_extract(Page(html), members))
+            yield batch["page_id"], batch["url"], texts
+
+    return map_batches(lookup(_hosted(pages), settle(by_page), ["page"], "left"), task, schema)
+
+
 def extract_text(pages: DataFrame, templates: DataFrame) -> DataFrame:
     """(page_id, url, text): the main text of every row (page_id, url, html), a line per block.
 
     Character references are decoded, and white space and <br> inside a block become one space.
     Null or empty html gives the empty text. A page without a template, because its URL is null or
     its host has no other page, gives its <article> or <main>, or else all text outside furniture.
-    A repeated row counts as another page and gets the same text. Other columns are ignored.
+    Copies of a page count as one page and get the same text. Other columns are ignored.
 
     Pages are not shuffled as long as the stored `templates` are small enough to broadcast.
     """
-    weight = F.sum(F.octet_length("template") + F.octet_length("host"))
-    if templates.agg(F.zeroifnull(weight)).first()[0] <= MAX_BROADCAST_BYTES:
-        templates = F.broadcast(templates)
-    rows = pages.select("page_id", "url", _html(), host_of(F.col("url")).alias("host"))
-
-    def task(batches: Batches) -> Iterator[tuple]:
-        members = lru_cache(256)(_members)
-        for batch in batches:
-            given = zip(batch["html"].to_pylist(), batch["template"].to_pylist())
-            texts = [_extract(html, members(template)) for html, template in given]
-            yield batch["page_id"], batch["url"], texts
-
-    schema = f"{rows.select('page_id', 'url').schema.toDDL()}, text string"
-    return map_batches(lookup(rows, templates, ["host"], "left"), task, schema)
+    schema = f"{pages.select('page_id', 'url').schema.toDDL()}, text string"
+    if templates.count() * 8 * (1 + len(_Member._fields)) <= MAX_BROADCAST_BYTES:
+        return _extract_by_broadcast(pages, templates, schema)
+    return _extract_by_join(pages, templates, schema)

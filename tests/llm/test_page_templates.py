@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tarn.llm import queries
+from tarn.llm import page_templates, queries
 from tarn.llm.markup import Page
 from tarn.llm.page_templates import deduce_templates, extract_text
 from tests.llm.support import prose, sample_table, with_clashing_columns
@@ -64,6 +64,62 @@ def test_the_template_finds_the_article_in_unlabelled_markup(spark):
     assert {row.page_id: row.text for row in extracted(spark, rows)} == expected
 
 
+def stories(rng, layout, n_pages, n_words=25):
+    """(html, article) for some pages of one layout."""
+    for n in range(n_pages):
+        title, first, rest = blocks = [prose(rng, n_words) for _ in range(3)]
+        offer = "<div class=e>Half price today</div>" * (n % 3 == 0)
+        parts = {"title": title, "first": f"<p>{first}</p>", "rest": f"<p>{rest}</p>"}
+        yield layout.format(n=n, offer=offer, teaser=prose(rng, 12), **parts), "\n".join(blocks)
+
+
+def n_wrong_on_one_host(spark, pages):
+    rows = [(n, f"https://news.example/{n}", page) for n, (page, _) in enumerate(pages)]
+    texts = [row.text for row in sorted(extracted(spark, rows))]
+    return sum(text != article for text, (_, article) in zip(texts, pages, strict=True))
+
+
+@pytest.mark.parametrize(
+    "common",
+    [
+        UNLABELLED.replace("class=", "class=x"),
+        "<div class=b><div class=c><h2>{title}</h2>{first}{rest}</div></div>",
+        "<div class=b><div class=d><h2>{title}</h2>{first}{rest}</div></div>",
+    ],
+    ids=["no shared tags", "article in the teaser's tags", "article in the same tags"],
+)
+def test_a_layout_on_a_twentieth_of_a_host_has_its_template(spark, common):
+    rng = random.Random(2)
+    pages = [*stories(rng, UNLABELLED, 40), *stories(rng, common, 760, n_words=200)]
+    assert n_wrong_on_one_host(spark, pages) == 0
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_each_of_many_layouts_has_its_template_beside_many_copies(spark, monkeypatch, broadcast):
+    if not broadcast:
+        monkeypatch.setattr(page_templates, "MAX_BROADCAST_BYTES", 0)
+    rng = random.Random(3)
+    layouts = [UNLABELLED.replace("class=", f"class={letter}") for letter in "ghijklmnopq"]
+    pages = [page for layout in layouts for page in stories(rng, layout, 8)]
+    assert n_wrong_on_one_host(spark, [*pages, *pages[:1] * 100, (None, "")]) == 0
+
+
+def test_a_rare_long_block_does_not_displace_the_article(spark):
+    rng = random.Random(4)
+    pages = list(stories(rng, UNLABELLED, 200))
+    for page, article in stories(rng, UNLABELLED, 3):
+        quote, beside = prose(rng, 300), f"<div class=h>{prose(rng, 300)}</div><div class=b>"
+        within = page.replace("</div></div>", f"<div class=g>{quote}</div></div></div>")
+        pages += [(within, f"{article}\n{quote}"), (page.replace("<div class=b>", beside), article)]
+    assert n_wrong_on_one_host(spark, pages) == 0
+
+
+def test_a_box_that_only_copies_of_one_page_have_stays_in_their_article(spark):
+    *pages, (page, article) = stories(random.Random(5), UNLABELLED, 20)
+    boxed = page.replace("</div></div>", "<div class=g>In brief.</div></div></div>")
+    assert n_wrong_on_one_host(spark, pages + [(boxed, f"{article}\nIn brief.")] * 9) == 0
+
+
 def test_copies_of_one_article_are_not_taken_for_a_template(spark):
     page = "<nav>{}</nav><article><h1>Same title</h1><p>Same text.</p></article>"
     rows = [(n // 2, "http://copies.example/", page.format(n // 2)) for n in range(12)]
