@@ -100,13 +100,17 @@ class Location:
                 return name
         return None
 
+    def hides_checksums(self) -> bool:
+        """Whether the filesystem keeps checksum files that only its raw filesystem lists."""
+        with_checksums = getattr(self._jvm, "org.apache.hadoop.fs.ChecksumFileSystem")
+        return with_checksums._java_lang_class.isInstance(self.filesystem)
+
     def walk(self, enter: Callable[[str], bool] = lambda name: True) -> Iterator[Entry]:
         """The files below this folder and the folders that it does not `enter`, one at a time."""
         if not self.exists():
             return
         filesystem = self.filesystem
-        with_checksums = getattr(self._jvm, "org.apache.hadoop.fs.ChecksumFileSystem")
-        if with_checksums._java_lang_class.isInstance(filesystem):
+        if self.hides_checksums():
             filesystem = filesystem.getRawFileSystem()
 
         def below(folder: Location) -> Iterator[Entry]:

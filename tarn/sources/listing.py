@@ -6,20 +6,23 @@ group of folders at a time, and each group is appended to a stored table before
 
 import re
 from collections.abc import Callable, Iterable, Iterator
-from itertools import batched, chain, islice
+from functools import reduce
+from itertools import chain, islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tarn.filesystem import Entry, Location, is_hidden
+from tarn.filesystem import Location, is_hidden
+from tarn.functions.folders import folder_entries
 from tarn.functions.paths import is_data_file
 from tarn.model import TableSpec
 from tarn.operators.counting import count_by
 from tarn.operators.shaping import no_rows, small_table, with_costly_column
+from tarn.session import shuffle_tasks
 from tarn.sources.lake import Lake
 from tarn.sources.table import STRICT_READS
-from tarn.workspace import Workspace
+from tarn.workspace import Workspace, checkpoint
 
 # A listing, whether made here or delivered as an inventory by the store.
 LISTING = TableSpec.at(
@@ -55,14 +58,24 @@ def list_files_with_rows(lake: Lake, prefix: str) -> DataFrame:
 
 
 def list_objects(lake: Lake) -> DataFrame:
-    """Every object of the lake, empty and hidden ones too, which Spark's own listing leaves out."""
-    root = Location(lake.spark, lake.root)
-
-    def table_of(entries: Iterable[Entry]) -> DataFrame:
-        rows = ((each.uri[len(root.uri) + 1 :], each.size, each.modified) for each in entries)
-        return small_table(lake.spark, rows, LISTING.columns)
+    """Every object of the lake, empty and hidden ones too, which Spark's own listing leaves out.
 
-    return _group_by_group(lake, batched(root.walk(), MAX_GROUP_FILES), table_of)
+    Tasks list all folders of one depth and store what they find, which names the folders of the
+    next. A task holds the entries of one folder at a time.
+    """
+    spark = lake.spark
+    entries = F.inline(folder_entries(spark, Location(spark, lake.root), F.col("folder")))
+    folders, levels = small_table(spark, [("",)], {"folder": "string"}), []
+    while n_folders := folders.count():
+        found = folders.repartition(min(n_folders, shuffle_tasks(spark))).select("folder", entries)
+        level = checkpoint(found).withColumn("path", F.concat("folder", "name"))
+        folders = level.where("is_folder").select(F.concat("path", F.lit("/")).alias("folder"))
+        levels.append(level.where("NOT is_folder"))
+    return reduce(DataFrame.union, levels).select(
+        "path",
+        F.col("size").alias("size_bytes"),
+        F.timestamp_millis("modified_millis").alias("last_modified"),
+    )
 
 
 def lake_listing(lake: Lake) -> DataFrame:
