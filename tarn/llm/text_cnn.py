@@ -27,7 +27,6 @@ class Design:
 
     stem_lengths: tuple[int, ...] = (4, 6)
     bucket_bits: int = 24
-    max_embeddings: int = 200_000
     min_documents: int = 2
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
@@ -121,7 +120,7 @@ def _reach(design: Design) -> np.ndarray:
 
 
 def _evidence(texts: list[np.ndarray], labels: np.ndarray, design: Design) -> tuple:
-    """The commonest buckets, and how surely each marks a positive text, from 0 to 1.
+    """All buckets in `min_documents` texts or more, and how surely each marks a positive, 0 to 1.
 
     That is the lower Wilson bound of the share of positives among the texts with the bucket, beyond
     their share among all. It stays near 0 for a rare word that is in a few positives by chance.
@@ -132,8 +131,7 @@ def _evidence(texts: list[np.ndarray], labels: np.ndarray, design: Design) -> tu
         # An index that is repeated in a text is added to only once.
         in_all[text] += 1
         in_positive[text] += int(label)
-    common = np.flatnonzero(in_all >= design.min_documents)
-    buckets = np.sort(common[np.argsort(in_all[common], kind="stable")[-design.max_embeddings :]])
+    buckets = np.flatnonzero(in_all >= design.min_documents)
     n, hits = counts[:, buckets].astype(np.float64)
     base = in_positive.sum() / max(in_all.sum(), 1)
     z = 3
@@ -149,8 +147,10 @@ def _initial_weights(texts: list[np.ndarray], labels: np.ndarray, design: Design
     """
     rng = np.random.default_rng(design.seed)
     known, evidence = _evidence(texts, labels, design)
-    embeddings = np.zeros((len(known) + 1, design.dimensions))
-    embeddings[1:] = rng.normal(0, 0.01, (len(known), design.dimensions))
+    embeddings = np.zeros((len(known) + 1, design.dimensions), np.float32)
+    # Drawn in pieces, so that a large table is never held in double precision.
+    for piece in np.array_split(embeddings[1:], len(known) // _PIECE + 1):
+        piece[:] = rng.normal(0, 0.01, piece.shape)
     embeddings[1:, 0] = evidence / design.parts**0.5
     reach = _reach(design)
     kernels = rng.normal(0, 0.1, (*reach.shape[:2], design.dimensions))
@@ -164,7 +164,7 @@ def _initial_weights(texts: list[np.ndarray], labels: np.ndarray, design: Design
         "output": output,
         "bias": np.array([-3]),
     }
-    return {"known": known} | {name: array.astype(np.float32) for name, array in trained.items()}
+    return {"known": known} | {name: np.asarray(each, np.float32) for name, each in trained.items()}
 
 
 def _subtract_rows(table: np.ndarray, rows: np.ndarray, moves: np.ndarray) -> None:

@@ -58,6 +58,19 @@ def test_wide_filters_learn_a_phrase_whose_words_are_harmless_apart():
     assert np.mean((np.array(scores) > 0.5) == labels[1000:]) > 0.95
 
 
+def test_a_rare_insult_is_learnt_among_a_quarter_of_a_million_commoner_words():
+    rng = np.random.default_rng(6)
+    insult, harmless = np.array([[0]]), np.arange(1, 250_001)[:, None]
+    clean = [text for _ in range(9) for text in np.split(rng.permutation(harmless), 10)]
+    toxic = [np.vstack([rng.choice(harmless, 20), insult]) for _ in range(8)]
+    labels = np.repeat([0, 1], [len(clean), len(toxic)])
+    network = train(clean + toxic, labels, Design(stem_lengths=(), bucket_bits=18))
+    assert len(network.weights["known"]) == len(harmless) + 1
+    text = rng.choice(harmless, 20)
+    assert network.score(np.vstack([text, insult])) > toxicity.DEFAULT_THRESHOLD
+    assert network.score(text) < 0.1
+
+
 def scorer_for(texts, labels):
     design, hasher = Design(), WordHasher()
     network = train([design.buckets(hasher, text) for text in texts], np.array(labels), design)
